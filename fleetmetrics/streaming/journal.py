@@ -1,0 +1,92 @@
+"""Feeds the micro-batches of a stream into kept tables, exactly once.
+
+These jobs drop nothing for lateness, so a state store could never forget a key. Their state lives
+in tables split by time instead, of which a batch touches only a few partitions. The streaming query
+does the row-wise work and appends to a journal through Spark's exactly-once file sink. Each
+journalled batch is then merged into the tables as one load, which a restart can safely repeat.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetmetrics.functions.times import HOUR, period_number
+from fleetmetrics.operators.grouping import Rollup
+from fleetmetrics.storage import folders
+from fleetmetrics.storage.kept_table import KeptTable
+
+# Stands in for the first batch of a stream that has had no rows, so that its tables exist.
+_EMPTY_BATCH = "0"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch: its ``rows``, their epoch ``hours``, and the ``earlier`` rows of those."""
+
+    load: str
+    number: int
+    rows: DataFrame
+    hours: Sequence[str]
+    earlier: DataFrame
+
+    def where(self, condition: str) -> Batch:
+        """The same batch of a stream that has only the rows meeting a condition."""
+        return replace(self, rows=self.rows.where(condition), earlier=self.earlier.where(condition))
+
+    def unseen(self, *identity: str) -> DataFrame:
+        """Each row once, unless an earlier batch had it. A copy has its original's hour."""
+        rows = self.rows.distinct()
+        return rows if self.number == 1 else rows.join(self.earlier, list(identity), "anti")
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Adds ``batch_no``, by which `changed` later finds the rows."""
+        return rows.withColumn("batch_no", F.lit(self.number))
+
+    def changed(self, table: KeptTable) -> DataFrame:
+        """The rows of a table that this batch added or updated."""
+        return table.read(table.last_written).where(F.col("batch_no") == self.number)
+
+    def accumulate(
+        self, table: KeptTable, rollup: Rollup, changes: DataFrame, partitions: Sequence[str]
+    ) -> DataFrame:
+        """Adds ``changes`` to the totals in some partitions of a table, and returns the new ones."""
+        stamped_rollup = replace(rollup, highs=(*rollup.highs, "batch_no"))
+        table.merge(self.stamped(changes.select(rollup.columns)), stamped_rollup, partitions, self.load)
+        return self.changed(table)
+
+
+def catch_up(
+    stream: DataFrame, output_dir: str, apply: Callable[[Batch], None], event_time: str | None = "ts"
+) -> None:
+    """Journals everything that has arrived, applies each new batch in turn, and returns.
+
+    ``apply`` must write only under the batch's load, since a stop can make it run again. Pass no
+    ``event_time`` if it needs neither a batch's hours nor `Batch.unseen`.
+    """
+    spark = stream.sparkSession
+    journal, applied_folder = f"{output_dir}/journal", f"{output_dir}/applied"
+    # In a stream the current time is the batch's own, and is the same when a batch is retried.
+    batch = F.unix_millis(F.current_timestamp())
+    hour = period_number(event_time, HOUR) if event_time else F.lit(0)
+    filed = stream.withColumns({"batch": batch.cast("string"), "epoch_hour": hour.cast("string")})
+    (
+        filed.writeStream.partitionBy("batch", "epoch_hour")
+        .trigger(availableNow=True)
+        .start(journal, "parquet", checkpointLocation=f"{output_dir}/checkpoint")
+        .awaitTermination()
+    )
+
+    applied = set(folders.list_names(spark, applied_folder))
+    journalled = folders.partition_values(spark, journal) or [_EMPTY_BATCH]
+    pending = [load for load in journalled if load not in applied]
+    entries = spark.read.schema(filed.schema).parquet(journal)
+    for done, load in enumerate(pending):
+        hours = folders.partition_values(spark, f"{journal}/batch={load}")
+        rows = entries.where(F.col("batch") == load).select(stream.columns)
+        earlier = entries.where(~F.col("batch").isin(pending[done:]) & F.col("epoch_hour").isin(hours))
+        apply(Batch(load, len(applied) + done + 1, rows, hours, earlier.select(stream.columns)))
+        folders.publish_text(spark, applied_folder, load)

@@ -1,0 +1,39 @@
+"""A file sink for streams in update mode, which Spark's own file sink does not take."""
+
+from __future__ import annotations
+
+import sys
+from contextlib import ExitStack
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Row
+
+from fleetmetrics.storage.task_files import task_file
+
+
+class UpdateLog:
+    """A ``foreach`` writer that puts each batch's updated rows under ``<folder>/batch_no=<n>``."""
+
+    def __init__(self, folder: str, schema: pa.Schema) -> None:
+        self._folder = folder
+        self._schema = schema
+
+    def open(self, partition_id: int, batch_no: int) -> bool:
+        """Starts this task's file."""
+        self._file = ExitStack()
+        folder = f"{self._folder}/batch_no={batch_no}"
+        self._write = self._file.enter_context(task_file(folder, self._schema))
+        return True
+
+    def process(self, row: Row) -> None:
+        """Adds one updated row."""
+        self._write(row.asDict())
+
+    def close(self, error: Exception | None) -> None:
+        """Publishes the file, unless the task failed."""
+        self._file.__exit__(error and type(error), error, None)
+
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
