@@ -28,13 +28,13 @@ def mark_outages(requests: DataFrame, outages: DataFrame | None) -> DataFrame:
     """Adds ``in_outage``. As an existence join, it is not multiplied by overlapping outages."""
     if outages is None:
         return requests.withColumn("in_outage", F.lit(False))
-    gateway, ts = F.col("gateway").outer(), F.col("ts").outer()
-    covering = outages.withColumnRenamed("gateway", "down_gateway").where(
-        (F.col("down_gateway") == gateway)
+    gateway, ts = F.col("request.gateway").outer(), F.col("request.ts").outer()
+    covering = outages.where(
+        (F.col("gateway") == gateway)
         & (F.col("down_from") <= ts)
         & (F.isnull("down_to") | (F.col("down_to") > ts))
     )
-    return requests.select("*", covering.exists().alias("in_outage"))
+    return requests.alias("request").select("*", covering.exists().alias("in_outage"))
 
 
 def send(requests: DataFrame, transport: Transport, order: Sequence[str], load: str) -> DataFrame:

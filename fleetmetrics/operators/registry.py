@@ -160,10 +160,11 @@ def reported_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIX
 def current_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
     """Of `reported_readings`, each reporter's newest in every family: what its gateway holds.
 
-    Only the newest reading of each series can be one, so only those are named.
+    Only the newest reading of each series and kind can be one, so only those are named.
     """
     newest = newest_first("ts", "seq")
-    named = with_family(first_per_key(usable_readings(readings, prefixes), SERIES, newest), prefixes)
+    candidates = first_per_key(usable_readings(readings, prefixes), [*SERIES, "kind"], newest)
+    named = with_family(candidates, prefixes)
     return first_per_key(named, ["reporter_id", "family"], [*newest, *registry_order()])
 
 

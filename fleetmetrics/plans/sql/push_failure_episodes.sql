@@ -1,6 +1,7 @@
 WITH pushes AS (
     SELECT *, http_status IS NULL OR http_status >= 500 AS failed
     FROM ${scan_push_targets}
+    JOIN (SELECT DISTINCT push_id, http_status FROM push_log) USING (push_id)
     WHERE url_ok
 ), numbered AS (
     SELECT *, lead(ts) OVER in_order AS next_ts, sum((NOT failed)::INTEGER) OVER in_order AS stretch

@@ -10,7 +10,6 @@ WITH bodies AS (
             || '([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]Inf)$',
         ['name', 'labels', 'number']) AS part
     FROM numbered
-    WHERE part.name != ''
 ), declared AS (
     SELECT s.push_id, s.line_no, s.part,
         coalesce(string_split(t.line, ' ')[3], s.part.name) AS family,
@@ -18,6 +17,7 @@ WITH bodies AS (
     FROM samples AS s
     ASOF LEFT JOIN (FROM numbered WHERE regexp_full_match(line, '# TYPE [^ ]+ [^ ]+')) AS t
         ON s.push_id = t.push_id AND s.line_no > t.line_no
+    WHERE s.part.name != ''
 )
 SELECT push_id, line_no, family, metric_type,
     (
