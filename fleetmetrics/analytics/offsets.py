@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.json_values import evaluated_once, integer_at, with_document
+from fleetmetrics.functions.evaluation import evaluated_once
+from fleetmetrics.functions.json_values import integer_at, with_document
 from fleetmetrics.operators.progress import distinct_events
 from fleetmetrics.operators.timelines import Timeline, with_previous
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.json_values import evaluated_once
+from fleetmetrics.functions.evaluation import evaluated_once
 from fleetmetrics.functions.names import name_ok
 from fleetmetrics.functions.numbers import counter_gain
 from fleetmetrics.functions.times import (

@@ -9,16 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "fleetmetrics: end of document"
-
+from fleetmetrics.functions.evaluation import evaluated_once
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a generator of one row.
-
-    Catalyst copies a plain column's definition into every filter that names it, which would parse
-    a document again for each member tested. Filters never move below a generator.
-    """
-    return F.explode(F.array(value))
+_END_MARK = "fleetmetrics: end of document"
 
 
 def with_document(rows: DataFrame, text: str, document: str = "document") -> DataFrame:

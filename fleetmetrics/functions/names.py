@@ -39,14 +39,17 @@ def name_ok(raw_name: Column | str, prefixes: Sequence[str] = YARN_PREFIXES) ->
     return F.rlike(raw_name, F.lit(rf"^(?:(?={prefix}){_TWO_SEGMENTS}|(?!{prefix}))\D"))
 
 
-def may_normalize_to(raw_name: Column | str, names: Iterable[str]) -> Column:
-    """A cheap test on the name's ending, true for every raw name that exports as one of ``names``.
+def may_normalize_to(raw_name: Column, names: Iterable[str]) -> Column:
+    """A cheap test of a few last bytes, true for every raw name that exports as one of ``names``.
 
     Filtering on it first spares most rows the full rewrite.
     """
-    endings = sorted(".".join(map(re.escape, name.split("_"))) for name in names)
-    ending = F.right(raw_name, F.lit(max(map(len, endings))))
-    return ending.rlike(rf"(?is)(?:{'|'.join(endings)})\z")
+    last_words = [re.split("[^a-z0-9]", name)[-1] for name in names]
+    length = min(map(len, last_words), default=0)
+    if length == 0:
+        return F.lit(True)
+    ending = F.substring(raw_name.cast("binary"), -length, length).cast("string")
+    return F.lower(F.make_valid_utf8(ending)).isin(sorted({word[-length:] for word in last_words}))
 
 
 def names_executor(raw_name: Column | str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:

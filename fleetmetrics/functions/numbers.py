@@ -13,10 +13,9 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """Reads a number as the JVM prints one; null for other text, padded numbers included."""
-    number = F.regexp_extract(text, rf"^(?:{DECIMAL_NUMBER}|NaN|-?Infinity)\z", 0)
-    return number.try_cast("double")
+    return F.when(text.rlike(rf"^(?:{DECIMAL_NUMBER}|NaN|-?Infinity)\z"), text.try_cast("double"))
 
 
 def counter_gain(before: Column, after: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.numbers import is_finite
 from fleetmetrics.functions.times import HOUR, MINUTE, period_number, period_start
 from fleetmetrics.operators.grouping import Rollup
-from fleetmetrics.operators.registry import collect_registry
-from fleetmetrics.sources.tables import read_table
+from fleetmetrics.operators.registry import to_samples, usable_readings, with_family
+from fleetmetrics.sources.tables import read_spread
 from fleetmetrics.storage.kept_table import KeptTable, by_hour
-from fleetmetrics.storage.scratch import scratch_folder
+from fleetmetrics.storage.scratch import materialize, scratch_folder
 
 BUCKET_SECONDS = 5 * MINUTE
 
+# Loads are named by their hour since the epoch. This one only creates the table.
+_NO_LOAD = "empty"
+
 _BUCKETS = Rollup(
     keys=("reporter_id", "sample_name", "quantile", "bucket_start"),
     sums=("samples", "sum_value"),
@@ -25,17 +29,21 @@ _BUCKETS = Rollup(
 )
 
 
-def _single_sample_buckets(readings: DataFrame) -> DataFrame:
+def _buckets_by_load(readings: DataFrame) -> DataFrame:
+    """What each ``arrival_hour`` adds to each bucket."""
+    arrived = readings.withColumn("arrival_hour", period_number("received_at", HOUR))
     return (
-        collect_registry(readings)
+        to_samples(with_family(usable_readings(arrived, keep=["arrival_hour"]).distinct()))
         .where(is_finite("sample_value"))
         .withColumn("bucket_start", period_start("ts", BUCKET_SECONDS))
         .selectExpr(
+            "arrival_hour",
             *_BUCKETS.keys,
             "1L AS samples",
             *(f"sample_value AS {column}" for column in ("sum_value", "min_value", "max_value")),
             "struct(ts, seq, raw_name, sample_value) AS latest",
         )
+        .transform(replace(_BUCKETS, keys=(*_BUCKETS.keys, "arrival_hour")))
     )
 
 
@@ -45,7 +53,7 @@ def downsample_merge(
     output_dir: str | None = None,
     received_before: datetime | None = None,
 ) -> DataFrame:
-    """Merges each hour of arrivals that is not merged yet into the table ``rollup``, in order.
+    """Merges the hours of arrivals after the last merged one into the table ``rollup``, in order.
 
     A late reading corrects its own old bucket, and only the hours that a load touches are
     rewritten. Copies of a reading share its first arrival, so they meet in one load. An hour is
@@ -53,21 +61,20 @@ def downsample_merge(
     """
     output_dir = output_dir or scratch_folder(spark, "downsample")
     rollup = KeptTable(spark, f"{output_dir}/rollup", by_hour("bucket_start"))
-    readings = read_table(spark, input_dir, "readings")
+    readings = read_spread(spark, input_dir, "readings")
+    if merged := [int(load) for load in rollup.loads if load != _NO_LOAD]:
+        readings = readings.where(f"received_at >= timestamp_seconds({(max(merged) + 1) * HOUR})")
+    if received_before is not None:
+        readings = readings.where(F.col("received_at") < period_start(F.lit(received_before), HOUR))
 
-    arrival_hours = readings.groupBy(period_number("received_at", HOUR)).agg(
-        F.collect_set(period_number("ts", HOUR)).cast("array<string>")
-    )
-    for hour, touched in sorted(arrival_hours.collect()):
-        start, end, load = hour * HOUR, (hour + 1) * HOUR, f"hour-{hour}"
-        if load in rollup.loads or (received_before and received_before.timestamp() < end):
-            continue
-        arrived = readings.where(
-            f"received_at >= timestamp_seconds({start}) AND received_at < timestamp_seconds({end})"
-        )
-        rollup.merge(_single_sample_buckets(arrived), _BUCKETS, touched, load)
+    # However many hours are due, their readings are read once.
+    due = materialize(_buckets_by_load(readings))
+    bucket_hours = F.collect_set(period_number("bucket_start", HOUR).cast("string"))
+    for hour, touched in sorted(due.groupBy("arrival_hour").agg(bucket_hours).collect()):
+        changes = due.where(F.col("arrival_hour") == hour).drop("arrival_hour")
+        rollup.merge(changes, _BUCKETS, touched, str(hour))
     if not rollup.loads:
-        rollup.append(_single_sample_buckets(readings.limit(0)), "empty")
+        rollup.append(due.drop("arrival_hour"), _NO_LOAD)
 
     return rollup.read().selectExpr(
         *_BUCKETS.keys,

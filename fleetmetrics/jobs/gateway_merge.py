@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.addresses import GROUP
 from fleetmetrics.operators.gateway import latest_state
 from fleetmetrics.sources.push_log import accepted_samples, distinct_pushes, with_targets
-from fleetmetrics.sources.tables import fingerprint, read_table
+from fleetmetrics.sources.tables import fingerprint, read_spread
 from fleetmetrics.storage.kept_table import KeptTable, by_date
-from fleetmetrics.storage.loads import cut_into_loads, write_together
+from fleetmetrics.storage.loads import load_ranges, write_together
 from fleetmetrics.storage.scratch import scratch_folder
 
 
@@ -47,7 +47,7 @@ def gateway_merge_job(
     """Merges a whole push log in order of arrival. A restart skips the loads already merged."""
     output_dir = output_dir or scratch_folder(spark, "gateway-merge")
     version = fingerprint(spark, input_dir, "push_log")
-    parts = cut_into_loads(read_table(spark, input_dir, "push_log"), F.col("push_id"), loads)
-    for number, pushes in enumerate(parts, start=1):
-        held = merge_pushes(pushes, output_dir, f"{version}-{number}-of-{loads}")
+    push_log = read_spread(spark, input_dir, "push_log")
+    for number, in_load in enumerate(load_ranges(push_log, F.col("push_id"), loads), start=1):
+        held = merge_pushes(push_log.where(in_load), output_dir, f"{version}-{number}-of-{loads}")
     return held

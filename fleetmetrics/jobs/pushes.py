@@ -30,7 +30,7 @@ from fleetmetrics.sources.registry_dumps import (
     parse_dumps,
     unreadable_dumps,
 )
-from fleetmetrics.sources.tables import fingerprint, read_tables
+from fleetmetrics.sources.tables import fingerprint, read_spread, read_tables
 from fleetmetrics.storage.folders import qualified
 from fleetmetrics.storage.kept_table import KeptTable
 from fleetmetrics.storage.scratch import materialize, scratch_folder
@@ -47,9 +47,8 @@ def listener_push_job(
     Writes the tables ``quarantine``, ``outcomes`` and, without a transport, ``gateway``. Returns
     each push's address, metrics and whether it was delivered.
     """
-    lines, reporters, outages = read_tables(
-        spark, input_dir, "progress_lines", "reporters", "gateway_outages"
-    )
+    lines = read_spread(spark, input_dir, "progress_lines")
+    reporters, outages = read_tables(spark, input_dir, "reporters", "gateway_outages")
     load = fingerprint(spark, input_dir, "progress_lines")
     folder = f"{output_dir or scratch_folder(spark, 'listener-pushes')}/load={load}"
 
@@ -77,8 +76,9 @@ def sink_report_job(
     Neither push depends on the other. Writes the tables ``quarantine``, ``outcomes`` and, without a
     transport, ``gateway``. Returns each pushed sample and whether its push was delivered.
     """
-    dumps, jvm_samples, reporters, outages = read_tables(
-        spark, input_dir, "registry_dumps", "jvm_samples", "reporters", "gateway_outages"
+    dumps = read_spread(spark, input_dir, "registry_dumps")
+    jvm_samples, reporters, outages = read_tables(
+        spark, input_dir, "jvm_samples", "reporters", "gateway_outages"
     )
     load = fingerprint(spark, input_dir, "registry_dumps", "jvm_samples")
     folder = f"{output_dir or scratch_folder(spark, 'sink-reports')}/load={load}"
@@ -113,9 +113,8 @@ def push_metrics(
 
     The default transport writes to the folder ``gateway``. Returns the written ``outcomes``.
     """
-    readings, reporters, outages = read_tables(
-        spark, input_dir, "readings", "reporters", "gateway_outages"
-    )
+    readings = read_spread(spark, input_dir, "readings")
+    reporters, outages = read_tables(spark, input_dir, "reporters", "gateway_outages")
     load = fingerprint(spark, input_dir, "readings")
     folder = f"{output_dir or scratch_folder(spark, 'report-pushes')}/load={load}"
     transport = transport or FolderTransport(qualified(spark, f"{folder}/gateway"))

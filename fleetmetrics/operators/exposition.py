@@ -1,7 +1,7 @@
 """Renders metrics as the text bodies that a push gateway takes.
 
-A body is one request and therefore one row. Its lines are rendered before the shuffle, and the only
-group ever gathered is that of one body.
+A body is one request and therefore one row; it is the only group that is ever gathered. Values are
+shuffled before they are rendered, since their text is several times as large.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ def registry_bodies(reported: DataFrame, by: Sequence[str] = REPORT) -> DataFram
     header = family_header("family", "metric_type", F.lit(""))
     values = (plain_value, *map(quantile_value, QUANTILES))
     return (
-        reported.withColumns(
+        reported.repartition(*by)
+        .withColumns(
             {
                 "block": F.concat_ws("", header, summary_lines, sample_line(plain_name, plain_value)),
                 "samples": sum(F.isnotnull(value).cast("int") for value in values),

@@ -58,15 +58,14 @@ def custom_gauges(rows: DataFrame, gauges: Mapping[str, Column]) -> DataFrame:
     evaluated = rows.groupBy("reporter_id").agg(
         F.max("ts").alias("ts"), *(gauges[name].alias(result) for result, name in results.items())
     )
-    no_number = F.lit(None).cast("double")
 
     def reading(result: str, name: str) -> Column:
         value_type = _value_type(evaluated.schema[result].dataType)
-        value = no_number if value_type == "other" else F.col(result).cast("double")
+        value = F.lit(None) if value_type == "other" else F.col(result)
         return F.struct(
             F.lit(name).alias("raw_name"),
             F.when(F.isnull(result), "null").otherwise(value_type).alias("value_type"),
-            value.alias("gauge_value"),
+            value.cast("double").alias("gauge_value"),
         )
 
     return evaluated.select(
@@ -75,6 +74,4 @@ def custom_gauges(rows: DataFrame, gauges: Mapping[str, Column]) -> DataFrame:
         F.expr("0L AS seq"),
         F.expr("'gauge' AS kind"),
         F.inline(F.array(*(reading(result, name) for result, name in results.items()))),
-        F.expr("bigint(NULL) AS metric_count"),
-        *(no_number.alias(column) for column in QUANTILES),
     )

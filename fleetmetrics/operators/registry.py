@@ -13,12 +13,12 @@ meter       counter      NAME_total
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.json_values import evaluated_once
+from fleetmetrics.functions.evaluation import evaluated_once
 from fleetmetrics.functions.names import YARN_PREFIXES, may_normalize_to, metric_name, name_ok
 from fleetmetrics.functions.numbers import is_finite, parse_number
 from fleetmetrics.operators.grouping import first_per_key, newest_first
@@ -71,15 +71,19 @@ def normalize_names(rows: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) ->
     )
 
 
-def with_gauge_value(readings: DataFrame) -> DataFrame:
-    """Adds ``gauge_value`` from the gauge's text. Readings parsed from JSON have it already."""
-    if "gauge_value" in readings.columns:
-        return readings
+def with_values(readings: DataFrame) -> DataFrame:
+    """Gives readings all the `VALUES` columns, parsing ``gauge_value`` from the gauge's text.
+
+    Readings made by this library have no such text, and only the columns of the kinds they hold.
+    """
+    if "value_text" not in readings.columns:
+        missing = [column for column in VALUES if column not in readings.columns]
+        return readings.selectExpr("*", *(f"double(NULL) AS {column}" for column in missing))
     value_type = F.col("value_type")
     boolean = F.expr("CASE value_text WHEN 'true' THEN 1D WHEN 'false' THEN 0D END")
-    number = parse_number("value_text")
+    number = parse_number(F.col("value_text"))
     value = F.when(value_type == "number", number).when(value_type == "boolean", boolean)
-    return readings.withColumn("gauge_value", value)
+    return readings.withColumn("gauge_value", evaluated_once(value))
 
 
 def with_rejection(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
@@ -95,15 +99,18 @@ def with_rejection(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES)
         .when(F.expr(unset), "null_gauge")
         .otherwise("non_numeric_gauge")
     )
-    return with_gauge_value(readings).withColumn("reason", reason)
+    return with_values(readings).withColumn("reason", evaluated_once(reason))
 
 
-def usable_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
-    """The readings that give at least one sample, with only the columns needed for that."""
+def usable_readings(
+    readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The readings that give a sample, with only the columns needed for that and those to keep."""
     return (
-        with_gauge_value(readings)
-        .where(F.expr(_HAS_VALUE) & name_ok("raw_name", prefixes))
-        .select(*REPORT, "raw_name", "kind", *VALUES)
+        with_values(readings)
+        .withColumn("usable", evaluated_once(F.expr(_HAS_VALUE) & name_ok("raw_name", prefixes)))
+        .where("usable")
+        .select(*REPORT, "raw_name", "kind", *VALUES, *keep)
     )
 
 
@@ -176,10 +183,13 @@ def finite_values(
     Naming is the costly part, so reduce the rows first and call `with_plain_name` on what is left.
     """
     _, value = plain_sample()
+    usable = is_finite("sample_value") & name_ok("raw_name", prefixes)
     return (
-        with_gauge_value(readings.where(F.col("kind").isin(*kinds) & name_ok("raw_name", prefixes)))
-        .select(*REPORT, "raw_name", "kind", evaluated_once(value).alias("sample_value"))
-        .where(is_finite("sample_value"))
+        with_values(readings.where(F.col("kind").isin(*kinds)))
+        .select(*REPORT, "raw_name", "kind", value.alias("sample_value"))
+        .withColumn("usable", evaluated_once(usable))
+        .where("usable")
+        .drop("usable")
     )
 
 
@@ -189,11 +199,15 @@ def with_plain_name(rows: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) ->
     return with_family(rows, prefixes).select(*rows.columns, name.alias("sample_name"))
 
 
+def likely_sources(readings: DataFrame, sample_names: Collection[str]) -> DataFrame:
+    """Cheaply leaves out most of the readings that give no sample of the given names."""
+    stems = {name.removesuffix(end) for name in sample_names for end in ("_total", "_count")}
+    return readings.where(may_normalize_to(F.col("raw_name"), stems))
+
+
 def finite_samples(
     readings: DataFrame, *names: str, prefixes: Sequence[str] = YARN_PREFIXES
 ) -> DataFrame:
     """The finite samples without a quantile that have one of some exported names. Copies stay."""
-    stems = {name.removesuffix(suffix) for name in names for suffix in ("_total", "_count")}
-    likely = readings.where(may_normalize_to("raw_name", stems))
-    samples = with_plain_name(finite_values(likely, KINDS, prefixes), prefixes)
-    return samples.where(F.col("sample_name").isin(*names))
+    values = finite_values(likely_sources(readings, names), KINDS, prefixes)
+    return with_plain_name(values, prefixes).where(F.col("sample_name").isin(*names))

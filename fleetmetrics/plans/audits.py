@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmetrics.analytics import export_audits, gateway_audits
 from fleetmetrics.operators.gateway import latest_state
 from fleetmetrics.sources.push_log import accepted_samples, push_targets
-from fleetmetrics.sources.tables import read_table, read_tables
+from fleetmetrics.sources.tables import read_spread, read_table, read_tables
 
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many series each family adds in each cluster."""
-    return export_audits.series_cardinality(*read_tables(spark, data_dir, "readings", "reporters"))
+    readings = read_spread(spark, data_dir, "readings")
+    return export_audits.series_cardinality(readings, read_table(spark, data_dir, "reporters"))
 
 
 def grouping_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gateways hold after all logged pushes, computed in one pass."""
-    return latest_state(accepted_samples(read_table(spark, data_dir, "push_log")))
+    return latest_state(accepted_samples(read_spread(spark, data_dir, "push_log")))
 
 
 def family_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

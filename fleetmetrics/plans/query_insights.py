@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics.analytics import offsets, query_health, root_cause, throughput
 from fleetmetrics.sources.event_logs import logged_run_events
-from fleetmetrics.sources.tables import read_table, read_tables
+from fleetmetrics.sources.tables import read_spread, read_table, read_tables
 
 
 def query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def query_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that were skipped or read twice, by topic partition."""
-    return offsets.offset_gaps(read_table(spark, data_dir, "progress"))
+    return offsets.offset_gaps(read_spread(spark, data_dir, "progress"))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly each query's input is spread over a topic's partitions."""
-    return offsets.partition_skew(read_table(spark, data_dir, "progress"))
+    return offsets.partition_skew(read_spread(spark, data_dir, "progress"))
 
 
 def batch_driver_heap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             # Telemetry compresses so well that even a file of a few megabytes is worth splitting.
             "spark.sql.files.openCostInBytes": "512k",

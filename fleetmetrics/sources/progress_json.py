@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.json_values import (
-    evaluated_once,
-    integer_at,
-    number_at,
-    string_at,
-    with_document,
-)
+from fleetmetrics.functions.evaluation import evaluated_once
+from fleetmetrics.functions.json_values import integer_at, number_at, string_at, with_document
 from fleetmetrics.functions.times import parse_utc_time
 from fleetmetrics.operators.progress import PHASES
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.addresses import GROUP, label_pairs, url_ok, url_parts
-from fleetmetrics.functions.json_values import evaluated_once
+from fleetmetrics.functions.evaluation import evaluated_once
 from fleetmetrics.functions.numbers import DECIMAL_NUMBER
 from fleetmetrics.operators.reports import PUSHED_SAMPLE
 

@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return bool(file_system.globStatus(located))
+
+
 def partition_values(spark: SparkSession, folder: str) -> list[str]:
     """The values of the ``column=value`` folders directly under ``folder``."""
     return [name.partition("=")[2] for name in list_names(spark, folder) if "=" in name]
@@ -66,9 +72,15 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str = "") ->
         stream.write(text.encode())
     finally:
         stream.close()
-    _, target = _locate(spark, f"{folder}/{name}")
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"could not create {folder}/{name}")
+    move(spark, draft.toString(), f"{folder}/{name}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file or folder to a path that does not exist yet."""
+    file_system, located = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if file_system.exists(destination) or not file_system.rename(located, destination):
+        raise FileExistsError(f"could not create {target}")
 
 
 def create_transient(spark: SparkSession, parent: str) -> str:

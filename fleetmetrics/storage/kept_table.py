@@ -139,8 +139,10 @@ class KeptTable:
         for partition, folder in written.items():
             current[partition] = [*current.get(partition, []), folder]
         commit = {"schema": rows.schema.jsonValue(), "folders": current, "written": list(written)}
-        name = f"{len(self.loads) + 1:010d}-{load}.json"
-        folders.publish_text(self._spark, f"{self._path}/commits", name, json.dumps(commit))
+        commits, version = f"{self._path}/commits", f"{len(self.loads) + 1:010d}"
+        if folders.has_match(self._spark, f"{commits}/{version}-*"):
+            raise FileExistsError(f"another writer has changed {self._path}")
+        folders.publish_text(self._spark, commits, f"{version}-{load}.json", json.dumps(commit))
         self._schema, self._folders, self.last_written = rows.schema, current, list(written)
         self.loads.append(load)
 

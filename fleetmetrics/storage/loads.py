@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 Result = TypeVar("Result")
 
 
-def cut_into_loads(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Divides all of ``rows`` into ``count`` equally wide, rising ranges of an integer."""
+def load_ranges(rows: DataFrame, position: Column, count: int) -> list[Column]:
+    """Conditions that divide all of ``rows`` into equally wide, rising ranges of an integer."""
     if count < 1:
         raise ValueError(f"need at least one load, not {count}")
-    least, greatest = rows.agg(F.min(position), F.max(position)).first()
-    if least is None:
-        return [rows] * count
+    least, greatest = rows.agg(F.min(position), F.max(position)).fillna(0).first()
     starts = [least + (greatest - least + 1) * load // count for load in range(count + 1)]
-    return [rows.where(position.between(start, end - 1)) for start, end in pairwise(starts)]
+    return [position.between(start, end - 1) for start, end in pairwise(starts)]
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -21,7 +22,8 @@ def task_file(folder: str, schema: pa.Schema) -> Iterator[Callable[[dict], None]
     ``folder`` is a URI that PyArrow can open on every executor. The file appears whole and under a
     fixed name, so a task that is run again adds no copies.
     """
-    file_system, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    uri = quote(folder if ":" in folder else f"file:{folder}", safe=":/@")
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.parquet"
     draft = f"{path}/_attempt-{task.taskAttemptId()}-{name}"

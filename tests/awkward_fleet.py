@@ -333,7 +333,7 @@ class AwkwardFleet:
 
     def outages(self):
         spans = [("one", 60, 200), ("one", 100, 300), ("one", 601.25, 603.25), ("two", 500, None)]
-        for outage_id, (gateway, start, end) in enumerate(spans):
+        for outage_id, (gateway, start, end) in enumerate(spans, start=9000):
             down = {"down_from": at(start), "down_to": end and at(end)}
             yield {"outage_id": outage_id, "gateway": f"{gateway}.invalid:9091", **down}
 
@@ -347,5 +347,5 @@ class AwkwardFleet:
             ("writer_flushtime_count", None, None, False, 0.0, 0),
             ("writer_records_total", None, "Prod", True, 100.0, 600),
         ]
-        for rule_id, rule in enumerate(rules):
+        for rule_id, rule in enumerate(rules, start=9000):
             yield {"rule_id": rule_id, **dict(zip(columns, rule, strict=True))}

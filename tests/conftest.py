@@ -1,12 +1,14 @@
 """The Spark session and the folders of telemetry that the tests share."""
 
 import os
+import shutil
 
 import pytest
 
 from fleetmetrics.session import local_session
-
-pytest.register_assert_rewrite("tests.support")
+from fleetmetrics.sources.tables import SCHEMAS, table_path
+from tests.awkward_fleet import AwkwardFleet
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +28,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    """The sample tables of a small fleet."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def fleet_dir(tmp_path_factory):
+    """The sample tables of a small fleet, with the rows of an awkward one added."""
+    folder = write_tables(tmp_path_factory.mktemp("fleet"), **AwkwardFleet(seed=2).tables())
+    samples = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for table in SCHEMAS:
+        shutil.copyfile(table_path(samples, table), f"{table_path(folder, table)}/sample.parquet")
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +46,4 @@ def large_sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Tables crowded with ties, nulls, copies and damaged text."""
-    from tests.awkward_fleet import AwkwardFleet
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardFleet(seed=1).tables())

@@ -1,12 +1,15 @@
 """Builds small telemetry tables and compares results."""
 
-import math
 import uuid
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from fleetmetrics.plans.statements import statement
 from fleetmetrics.sources.tables import SCHEMAS, table_path
+from fleetmetrics.storage import folders
+from fleetmetrics.storage.kept_table import KeptTable
 
 NAN = float("nan")
 INF = float("inf")
@@ -83,6 +88,27 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def kept(spark, path):
+    """The rows of the kept table at a path."""
+    return KeptTable(spark, str(path)).read()
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+def stop_before_commit(table, after=0):
+    """A context in which a table takes that many commits, and the job stops at its next."""
+    publish, commits = folders.publish_text, count()
+
+    def publish_or_stop(spark, folder, *content):
+        if folder.endswith(f"/{table}/commits") and next(commits) >= after:
+            raise Stopped
+        publish(spark, folder, *content)
+
+    return patch.object(folders, "publish_text", publish_or_stop)
+
+
 def run_sql(data_dir, sql):
     """DuckDB's answer over the tables in a folder."""
     with duckdb.connect() as database:
@@ -99,37 +125,46 @@ def stated(data_dir, name):
     return run_sql(data_dir, statement(name))
 
 
+def _as_arrow(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def records(result):
     """A DataFrame or Arrow table as dictionaries, with times in UTC."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
-def _sort_key(row):
-    """Exact columns first, so that rounding in the others cannot change the order."""
-    exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+def _in_order(table):
+    """Sorted by exact columns first, so that rounding in the others cannot change the order."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def _same(one, other):
-    if isinstance(one, float) and other is not None:
-        both_nan = math.isnan(one) and math.isnan(other)
-        return both_nan or math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
-    return one == other
+def _agree(found, wanted):
+    """For each row of two columns: both are null, both NaN, or equal but for rounding."""
+    if pa.types.is_floating(found.type):
+        close = np.isclose(found.to_numpy(), wanted.to_numpy(), 1e-9, 1e-12, equal_nan=True)
+        return close & pc.equal(found.is_null(), wanted.is_null()).to_numpy()
+    both_null = pc.and_(found.is_null(), wanted.is_null())
+    return pc.coalesce(pc.equal(found, wanted), both_null).to_numpy()
 
 
-def assert_rows(result, columns, expected):
-    """Some columns of a result hold exactly the expected tuples, in any order."""
-    names = columns.split()
-    actual = sorted((tuple(row[name] for name in names) for row in records(result)), key=_sort_key)
-    expected = sorted(expected, key=_sort_key)
-    for found, wanted in zip(actual, expected, strict=False):
-        assert len(found) == len(wanted)
-        assert all(map(_same, found, wanted)), f"{names}\n found {found}\nwanted {wanted}"
-    assert len(actual) == len(expected)
+def assert_same(result, expected):
+    """Two DataFrames or Arrow tables have the same columns and rows, in any row order."""
+    found, wanted = _as_arrow(result), _as_arrow(expected)
+    assert found.column_names == wanted.column_names
+    nullable = pa.schema([field.with_nullable(True) for field in found.schema])
+    found, wanted = _in_order(found), _in_order(wanted.cast(nullable))
+    shared = min(len(found), len(wanted))
+    for name in found.column_names if shared else []:
+        for row in np.flatnonzero(~_agree(found[name][:shared], wanted[name][:shared])):
+            one, other = (table.slice(row, 1).to_pylist() for table in (found, wanted))
+            raise AssertionError(f"{name} differs:\n found {one}\nwanted {other}")
+    assert len(found) == len(wanted)
 
 
-def assert_same(result, expected):
-    """A DataFrame has the columns and rows of another or of an Arrow table."""
-    table = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert result.columns == table.column_names
-    assert_rows(result, " ".join(result.columns), [tuple(row.values()) for row in records(table)])
+def assert_rows(result, columns, expected):
+    """Some columns of a result hold exactly the expected tuples, in any order."""
+    found = _as_arrow(result).select(columns.split())
+    rows = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+    assert_same(found, pa.Table.from_pylist(rows, found.schema))
