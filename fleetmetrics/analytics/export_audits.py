@@ -13,6 +13,7 @@ from fleetmetrics.functions.times import (
     seconds_between,
 )
 from fleetmetrics.operators.intervals import count_overlaps
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import (
     attach_labels,
     executor_labels,
@@ -70,7 +71,7 @@ def name_collisions(readings: DataFrame) -> DataFrame:
 
     Suspects are found among the distinct names first, so only their readings are converted.
     """
-    suspects = readings.join(materialize(_series_with_namesakes(readings)), list(SERIES), "semi")
+    suspects = look_up(readings, materialize(_series_with_namesakes(readings)), SERIES, "semi")
     namesakes = Window.partitionBy(*REPORT, "sample_name")
     return (
         export_samples(suspects)
@@ -99,7 +100,7 @@ def series_cardinality(readings: DataFrame, reporters: DataFrame) -> DataFrame:
     )
     series = F.struct("driver", "instance", "job_id", "executor", "sample_name", "quantile")
     families = materialize(
-        attach_labels(per_reporter, reporters, materialize(executor_labels(readings)))
+        attach_labels(per_reporter, reporters, executor_labels(readings))
         .groupBy("cluster_id", "family")
         .agg(
             F.count_distinct(series).alias("series_count"),
@@ -109,7 +110,7 @@ def series_cardinality(readings: DataFrame, reporters: DataFrame) -> DataFrame:
         )
     )
     clusters = families.groupBy("cluster_id").agg(F.sum("series_count").alias("cluster_series"))
-    return families.join(materialize(clusters), "cluster_id").selectExpr(
+    return look_up(families, materialize(clusters), ["cluster_id"]).selectExpr(
         *families.columns, "series_count / cluster_series AS cluster_share"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import counter_gain, is_finite
 from fleetmetrics.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import executor_labels, with_settings
 from fleetmetrics.operators.quantiles import median_column, ranked_values
 from fleetmetrics.operators.registry import REPORT, finite_samples
@@ -115,7 +116,7 @@ def executor_stragglers(
         .groupBy("app_id")
         .agg(median_column("tasks_per_second").alias("app_median"))
     )
-    return executors.join(materialize(medians), "app_id").withColumn(
+    return look_up(executors, materialize(medians), ["app_id"], "inner").withColumn(
         "straggler", F.col("tasks_per_second") < F.col("app_median") * slow_share
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import is_finite
 from fleetmetrics.functions.times import MINUTE, seconds_between
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.progress import RUN, distinct_events
 from fleetmetrics.operators.timelines import Timeline, stretches, with_previous
 from fleetmetrics.storage.scratch import materialize
@@ -123,7 +124,7 @@ def query_restarts(progress: DataFrame) -> DataFrame:
     batches = progress.where("num_input_rows > 0").select(*run, "batch_id").distinct()
     earlier = batches.withColumnRenamed("run_id", "previous_run_id")
     replays = (
-        batches.join(restarts, run)
+        look_up(batches, restarts, run, "inner")
         .join(earlier, earlier.columns, "semi")
         .groupBy(run)
         .agg(F.count("*").alias("replayed_batches"))

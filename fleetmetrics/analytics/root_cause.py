@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.analytics.processes import HEAP_USED
 from fleetmetrics.functions.times import MINUTE, period_number
 from fleetmetrics.operators.graphs import shortest_paths
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import executor_labels, with_settings
 from fleetmetrics.operators.progress import distinct_events, progress_events
 from fleetmetrics.operators.registry import SERIES, finite_samples, finite_values, with_plain_name
@@ -80,28 +81,35 @@ def slowdown_correlations(
     )
 
 
-def downstream_queries(progress: DataFrame) -> DataFrame:
-    """Which queries each query feeds through output folders, and in how few ``hops``.
-
-    The search runs over folders, so one with many writers and readers is a single node. Queries
-    are joined on only at the end, to list the answer.
-    """
+def _folder_uses(progress: DataFrame) -> DataFrame:
+    """Each ``query_id`` with every ``folder`` that it reads or ``writes``."""
     sinks = progress.select(
         "query_id", F.regexp_extract("sink_description", _FOLDER_SINK, 1), F.lit(True)
     )
     sources = progress.withColumn("description", F.explode("sources.description")).select(
         "query_id", F.regexp_extract("description", _FOLDER_SOURCE, 1), F.lit(False)
     )
-    uses = materialize(
-        sinks.union(sources).toDF("query_id", "folder", "writes").where("folder != ''").distinct()
-    )
-    writers = uses.where("writes").drop("writes")
-    readers = uses.where("NOT writes").drop("writes")
+    return sinks.union(sources).toDF("query_id", "folder", "writes").where("folder != ''").distinct()
+
+
+def downstream_queries(progress: DataFrame) -> DataFrame:
+    """Which queries each query feeds through output folders, and in how few ``hops``.
+
+    The search runs over outlets: a folder that several queries write, or all the folders that one
+    query writes alone. So neither a busy folder nor a busy query multiplies the graph, and queries
+    are joined on only at the end, to list the answer.
+    """
+    uses = materialize(_folder_uses(progress))
+    outlet = "IF(min(query_id) = max(query_id), 'query ' || min(query_id), 'folder ' || folder)"
+    outlets = uses.where("writes").groupBy("folder").agg(F.expr(outlet).alias("outlet"))
+    ends = look_up(uses, materialize(outlets), ["folder"], "inner").drop("folder").distinct()
+    writers = ends.where("writes").drop("writes")
+    readers = ends.where("NOT writes").drop("writes")
     steps = readers.toDF("query_id", "source").join(writers.toDF("query_id", "target"), "query_id")
-    same_folder = writers.selectExpr("folder AS source", "folder AS target", "0 AS hops").distinct()
+    no_step = writers.selectExpr("outlet AS source", "outlet AS target", "0 AS hops").distinct()
     return (
         shortest_paths(steps)
-        .unionByName(same_folder)
+        .unionByName(no_step)
         .join(writers.toDF("query_id", "source"), "source")
         .join(readers.toDF("downstream_query_id", "target"), "target")
         .where("query_id != downstream_query_id")

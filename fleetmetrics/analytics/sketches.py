@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.names import metric_name, name_ok
 from fleetmetrics.functions.times import HOUR, period_start, seconds_between
 from fleetmetrics.operators.instruments import INSTRUMENT
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import with_settings
 from fleetmetrics.operators.quantiles import cumulative_weights, quantile_columns
 from fleetmetrics.operators.registry import (
@@ -63,8 +64,7 @@ def decayed_quantiles(observations: DataFrame, decay_per_second: float = 0.015)
     ends = observations.where(IS_SUMMARY).groupBy(*INSTRUMENT).agg(F.max("ts").alias("last_ts"))
     weight = F.exp(-decay_per_second * seconds_between("ts", "last_ts"))
     histogram = (
-        _measurements(observations)
-        .join(materialize(ends), list(INSTRUMENT))
+        look_up(_measurements(observations), materialize(ends), INSTRUMENT)
         .groupBy(*INSTRUMENT, "last_ts", "amount")
         .agg(F.sum(weight).alias("weight"), F.count("*").alias("measurements"))
     )

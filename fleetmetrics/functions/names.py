@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,30 +18,32 @@ from pyspark.sql import functions as F
 YARN_PREFIXES = ("application",)
 ALL_PREFIXES = ("application", "app-", "local-")
 
-_TWO_SEGMENTS = r"[^.]*\.[^.]*\."
 
+def _prefixed(raw_name: str, prefixes: Sequence[str]) -> Column:
+    return reduce(or_, (F.startswith(raw_name, F.lit(prefix)) for prefix in prefixes), F.lit(False))
 
-def _any_of(prefixes: Sequence[str]) -> str:
-    return "|".join(map(re.escape, prefixes)) or "(?!)"
 
-
-def metric_name(raw_name: Column | str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
+def metric_name(raw_name: str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
     """The name without application and executor, in lower-case ``[a-z0-9:_]``."""
-    path = F.regexp_replace(raw_name, f"^(?={_any_of(prefixes)}){_TWO_SEGMENTS}", "")
+    # Cutting by bytes is several times faster than by characters or by a pattern.
+    head = f"substring_index({raw_name}, '.', 2)"
+    tail = F.expr(f"string(substring(binary({raw_name}), octet_length({head}) + 2))")
+    has_head = _prefixed(raw_name, prefixes) & F.expr(f"{head} != {raw_name}")
+    path = F.when(has_head, tail).otherwise(F.col(raw_name))
     return F.lower(F.regexp_replace(path, r"[^\w:]", "_"))
 
 
-def name_ok(raw_name: Column | str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
+def name_ok(raw_name: str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
     """Whether the name can be exported.
 
     It cannot if an application's name lacks the two leading segments, or if the exported name
     would be empty or start with a digit.
     """
-    prefix = _any_of(prefixes)
-    return F.rlike(raw_name, F.lit(rf"^(?:(?={prefix}){_TWO_SEGMENTS}|(?!{prefix}))\D"))
+    prefix = "|".join(map(re.escape, prefixes)) or "(?!)"
+    return F.rlike(raw_name, F.lit(rf"^(?:(?={prefix})[^.]*+\.[^.]*+\.|(?!{prefix}))\D"))
 
 
-def may_normalize_to(raw_name: Column, names: Iterable[str]) -> Column:
+def may_normalize_to(raw_name: str, names: Iterable[str]) -> Column:
     """A cheap test of a few last bytes, true for every raw name that exports as one of ``names``.
 
     Filtering on it first spares most rows the full rewrite.
@@ -48,18 +52,15 @@ def may_normalize_to(raw_name: Column, names: Iterable[str]) -> Column:
     length = min(map(len, last_words), default=0)
     if length == 0:
         return F.lit(True)
-    ending = F.substring(raw_name.cast("binary"), -length, length).cast("string")
+    ending = F.expr(f"string(substring(binary({raw_name}), -{length}))")
     return F.lower(F.make_valid_utf8(ending)).isin(sorted({word[-length:] for word in last_words}))
 
 
-def names_executor(raw_name: Column | str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
+def names_executor(raw_name: str, prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
     """Whether the name has an executor segment."""
-    prefixed = F.lit(False)
-    for prefix in prefixes:
-        prefixed |= F.startswith(raw_name, F.lit(prefix))
-    return prefixed & F.contains(raw_name, F.lit("."))
+    return _prefixed(raw_name, prefixes) & F.contains(raw_name, F.lit("."))
 
 
-def executor_segment(raw_name: Column | str) -> Column:
+def executor_segment(raw_name: str) -> Column:
     """The second dotted segment, unchanged."""
     return F.regexp_extract(raw_name, r"^[^.]*\.([^.]*)", 1)

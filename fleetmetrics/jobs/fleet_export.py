@@ -25,9 +25,8 @@ def current_values(progress: DataFrame, readings: DataFrame, reporters: DataFram
 
     Reporters with equal labels overwrite each other's families; a listener wins a full tie.
     """
-    sinks = to_samples(current_readings(readings)).join(
-        materialize(executor_labels(readings)), "reporter_id"
-    )
+    executors = materialize(executor_labels(readings))
+    sinks = to_samples(with_settings(current_readings(readings), executors, "executor"))
     listeners = progress_samples(progress_metrics(progress_events(progress), reporters))
     samples = sinks.selectExpr("*", "'' AS help_text", "false AS from_listener").unionByName(
         listeners.selectExpr("*", "sample_name AS family", "true AS from_listener"),

@@ -61,10 +61,10 @@ def _ended_processes(readings: DataFrame, reporters: DataFrame, held_out_one_in:
 
 
 def _first_minute_features(readings: DataFrame, processes: DataFrame) -> DataFrame:
+    samples = finite_samples(readings, HEAP_USAGE, prefixes=ALL_PREFIXES)
     usages = (
-        finite_samples(readings, HEAP_USAGE, prefixes=ALL_PREFIXES)
+        with_settings(samples, processes, "first_ts", how="inner")
         .where("sample_value BETWEEN 0 AND 1")
-        .join(processes, "reporter_id")
         .where(seconds_between("first_ts", "ts") <= MINUTE)
         .groupBy(*REPORT)
         .agg(F.max("sample_value").alias("usage"))

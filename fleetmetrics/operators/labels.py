@@ -1,8 +1,4 @@
-"""Where samples come from: the grouping labels and push address of each reporter.
-
-The table of reporters grows with the fleet, so no join here forces a broadcast. Spark broadcasts it
-while its measured size allows, and otherwise splits a busy reporter's side of the join.
-"""
+"""Where samples come from: the grouping labels and push address of each reporter."""
 
 from __future__ import annotations
 
@@ -13,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.addresses import JOB_NAME, LABELS, push_url
 from fleetmetrics.functions.names import YARN_PREFIXES, executor_segment, names_executor
+from fleetmetrics.operators.joins import look_up
+from fleetmetrics.storage.scratch import materialize
 
 # What a setting is when it is null or the reporter is unknown. The others stay null.
 _DEFAULTS = {
@@ -26,13 +24,17 @@ _DEFAULTS = {
 SET_LABELS = tuple(label for label in LABELS if label != "executor")
 
 
+def _with_defaults(rows: DataFrame, settings: Sequence[str]) -> DataFrame:
+    defaults = {name: _DEFAULTS[name] for name in settings if name in _DEFAULTS}
+    return rows.fillna(defaults) if defaults else rows
+
+
 def with_settings(
     rows: DataFrame, reporters: DataFrame, *settings: str, how: str = "left"
 ) -> DataFrame:
-    """Adds some columns of each row's reporter, with their defaults. No row is lost or doubled."""
-    joined = rows.join(reporters.select("reporter_id", *settings), "reporter_id", how)
-    defaults = {name: _DEFAULTS[name] for name in settings if name in _DEFAULTS}
-    return joined.fillna(defaults) if defaults else joined
+    """Adds some columns of each row's reporter. Unknown ones get defaults, unless ``how`` is inner."""
+    joined = look_up(rows, reporters.select("reporter_id", *settings), ["reporter_id"], how)
+    return _with_defaults(joined, settings)
 
 
 def first_executor_gauges(
@@ -57,16 +59,6 @@ def executor_labels(
     )
 
 
-def attach_labels(
-    rows: DataFrame, reporters: DataFrame, executors: DataFrame | None = None, job: str = JOB_NAME
-) -> DataFrame:
-    """Adds ``job`` and the five grouping labels. Without ``executors`` that label is null."""
-    labelled = with_settings(rows.withColumn("job", F.lit(job)), reporters, *SET_LABELS)
-    if executors is None:
-        return labelled.withColumn("executor", F.lit(None).cast("string"))
-    return labelled.join(executors, "reporter_id", "left")
-
-
 def push_addresses(
     reporters: DataFrame, executors: DataFrame | None = None, job: str = JOB_NAME
 ) -> DataFrame:
@@ -75,8 +67,19 @@ def push_addresses(
     Listeners never have an executor label, so leave ``executors`` out for theirs.
     """
     if executors is None:
-        defaults = {label: _DEFAULTS[label] for label in SET_LABELS if label in _DEFAULTS}
-        labelled = reporters.fillna(defaults).withColumn("executor", F.lit(None).cast("string"))
+        labelled = reporters.withColumn("executor", F.lit(None).cast("string"))
     else:
-        labelled = with_settings(executors, reporters, "gateway", *SET_LABELS, how="full")
-    return labelled.select("reporter_id", "gateway", *LABELS, push_url(job).alias("url"))
+        labelled = reporters.join(executors, "reporter_id", "full")
+    return _with_defaults(labelled, SET_LABELS).select(
+        "reporter_id", "gateway", *LABELS, push_url(job).alias("url")
+    )
+
+
+def attach_labels(
+    rows: DataFrame, reporters: DataFrame, executors: DataFrame | None = None, job: str = JOB_NAME
+) -> DataFrame:
+    """Adds ``job`` and the five grouping labels in one join. ``executors`` is computed now."""
+    origins = push_addresses(reporters, executors).drop("url")
+    if executors is not None:
+        origins = materialize(origins)
+    return with_settings(rows.withColumn("job", F.lit(job)), origins, *LABELS)

@@ -202,7 +202,7 @@ def with_plain_name(rows: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) ->
 def likely_sources(readings: DataFrame, sample_names: Collection[str]) -> DataFrame:
     """Cheaply leaves out most of the readings that give no sample of the given names."""
     stems = {name.removesuffix(end) for name in sample_names for end in ("_total", "_count")}
-    return readings.where(may_normalize_to(F.col("raw_name"), stems))
+    return readings.where(may_normalize_to("raw_name", stems))
 
 
 def finite_samples(

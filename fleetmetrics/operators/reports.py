@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmetrics.functions.addresses import LABELS
 from fleetmetrics.functions.names import YARN_PREFIXES
 from fleetmetrics.operators.exposition import registry_bodies, with_text_labels
 from fleetmetrics.operators.labels import (
@@ -15,7 +16,7 @@ from fleetmetrics.operators.labels import (
     push_addresses,
     with_settings,
 )
-from fleetmetrics.operators.registry import REPORT, reported_readings, to_samples
+from fleetmetrics.operators.registry import REPORT, SAMPLE_COLUMNS, reported_readings, to_samples
 from fleetmetrics.storage.scratch import materialize
 
 PUSHED_SAMPLE = ("family", "metric_type", "help_text", "sample_name", "label_text", "sample_value")
@@ -32,8 +33,9 @@ def labelled_report(
     readings: DataFrame, reporters: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES
 ) -> DataFrame:
     """The samples of every report, each family once, with the job name and grouping labels."""
-    executors = materialize(executor_labels(readings, prefixes))
-    return attach_labels(to_samples(reported_readings(readings, prefixes)), reporters, executors)
+    executors = executor_labels(readings, prefixes)
+    labelled = attach_labels(reported_readings(readings, prefixes), reporters, executors)
+    return to_samples(labelled).select(*REPORT, "raw_name", *SAMPLE_COLUMNS, "job", *LABELS)
 
 
 def report_requests(

@@ -26,9 +26,9 @@ def normalize_other_prefixes(
     """Each series' name and executor if more application ids are recognised, and what changes."""
     readings = read_table(spark, data_dir, "readings")
     names = registry.normalize_names(readings.select(*registry.SERIES).distinct(), prefixes)
-    return names.withColumn("changed", F.col("metric_name") != metric_name("raw_name")).join(
-        materialize(labels.executor_labels(readings, prefixes)), "reporter_id"
-    )
+    compared = names.withColumn("changed", F.col("metric_name") != metric_name("raw_name"))
+    executors = materialize(labels.executor_labels(readings, prefixes))
+    return labels.with_settings(compared, executors, "executor")
 
 
 def collect_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def labelled_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = reports.full_report(
         reports.runtime_samples(jvm_samples), registry.reported_readings(readings)
     )
-    return labels.attach_labels(samples, reporters, materialize(labels.executor_labels(readings)))
+    return labels.attach_labels(samples, reporters, labels.executor_labels(readings))
 
 
 def render_exposition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

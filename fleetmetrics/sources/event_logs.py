@@ -15,7 +15,9 @@ from fleetmetrics.functions.json_values import (
 )
 from fleetmetrics.functions.names import metric_name
 from fleetmetrics.functions.times import parse_utc_time
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.sources.progress_json import EVENT_COLUMNS, RATES, event_members, rate_at
+from fleetmetrics.storage.scratch import materialize
 
 # The values of the Event member that are read here.
 QUERY_STARTED = "org.apache.spark.sql.streaming.StreamingQueryListener$QueryStartedEvent"
@@ -106,7 +108,7 @@ def logged_executor_metrics(lines: DataFrame) -> DataFrame:
     )
     record = (*_LINE, "executor", "stage_id", "stage_attempt", "ts")
     return (
-        records.join(completions, _STAGE, "left")
+        look_up(records, materialize(completions), _STAGE)
         .select(*record, F.inline("values").alias("raw_name", "sample_value"))
         .where("sample_value IS NOT NULL")
         .select(*record, "raw_name", metric_name("raw_name").alias("sample_name"), "sample_value")

@@ -60,7 +60,7 @@ def test_prefilter_loses_no_match(spark, wanted):
     names = {"".join(draw.choices("aAbB.İ📦", k=draw.randrange(5))) for _ in range(20_000)}
     matches = normalize_names(names_frame(spark, names)).where(F.col("metric_name").isin(wanted))
     assert not matches.isEmpty()
-    assert_same(matches.where(may_normalize_to(F.col("raw_name"), wanted)), matches)
+    assert_same(matches.where(may_normalize_to("raw_name", wanted)), matches)
 
 
 def test_first_gauge_fixes_the_executor(spark):
