@@ -118,7 +118,9 @@ def series_cardinality(readings: DataFrame, reporters: DataFrame) -> DataFrame:
 def grouping_key_collisions(readings: DataFrame, reporters: DataFrame) -> DataFrame:
     """Processes that pushed to one address at the same time, overwriting each other's metrics."""
     addresses = push_addresses(reporters, executor_labels(readings)).where("url IS NOT NULL")
-    live = materialize(addresses.select("reporter_id", "url").join(lifetimes(readings), "reporter_id"))
+    live = materialize(
+        addresses.select("reporter_id", "url").join(lifetimes(readings), "reporter_id")
+    )
     rivals = count_overlaps(live, ["url"], "reporter_id", "first_ts", "last_ts")
     return live.join(rivals.toDF("reporter_id", "rivals", "least_rival_id"), "reporter_id")
 

@@ -31,8 +31,9 @@ def partition_offsets(progress: DataFrame) -> DataFrame:
     ``start_offset`` is null for a partition that the batch is the first to read.
     """
     event = ("reporter_id", "ts", "seq", "query_id", "run_id")
+    offsets = ("sources.start_offset", "sources.end_offset")
     sources = (
-        distinct_events(progress, "query_id", "run_id", "sources.start_offset", "sources.end_offset")
+        distinct_events(progress, "query_id", "run_id", *offsets)
         .select(*event, F.posexplode(F.arrays_zip("start_offset", "end_offset")))
         .selectExpr(*event, "pos + 1 AS source_no", "col.start_offset", "col.end_offset")
     )
@@ -89,5 +90,5 @@ def partition_skew(progress: DataFrame) -> DataFrame:
             F.min_by("partition_name", most_first).alias("busiest_partition"),
             F.max("records").alias("busiest_records"),
         )
-        .withColumn("skew", F.expr("try_divide(double(busiest_records) * partition_count, records)"))
+        .selectExpr("*", "try_divide(double(busiest_records) * partition_count, records) AS skew")
     )

@@ -25,9 +25,9 @@ GC_SECONDS = "jvm_gc_collection_seconds_sum"
 GC_COUNT = "jvm_gc_collection_seconds_count"
 
 
-def value_of(sample_name: str) -> Column:
-    """A sample's value if it has this name, otherwise null."""
-    return F.when(F.col("sample_name") == sample_name, F.col("sample_value"))
+def peak_of(sample_name: str) -> Column:
+    """An aggregate: the greatest value among the samples with this name."""
+    return F.max(F.when(F.col("sample_name") == sample_name, F.col("sample_value")))
 
 
 def lifetimes(readings: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def heap_pressure(readings: DataFrame, high_ratio: float = 0.9) -> DataFrame:
     return (
         finite_samples(readings, HEAP_USED, HEAP_MAX)
         .groupBy(*REPORT)
-        .agg(F.max(value_of(HEAP_USED)).alias("used"), F.max(value_of(HEAP_MAX)).alias("heap_limit"))
+        .agg(peak_of(HEAP_USED).alias("used"), peak_of(HEAP_MAX).alias("heap_limit"))
         .where("used IS NOT NULL AND heap_limit > 0")
         .groupBy("reporter_id")
         .agg(
@@ -65,12 +65,10 @@ def gc_overhead(jvm_samples: DataFrame) -> DataFrame:
 
     collector = ("reporter_id", "label_text")
     points = (
-        jvm_samples.where(F.col("sample_name").isin(GC_SECONDS, GC_COUNT) & is_finite("sample_value"))
+        jvm_samples.where(F.col("sample_name").isin(GC_SECONDS, GC_COUNT))
+        .where(is_finite("sample_value"))
         .groupBy(*collector, "ts", "seq")
-        .agg(
-            F.max(value_of(GC_SECONDS)).alias("gc_seconds"),
-            F.max(value_of(GC_COUNT)).alias("collections"),
-        )
+        .agg(peak_of(GC_SECONDS).alias("gc_seconds"), peak_of(GC_COUNT).alias("collections"))
         .dropna()
     )
     return (

@@ -34,7 +34,7 @@ def backlog_episodes(progress: DataFrame, min_batches: int = 3) -> DataFrame:
 
 
 def stalled_queries(progress: DataFrame, min_seconds: int = MINUTE) -> DataFrame:
-    """Stretches in which a run kept triggering without input, and when input stopped and resumed."""
+    """Stretches in which a run kept triggering without input, with the times around them."""
     events = distinct_events(progress, "query_id", "run_id", F.expr("num_input_rows <= 0 AS empty"))
     return (
         stretches(events, Timeline(RUN), "empty")
@@ -107,8 +107,9 @@ def query_restarts(progress: DataFrame) -> DataFrame:
         F.max(position).alias("last"),
         F.expr(f"sum(trigger_ms) {timed} / sum(num_input_rows) {timed} AS cost"),
     )
+    in_order = Timeline(["query_id"], ["restart_ts", "run_id"])
     restarts = materialize(
-        with_previous(runs, Timeline(["query_id"], ["restart_ts", "run_id"]), "run_id", "last", "cost")
+        with_previous(runs, in_order, "run_id", "last", "cost")
         .where("previous IS NOT NULL")
         .select(
             "query_id",

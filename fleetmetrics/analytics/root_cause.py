@@ -51,6 +51,7 @@ def slowdown_correlations(
 
     def rescaled(column: str) -> Column:
         """From 0 to 1, or null if constant, so that huge gauges lose no precision."""
+        # By now an application has one row a minute for a gauge, however many processes it has.
         minutes = Window.partitionBy("app_id", "sample_name")
         least, greatest = F.min(column).over(minutes), F.max(column).over(minutes)
         return F.try_divide(F.col(column) - least, greatest - least)
@@ -89,7 +90,8 @@ def _folder_uses(progress: DataFrame) -> DataFrame:
     sources = progress.withColumn("description", F.explode("sources.description")).select(
         "query_id", F.regexp_extract("description", _FOLDER_SOURCE, 1), F.lit(False)
     )
-    return sinks.union(sources).toDF("query_id", "folder", "writes").where("folder != ''").distinct()
+    uses = sinks.union(sources).toDF("query_id", "folder", "writes")
+    return uses.where("folder != ''").distinct()
 
 
 def downstream_queries(progress: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def cluster_gauge_totals(
     return (
         with_settings(held, reporters, "cluster_id")
         .withColumn("live", F.explode(F.sequence("minute", "until")))
-        .groupBy("cluster_id", "sample_name", F.expr(f"timestamp_seconds(live * {MINUTE}) AS at_ts"))
+        .withColumn("at_ts", F.timestamp_seconds(F.col("live") * MINUTE))
+        .groupBy("cluster_id", "sample_name", "at_ts")
         .agg(
             F.count("*").alias("series_count"),
             F.sum("sample_value").alias("total_value"),

@@ -38,7 +38,7 @@ def _measurements(observations: DataFrame) -> DataFrame:
 
 
 def approx_observation_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The six quantiles of every histogram and timer, with ranks off by ``n / accuracy`` at most."""
+    """The six quantiles of every histogram and timer, within ``n / accuracy`` of their ranks."""
     shares = [float(quantile) for quantile in QUANTILES.values()]
     return (
         _measurements(observations)

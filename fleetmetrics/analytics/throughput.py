@@ -116,6 +116,7 @@ def phase_time_breakdown(progress: DataFrame) -> DataFrame:
     """Each query's time in every phase that it reports, and that phase's share of batch time."""
     durations = F.sort_array(F.map_entries("duration_ms")).alias("durations")
     whole = F.when(F.col("phase") == _WHOLE_BATCH, F.col("total_ms"))
+    # The window follows the aggregation, so it holds one row for each of a query's few phases.
     batch_ms = F.max(whole).over(Window.partitionBy("query_id"))
     return (
         distinct_events(progress, "query_id", "trigger_ms", durations)
@@ -135,8 +136,9 @@ def phase_time_breakdown(progress: DataFrame) -> DataFrame:
 
 def _slowest_phase() -> Column:
     """The phase that took longest, and of several the first by name."""
-    phases = f"filter(map_entries(duration_ms), e -> e.key != '{_WHOLE_BATCH}' AND isnotnull(e.value))"
-    return F.expr(f"array_min(transform({phases}, e -> struct(~e.value, e.key AS phase))).phase")
+    phases = f"map_filter(duration_ms, (phase, ms) -> phase != '{_WHOLE_BATCH}' AND ms IS NOT NULL)"
+    longest_first = f"transform(map_entries({phases}), e -> struct(-e.value, e.key AS phase))"
+    return F.expr(f"array_min({longest_first}).phase")
 
 
 def slowest_batches(progress: DataFrame, reporters: DataFrame, places: int = 10) -> DataFrame:

@@ -27,10 +27,10 @@ from fleetmetrics.plans import (
     scans,
     sink,
 )
-from fleetmetrics.plans.replays import STREAM_JOBS
 from fleetmetrics.session import cluster_session, local_session
 from fleetmetrics.sources.tables import table_path
 from fleetmetrics.sources.text_files import READERS
+from fleetmetrics.streaming.catalog import STREAM_JOBS
 
 _PLANS = (scans, listener, sink, query_insights, process_insights, audits, estimates, replays)
 
@@ -113,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("name", choices=names, metavar="name" if command is query else None)
         command.add_argument("input", help="the folder to read")
-        command.add_argument("output", nargs="?" if command is query else None, help="where to write")
+        optional = "?" if command is query else None
+        command.add_argument("output", nargs=optional, help="the folder to write")
     job.add_argument("--http", action="store_true", help="push to the gateways, not to a folder")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
     stream.add_argument("--files-per-batch", type=int, help="bound the size of a micro-batch")

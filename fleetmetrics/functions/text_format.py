@@ -27,12 +27,11 @@ def series_text(sample_name: Column | str, label_text: Column) -> Column:
     return F.concat_ws("", sample_name, labels)
 
 
-def sample_line(series: Column | str, value: Column) -> Column:
-    """One sample's line, with a number that reads back as the same double; null if it is null."""
-    number = value.cast("double")
-    text = (
-        F.when(number == float("inf"), "+Inf")
-        .when(number == float("-inf"), "-Inf")
-        .otherwise(number.cast("string"))
-    )
-    return F.concat(series, F.lit(" "), text, F.lit("\n"))
+def sample_line(series: Column | str, value: str) -> Column:
+    """The line for a column's value, which reads back as the same double; null if it is null."""
+    number = f"""CASE double({value})
+        WHEN double('Infinity') THEN '+Inf'
+        WHEN double('-Infinity') THEN '-Inf'
+        ELSE string(double({value}))
+    END"""
+    return F.concat(series, F.lit(" "), F.expr(number), F.lit("\n"))

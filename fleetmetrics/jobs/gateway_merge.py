@@ -22,7 +22,7 @@ def merge_pushes(pushes: DataFrame, output_dir: str, load: str) -> DataFrame:
     """
     spark = pushes.sparkSession
     held = KeptTable(spark, f"{output_dir}/held", by_date("ts"))
-    set_aside = KeptTable(spark, f"{output_dir}/set_aside")
+    set_aside = KeptTable(spark, f"{output_dir}/set_aside", by_date("ts"))
 
     targets = with_targets(pushes)
     reason = "CASE WHEN NOT url_ok THEN 'bad_address' WHEN http_status IS NULL THEN 'no_answer'"
@@ -37,7 +37,10 @@ def merge_pushes(pushes: DataFrame, output_dir: str, load: str) -> DataFrame:
         order = ("ts", "push_id", "load_no")
         held.merge(samples, lambda rows: latest_state(rows, order), touched, load)
 
-    write_together(spark, merge_samples, lambda: set_aside.append(distinct_pushes(refused), load))
+    def merge_refused() -> None:
+        set_aside.merge(refused, distinct_pushes, set_aside.partitions_of(pushes), load)
+
+    write_together(spark, merge_samples, merge_refused)
     return held.read().drop("load_no")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from fleetmetrics.operators.grouping import first_per_key, newest_first
 from fleetmetrics.operators.labels import with_settings
 from fleetmetrics.sources.event_logs import logged_progress, unreadable_lines
 from fleetmetrics.sources.progress_json import EVENT_COLUMNS, parse_progress_lines
-from fleetmetrics.sources.tables import fingerprint, read_table
+from fleetmetrics.sources.tables import fingerprint, read_spread, read_table
 from fleetmetrics.sources.text_logs import printed_progress
-from fleetmetrics.storage.kept_table import KeptTable, by_date
+from fleetmetrics.storage.kept_table import KeptTable, Split, by_date
 from fleetmetrics.storage.loads import write_together
 from fleetmetrics.storage.scratch import materialize, scratch_folder
 
@@ -23,7 +24,7 @@ _PROVENANCE = ("origin", "position", "reporter_id", "app_id")
 
 
 def _from_lines(lines: DataFrame, reporters: DataFrame) -> DataFrame:
-    parsed = parse_progress_lines(lines).withColumnsRenamed({"seq": "position", "line_text": "text"})
+    parsed = parse_progress_lines(lines).selectExpr("*", "seq AS position", "line_text AS text")
     return with_settings(parsed, reporters, "app_id")
 
 
@@ -57,42 +58,48 @@ ORIGINS = {
 }
 
 
+def _parsed_records(spark: SparkSession, input_dir: str, origin: str) -> DataFrame:
+    """An origin's events, and its unreadable records with a ``reason`` and their ``text``."""
+    table, parse = ORIGINS[origin]
+    parsed = parse(read_spread(spark, input_dir, table), read_table(spark, input_dir, "reporters"))
+    records = parsed.withColumn("origin", F.lit(origin))
+    return materialize(records.select(*_PROVENANCE, *EVENT_COLUMNS, "reason", "text"))
+
+
 def _most_trusted(events: DataFrame) -> DataFrame:
     trust = F.array_position(F.lit(list(ORIGINS)), F.col("origin"))
     return first_per_key(events, _EVENT_KEY, [trust, *newest_first(*_PROVENANCE)])
 
 
-def merge_origin(spark: SparkSession, input_dir: str, output_dir: str, origin: str) -> DataFrame:
-    """Upserts one origin's events into the table ``history``, and returns that.
+def progress_history_merge(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    origins: Sequence[str] = tuple(ORIGINS),
+) -> DataFrame:
+    """Upserts each origin's events, as a load of its own, into the table ``history``.
 
-    Records that cannot be read go to ``quarantine``. The order of loads does not matter.
+    Records that cannot be read go to ``quarantine``. The order of loads does not matter, and a
+    restart skips those already merged. Returns the history.
     """
-    table, parse = ORIGINS[origin]
-    load = f"{origin}-{fingerprint(spark, input_dir, table)}"
+    output_dir = output_dir or scratch_folder(spark, "progress-history")
     history = KeptTable(spark, f"{output_dir}/history", by_date("ts"))
-    quarantine = KeptTable(spark, f"{output_dir}/quarantine")
-    if load not in history.loads or load not in quarantine.loads:
-        parsed = parse(read_table(spark, input_dir, table), read_table(spark, input_dir, "reporters"))
-        records = materialize(
-            parsed.withColumn("origin", F.lit(origin)).select(
-                *_PROVENANCE, *EVENT_COLUMNS, "reason", "text"
-            )
-        )
+    quarantine = KeptTable(spark, f"{output_dir}/quarantine", Split("source", F.col("origin")))
+
+    loads = {
+        origin: f"{origin}-{fingerprint(spark, input_dir, ORIGINS[origin].table)}"
+        for origin in origins
+    }
+    merged = set(history.loads) & set(quarantine.loads)
+    due = [origin for origin in origins if loads[origin] not in merged]
+    parsing = [partial(_parsed_records, spark, input_dir, origin) for origin in due]
+    for origin, records in zip(due, write_together(spark, *parsing), strict=True):
         events = records.where("reason IS NULL").select(*_PROVENANCE, *EVENT_COLUMNS)
         unreadable = records.where("reason IS NOT NULL").select(*_PROVENANCE, "reason", "text")
+        load = loads[origin]
         write_together(
             spark,
-            lambda: history.merge(events, _most_trusted, history.partitions_of(events), load),
-            lambda: quarantine.append(unreadable, load),
+            partial(history.merge, events, _most_trusted, history.partitions_of(events), load),
+            partial(quarantine.merge, unreadable, lambda rows: rows.distinct(), [origin], load),
         )
     return history.read().select("app_id", "origin", *EVENT_COLUMNS)
-
-
-def progress_history_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merges every origin as a load of its own. A restart skips the loads already merged."""
-    output_dir = output_dir or scratch_folder(spark, "progress-history")
-    for origin in ORIGINS:
-        history = merge_origin(spark, input_dir, output_dir, origin)
-    return history

@@ -1,7 +1,7 @@
 """Jobs that turn telemetry into one push for each event or report, and deliver them.
 
 Each takes everything in its input folder as one load, and writes under
-``<output>/load=<fingerprint of the input>``. Running it again on the same input sends nothing.
+``<output>/load=<name>``. Running it again with the same input and transport sends nothing.
 """
 
 from __future__ import annotations
@@ -36,6 +36,14 @@ from fleetmetrics.storage.kept_table import KeptTable
 from fleetmetrics.storage.scratch import materialize, scratch_folder
 
 
+def _load_name(
+    spark: SparkSession, input_dir: str, transport: Transport | None, *tables: str
+) -> str:
+    """Names the input and the kind of transport, so that a trial run does not count as sent."""
+    destination = "folder" if transport is None else type(transport).__name__
+    return f"{fingerprint(spark, input_dir, *tables)}-{destination}"
+
+
 def listener_push_job(
     spark: SparkSession,
     input_dir: str,
@@ -49,7 +57,7 @@ def listener_push_job(
     """
     lines = read_spread(spark, input_dir, "progress_lines")
     reporters, outages = read_tables(spark, input_dir, "reporters", "gateway_outages")
-    load = fingerprint(spark, input_dir, "progress_lines")
+    load = _load_name(spark, input_dir, transport, "progress_lines")
     folder = f"{output_dir or scratch_folder(spark, 'listener-pushes')}/load={load}"
 
     parsed = materialize(parse_progress_lines(lines))
@@ -80,7 +88,7 @@ def sink_report_job(
     jvm_samples, reporters, outages = read_tables(
         spark, input_dir, "jvm_samples", "reporters", "gateway_outages"
     )
-    load = fingerprint(spark, input_dir, "registry_dumps", "jvm_samples")
+    load = _load_name(spark, input_dir, transport, "registry_dumps", "jvm_samples")
     folder = f"{output_dir or scratch_folder(spark, 'sink-reports')}/load={load}"
 
     parsed = materialize(parse_dumps(distinct_dumps(dumps)))
@@ -115,7 +123,7 @@ def push_metrics(
     """
     readings = read_spread(spark, input_dir, "readings")
     reporters, outages = read_tables(spark, input_dir, "reporters", "gateway_outages")
-    load = fingerprint(spark, input_dir, "readings")
+    load = _load_name(spark, input_dir, transport, "readings")
     folder = f"{output_dir or scratch_folder(spark, 'report-pushes')}/load={load}"
     transport = transport or FolderTransport(qualified(spark, f"{folder}/gateway"))
 

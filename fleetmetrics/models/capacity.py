@@ -47,7 +47,7 @@ def batch_cost_model(progress: DataFrame, min_batches: int = 10) -> DataFrame:
 
 
 def _forecast_examples(progress: DataFrame, min_events: int, held_out_one_in: int) -> DataFrame:
-    """Each event with earlier ones in its run: their ``level``, their ``steps`` from it, its own."""
+    """Each event after a run's first, with the ``level`` and ``steps`` of those before it."""
 
     def earlier(lag: int) -> str:
         return f"coalesce(try_element_at(history, -{lag}), get(history, 0))"

@@ -1,23 +1,15 @@
-"""Models of processes: which will run out of memory, and which behave unlike the others."""
+"""Which processes will run out of memory, predicted from their first minute."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.analytics.processes import (
-    ACTIVE_TASKS,
-    COMPLETE_TASKS,
-    HEAP_USAGE,
-    YOUNG_GC_MS,
-    lifetimes,
-)
+from fleetmetrics.analytics.processes import HEAP_USAGE, lifetimes
 from fleetmetrics.functions.names import ALL_PREFIXES
-from fleetmetrics.functions.numbers import is_finite
-from fleetmetrics.functions.times import MINUTE, period_start, seconds_between
+from fleetmetrics.functions.times import MINUTE, seconds_between
 from fleetmetrics.operators.labels import with_settings
 from fleetmetrics.operators.registry import REPORT, finite_samples
 from fleetmetrics.operators.timelines import Timeline, running, total, with_previous
@@ -38,9 +30,6 @@ _HEAP_FEATURES = {
     " FILTER (WHERE previous IS NOT NULL)",
 }
 
-SIGNALS = ("heap_usage", "gc_rate", "active_tasks", "task_rate", "timer_p99")
-_SHRINKAGE = 0.05
-
 
 def _ended_processes(readings: DataFrame, reporters: DataFrame, held_out_one_in: int) -> DataFrame:
     """The processes that outlived their first minute and ended; the latest are ``held_out``."""
@@ -100,93 +89,3 @@ def oom_risk(readings: DataFrame, reporters: DataFrame, held_out_one_in: int = 4
         model = LogisticRegression(regParam=0.02, tol=1e-4).fit(examples.where("NOT held_out"))
         scored, risk = model.transform(scored), vector_to_array(F.col("probability"))[1]
     return scored.select("reporter_id", "first_ts", "out_of_memory", risk.alias("risk"))
-
-
-def _process_minutes(readings: DataFrame) -> DataFrame:
-    """The `SIGNALS` of each process and minute, with long-tailed ones on a log scale."""
-
-    def peak(name: str) -> str:
-        return f"max(sample_value) FILTER (WHERE sample_name = '{name}')"
-
-    def rate(name: str) -> str:
-        only = f"FILTER (WHERE sample_name = '{name}')"
-        seconds = f"(unix_micros(max(ts) {only}) - unix_micros(min(ts) {only})) / 1e6"
-        return f"try_divide({peak(name)} - min(sample_value) {only}, {seconds})"
-
-    names = (HEAP_USAGE, YOUNG_GC_MS, ACTIVE_TASKS, COMPLETE_TASKS)
-    timers = readings.where((F.col("kind") == "timer") & is_finite("p99")).selectExpr(
-        "reporter_id", "ts", "'timer' AS sample_name", "p99 / 1e6 AS sample_value"
-    )
-    gauges = finite_samples(readings, *names, prefixes=ALL_PREFIXES).select(*timers.columns)
-    return (
-        gauges.union(timers)
-        .where("sample_value >= 0")
-        .groupBy("reporter_id", period_start("ts", MINUTE).alias("minute_start"))
-        .agg(
-            F.expr(f"{peak(HEAP_USAGE)} AS heap_usage"),
-            F.expr(f"log1p({rate(YOUNG_GC_MS)}) AS gc_rate"),
-            F.expr(f"log1p({peak(ACTIVE_TASKS)}) AS active_tasks"),
-            F.expr(f"log1p({rate(COMPLETE_TASKS)}) AS task_rate"),
-            F.expr(f"log1p({peak('timer')}) AS timer_p99"),
-            F.bool_or(F.col("sample_name").isin(ACTIVE_TASKS, COMPLETE_TASKS)).alias("runs_tasks"),
-        )
-    )
-
-
-def _normal_behaviour(moments: Row) -> Column:
-    """A model as a constant: each signal's mean and scale, and their inverse correlations."""
-    covariance = np.nan_to_num(np.array(moments.covariance, dtype=float))
-    deviations = np.sqrt(np.diag(covariance))
-    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
-    # Covariances over differing sets of minutes need not be consistent; a floor under the
-    # eigenvalues keeps the matrix invertible.
-    spreads, axes = np.linalg.eigh(covariance * np.outer(scales, scales))
-    whitening = axes.T / np.sqrt(np.maximum(spreads, _SHRINKAGE))[:, np.newaxis]
-    return F.struct(
-        F.lit([mean or 0.0 for mean in moments.means]).alias("means"),
-        F.lit(scales.tolist()).alias("scales"),
-        F.lit(whitening.tolist()).alias("whitening"),
-    )
-
-
-def process_anomaly_scores(readings: DataFrame, reporters: DataFrame) -> DataFrame:
-    """Scores each process and minute by the Mahalanobis distance of its `SIGNALS` from normal.
-
-    Normal is learned from the whole fleet, apart for processes that run tasks and those that do
-    not. A minute scores high if one signal is extreme, or if signals that usually move together do
-    not. ``leading_signal`` is the one furthest from its mean, and a missing one counts as average.
-    """
-    minutes = materialize(_process_minutes(readings))
-    covariances = ", ".join(
-        f"array({', '.join(f'covar_pop({one}, {other})' for other in SIGNALS)})" for one in SIGNALS
-    )
-    roles = minutes.groupBy("runs_tasks").agg(
-        F.array(*map(F.avg, SIGNALS)).alias("means"), F.expr(f"array({covariances}) AS covariance")
-    )
-    model = F.lit(None).cast(
-        "struct<means: array<double>, scales: array<double>, whitening: array<array<double>>>"
-    )
-    for moments in roles.collect():
-        is_role = F.col("runs_tasks") == moments.runs_tasks
-        model = F.when(is_role, _normal_behaviour(moments)).otherwise(model)
-    offsets = ", ".join(
-        f"coalesce(({signal} - model.means[{index}]) * model.scales[{index}], 0)"
-        for index, signal in enumerate(SIGNALS)
-    )
-    along_axis = " + ".join(f"axis[{index}] * offsets[{index}]" for index in range(len(SIGNALS)))
-    furthest = ", ".join(
-        f"struct(abs(offsets[{index}]), '{signal}' AS signal)" for index, signal in enumerate(SIGNALS)
-    )
-    return (
-        with_settings(minutes, reporters, "app_id", "cluster_id")
-        .withColumn("model", model)
-        .withColumn("offsets", F.expr(f"array({offsets})"))
-        .selectExpr(
-            "reporter_id",
-            "app_id",
-            "cluster_id",
-            "minute_start",
-            f"sqrt(aggregate(model.whitening, 0D, (sum, axis) -> sum + pow({along_axis}, 2))) score",
-            f"greatest({furthest}).signal AS leading_signal",
-        )
-    )

@@ -38,8 +38,8 @@ def workload_groups(progress: DataFrame, groups: int = 4) -> DataFrame:
     ).first()
     if not any(deviation for _, deviation in scales):
         return profiles.withColumn("group_no", F.lit(0))
-    point = F.array(*(_standardized(axis, *scale) for axis, scale in zip(_AXES, scales, strict=True)))
-    points = profiles.withColumn("features", array_to_vector(point))
+    point = [_standardized(axis, *scale) for axis, scale in zip(_AXES, scales, strict=True)]
+    points = profiles.withColumn("features", array_to_vector(F.array(*point)))
     # The first centres are drawn by position, so positions must depend on the data alone.
     arranged = points.repartition(1 + queries // _QUERIES_PER_TASK, "query_id")
     model = KMeans(k=groups, seed=0).fit(arranged.sortWithinPartitions("query_id"))

@@ -19,8 +19,8 @@ from fleetmetrics.operators.transports import (
     Transport,
     send_sorted,
 )
+from fleetmetrics.session import fixed_partition_count
 from fleetmetrics.storage.kept_table import KeptTable
-from fleetmetrics.storage.loads import write_together
 from fleetmetrics.storage.scratch import materialize
 
 
@@ -46,7 +46,7 @@ def send(requests: DataFrame, transport: Transport, order: Sequence[str], load:
     """
     # Requests without an address need no order, and must not gather in one task.
     unaddressed = F.when(F.isnull("url"), F.xxhash64(*order))
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partition_count(requests.sparkSession)
     outcome = StructType.fromDDL("send_order bigint, outcome string, error string")
     schema = StructType([*requests.drop("body", "in_outage").schema, *outcome])
     return (
@@ -56,6 +56,21 @@ def send(requests: DataFrame, transport: Transport, order: Sequence[str], load:
     )
 
 
+def _write_taken(
+    requests: DataFrame, gateway: KeptTable, order: Sequence[str], load: str
+) -> DataFrame:
+    """Appends the marked requests that a gateway would take, and returns every ``outcome``."""
+    outcome = (
+        F.when(F.isnull("url"), NO_GATEWAY)
+        .when(F.col("in_outage"), GATEWAY_DOWN)
+        .otherwise(DELIVERED)
+    )
+    attempts = materialize(requests.withColumn("outcome", outcome).drop("in_outage"))
+    taken = attempts.where(F.col("outcome") == DELIVERED).drop("outcome")
+    gateway.append(taken.orderBy("url", *order), load)
+    return attempts.drop("body")
+
+
 def deliver(
     requests: DataFrame,
     order: Sequence[str],
@@ -76,19 +91,9 @@ def deliver(
     if load in outcomes.loads:
         return outcomes
     marked = mark_outages(requests, outages)
-    if transport is not None:
-        outcomes.append(send(marked, transport, order, load), load)
-        return outcomes
-    outcome = (
-        F.when(F.isnull("url"), NO_GATEWAY)
-        .when(F.col("in_outage"), GATEWAY_DOWN)
-        .otherwise(DELIVERED)
-    )
-    attempts = materialize(marked.withColumn("outcome", outcome).drop("in_outage"))
-    taken = attempts.where(F.col("outcome") == DELIVERED).drop("outcome").orderBy("url", *order)
-    write_together(
-        spark,
-        lambda: KeptTable(spark, f"{output_dir}/gateway").append(taken, load),
-        lambda: outcomes.append(attempts.drop("body"), load),
-    )
+    if transport is None:
+        attempts = _write_taken(marked, KeptTable(spark, f"{output_dir}/gateway"), order, load)
+    else:
+        attempts = send(marked, transport, order, load)
+    outcomes.append(attempts, load)
     return outcomes

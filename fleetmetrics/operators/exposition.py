@@ -18,18 +18,12 @@ from fleetmetrics.functions.text_format import (
     series_text,
 )
 from fleetmetrics.operators.progress import METRICS
-from fleetmetrics.operators.registry import (
-    QUANTILES,
-    REPORT,
-    plain_sample,
-    quantile_value,
-    registry_order,
-)
+from fleetmetrics.operators.registry import QUANTILES, REPORT, registry_order, with_exported_values
 
 
-def _joined(order: Sequence[Column | str], text: Column | str) -> Column:
+def _joined(order: Sequence[Column | str], text: Column) -> Column:
     """An aggregate: the texts of a group, one after another in ``order``."""
-    parts = F.collect_list(F.struct(*order, F.concat(text).alias("text")))
+    parts = F.collect_list(F.struct(*order, text.alias("text")))
     return F.array_join(F.sort_array(parts)["text"], "")
 
 
@@ -39,7 +33,7 @@ def listener_body() -> Column:
     for metric in METRICS:
         name = F.lit(metric.sample_name)
         parts.append(family_header(name, F.lit(metric.metric_type), F.lit(metric.help_text)))
-        parts.append(sample_line(name, F.col(metric.column)))
+        parts.append(sample_line(name, metric.column))
     return F.concat(*parts)
 
 
@@ -49,26 +43,25 @@ def registry_bodies(reported: DataFrame, by: Sequence[str] = REPORT) -> DataFram
     Help texts are empty: a gateway warns whenever two processes describe a family differently.
     """
     quantile_lines = [
-        sample_line(series_text("family", quantile_label(F.lit(quantile))), quantile_value(column))
+        sample_line(series_text("family", quantile_label(F.lit(quantile))), column)
         for column, quantile in QUANTILES.items()
     ]
-    plain_name, plain_value = plain_sample()
-    summary_lines = F.when(F.col("metric_type") == "summary", F.concat_ws("", *quantile_lines))
-    header = family_header("family", "metric_type", F.lit(""))
-    values = (plain_value, *map(quantile_value, QUANTILES))
+    block = F.concat_ws(
+        "",
+        family_header("family", "metric_type", F.lit("")),
+        F.when(F.col("metric_type") == "summary", F.concat_ws("", *quantile_lines)),
+        sample_line("plain_name", "plain_value"),
+    )
+    samples = " + ".join(f"int({value} IS NOT NULL)" for value in ("plain_value", *QUANTILES))
     return (
-        reported.repartition(*by)
-        .withColumns(
-            {
-                "block": F.concat_ws("", header, summary_lines, sample_line(plain_name, plain_value)),
-                "samples": sum(F.isnotnull(value).cast("int") for value in values),
-            }
-        )
+        with_exported_values(reported)
+        .repartition(*by)
+        .withColumns({"block": block, "samples": F.expr(samples)})
         .groupBy(*by)
         .agg(
             F.count("*").alias("families"),
             F.sum("samples").alias("samples"),
-            _joined(registry_order(), "block").alias("body"),
+            _joined(registry_order(), F.col("block")).alias("body"),
         )
     )
 
@@ -80,12 +73,12 @@ def with_text_labels(samples: DataFrame) -> DataFrame:
 
 def sample_bodies(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     """One ``body`` for each key of samples with label and help texts, sorted by name and label."""
-    line = sample_line(series_text("sample_name", F.col("label_text")), F.col("sample_value"))
+    line = sample_line(series_text("sample_name", F.col("label_text")), "sample_value")
     header = family_header("family", F.min("metric_type"), F.min("help_text"))
     return (
         samples.repartition(*by)
         .groupBy(*by, "family")
         .agg(F.concat(header, _joined(["sample_name", "label_text"], line)).alias("block"))
         .groupBy(*by)
-        .agg(_joined(["family"], "block").alias("body"))
+        .agg(_joined(["family"], F.col("block")).alias("body"))
     )

@@ -49,14 +49,16 @@ def _value_type(data_type: DataType) -> str:
 def custom_gauges(rows: DataFrame, gauges: Mapping[str, Column]) -> DataFrame:
     """Evaluates named aggregates for each reporter and gives them as gauge readings.
 
-    ``rows`` is any table with ``reporter_id`` and ``ts``. The readings bear the reporter's greatest
-    ``ts`` and are exported like any others: only numbers and booleans become samples.
+    ``rows`` is any table with a ``reporter_id``. The readings bear the reporter's greatest ``ts``,
+    or the present time if there is no such column. They are exported like any others: only numbers
+    and booleans become samples.
     """
     if not gauges:
         raise ValueError("name at least one gauge")
     results = {f"gauge_{number}": name for number, name in enumerate(gauges)}
+    ts = F.max("ts") if "ts" in rows.columns else F.current_timestamp()
     evaluated = rows.groupBy("reporter_id").agg(
-        F.max("ts").alias("ts"), *(gauges[name].alias(result) for result, name in results.items())
+        ts.alias("ts"), *(gauges[name].alias(result) for result, name in results.items())
     )
 
     def reading(result: str, name: str) -> Column:

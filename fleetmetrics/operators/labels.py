@@ -32,7 +32,7 @@ def _with_defaults(rows: DataFrame, settings: Sequence[str]) -> DataFrame:
 def with_settings(
     rows: DataFrame, reporters: DataFrame, *settings: str, how: str = "left"
 ) -> DataFrame:
-    """Adds some columns of each row's reporter. Unknown ones get defaults, unless ``how`` is inner."""
+    """Adds some columns of each row's reporter. An inner join leaves unknown reporters out."""
     joined = look_up(rows, reporters.select("reporter_id", *settings), ["reporter_id"], how)
     return _with_defaults(joined, settings)
 

@@ -45,7 +45,11 @@ METRICS = (
 METRIC_COLUMNS = tuple(metric.column for metric in METRICS)
 
 # The key in Spark's map of durations behind each duration column of an event.
-PHASES = {"trigger_ms": "triggerExecution", "get_batch_ms": "getBatch", "get_offset_ms": "getOffset"}
+PHASES = {
+    "trigger_ms": "triggerExecution",
+    "get_batch_ms": "getBatch",
+    "get_offset_ms": "getOffset",
+}
 
 # What one event adds to each counter, and the event column that each gauge follows.
 COUNTERS = {
@@ -87,7 +91,7 @@ def distinct_events(progress: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def tally_rollup(by: Sequence[str] = LISTENER) -> Rollup:
-    """Combines tallies. A gauge carries the position of the event that set it, so the newest wins."""
+    """Combines tallies. A gauge leads with the position of its event, so the newest wins."""
     return Rollup(by, sums=tuple(COUNTERS), highs=("last_event", *DURATION_GAUGES))
 
 

@@ -25,7 +25,14 @@ from fleetmetrics.operators.grouping import first_per_key, newest_first
 
 # The kinds in the order in which a report lists them, and the quantile in each column.
 KINDS = ("gauge", "counter", "histogram", "timer", "meter")
-QUANTILES = {"p50": "0.5", "p75": "0.75", "p95": "0.95", "p98": "0.98", "p99": "0.99", "p999": "0.999"}
+QUANTILES = {
+    "p50": "0.5",
+    "p75": "0.75",
+    "p95": "0.95",
+    "p98": "0.98",
+    "p99": "0.99",
+    "p999": "0.999",
+}
 SECONDS_PER_NANOSECOND = 1e-9
 
 REPORT = ("reporter_id", "ts", "seq")
@@ -40,28 +47,24 @@ _HAS_VALUE = f"""CASE
     WHEN {IS_SUMMARY} THEN coalesce(metric_count, {", ".join(QUANTILES)}) IS NOT NULL
     ELSE false
 END"""
+_METRIC_TYPE = f"""CASE
+    WHEN kind = 'meter' THEN 'counter'
+    WHEN {IS_SUMMARY} THEN 'summary'
+    ELSE 'gauge'
+END"""
+_QUANTILE_SCALE = f"""CASE kind
+    WHEN 'histogram' THEN 1D
+    WHEN 'timer' THEN {SECONDS_PER_NANOSECOND}D
+END"""
+
+# Every kind has exactly one sample without a quantile: its plain sample.
+_PLAIN_NAME = f"IF({IS_SUMMARY}, family || '_count', family)"
 _PLAIN_VALUE = "IF(kind = 'gauge', gauge_value, double(metric_count))"
 
 
 def registry_order() -> list[Column]:
     """The order of the readings in a report: by kind, then by raw name."""
-    kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    return [kind_no, F.col("raw_name")]
-
-
-def quantile_value(column: str) -> Column:
-    """One quantile of a reading as it is exported; null for kinds that have none."""
-    return F.expr(
-        f"""CASE kind
-            WHEN 'histogram' THEN {column}
-            WHEN 'timer' THEN {column} * {SECONDS_PER_NANOSECOND}D
-        END"""
-    )
-
-
-def plain_sample() -> tuple[Column, Column]:
-    """The name and value of the one sample without a quantile that a named reading gives."""
-    return F.expr(f"IF({IS_SUMMARY}, family || '_count', family)"), F.expr(_PLAIN_VALUE)
+    return [F.expr(f"array_position(array{KINDS}, kind)"), F.col("raw_name")]
 
 
 def normalize_names(rows: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
@@ -117,28 +120,38 @@ def usable_readings(
 def with_family(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
     """Names readings: adds the ``family`` and ``metric_type`` under which they are exported."""
     family = F.concat(metric_name("raw_name", prefixes), F.expr("IF(kind = 'meter', '_total', '')"))
-    metric_type = f"CASE WHEN kind = 'meter' THEN 'counter' WHEN {IS_SUMMARY} THEN 'summary'"
-    return readings.withColumn("family", evaluated_once(family)).withColumn(
-        "metric_type", F.expr(f"{metric_type} ELSE 'gauge' END")
+    named = readings.withColumn("family", evaluated_once(family))
+    return named.withColumn("metric_type", F.expr(_METRIC_TYPE))
+
+
+def with_exported_values(named: DataFrame) -> DataFrame:
+    """Adds ``plain_name`` and ``plain_value``, and brings the quantiles to their exported unit."""
+    return (
+        named.selectExpr(
+            "*",
+            f"{_PLAIN_NAME} AS plain_name",
+            f"{_PLAIN_VALUE} AS plain_value",
+            f"{_QUANTILE_SCALE} AS scale",
+        )
+        .withColumns({column: F.expr(f"{column} * scale") for column in QUANTILES})
+        .drop("scale", "gauge_value", "metric_count")
     )
 
 
 def to_samples(named: DataFrame) -> DataFrame:
-    """Replaces the kind and values of named readings by one row for each sample. Needs no shuffle."""
-    plain_name, plain_value = plain_sample()
-    summary = F.array(plain_value, *map(quantile_value, QUANTILES))
-    values = F.when(F.expr(IS_SUMMARY), summary).otherwise(F.array(plain_value))
+    """Replaces the kind and values of named readings by a row for each sample, with no shuffle."""
+    values = f"IF({IS_SUMMARY}, array(plain_value, {', '.join(QUANTILES)}), array(plain_value))"
     return (
-        named.select("*", F.posexplode(values).alias("slot", "value"))
+        with_exported_values(named)
+        .selectExpr("*", f"posexplode({values}) AS (slot, value)")
         .where("value IS NOT NULL")
-        .withColumns(
-            {
-                "sample_name": F.when(F.col("slot") == 0, plain_name).otherwise(F.col("family")),
-                "quantile": F.get(F.lit(list(QUANTILES.values())), F.col("slot") - 1),
-                "sample_value": F.col("value"),
-            }
+        .selectExpr(
+            "*",
+            "IF(slot = 0, plain_name, family) AS sample_name",
+            f"get(array{tuple(QUANTILES.values())}, slot - 1) AS quantile",
+            "value AS sample_value",
         )
-        .drop("slot", "value", "kind", *VALUES)
+        .drop("slot", "value", "kind", "plain_name", "plain_value", *QUANTILES)
     )
 
 
@@ -178,15 +191,14 @@ def current_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXE
 def finite_values(
     readings: DataFrame, kinds: Sequence[str] = KINDS, prefixes: Sequence[str] = YARN_PREFIXES
 ) -> DataFrame:
-    """The finite `plain_sample` values of some kinds, not yet named. Copies stay.
+    """The finite plain samples of some kinds, not yet named. Copies stay.
 
     Naming is the costly part, so reduce the rows first and call `with_plain_name` on what is left.
     """
-    _, value = plain_sample()
     usable = is_finite("sample_value") & name_ok("raw_name", prefixes)
     return (
         with_values(readings.where(F.col("kind").isin(*kinds)))
-        .select(*REPORT, "raw_name", "kind", value.alias("sample_value"))
+        .selectExpr(*REPORT, "raw_name", "kind", f"{_PLAIN_VALUE} AS sample_value")
         .withColumn("usable", evaluated_once(usable))
         .where("usable")
         .drop("usable")
@@ -194,9 +206,8 @@ def finite_values(
 
 
 def with_plain_name(rows: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
-    """Adds the ``sample_name`` of `plain_sample` to rows with a raw name and a kind."""
-    name, _ = plain_sample()
-    return with_family(rows, prefixes).select(*rows.columns, name.alias("sample_name"))
+    """Adds the plain sample's ``sample_name`` to rows with a raw name and a kind."""
+    return with_family(rows, prefixes).selectExpr(*rows.columns, f"{_PLAIN_NAME} AS sample_name")
 
 
 def likely_sources(readings: DataFrame, sample_names: Collection[str]) -> DataFrame:

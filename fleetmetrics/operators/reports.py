@@ -53,7 +53,7 @@ def runtime_samples(jvm_samples: DataFrame) -> DataFrame:
 
 
 def by_push_kind(jvm: DataFrame, registry: DataFrame) -> DataFrame:
-    """Unites the rows of a report's two pushes. ``push_kind`` sorts them in the order of sending."""
+    """Unites the rows of a report's two pushes. ``push_kind`` sorts in the order of sending."""
     return jvm.withColumn("push_kind", F.lit("jvm")).unionByName(
         registry.select(*jvm.columns).withColumn("push_kind", F.lit("registry"))
     )

@@ -92,9 +92,7 @@ def latest(value: Column) -> Fold:
     return Fold(value, lambda name: F.last(name, ignorenulls=True), summarize)
 
 
-def _continued(
-    sliced: DataFrame, openings: DataFrame, columns: Mapping[str, Column]
-) -> DataFrame:
+def _continued(sliced: DataFrame, openings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Evaluates window ``columns`` with each slice led by a row that stands for all before it."""
     return (
         sliced.unionByName(openings.withColumn(_OPENING, F.lit(True)), allowMissingColumns=True)
@@ -209,9 +207,8 @@ def stretches(
 
     position = F.struct(*timeline.order)
     unknown = F.when(F.lit(False), position)
-    single_rows = timeline.sliced(rows).withColumns(
-        {"first": position, "last": position, "before": unknown, "after": unknown, "length": F.lit(1)}
-    )
+    ends = {"first": position, "last": position, "before": unknown, "after": unknown}
+    single_rows = timeline.sliced(rows).withColumns({**ends, "length": F.lit(1)})
     # Only the first and last piece of a slice can go on in another; those meet in a null slice.
     pieces = join_neighbours(single_rows, timeline.order).withColumn(
         _SLICE, F.expr(f"IF(before IS NULL OR after IS NULL, NULL, {_SLICE})")

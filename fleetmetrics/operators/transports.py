@@ -110,13 +110,14 @@ def send_sorted(
     with transport.open(load) as send:
         for batch in batches:
             attempts = []
-            for request in batch.select(["url", "body", "in_outage"]).to_pylist():
-                if request["url"] is None:
+            columns = [batch[name].to_pylist() for name in ("url", "body", "in_outage")]
+            for url, body, in_outage in zip(*columns, strict=True):
+                if url is None:
                     attempts.append({"outcome": NO_GATEWAY})
                     continue
-                send_order = send_order + 1 if request["url"] == last_url else 1
-                last_url = request["url"]
-                attempts.append(_attempt(send, Push(send_order=send_order, **request)))
+                send_order = send_order + 1 if url == last_url else 1
+                last_url = url
+                attempts.append(_attempt(send, Push(url, body, send_order, in_outage)))
             kept = batch.drop_columns(["body", "in_outage"])
             outcomes = pa.RecordBatch.from_pylist(attempts, schema)
             yield pa.record_batch(kept.columns + outcomes.columns, kept.column_names + schema.names)

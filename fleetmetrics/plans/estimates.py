@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics.analytics import sketches
-from fleetmetrics.models import baselines, capacity, process_risk, workloads
+from fleetmetrics.models import baselines, capacity, process_anomalies, process_risk, workloads
 from fleetmetrics.sources.tables import read_table, read_tables
 from fleetmetrics.storage.scratch import stored
 
@@ -69,4 +69,4 @@ def oom_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each process was in each minute, and in which signal most."""
     tables = read_tables(spark, data_dir, "readings", "reporters")
-    return process_risk.process_anomaly_scores(*tables)
+    return process_anomalies.process_anomaly_scores(*tables)

@@ -16,7 +16,8 @@ def query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly batches, rows and busy time by cluster and driver label, with subtotals."""
-    return throughput.fleet_throughput_rollup(*read_tables(spark, data_dir, "progress", "reporters"))
+    tables = read_tables(spark, data_dir, "progress", "reporters")
+    return throughput.fleet_throughput_rollup(*tables)
 
 
 def batch_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

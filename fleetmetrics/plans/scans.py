@@ -14,7 +14,8 @@ from fleetmetrics.sources.text_logs import printed_progress
 
 def scan_progress_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON progress line as a typed event, or flagged as invalid."""
-    return parse_progress(read_spread(spark, data_dir, "progress_lines")).drop("line_text", "reason")
+    lines = read_spread(spark, data_dir, "progress_lines")
+    return parse_progress(lines).drop("line_text", "reason")
 
 
 def scan_event_log_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def labelled_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.attach_labels(samples, reporters, labels.executor_labels(readings))
 
 
-def render_exposition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def render_exposition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every report's text body, written to a new folder and read back."""
     reported = registry.reported_readings(read_spread(spark, data_dir, "readings"))
     return stored(exposition.registry_bodies(reported), output_dir, "bodies")

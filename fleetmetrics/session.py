@@ -45,6 +45,17 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partition_count(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot merge small ones at run time."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Changes some of a session's settings for the length of a block."""

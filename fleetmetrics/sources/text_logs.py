@@ -25,15 +25,11 @@ def _progress_entry_lines(lines: DataFrame) -> DataFrame:
     )
     log = Timeline(["reporter_id"], ["line_no"], F.floor(F.col("line_no") / _LINES_PER_SLICE))
     after_marker = F.substr(text, F.instr(text, _MARKER) + len(_MARKER))
+    part = F.when(F.expr("line_no = entry.first_line"), after_marker).otherwise(text)
     return (
         running(lines.distinct(), log, {"entry": latest(F.when(text.rlike(_STAMP), opening))})
         .where("entry.is_progress")
-        .select(
-            "reporter_id",
-            "entry.first_line",
-            "line_no",
-            F.when(F.expr("line_no = entry.first_line"), after_marker).otherwise(text).alias("part"),
-        )
+        .select("reporter_id", "entry.first_line", "line_no", part.alias("part"))
     )
 
 

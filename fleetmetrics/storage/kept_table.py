@@ -47,7 +47,7 @@ def by_hour(ts: str) -> Split:
 class KeptTable:
     """A table at ``path``. Each write names its load, and does nothing if that one is committed.
 
-    ``loads`` lists the committed loads, and ``last_written`` the partitions that the last one wrote.
+    ``loads`` lists the committed loads, and ``last_written`` the partitions that the last wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str, split: Split | None = None) -> None:

@@ -25,6 +25,6 @@ def load_ranges(rows: DataFrame, position: Column, count: int) -> list[Column]:
 
 def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
     """Runs independent writes as concurrent Spark jobs; waits for all, then raises any failure."""
-    with ThreadPoolExecutor(len(writes)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
     return [write.result() for write in running]

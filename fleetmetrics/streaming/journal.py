@@ -53,14 +53,18 @@ class Batch:
     def accumulate(
         self, table: KeptTable, rollup: Rollup, changes: DataFrame, partitions: Sequence[str]
     ) -> DataFrame:
-        """Adds ``changes`` to the totals in some partitions of a table, and returns the new ones."""
-        stamped_rollup = replace(rollup, highs=(*rollup.highs, "batch_no"))
-        table.merge(self.stamped(changes.select(rollup.columns)), stamped_rollup, partitions, self.load)
+        """Adds ``changes`` to the totals in some partitions, and returns the changed totals."""
+        with_batch_no = replace(rollup, highs=(*rollup.highs, "batch_no"))
+        additions = self.stamped(changes.select(rollup.columns))
+        table.merge(additions, with_batch_no, partitions, self.load)
         return self.changed(table)
 
 
 def catch_up(
-    stream: DataFrame, output_dir: str, apply: Callable[[Batch], None], event_time: str | None = "ts"
+    stream: DataFrame,
+    output_dir: str,
+    apply: Callable[[Batch], None],
+    event_time: str | None = "ts",
 ) -> None:
     """Journals everything that has arrived, applies each new batch in turn, and returns.
 
@@ -87,6 +91,7 @@ def catch_up(
     for done, load in enumerate(pending):
         hours = folders.partition_values(spark, f"{journal}/batch={load}")
         rows = entries.where(F.col("batch") == load).select(stream.columns)
-        earlier = entries.where(~F.col("batch").isin(pending[done:]) & F.col("epoch_hour").isin(hours))
-        apply(Batch(load, len(applied) + done + 1, rows, hours, earlier.select(stream.columns)))
+        is_earlier = ~F.col("batch").isin(pending[done:]) & F.col("epoch_hour").isin(hours)
+        earlier = entries.where(is_earlier).select(stream.columns)
+        apply(Batch(load, len(applied) + done + 1, rows, hours, earlier))
         folders.publish_text(spark, applied_folder, load)

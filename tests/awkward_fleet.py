@@ -190,7 +190,7 @@ class AwkwardFleet:
                     "start_offset": self.offsets(seq),
                     "end_offset": self.offsets(seq + 1),
                 }
-                state = [{"num_rows_total": int(seconds)}, {"num_rows_total": self.pick(1, 2, None)}]
+                state = [{"num_rows_total": size} for size in (int(seconds), self.pick(1, 2, None))]
                 yield {
                     **self.report(reporter_id, seconds, seq),
                     "query_id": f"q{query}",
@@ -280,10 +280,11 @@ class AwkwardFleet:
         completion = {**stage, "Completion Time": 1741651200000 + self.pick(-1, 0, 5)}
         metrics = self.mistyped({"JVMHeapMemory": 2**33, "9 Lives": 0.5, "GC": 0}, odds=0.2)
         run = {"id": "q1", "runId": f"r{self.random.randrange(9)}"}
+        exception = self.pick(None, " E\n at")
         event_type, members = self.pick(
             (f"{EVENT_PREFIX}QueryProgressEvent", {"progress": self.progress_document()}),
             (f"{EVENT_PREFIX}QueryStartedEvent", {**self.progress_document(), **run}),
-            (f"{EVENT_PREFIX}QueryTerminatedEvent", {**run, "exception": self.pick(None, " E\n at")}),
+            (f"{EVENT_PREFIX}QueryTerminatedEvent", {**run, "exception": exception}),
             ("SparkListenerStageCompleted", {"Stage Info": self.mistyped(completion)}),
             (
                 "SparkListenerStageExecutorMetrics",
@@ -323,12 +324,13 @@ class AwkwardFleet:
             labels = "/".join(self.random.sample([*pairs, extra], 3))
             gateway = self.usually("one.invalid:9091", "two.invalid:9091", "")
             body = "\n".join(self.random.choices(BODY_LINES, k=9))
+            status = self.pick(None, 500) if failing else self.usually(202, 299, 300, 400)
             yield {
                 "push_id": push_id,
                 "ts": at(seconds),
                 "url": f"http://{gateway}/metrics/job/j%41" + self.usually(f"/{labels}", "", "/"),
                 "payload": self.usually(body, None, ""),
-                "http_status": self.pick(None, 500) if failing else self.usually(202, 299, 300, 400),
+                "http_status": status,
             }
 
     def outages(self):
@@ -338,7 +340,7 @@ class AwkwardFleet:
             yield {"outage_id": outage_id, "gateway": f"{gateway}.invalid:9091", **down}
 
     def alert_rules(self):
-        columns = ("sample_name", "quantile", "cluster_id", "fires_above", "threshold", "for_seconds")
+        columns = "sample_name quantile cluster_id fires_above threshold for_seconds".split()
         rules = [
             ("jvm_heap_usage", None, None, True, 0.85, 30),
             ("jvm_heap_usage", None, "undefined", True, 0.5, 0),

@@ -2,8 +2,6 @@
 
 from types import SimpleNamespace
 
-import pytest
-
 from fleetmetrics.operators.delivery import deliver, mark_outages
 from fleetmetrics.operators.transports import CONTENT_TYPE, FolderTransport, HttpTransport, Push
 from tests.support import assert_rows, at, frame
@@ -40,16 +38,20 @@ def test_http_push_is_a_post_of_the_text_format():
 
 
 def test_every_failure_is_recorded_and_the_rest_still_go(spark, tmp_path):
-    gateways = ["silent", "503", "400", None, "200"]
-    requests = [request(seconds, gateway) for seconds in (20, 10) for gateway in gateways]
+    fates = {
+        "silent": "gateway_down",
+        "503": "gateway_down",
+        "400": "rejected",
+        None: "no_gateway",
+        "200": "delivered",
+    }
+    requests = frame(spark, REQUEST, [request(s, gateway) for s in (20, 10) for gateway in fates])
     transport = HttpTransport(connect=fake_connections([]))
-    outcomes = deliver(frame(spark, REQUEST, requests), ["ts"], str(tmp_path), "a", transport=transport)
+    outcomes = deliver(requests, ["ts"], str(tmp_path), "load", transport=transport)
     expected = [
         (gateway, at(10 * place), gateway and place, outcome)
         for place in (1, 2)
-        for gateway, outcome in zip(
-            gateways, ["gateway_down", "gateway_down", "rejected", "no_gateway", "delivered"], strict=True
-        )
+        for gateway, outcome in fates.items()
     ]
     assert_rows(outcomes.read(), "gateway ts send_order outcome", expected)
     assert outcomes.read().where("error LIKE '%answered 503%'").count() == 2
@@ -62,8 +64,8 @@ def test_outages_include_their_start_and_concern_one_gateway(spark):
         {"gateway": "other", "down_from": at(0), "down_to": None},
     ]
     expected = [("gw", 9, False), ("gw", 10, True), ("gw", 30, False), ("other", 99, True)]
-    requests = frame(spark, REQUEST, [request(seconds, gateway) for gateway, seconds, _ in expected])
-    marked = mark_outages(requests, frame(spark, "gateway_outages", outages))
+    requests = [request(seconds, gateway) for gateway, seconds, _ in expected]
+    marked = mark_outages(frame(spark, REQUEST, requests), frame(spark, "gateway_outages", outages))
     timed = [(gateway, at(seconds), down) for gateway, seconds, down in expected]
     assert_rows(marked, "gateway ts in_outage", timed)
 
@@ -82,6 +84,7 @@ def test_a_load_is_sent_once_however_often_it_is_read_or_run(spark, tmp_path):
 def test_resending_a_load_whose_outcomes_were_lost_adds_no_copies(spark, tmp_path):
     requests = frame(spark, REQUEST, [request(20, body="b"), request(10, body="a")])
     gateway = str(tmp_path / "a gateway")
+    transport = FolderTransport(gateway)
     for attempt in ("lost", "repeated"):
-        deliver(requests, ["ts"], str(tmp_path / attempt), "load", transport=FolderTransport(gateway))
+        deliver(requests, ["ts"], str(tmp_path / attempt), "load", transport=transport)
     assert_rows(spark.read.parquet(gateway), "send_order body", [(1, "a"), (2, "b")])

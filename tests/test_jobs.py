@@ -9,7 +9,7 @@ from fleetmetrics.jobs.backfill import event_log_backfill_job
 from fleetmetrics.jobs.downsample import downsample_merge
 from fleetmetrics.jobs.fleet_export import fleet_export_job
 from fleetmetrics.jobs.gateway_merge import gateway_merge_job, merge_pushes
-from fleetmetrics.jobs.progress_history import ORIGINS, merge_origin, progress_history_merge
+from fleetmetrics.jobs.progress_history import ORIGINS, progress_history_merge
 from fleetmetrics.jobs.pushes import listener_push_job, push_metrics, sink_report_job
 from fleetmetrics.operators.reports import PUSHED_SAMPLE
 from fleetmetrics.sources.push_log import pushed_samples
@@ -75,7 +75,7 @@ def test_a_second_export_leaves_the_same_outputs(spark, awkward_dir, tmp_path):
     assert_same(fleet_export_job(spark, awkward_dir, str(tmp_path)), values)
     assert files_under(tmp_path) == files
 
-    bodies = kept(spark, tmp_path / "bodies").withColumnsRenamed({"url": "push_id", "body": "payload"})
+    bodies = kept(spark, tmp_path / "bodies").selectExpr("*", "url AS push_id", "body AS payload")
     shared = values.drop("quantile", "reporter_id", "ts")
     assert_same(pushed_samples(bodies).select(shared.columns), shared)
 
@@ -114,9 +114,9 @@ def test_gateway_merge_goes_on_after_a_stop(spark, awkward_dir, tmp_path):
 
 
 def test_history_does_not_depend_on_the_order_of_loads(spark, awkward_dir, tmp_path):
-    merge_origin(spark, awkward_dir, str(tmp_path), "event_log")
+    progress_history_merge(spark, awkward_dir, str(tmp_path), ["event_log"])
     with stop_before_commit("history"), pytest.raises(Stopped):
-        merge_origin(spark, awkward_dir, str(tmp_path), "driver_log")
+        progress_history_merge(spark, awkward_dir, str(tmp_path), ["driver_log"])
     history = progress_history_merge(spark, awkward_dir, str(tmp_path))
     assert_same(history, stated(awkward_dir, "progress_history_merge"))
 

@@ -112,8 +112,8 @@ def test_risk_ranks_dying_processes_first(spark, large_sample_dir):
 def process_risks(spark, exit_code, late_usage):
     """Twelve processes, of which the odd ones fill their heap and the last has no usable value."""
     readings = [
-        gauge(number + second, "jvm.heap.usage", None if number == 11 else usage, reporter_id=number)
-        for number in range(12)
+        gauge(n + second, "jvm.heap.usage", None if n == 11 else usage, reporter_id=n)
+        for n in range(12)
         for second, usage in [(0, 0.3), (60, 0.4 + number % 2 / 2), (61, late_usage)]
     ]
     reporters = [reporter(number, exit_code=exit_code(number)) for number in range(12)]
@@ -124,7 +124,7 @@ def process_risks(spark, exit_code, late_usage):
 def test_risk_ignores_held_out_labels_and_later_readings(spark):
     risks = process_risks(spark, lambda number: 52 * (number % 2), late_usage=0.1)
     assert risks[10] < risks[11] < risks[9]
-    relabelled = process_risks(spark, lambda number: 52 * ((number + number // 9) % 2), late_usage=1)
+    relabelled = process_risks(spark, lambda n: 52 * ((n + n // 9) % 2), late_usage=1)
     assert relabelled == pytest.approx(risks)
 
 

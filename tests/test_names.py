@@ -76,5 +76,6 @@ def test_first_gauge_fixes_the_executor(spark):
     ]
     table = frame(spark, "readings", readings)
     common = [(1, "5"), (2, ""), (3, "uptime")]
-    assert_rows(executor_labels(table), "reporter_id executor", [*common, (4, None)])
-    assert_rows(executor_labels(table, ALL_PREFIXES), "reporter_id executor", [*common, (4, "driver")])
+    columns = "reporter_id executor"
+    assert_rows(executor_labels(table), columns, [*common, (4, None)])
+    assert_rows(executor_labels(table, ALL_PREFIXES), columns, [*common, (4, "driver")])

@@ -51,7 +51,8 @@ def test_few_shuffles_no_python_and_no_single_task(spark, awkward_dir, capsys, n
 
 @pytest.mark.parametrize("name", ["labelled_report", "held_samples", "slowest_batches"])
 def test_top_rows_are_chosen_before_the_shuffle_too(spark, awkward_dir, capsys, name):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, awkward_dir), capsys))
+    plan = plan_of(QUERIES[name](spark, awkward_dir), capsys)
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, capsys):

@@ -67,13 +67,14 @@ def test_only_numbers_and_booleans_are_gauges(spark):
         gauge(0, "unset", None, "null"),
     ]
     expected = [("on", 1), ("off", 0), ("undefined", NAN), ("low", -INF)]
-    assert_rows(collect_registry(frame(spark, "readings", readings)), "family sample_value", expected)
+    samples = collect_registry(frame(spark, "readings", readings))
+    assert_rows(samples, "family sample_value", expected)
 
 
 def test_values_are_the_nearest_doubles(spark):
     timer = reading(0, "t", "timer", metric_count=2**53 + 1, p50=3.0)
-    values = [row["sample_value"] for row in records(export_samples(frame(spark, "readings", [timer])))]
-    assert sorted(values) == [3.0 * 1e-9, float(2**53)]
+    samples = records(export_samples(frame(spark, "readings", [timer])))
+    assert sorted(sample["sample_value"] for sample in samples) == [3.0 * 1e-9, float(2**53)]
 
 
 def test_first_usable_reading_wins_a_family(spark):
@@ -131,7 +132,8 @@ def test_help_text_stays_on_one_line(spark):
         "sample_value": 1,
     }
     bodies = sample_bodies(runtime_samples(frame(spark, "jvm_samples", [sample])), REPORT)
-    assert_rows(bodies, "body", [('# HELP up a\\\\b\\nc\n# TYPE up gauge\nup{area="heap",} 1.0\n',)])
+    body = '# HELP up a\\\\b\\nc\n# TYPE up gauge\nup{area="heap",} 1.0\n'
+    assert_rows(bodies, "body", [(body,)])
 
 
 @pytest.mark.parametrize("query", [sink.render_exposition, sink.push_requests])
@@ -165,7 +167,7 @@ def test_snapshots_fill_short_gaps_only(spark):
 
 
 def test_observations_export_like_readings(spark):
-    observations = [reading(second, "wait", "timer", amount=second * 10**9) for second in range(1, 21)]
+    observations = [reading(n, "wait", "timer", amount=n * 10**9) for n in range(1, 21)]
     readings = summarize_observations(frame(spark, "observations", observations))
     expected = [(None, 20), *zip(QUANTILES.values(), [10, 15, 19, 20, 20, 20], strict=True)]
     assert_rows(export_samples(readings), "quantile sample_value", expected)
@@ -182,4 +184,5 @@ def test_custom_gauges_take_any_table_and_result_type(spark):
     }
     table = frame(spark, "reporter_id bigint, ts timestamp, price decimal(5, 2)", sales)
     expected = [("sales_total", at(5), 2.5), ("sales_any", at(5), 1)]
-    assert_rows(export_samples(custom_gauges(table, gauges)), "sample_name ts sample_value", expected)
+    samples = export_samples(custom_gauges(table, gauges))
+    assert_rows(samples, "sample_name ts sample_value", expected)

@@ -59,7 +59,8 @@ def test_decayed_quantiles_split_the_weight(spark, fleet_dir):
 def test_latency_rollup_is_close_at_every_grain(spark, large_sample_dir, tmp_path):
     exact = f"""
         WITH source AS (
-            SELECT DISTINCT * FROM observations JOIN ({statement("exported_names")}) USING (raw_name)
+            SELECT DISTINCT * FROM observations
+            JOIN ({statement("exported_names")}) USING (raw_name)
             WHERE kind = 'timer' AND name_ok)
         SELECT metric_name, {GRAIN}, cluster_id, hour_start,
             list(amount * 1e-9 ORDER BY amount) AS seconds

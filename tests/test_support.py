@@ -16,7 +16,14 @@ def test_row_order_and_rounding_do_not_matter():
 
 @pytest.mark.parametrize(
     ("names", "values"),
-    [(["b"], [NAN]), ([None], [NAN]), (["a"], [None]), (["a"], [0]), ([], []), (["a"] * 2, [NAN] * 2)],
+    [
+        (["b"], [NAN]),
+        ([None], [NAN]),
+        (["a"], [None]),
+        (["a"], [0]),
+        ([], []),
+        (["a", "a"], [NAN, NAN]),
+    ],
 )
 def test_other_values_and_row_counts_do(names, values):
     with pytest.raises(AssertionError):

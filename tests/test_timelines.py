@@ -117,7 +117,8 @@ def test_join_as_of(spark, tolerance):
         marks = [
             (mark["ts"], mark["seq"])
             for mark in ROWS[:60]
-            if mark["key"] == row["key"] and 0 <= (row["ts"] - mark["ts"]).total_seconds() <= tolerance
+            if mark["key"] == row["key"]
+            and 0 <= (row["ts"] - mark["ts"]).total_seconds() <= tolerance
         ]
         return max(marks, default=(None, None))[1]
 
