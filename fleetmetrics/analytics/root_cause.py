@@ -27,7 +27,7 @@ def batch_driver_heap(
     driver_sinks = executor_labels(readings).where("executor = 'driver'")
     applications = materialize(with_settings(driver_sinks, reporters, "app_id", how="inner"))
     heaps = with_settings(finite_samples(readings, HEAP_USED), applications, "app_id", how="inner")
-    marks = heaps.select("app_id", F.struct("ts", "seq", "sample_value").alias("heap"))
+    marks = heaps.select("app_id", F.struct("ts", "seq", "sample_value").alias("heap")).distinct()
     events = with_settings(distinct_events(progress, "query_id", "trigger_ms"), reporters, "app_id")
     return join_as_of(events, marks, ["app_id"], "heap", max_age_seconds).selectExpr(
         "reporter_id",

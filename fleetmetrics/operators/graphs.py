@@ -25,7 +25,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Gives each ``node`` linked to another a ``component``, named by one of its nodes.
 
-    Edges are undirected, from ``source`` to ``target``. Every pass contracts each node into a
+    Edges are undirected, from ``source`` to ``target``. Every pass folds each node into a
     neighbour chosen by a fresh hash, which removes a constant share of the nodes on average
     (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """

@@ -64,7 +64,7 @@ _PLAIN_VALUE = "IF(kind = 'gauge', gauge_value, double(metric_count))"
 
 def registry_order() -> list[Column]:
     """The order of the readings in a report: by kind, then by raw name."""
-    return [F.expr(f"array_position(array{KINDS}, kind)"), F.col("raw_name")]
+    return [F.array_position(F.lit(list(KINDS)), F.col("kind")), F.col("raw_name")]
 
 
 def normalize_names(rows: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
@@ -145,11 +145,12 @@ def to_samples(named: DataFrame) -> DataFrame:
         with_exported_values(named)
         .selectExpr("*", f"posexplode({values}) AS (slot, value)")
         .where("value IS NOT NULL")
-        .selectExpr(
-            "*",
-            "IF(slot = 0, plain_name, family) AS sample_name",
-            f"get(array{tuple(QUANTILES.values())}, slot - 1) AS quantile",
-            "value AS sample_value",
+        .withColumns(
+            {
+                "sample_name": F.expr("IF(slot = 0, plain_name, family)"),
+                "quantile": F.get(F.lit([None, *QUANTILES.values()]), "slot"),
+                "sample_value": F.col("value"),
+            }
         )
         .drop("slot", "value", "kind", "plain_name", "plain_value", *QUANTILES)
     )

@@ -1,9 +1,9 @@
-WITH judged AS (
+WITH compared AS (
     SELECT *, isfinite(input_rows_per_second) AND isfinite(processed_rows_per_second)
         AND input_rows_per_second > processed_rows_per_second AS behind
     FROM ${distinct_events}
 ), numbered AS (
-    SELECT *, sum((NOT behind)::INTEGER) OVER run AS stretch FROM judged
+    SELECT *, sum((NOT behind)::INTEGER) OVER run AS stretch FROM compared
     WINDOW run AS (PARTITION BY reporter_id, query_id, run_id ORDER BY ts, seq)
 )
 SELECT reporter_id, query_id, run_id, first(seq ORDER BY ts, seq) AS start_seq, min(ts) AS start_ts,

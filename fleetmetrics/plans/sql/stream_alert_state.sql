@@ -5,5 +5,5 @@ SELECT rule_id, reporter_id, raw_name,
         ELSE 'pending'
     END AS alert_state,
     start_ts AS since_ts, ts AS last_ts, sample_value AS latest_value
-FROM ${judged_samples}
+FROM ${watched_samples}
 WHERE next_ts IS NULL

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -31,7 +35,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(located))
+    # Joined in the JVM, since fetching entries one by one is slow for a long listing.
+    entries = file_system.listStatus(located)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    names = (path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,70 +45,75 @@ def by_hour(ts: str) -> Split:
     return Split("epoch_hour", F.coalesce(period_number(ts, HOUR).cast("string"), F.lit("undated")))
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The content of a commit file: each partition's folders, and which the load wrote."""
+
+    schema: dict | None = None
+    split: str | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    written: list[str] = field(default_factory=list)
+
+
 class KeptTable:
-    """A table at ``path``. Each write names its load, and does nothing if that one is committed.
+    """A table at ``path``, whose committed ``loads`` are listed in order.
 
-    ``loads`` lists the committed loads, and ``last_written`` the partitions that the last wrote.
+    Writers must all give the same ``split``; readers need none.
     """
 
     def __init__(self, spark: SparkSession, path: str, split: Split | None = None) -> None:
         self._spark = spark
         self._path = path
         self._split = split
-        self._schema: StructType | None = None
-        self._folders: dict[str, list[str]] = {}
-        self.last_written: list[str] = []
+        self._last = _Commit(split=split and split.name)
         commits = folders.list_names(spark, f"{path}/commits")
         self.loads = [name.removesuffix(".json").partition("-")[2] for name in commits]
         if commits:
-            commit = json.loads(folders.read_text(spark, f"{path}/commits/{commits[-1]}"))
-            self._schema = StructType.fromJson(commit["schema"])
-            self._folders, self.last_written = commit["folders"], commit["written"]
+            text = folders.read_text(spark, f"{path}/commits/{commits[-1]}")
+            self._last = _Commit(**json.loads(text))
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._folders)
+        return sorted(self._last.folders)
+
+    @property
+    def last_written(self) -> list[str]:
+        """The partitions to which the last load wrote."""
+        return self._last.written
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of the last committed load, from all partitions or the given ones."""
-        if self._schema is None:
+        if self._last.schema is None:
             raise FileNotFoundError(f"no load has been committed to {self._path}")
+        schema = StructType.fromJson(self._last.schema)
         paths = [
             f"{self._path}/data/{folder}"
-            for partition in (self.partitions if partitions is None else set(partitions))
-            for folder in self._folders.get(partition, [])
+            for partition, held in self._last.folders.items()
+            if partitions is None or partition in partitions
+            for folder in held
         ]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions in which some of ``rows`` belong."""
-        if self._split is None or not self._folders:
+        if self._split is None or not self.partitions:
             return self.partitions
         return [partition for (partition,) in rows.select(self._split.value).distinct().collect()]
 
     def partitions_holding(self, keys: DataFrame) -> list[str]:
         """The partitions that may have a row equal to one of ``keys`` in all its columns."""
-        if len(self._folders) <= 1:
+        if len(self.partitions) <= 1:
             return self.partitions
         return self.partitions_of(_match(self.read(), keys, "semi"))
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current table no longer uses, for a retention job to remove."""
-        used = {folder.partition("/")[0] for held in self._folders.values() for folder in held}
-        written = folders.list_names(self._spark, f"{self._path}/data")
-        return [f"{self._path}/data/{name}" for name in written if name not in used]
-
     def append(self, rows: DataFrame, load: str) -> None:
-        """Adds ``rows``."""
-        self._rewrite([], rows, load)
-
-    def replace(self, rows: DataFrame, load: str) -> None:
-        """Makes ``rows`` the whole table."""
-        self._rewrite(self.partitions, rows, load)
+        """Adds ``rows``, unless the load is committed already."""
+        if load not in self.loads:
+            self._rewrite([], rows, load)
 
     def merge(
         self,
@@ -116,47 +122,78 @@ class KeptTable:
         partitions: Collection[str],
         load: str,
     ) -> None:
-        """Replaces ``partitions`` with ``combine`` of their rows and ``changes`` together.
+        """Replaces ``partitions`` with ``combine`` of their rows and ``changes``, once for a load.
 
         They must include every partition with a row that the changes affect. The others are
         neither read nor written.
         """
-        together = self.read(partitions).unionByName(changes) if self.loads else changes
-        self._rewrite(partitions, combine(together), load)
+        if load not in self.loads:
+            together = self.read(partitions).unionByName(changes) if self.loads else changes
+            self._rewrite(partitions, combine(together), load)
+
+    def replace(self, rows: DataFrame, load: str) -> None:
+        """Makes ``rows`` the whole table, unless the same load did so last."""
+        if self.loads[-1:] != [load]:
+            self._rewrite(self.partitions, rows, load)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, load: str) -> None:
-        """Deletes the rows that equal one of ``keys`` in all its columns, and adds ``rows``."""
-        partitions = self.partitions_holding(keys)
-        if partitions:
-            rows = _match(self.read(partitions), keys, "anti").unionByName(rows)
-        self._rewrite(partitions, rows, load)
+        """Swaps the rows that match one of ``keys`` for ``rows``, unless the load did so last."""
+        if self.loads[-1:] != [load]:
+            if partitions := self.partitions_holding(keys):
+                rows = _match(self.read(partitions), keys, "anti").unionByName(rows)
+            self._rewrite(partitions, rows, load)
+
+    def compact(self) -> None:
+        """Rewrites every partition that has several folders into one, with files of a good size."""
+        current = dict(self._last.folders)
+        for partition in (name for name in self.partitions if len(current[name]) > 1):
+            folder = f"{uuid.uuid4().hex}/{self._subfolder(partition)}"
+            self.read([partition]).hint("rebalance").write.parquet(f"{self._path}/data/{folder}")
+            current[partition] = [folder]
+        if current != self._last.folders:
+            self._publish(replace(self._last, folders=current), self.loads[-1])
 
-    def _rewrite(self, dropped: Collection[str], rows: DataFrame, load: str) -> None:
-        if load in self.loads:
-            return
-        current = {name: held for name, held in self._folders.items() if name not in dropped}
-        written = self._write(rows)
-        for partition, folder in written.items():
-            current[partition] = [*current.get(partition, []), folder]
-        commit = {"schema": rows.schema.jsonValue(), "folders": current, "written": list(written)}
-        commits, version = f"{self._path}/commits", f"{len(self.loads) + 1:010d}"
-        if folders.has_match(self._spark, f"{commits}/{version}-*"):
-            raise FileExistsError(f"another writer has changed {self._path}")
-        folders.publish_text(self._spark, commits, f"{version}-{load}.json", json.dumps(commit))
-        self._schema, self._folders, self.last_written = rows.schema, current, list(written)
-        self.loads.append(load)
+    def superseded_folders(self) -> list[str]:
+        """Folders that the table does not use. While a load runs, its own are among them."""
+        data = f"{self._path}/data"
+        used = {folder for held in self._last.folders.values() for folder in held}
+        present = (
+            f"{name}/{subfolder}"
+            for name in folders.list_names(self._spark, data)
+            for subfolder in folders.list_names(self._spark, f"{data}/{name}")
+        )
+        return [f"{data}/{folder}" for folder in present if folder not in used]
+
+    def _subfolder(self, partition: str) -> str:
+        return f"{self._last.split}={partition}" if self._last.split else partition
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Writes ``rows`` into a new folder and tells where each partition went."""
+    def _rewrite(self, dropped: Collection[str], rows: DataFrame, load: str) -> None:
+        if self._last.split != (self._split and self._split.name):
+            raise ValueError(f"{self._path} is split by {self._last.split}")
         folder = uuid.uuid4().hex
-        path = f"{self._path}/data/{folder}"
+        written = self._write(rows, f"{self._path}/data/{folder}")
+        current = {name: held for name, held in self._last.folders.items() if name not in dropped}
+        for name in written:
+            current[name] = [*current.get(name, []), f"{folder}/{self._subfolder(name)}"]
+        self._publish(_Commit(rows.schema.jsonValue(), self._last.split, current, written), load)
+
+    def _write(self, rows: DataFrame, path: str) -> list[str]:
+        """Writes a subfolder for each partition that has rows, and lists those partitions."""
         if self._split is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
+            rows.write.parquet(f"{path}/{_WHOLE_TABLE}")
+            return [_WHOLE_TABLE]
         name, value = self._split
         rows.withColumn(name, value).write.partitionBy(name).parquet(path)
-        written = folders.partition_values(self._spark, path)
-        return {partition: f"{folder}/{name}={partition}" for partition in written}
+        return folders.partition_values(self._spark, path)
+
+    def _publish(self, commit: _Commit, load: str) -> None:
+        commits, version = f"{self._path}/commits", f"{len(self.loads) + 1:010d}"
+        if folders.has_match(self._spark, f"{commits}/{version}-*"):
+            raise FileExistsError(f"another writer has changed {self._path}")
+        text = json.dumps(asdict(commit))
+        folders.publish_text(self._spark, commits, f"{version}-{load}.json", text)
+        self._last = commit
+        self.loads.append(load)
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

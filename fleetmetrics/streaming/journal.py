@@ -4,6 +4,7 @@ These jobs drop nothing for lateness, so a state store could never forget a key.
 in tables split by time instead, of which a batch touches only a few partitions. The streaming query
 does the row-wise work and appends to a journal through Spark's exactly-once file sink. Each
 journalled batch is then merged into the tables as one load, which a restart can safely repeat.
+Joins on a reporter belong in that second half, where adaptive execution can split a busy one.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ class Batch:
     def unseen(self, *identity: str) -> DataFrame:
         """Each row once, unless an earlier batch had it. A copy has its original's hour."""
         rows = self.rows.distinct()
-        return rows if self.number == 1 else rows.join(self.earlier, list(identity), "anti")
+        if self.number == 1:
+            return rows
+        return rows.join(self.earlier.select(*identity).distinct(), list(identity), "anti")
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         """Adds ``batch_no``, by which `changed` later finds the rows."""

@@ -39,7 +39,7 @@ def fleet_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Sample tables with enough rows to judge a model."""
+    """Sample tables with enough rows to measure a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.models.baselines import duration_baselines
 from fleetmetrics.models.capacity import batch_cost_model, input_rate_forecast
-from fleetmetrics.models.process_risk import oom_risk, process_anomaly_scores
+from fleetmetrics.models.process_anomalies import process_anomaly_scores
+from fleetmetrics.models.process_risk import oom_risk
 from fleetmetrics.models.workloads import workload_groups
 from fleetmetrics.plans import estimates
 from fleetmetrics.sources.tables import read_table
@@ -114,7 +115,7 @@ def process_risks(spark, exit_code, late_usage):
     readings = [
         gauge(n + second, "jvm.heap.usage", None if n == 11 else usage, reporter_id=n)
         for n in range(12)
-        for second, usage in [(0, 0.3), (60, 0.4 + number % 2 / 2), (61, late_usage)]
+        for second, usage in [(0, 0.3), (60, 0.4 + n % 2 / 2), (61, late_usage)]
     ]
     reporters = [reporter(number, exit_code=exit_code(number)) for number in range(12)]
     risks = oom_risk(frame(spark, "readings", readings), frame(spark, "reporters", reporters))
