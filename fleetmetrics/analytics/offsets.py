@@ -6,23 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.evaluation import evaluated_once
-from fleetmetrics.functions.json_values import integer_at, with_document
 from fleetmetrics.operators.progress import distinct_events
 from fleetmetrics.operators.timelines import Timeline, with_previous
 
 
-def _with_offset_map(sources: DataFrame, text: str) -> DataFrame:
-    """Replaces offset JSON by a map of topic, partition and offset; null for any other shape."""
+def _object_of(value: str) -> str:
+    """A pattern for a JSON object with such values. Commas are left for the parser to check."""
+    return rf'\s*\{{\s*(?:"(?:[^"\\]++|\\.)*+"\s*:{value},?\s*)*+\}}\s*'
 
-    def holds_offsets(partitions: Column) -> Column:
-        return F.forall(F.map_values(partitions), lambda value: integer_at(value, "$").isNotNull())
 
-    topics = F.try_variant_get("document", "$", "map<string, map<string, variant>>")
-    offsets = F.when(
-        F.forall(F.map_values(topics), holds_offsets),
-        F.try_variant_get("document", "$", "map<string, map<string, bigint>>"),
-    )
-    return with_document(sources, text).withColumn(text, evaluated_once(offsets)).drop("document")
+def _offset_map(text: str) -> Column:
+    """Offsets like ``{"topic": {"0": 17}}`` as a map of maps; null for any other shape."""
+    shape = _object_of(_object_of(r"\s*-?\d+\s*"))
+    offsets = F.from_json(text, "map<string, map<string, bigint>>")
+    return evaluated_once(F.when(F.col(text).rlike(rf"^{shape}\z"), offsets))
 
 
 def partition_offsets(progress: DataFrame) -> DataFrame:
@@ -38,7 +35,8 @@ def partition_offsets(progress: DataFrame) -> DataFrame:
         .selectExpr(*event, "pos + 1 AS source_no", "col.start_offset", "col.end_offset")
     )
     return (
-        _with_offset_map(_with_offset_map(sources, "end_offset"), "start_offset")
+        sources.withColumn("start_offset", _offset_map("start_offset"))
+        .withColumn("end_offset", _offset_map("end_offset"))
         .select("*", F.explode("end_offset").alias("topic", "partitions"))
         .select("*", F.explode("partitions").alias("partition_name", "offset"))
         .selectExpr(

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.evaluation import evaluated_once
 
 _END_MARK = "fleetmetrics: end of document"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_document(rows: DataFrame, text: str, document: str = "document") -> DataFrame:
     """Adds ``text`` parsed as a variant; null unless it is exactly one complete JSON object."""
     # The mark is the array's second element only if the text ends where its first value does.
     enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = F.when(F.rlike(text, F.lit(r"^\s*\{")), F.try_parse_json(enclosed))
-    complete = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    first = F.when(complete, F.try_variant_get(document, "$[0]", "variant"))
+    values = F.from_json(enclosed, "array<variant>", _STRICT_SYNTAX)
+    parsed = F.when(F.rlike(text, F.lit(r"^\s*\{")), values)
+    first = F.when(F.get(document, 1).try_cast("string") == _END_MARK, F.get(document, 0))
     return rows.withColumn(document, evaluated_once(parsed)).withColumn(
         document, evaluated_once(first)
     )

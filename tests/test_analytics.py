@@ -4,7 +4,7 @@ import json
 
 from fleetmetrics.analytics.alerts import incident_groups, threshold_alerts
 from fleetmetrics.analytics.export_audits import report_gaps
-from fleetmetrics.analytics.offsets import offset_gaps
+from fleetmetrics.analytics.offsets import offset_gaps, partition_offsets
 from fleetmetrics.analytics.root_cause import downstream_queries, slowdown_correlations
 from fleetmetrics.analytics.series import cluster_gauge_totals, meter_rates
 from tests.support import NAN, assert_rows, at, event, frame, gauge, reading, reporter
@@ -72,6 +72,22 @@ def test_offsets_show_skipped_and_reread_records(spark):
     assert_rows(gaps, "seq gap after_restart", [(800, 3, False), (900, -7, True)])
 
 
+def test_only_objects_of_objects_of_integers_are_offsets(spark):
+    wide = {'a "quoted" topic': {str(partition): 1 for partition in range(20_000)}}
+    # The damaged texts are made up for the test.
+    others = [
+        '{"t": {"0": 1,}}',
+        '{"t": {"0": 1 "1": 1}}',
+        '{"t": {"0": 1}, "u": {"0": 1,}}',
+        '{"t": {"0": 1, "1": 01}}',
+        '{"t": {"0": 1, "1": 1.0}}',
+        '{"t": {"0": 1}, "logOffset": 3}',
+    ]
+    sources = [{"end_offset": text} for text in [json.dumps(wide, indent=1), *others]]
+    offsets = partition_offsets(frame(spark, "progress", [event(0, sources=sources)]))
+    assert_rows(offsets.groupBy("topic").count(), "topic count", [(*wide, 20_000)])
+
+
 def test_a_meter_that_falls_counts_from_zero(spark):
     counts = {50: 100, 60: 130, 70: 5}
     readings = [reading(second, "m", "meter", metric_count=n) for second, n in counts.items()]

@@ -37,7 +37,7 @@ def largest_share(rows, column):
         ("progress_samples", 1),
         ("collect_registry", 1),
         ("labelled_report", 1),
-        ("periodic_snapshots", 1),
+        ("periodic_snapshots", 2),
         ("push_requests", 2),
         ("held_samples", 2),
         ("stalled_queries", 3),
@@ -49,7 +49,9 @@ def test_few_shuffles_no_python_and_no_single_task(spark, awkward_dir, capsys, n
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
-@pytest.mark.parametrize("name", ["labelled_report", "held_samples", "slowest_batches"])
+@pytest.mark.parametrize(
+    "name", ["labelled_report", "periodic_snapshots", "held_samples", "slowest_batches"]
+)
 def test_top_rows_are_chosen_before_the_shuffle_too(spark, awkward_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir), capsys)
     assert re.search("WindowGroupLimit.*Partial", plan)
