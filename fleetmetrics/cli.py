@@ -55,11 +55,14 @@ JOBS = {
 }
 
 
-def _list() -> None:
+def _catalog() -> str:
+    """One line for each job, stream and query, from the first line of its docstring."""
     streams = {name: job.keep for name, job in STREAM_JOBS.items()}
-    for command, functions in (("job", JOBS), ("stream", streams), ("query", QUERIES)):
-        for name, function in functions.items():
-            print(f"{command:6} {name:29} {inspect.getdoc(function).splitlines()[0]}")
+    return "\n".join(
+        f"{command:6} {name:29} {inspect.getdoc(function).splitlines()[0].replace('`', '')}"
+        for command, functions in (("job", JOBS), ("stream", streams), ("query", QUERIES))
+        for name, function in functions.items()
+    )
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -126,7 +129,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list()
+        print(_catalog())
         return
     if arguments.command == "job" and arguments.http and arguments.name not in PUSH_JOBS:
         parser.error(f"--http applies only to {', '.join(PUSH_JOBS)}")

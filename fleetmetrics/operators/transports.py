@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import sys
+import time
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 from http.client import HTTPConnection
 from typing import NamedTuple, Protocol
 
@@ -44,28 +47,60 @@ class Transport(Protocol):
         """A context with a function that sends one push of the named load, or raises."""
 
 
+@dataclass
+class _Gateway:
+    """One task's connection to one gateway. It reopens by itself after it is closed."""
+
+    connection: HTTPConnection
+    pause_seconds: float
+    paused_until: float = -math.inf
+
+    def post(self, path: str, body: str) -> None:
+        if time.monotonic() < self.paused_until:
+            raise TimeoutError("not sent, since an earlier push has just timed out")
+        try:
+            self.connection.request("POST", path, body.encode(), {"Content-Type": CONTENT_TYPE})
+            response = self.connection.getresponse()
+            answer = f"{response.status} {response.read().decode(errors='replace')}"
+        except Exception as error:
+            self.connection.close()
+            if isinstance(error, TimeoutError):
+                self.paused_until = time.monotonic() + self.pause_seconds
+            raise
+        if response.status >= 500:
+            raise ConnectionError(answer)
+        if response.status >= 300:
+            raise PushRejected(answer)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
-    """Sends pushes to real gateways. A POST replaces only the families that the body names."""
+    """Sends pushes to real gateways. A POST replaces only the families that the body names.
+
+    After a timeout a gateway's pushes fail at once for ``pause_seconds``, so that one silent
+    gateway does not hold up the others.
+    """
 
     timeout_seconds: float = 10
+    pause_seconds: float = 30
     connect: Callable[..., HTTPConnection] = HTTPConnection
 
     @contextmanager
     def open(self, load: str) -> Iterator[Callable[[Push], None]]:
-        """Each push has a connection of its own, so one that broke harms no other."""
-        yield self._post
-
-    def _post(self, push: Push) -> None:
-        gateway, _, path = push.url.removeprefix("http://").partition("/")
-        with closing(self.connect(gateway, timeout=self.timeout_seconds)) as connection:
-            headers = {"Content-Type": CONTENT_TYPE}
-            connection.request("POST", f"/{path}", push.body.encode(), headers)
-            status = connection.getresponse().status
-        if status >= 500:
-            raise ConnectionError(f"{gateway} answered {status}")
-        if status >= 300:
-            raise PushRejected(f"{gateway} answered {status}")
+        """Each sending task keeps one connection to each of its gateways."""
+
+        @cache
+        def gateway_at(host: str) -> _Gateway:
+            connection = self.connect(host, timeout=self.timeout_seconds)
+            connections.callback(connection.close)
+            return _Gateway(connection, self.pause_seconds)
+
+        def send(push: Push) -> None:
+            host, _, path = push.url.removeprefix("http://").partition("/")
+            gateway_at(host).post(f"/{path}", push.body)
+
+        with ExitStack() as connections:
+            yield send
 
 
 @dataclass(frozen=True)

@@ -121,7 +121,9 @@ def stream_table(
 
 def check_schema(spark: SparkSession, folder: str, table: str) -> None:
     """Raises `SchemaMismatch` for a column that would otherwise read as null or fail mid-job."""
-    stored = dict(spark.read.parquet(table_path(folder, table)).dtypes)
+    found = spark.read.parquet(table_path(folder, table)).dtypes
+    # A time stored without a zone is read as UTC.
+    stored = {name: kind.replace("timestamp_ntz", "timestamp") for name, kind in found}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()}"
         f" but is {stored.get(field.name, 'missing')}"

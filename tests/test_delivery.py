@@ -1,7 +1,11 @@
 """Pushes reach their transport in order, and failures stop nothing. No network is used."""
 
+from http.client import HTTPConnection
+from io import BytesIO
 from types import SimpleNamespace
 
+import pytest
+
 from fleetmetrics.operators.delivery import deliver, mark_outages
 from fleetmetrics.operators.transports import CONTENT_TYPE, FolderTransport, HttpTransport, Push
 from tests.support import assert_rows, at, frame
@@ -15,26 +19,44 @@ def request(seconds, gateway="gw", body="up 1\n"):
 
 
 def fake_connections(log):
-    """Connections to made-up gateways, each named by the status with which it answers."""
+    """Socketless connections to made-up gateways, each named by the status that it answers."""
 
-    def connect(gateway, timeout):
-        if gateway == "silent":
-            raise TimeoutError(f"no answer in {timeout} seconds")
-        return SimpleNamespace(
-            request=lambda *arguments: log.append(arguments),
-            getresponse=lambda: SimpleNamespace(status=int(gateway)),
-            close=lambda: log.append("closed"),
-        )
+    class Connection(HTTPConnection):
+        def connect(self):
+            log.append("opened")
+            if self.host == "silent":
+                raise TimeoutError
+            answer = f"HTTP/1.1 {self.host} Status\r\nContent-Length: 3\r\n\r\nwhy".encode()
+            self.sock = SimpleNamespace(
+                sendall=log.append,
+                makefile=lambda mode: BytesIO(answer),
+                close=lambda: log.append("closed"),
+            )
 
-    return connect
+    return Connection
 
 
-def test_http_push_is_a_post_of_the_text_format():
+def test_http_pushes_are_posts_of_the_text_format_on_one_connection():
     log = []
     with HttpTransport(connect=fake_connections(log)).open("load") as send:
-        send(Push("http://202/metrics/job/j/driver/a%20b", "größe 1\n", 1))
-    path, headers = "/metrics/job/j/driver/a%20b", {"Content-Type": CONTENT_TYPE}
-    assert log == [("POST", path, "größe 1\n".encode(), headers), "closed"]
+        for place in (1, 2):
+            send(Push("http://202:9091/metrics/job/j/driver/a%20b", "größe 1\n", place))
+    head, body = log[1], "größe 1\n".encode()
+    assert log == ["opened", head, body, head, body, "closed"]
+    assert head.startswith(b"POST /metrics/job/j/driver/a%20b HTTP/1.1\r\nHost: 202:9091\r\n")
+    assert f"Content-Type: {CONTENT_TYPE}".encode() in head
+
+
+@pytest.mark.parametrize(("pause_seconds", "attempts"), [(0, 3), (60, 1)])
+def test_a_silent_gateway_is_left_alone_for_a_while(pause_seconds, attempts):
+    log = []
+    transport = HttpTransport(pause_seconds=pause_seconds, connect=fake_connections(log))
+    with transport.open("load") as send:
+        for place in (1, 2, 3):
+            with pytest.raises(TimeoutError):
+                send(Push("http://silent/metrics/job/j", "", place))
+        assert log.count("opened") == attempts
+        send(Push("http://200/metrics/job/j", "", 1))
 
 
 def test_every_failure_is_recorded_and_the_rest_still_go(spark, tmp_path):
@@ -54,7 +76,7 @@ def test_every_failure_is_recorded_and_the_rest_still_go(spark, tmp_path):
         for gateway, outcome in fates.items()
     ]
     assert_rows(outcomes.read(), "gateway ts send_order outcome", expected)
-    assert outcomes.read().where("error LIKE '%answered 503%'").count() == 2
+    assert outcomes.read().where("error LIKE '%503 why%'").count() == 2
 
 
 def test_outages_include_their_start_and_concern_one_gateway(spark):
