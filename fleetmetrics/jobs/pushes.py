@@ -6,9 +6,12 @@ Each takes everything in its input folder as one load, and writes under
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmetrics.functions.names import YARN_PREFIXES
 from fleetmetrics.operators.delivery import deliver
 from fleetmetrics.operators.exposition import listener_body, registry_bodies, sample_bodies
 from fleetmetrics.operators.labels import push_addresses, with_settings
@@ -78,6 +81,7 @@ def sink_report_job(
     input_dir: str,
     output_dir: str | None = None,
     transport: Transport | None = None,
+    prefixes: Sequence[str] = YARN_PREFIXES,
 ) -> DataFrame:
     """The metrics sink from end to end: for each report a runtime push, then a registry push.
 
@@ -93,14 +97,15 @@ def sink_report_job(
 
     parsed = materialize(parse_dumps(distinct_dumps(dumps)))
     readings = dumped_readings(parsed)
-    unusable = with_rejection(readings).where("reason IS NOT NULL")
+    unusable = with_rejection(readings, prefixes).where("reason IS NOT NULL")
     KeptTable(spark, f"{folder}/quarantine").append(
         unreadable_dumps(parsed).unionByName(unusable, allowMissingColumns=True), load
     )
 
-    runtime, reported = runtime_samples(jvm_samples), reported_readings(readings)
+    runtime, reported = runtime_samples(jvm_samples), reported_readings(readings, prefixes)
     bodies = by_push_kind(sample_bodies(runtime, REPORT), registry_bodies(reported))
-    requests = with_settings(bodies, sink_addresses(readings, reporters), "gateway", "url")
+    addresses = sink_addresses(readings, reporters, prefixes)
+    requests = with_settings(bodies, addresses, "gateway", "url")
     order = ("ts", "seq", "reporter_id", "push_kind")
     outcomes = deliver(requests, order, folder, load, transport=transport, outages=outages)
     delivered = (F.col("outcome") == DELIVERED).alias("delivered")
@@ -116,6 +121,7 @@ def push_metrics(
     input_dir: str,
     output_dir: str | None = None,
     transport: Transport | None = None,
+    prefixes: Sequence[str] = YARN_PREFIXES,
 ) -> DataFrame:
     """Sends every report of typed readings to its address, in time order, through a transport.
 
@@ -127,7 +133,7 @@ def push_metrics(
     folder = f"{output_dir or scratch_folder(spark, 'report-pushes')}/load={load}"
     transport = transport or FolderTransport(qualified(spark, f"{folder}/gateway"))
 
-    requests = report_requests(readings, reporters)
+    requests = report_requests(readings, reporters, prefixes)
     order = ("ts", "seq", "reporter_id")
     outcomes = deliver(requests, order, folder, load, transport=transport, outages=outages)
     return outcomes.read().select(*REPORT, "url", "send_order", "outcome")

@@ -30,18 +30,21 @@ def batch_cost_model(progress: DataFrame, min_batches: int = 10) -> DataFrame:
             F.regr_sxx("trigger_ms", "num_input_rows").alias("rows_scatter"),
             F.regr_syy("trigger_ms", "num_input_rows").alias("ms_scatter"),
             F.regr_sxy("trigger_ms", "num_input_rows").alias("joint_scatter"),
+            # The scatter of a constant need not come out as exactly 0.
+            F.expr("min(num_input_rows) < max(num_input_rows) AS rows_vary"),
+            F.expr("min(trigger_ms) < max(trigger_ms) AS ms_vary"),
         )
-        .where(f"batches >= {min_batches} AND rows_scatter > 0")
+        .where(f"batches >= {min_batches} AND rows_vary")
     )
     # With whole inputs the joint scatter is a multiple of 1 / batches. Rounding it to one keeps a
     # flat line flat, where a slope of 1e-17 would promise an absurd rate.
-    slope = "rint(joint_scatter * batches) / batches / rows_scatter + 0D"
+    slope = "IF(ms_vary, rint(joint_scatter * batches) / batches / rows_scatter + 0D, 0D)"
     return moments.withColumn("ms_per_row", F.expr(slope)).selectExpr(
         "query_id",
         "batches",
         "mean_ms - ms_per_row * mean_rows AS overhead_ms",
         "ms_per_row",
-        "try_divide(ms_per_row * ms_per_row * rows_scatter, ms_scatter) AS r_squared",
+        "IF(ms_vary, ms_per_row * ms_per_row * rows_scatter / ms_scatter, NULL) AS r_squared",
         "IF(ms_per_row > 0, 1000 / ms_per_row, NULL) AS max_rows_per_second",
     )
 

@@ -71,7 +71,8 @@ def _learn_normal(minutes: DataFrame) -> Normal:
     moments = minutes.selectExpr(*(f"avg({signal})" for signal in SIGNALS), *covariances).first()
     means, *covariance = np.nan_to_num(np.array(moments, dtype=float)).reshape(-1, len(SIGNALS))
     deviations = np.sqrt(np.diag(covariance))
-    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+    varies = ~np.isclose(deviations, 0)
+    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=varies)
     # Covariances over differing sets of minutes need not be consistent; a floor under the
     # eigenvalues keeps the matrix invertible.
     variances, axes = np.linalg.eigh(covariance * np.outer(scales, scales))

@@ -14,6 +14,11 @@ _AXES = ("log1p(mean_rows)", "log1p(mean_ms)", "empty_share")
 _QUERIES_PER_TASK = 500_000
 
 
+def _mean_and_deviation(axis: str) -> Column:
+    """An aggregate. The deviation of a constant is exactly 0, whatever the rounding."""
+    return F.expr(f"struct(avg({axis}), IF(min({axis}) < max({axis}), stddev_pop({axis}), 0))")
+
+
 def _standardized(axis: str, mean: float, deviation: float) -> Column:
     return (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
 
@@ -33,9 +38,7 @@ def workload_groups(progress: DataFrame, groups: int = 4) -> DataFrame:
             F.expr("avg(int(num_input_rows = 0)) AS empty_share"),
         )
     )
-    queries, *scales = profiles.selectExpr(
-        "count(*)", *(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
-    ).first()
+    queries, *scales = profiles.agg(F.count("*"), *map(_mean_and_deviation, _AXES)).first()
     if not any(deviation for _, deviation in scales):
         return profiles.withColumn("group_no", F.lit(0))
     point = [_standardized(axis, *scale) for axis, scale in zip(_AXES, scales, strict=True)]

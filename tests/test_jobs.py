@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmetrics.functions.names import ALL_PREFIXES
 from fleetmetrics.jobs.backfill import event_log_backfill_job
 from fleetmetrics.jobs.downsample import downsample_merge
 from fleetmetrics.jobs.fleet_export import fleet_export_job
@@ -12,6 +13,7 @@ from fleetmetrics.jobs.gateway_merge import gateway_merge_job, merge_pushes
 from fleetmetrics.jobs.progress_history import ORIGINS, progress_history_merge
 from fleetmetrics.jobs.pushes import listener_push_job, push_metrics, sink_report_job
 from fleetmetrics.operators.reports import PUSHED_SAMPLE
+from fleetmetrics.operators.transports import FolderTransport
 from fleetmetrics.sources.push_log import pushed_samples
 from fleetmetrics.sources.tables import SchemaMismatch
 from fleetmetrics.storage.kept_table import KeptTable
@@ -24,6 +26,7 @@ from tests.support import (
     gauge,
     kept,
     records,
+    reporter,
     stated,
     stop_before_commit,
     write_tables,
@@ -69,6 +72,16 @@ def test_gateway_folder_holds_exactly_the_delivered_reports(spark, awkward_dir,
     assert_same(taken, outcomes.where("outcome = 'delivered'").select("url", "send_order"))
 
 
+def test_other_application_ids_can_be_stripped(spark, tmp_path):
+    readings = [gauge(0, "app-1.3.jvm.heap.used", 5)]
+    tables = {"readings": readings, "reporters": [reporter(1)], "gateway_outages": []}
+    transport = FolderTransport(str(tmp_path / "gateway"))
+    push_metrics(spark, write_tables(tmp_path, **tables), None, transport, ALL_PREFIXES)
+    (push,) = records(spark.read.parquet(transport.folder))
+    assert push["url"].endswith("/executor/3")
+    assert push["body"].endswith("\njvm_heap_used 5.0\n")
+
+
 def test_a_second_export_leaves_the_same_outputs(spark, awkward_dir, tmp_path):
     values = fleet_export_job(spark, awkward_dir, str(tmp_path))
     files = files_under(tmp_path)

@@ -14,6 +14,7 @@ from fleetmetrics.models.process_anomalies import process_anomaly_scores
 from fleetmetrics.models.process_risk import oom_risk
 from fleetmetrics.models.workloads import workload_groups
 from fleetmetrics.plans import estimates
+from fleetmetrics.session import changed_settings
 from fleetmetrics.sources.tables import read_table
 from tests.support import assert_rows, assert_same, at, event, frame, gauge, records, reporter
 
@@ -72,6 +73,19 @@ def test_cost_model_of_exact_and_flat_lines(spark):
     )
 
 
+def test_constants_stay_constant_when_moments_are_merged_from_many_tasks(spark):
+    events = [
+        event(second, *sizes, query_id=f"{name} {value}", reporter_id=number * 1000 + value)
+        for value in range(1, 60)
+        for second in range(1, 200)
+        for number, (name, sizes) in enumerate([("rows", (value, second)), ("ms", (second, value))])
+    ]
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        models = batch_cost_model(frame(spark, "progress", events))
+        expected = [(f"ms {value}", 0, None) for value in range(1, 60)]
+        assert_rows(models, "query_id ms_per_row r_squared", expected)
+
+
 def test_forecast_beats_repeating_the_last_rate(spark, large_sample_dir):
     forecast, repeated, count = (
         estimates.input_rate_forecast(spark, large_sample_dir)
