@@ -67,11 +67,11 @@ def listener_push_job(
     KeptTable(spark, f"{folder}/quarantine").append(unreadable_progress_lines(parsed), load)
 
     metrics = running_progress_metrics(parsed.where("valid"), reporters)
-    requests = with_settings(metrics, push_addresses(reporters), "gateway", "url").withColumn(
-        "body", listener_body()
-    )
+    requests = with_settings(metrics, push_addresses(reporters), "gateway", "url")
     order = ("ts", "seq", "reporter_id", "batches_total")
-    outcomes = deliver(requests, order, folder, load, transport=transport, outages=outages)
+    outcomes = deliver(
+        requests, order, folder, load, transport=transport, outages=outages, body=listener_body()
+    )
     delivered = (F.col("outcome") == DELIVERED).alias("delivered")
     return outcomes.read().select(*REPORT, "url", delivered, *METRIC_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Delivers requests: rows with a ``gateway``, ``url``, ``ts`` and ``body``.
+"""Delivers requests: rows with a ``gateway``, ``url`` and ``ts``, and a body.
 
 A push that fails is recorded and not retried; the next one carries the full values anyway.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,12 +37,14 @@ def mark_outages(requests: DataFrame, outages: DataFrame | None) -> DataFrame:
     return requests.alias("request").select("*", covering.exists().alias("in_outage"))
 
 
-def send(requests: DataFrame, transport: Transport, order: Sequence[str], load: str) -> DataFrame:
+def _send(
+    requests: DataFrame, body: Column, transport: Transport, order: Sequence[str], load: str
+) -> DataFrame:
     """Replaces each marked request's body by its ``send_order``, ``outcome`` and ``error``.
 
-    Evaluating the result sends, so write it exactly once, as `deliver` does. A gateway keeps what
-    it got last, so one address's requests go one after another through one task, which streams
-    them from a spilling sort. A task that is lost sends its requests again, in the same order.
+    Evaluating the result sends, so it must be written exactly once. A gateway keeps what it got
+    last, so one address's requests go one after another through one task, which streams them from
+    a spilling sort. A task that is lost sends its requests again, in the same order.
     """
     # Requests without an address need no order, and must not gather in one task.
     unaddressed = F.when(F.isnull("url"), F.xxhash64(*order))
@@ -52,12 +54,13 @@ def send(requests: DataFrame, transport: Transport, order: Sequence[str], load:
     return (
         requests.repartition(tasks, "url", unaddressed)
         .sortWithinPartitions("url", *order)
+        .withColumn("body", body)
         .mapInArrow(partial(send_sorted, transport, load), schema)
     )
 
 
 def _write_taken(
-    requests: DataFrame, gateway: KeptTable, order: Sequence[str], load: str
+    requests: DataFrame, body: Column, gateway: KeptTable, order: Sequence[str], load: str
 ) -> DataFrame:
     """Appends the marked requests that a gateway would take, and returns every ``outcome``."""
     outcome = (
@@ -67,7 +70,7 @@ def _write_taken(
     )
     attempts = materialize(requests.withColumn("outcome", outcome).drop("in_outage"))
     taken = attempts.where(F.col("outcome") == DELIVERED).drop("outcome")
-    gateway.append(taken.orderBy("url", *order), load)
+    gateway.append(taken.orderBy("url", *order).withColumn("body", body), load)
     return attempts.drop("body")
 
 
@@ -79,21 +82,25 @@ def deliver(
     *,
     transport: Transport | None = None,
     outages: DataFrame | None = None,
+    body: Column | None = None,
 ) -> KeptTable:
     """Delivers one load, unless that is done already, and returns the table ``outcomes``.
 
     Without a transport, the table ``gateway`` receives what the gateways would have taken. It is
     sorted by address and ``order`` across its files, so even one busy address is written by many
-    tasks.
+    tasks. Where the body follows from a request's other columns, pass that expression as ``body``
+    in place of a column of that name: it is then rendered last, and never shuffled.
     """
     spark = requests.sparkSession
+    body = F.col("body") if body is None else body
     outcomes = KeptTable(spark, f"{output_dir}/outcomes")
     if load in outcomes.loads:
         return outcomes
     marked = mark_outages(requests, outages)
     if transport is None:
-        attempts = _write_taken(marked, KeptTable(spark, f"{output_dir}/gateway"), order, load)
+        gateway = KeptTable(spark, f"{output_dir}/gateway")
+        attempts = _write_taken(marked, body, gateway, order, load)
     else:
-        attempts = send(marked, transport, order, load)
+        attempts = _send(marked, body, transport, order, load)
     outcomes.append(attempts, load)
     return outcomes

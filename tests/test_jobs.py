@@ -51,6 +51,16 @@ def test_listener_pushes_reach_the_folder_in_event_order(spark, awkward_dir, tmp
     assert_rows(kept(spark, load / "quarantine").where("reason != ''"), "reporter_id seq", invalid)
 
 
+def test_a_trial_run_does_not_count_as_sent(spark, awkward_dir, tmp_path):
+    output = tmp_path / "out"
+    trial = listener_push_job(spark, awkward_dir, str(output))
+    (load,) = output.iterdir()
+    transport = FolderTransport(str(tmp_path / "sent"))
+    assert_same(listener_push_job(spark, awkward_dir, str(output), transport), trial)
+    sent = spark.read.parquet(transport.folder).select("url", "body")
+    assert_same(sent, kept(spark, load / "gateway").select("url", "body"))
+
+
 def test_sink_pushes_carry_exactly_their_samples(spark, awkward_dir, tmp_path):
     samples = sink_report_job(spark, awkward_dir, str(tmp_path))
     (load,) = tmp_path.iterdir()
