@@ -11,6 +11,7 @@ import math
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -73,9 +74,10 @@ def _clip(cells: list[Cell], rounds: int) -> dict:
 def _clip_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         verdicts = batch.drop_columns("cells").to_pylist()
-        for verdict, histogram in zip(verdicts, batch["cells"], strict=True):
-            cells = [Cell(*map(int, cell.values())) for cell in histogram.as_py()]
-            verdict.update(_clip(cells, verdict["rounds"]))
+        fields = [map(int, field.to_pylist()) for field in batch["cells"].flatten().flatten()]
+        cells = map(Cell, *fields)
+        for verdict, count in zip(verdicts, batch["cells"].value_lengths().tolist(), strict=True):
+            verdict.update(_clip(list(islice(cells, count)), verdict["rounds"]))
         yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
 
 
@@ -87,8 +89,9 @@ def _histograms(durations: DataFrame, significant_bits: int) -> DataFrame:
         F.min("trigger_ms").alias("low"),
         F.max("trigger_ms").alias("high"),
         F.count("*").alias("size"),
-        F.sum(exact).alias("total"),
-        F.sum(exact * exact).alias("squares"),
+        # Python reads a long whole number much faster from text than from a decimal.
+        F.sum(exact).cast("string").alias("total"),
+        F.sum(exact * exact).cast("string").alias("squares"),
     )
     leading_bits = F.expr(f"shiftleft(shiftright(trigger_ms, {dropped}), {dropped})")
     return (
