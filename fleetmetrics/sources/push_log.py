@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.addresses import GROUP, label_pairs, url_ok, url_parts
@@ -15,6 +15,10 @@ _HELP_LINE = r"(?s)^# HELP ([^ ]+) (.*)"
 _TYPE_LINE = r"^# TYPE ([^ ]+) ([^ ]+)\z"
 _SAMPLE_LINE = rf"(?s)^[a-zA-Z_:][\w:]*+(?:\{{.*\}})? (?:{DECIMAL_NUMBER}|NaN|[+-]Inf)\z"
 
+# The parts of a line that is known to be a sample.
+_SAMPLE_NAME = "substring_index(substring_index(line, ' ', 1), '{', 1)"
+_SAMPLE_LABELS = r"(?s)\{(.*?),?\} [^ ]+\z"
+
 
 def with_targets(pushes: DataFrame) -> DataFrame:
     """Adds ``url_ok``, ``accepted`` and the `GROUP` columns, which are null for a bad address."""
@@ -40,39 +44,49 @@ def distinct_pushes(push_log: DataFrame) -> DataFrame:
     return push_log.dropDuplicates(["push_id"])
 
 
-def pushed_samples(pushes: DataFrame) -> DataFrame:
-    """Replaces the ``payload`` of distinct pushes by one row for each of its sample lines.
+def _nearest_above(value: Column, *within: str) -> Column:
+    """The last non-null value up to each line. The window holds one payload's lines at most."""
+    lines = Window.partitionBy("push_id", *within).orderBy("position")
+    so_far = lines.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(value, ignorenulls=True).over(so_far)
 
-    A line takes its family and type from the nearest ``# TYPE`` above it, and its help from that
-    family's nearest ``# HELP``. Text after the last line feed was cut off and is ignored. The
-    windows here each hold the lines of one payload.
-    """
+
+def _declared(lines: DataFrame) -> DataFrame:
+    """Gives lines the family and type of the nearest ``# TYPE``, and that family's nearest help."""
     line = F.col("line")
-    is_help, is_type = line.startswith("# HELP "), line.rlike(_TYPE_LINE)
-    complete_lines = F.expr(r"slice(split(payload, '\n'), 1, regexp_count(payload, '\n'))")
-    above = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    declaration = F.last(F.when(line.startswith("# TYPE ") & is_type, line), ignorenulls=True)
-    help_text = F.last(F.when(is_help, F.regexp_extract(line, _HELP_LINE, 2)), ignorenulls=True)
-    sample_name = F.substring_index(F.substring_index(line, " ", 1), "{", 1)
+    is_help, is_type = line.startswith("# HELP "), line.startswith("# TYPE ")
     declared_family = F.substring_index(F.substring_index("declaration", " ", 3), " ", -1)
+    declared_type = F.substring_index("declaration", " ", -1)
     family = F.when(is_help, F.regexp_extract(line, _HELP_LINE, 1)).otherwise(
-        F.coalesce(declared_family, sample_name)
+        F.coalesce(declared_family, F.expr(_SAMPLE_NAME))
     )
-    push = [column for column in pushes.columns if column != "payload"]
+    help_text = F.when(is_help, F.regexp_extract(line, _HELP_LINE, 2))
     return (
-        pushes.select(*push, F.posexplode(complete_lines).alias("position", "line"))
-        .withColumn("declaration", declaration.over(above.partitionBy("push_id")))
-        .where(~line.startswith("# TYPE "))
+        lines.withColumn("declaration", _nearest_above(F.when(line.rlike(_TYPE_LINE), line)))
+        .where(~is_type)
         .withColumn("family", family)
-        .withColumn("help_text", help_text.over(above.partitionBy("push_id", "family")))
-        .where(line.rlike(_SAMPLE_LINE))
+        .withColumn("help_text", _nearest_above(help_text, "family"))
+        .withColumn("metric_type", F.coalesce(declared_type, F.lit("untyped")))
+    )
+
+
+def pushed_samples(pushes: DataFrame) -> DataFrame:
+    """Replaces the ``payload`` of distinct pushes by one row for each of its sample lines.
+
+    Text after the last line feed was cut off, and is ignored.
+    """
+    push = [column for column in pushes.columns if column != "payload"]
+    complete_lines = r"slice(split(payload, '\n'), 1, regexp_count(payload, '\n'))"
+    lines = pushes.selectExpr(*push, f"posexplode({complete_lines}) AS (position, line)")
+    return (
+        _declared(lines)
+        .where(F.col("line").rlike(_SAMPLE_LINE))
         .withColumns(
             {
                 "line_no": F.col("position") + 1,
-                "metric_type": F.expr("coalesce(substring_index(declaration, ' ', -1), 'untyped')"),
-                "sample_name": sample_name,
-                "label_text": F.regexp_extract(line, r"(?s)\{(.*?),?\} [^ ]+\z", 1),
-                "sample_value": F.substring_index(line, " ", -1).try_cast("double"),
+                "sample_name": F.expr(_SAMPLE_NAME),
+                "label_text": F.regexp_extract("line", _SAMPLE_LABELS, 1),
+                "sample_value": F.substring_index("line", " ", -1).try_cast("double"),
             }
         )
         .select(*push, "line_no", *PUSHED_SAMPLE)
