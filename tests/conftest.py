@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def fleet_dir(tmp_path_factory):
+def fleet_dir(spark, tmp_path_factory):
     """The sample tables of a small fleet, with the rows of an awkward one added."""
     folder = write_tables(tmp_path_factory.mktemp("fleet"), **AwkwardFleet(seed=2).tables())
     samples = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -44,6 +44,6 @@ def large_sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(spark, tmp_path_factory):
     """Tables crowded with ties, nulls, copies and damaged text."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardFleet(seed=1).tables())
