@@ -15,6 +15,12 @@ from pyspark import TaskContext, cloudpickle
 _ROW_GROUP_BYTES = 32 * 2**20
 
 
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system that serves a folder named as Spark names it, and its path there."""
+    uri = quote(folder if ":" in folder else f"file:{folder}", safe=":/@")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 @contextmanager
 def task_file(folder: str, schema: pa.Schema) -> Iterator[Callable[[dict], None]]:
     """Gives a function that adds a row to this task's file, holding one row group at most.
@@ -22,8 +28,7 @@ def task_file(folder: str, schema: pa.Schema) -> Iterator[Callable[[dict], None]
     ``folder`` is a URI that PyArrow can open on every executor. The file appears whole and under a
     fixed name, so a task that is run again adds no copies.
     """
-    uri = quote(folder if ":" in folder else f"file:{folder}", safe=":/@")
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, path = open_folder(folder)
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.parquet"
     draft = f"{path}/_attempt-{task.taskAttemptId()}-{name}"
