@@ -11,7 +11,6 @@ from fleetmetrics.operators.progress import distinct_events
 from fleetmetrics.storage.scratch import materialize
 
 _AXES = ("log1p(mean_rows)", "log1p(mean_ms)", "empty_share")
-_QUERIES_PER_TASK = 500_000
 
 
 def _mean_and_deviation(axis: str) -> Column:
@@ -23,10 +22,11 @@ def _standardized(axis: str, mean: float, deviation: float) -> Column:
     return (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def workload_groups(progress: DataFrame, groups: int = 4) -> DataFrame:
+def workload_groups(progress: DataFrame, groups: int = 4, tasks: int = 32) -> DataFrame:
     """Clusters queries by batch size, latency and idleness with k-means.
 
-    Groups are numbered by rising batch size.
+    Groups are numbered by rising batch size. The fit runs on ``tasks`` partitions at any size of
+    input or cluster, which makes it repeatable.
     """
     profiles = materialize(
         distinct_events(progress, "query_id", "num_input_rows", "trigger_ms")
@@ -38,13 +38,13 @@ def workload_groups(progress: DataFrame, groups: int = 4) -> DataFrame:
             F.expr("avg(int(num_input_rows = 0)) AS empty_share"),
         )
     )
-    queries, *scales = profiles.agg(F.count("*"), *map(_mean_and_deviation, _AXES)).first()
+    scales = profiles.agg(*map(_mean_and_deviation, _AXES)).first()
     if not any(deviation for _, deviation in scales):
         return profiles.withColumn("group_no", F.lit(0))
     point = [_standardized(axis, *scale) for axis, scale in zip(_AXES, scales, strict=True)]
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
     # The first centres are drawn by position, so positions must depend on the data alone.
-    arranged = points.repartition(1 + queries // _QUERIES_PER_TASK, "query_id")
+    arranged = points.repartition(tasks, "query_id")
     model = KMeans(k=groups, seed=0).fit(arranged.sortWithinPartitions("query_id"))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

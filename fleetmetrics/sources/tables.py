@@ -58,22 +58,12 @@ SCHEMAS = {
     "alert_rules": """
         rule_id bigint, sample_name string, quantile string, cluster_id string,
         fires_above boolean, threshold double, for_seconds int""",
+    # A spell of trouble that someone on call wrote down, for one process or a whole application.
+    "incident_tickets": """
+        ticket_id bigint, app_id string, reporter_id bigint, from_ts timestamp, to_ts timestamp,
+        confirmed boolean""",
 }
 
-# The columns that name one shipped record: a report, an event, a line or a push.
-_RECORD_KEYS = {
-    "readings": ("reporter_id", "seq"),
-    "progress": ("reporter_id", "seq"),
-    "observations": ("reporter_id", "seq"),
-    "registry_dumps": ("reporter_id", "seq"),
-    "progress_lines": ("reporter_id", "seq"),
-    "event_log_lines": ("app_id", "line_no"),
-    "driver_log_lines": ("reporter_id", "line_no"),
-    "push_log": ("push_id",),
-}
-_SMALL_TABLE_BYTES = 16 * 2**20
-_BYTES_WORTH_A_TASK = 128 * 2**10
-
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -94,21 +84,6 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
-def read_spread(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table for work that costs much for each row.
-
-    Telemetry compresses so well that millions of rows fit in a file which Spark reads in one task.
-    Such a table is dealt out by record, a partitioning that later steps reuse. A large table is
-    returned as it is.
-    """
-    rows = read_table(spark, folder, table)
-    size, files, _ = folders.describe(spark, table_path(folder, table))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if size > _SMALL_TABLE_BYTES or tasks <= files:
-        return rows
-    return rows.repartition(tasks, *_RECORD_KEYS[table])
-
-
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -91,6 +91,7 @@ class AwkwardFleet:
             "gateway_outages": list(self.outages()),
             "alert_rules": list(self.alert_rules()),
             **{name: self.with_copies(list(rows)) for name, rows in shipped.items()},
+            "incident_tickets": list(self.incident_tickets()),
         }
 
     def with_copies(self, rows):
@@ -351,3 +352,15 @@ class AwkwardFleet:
         ]
         for rule_id, rule in enumerate(rules, start=9000):
             yield {"rule_id": rule_id, **dict(zip(columns, rule, strict=True))}
+
+    def incident_tickets(self):
+        for ticket_id in range(9000, 9080):
+            start = 10 * self.random.randrange(250)
+            yield {
+                "ticket_id": ticket_id,
+                "app_id": self.pick("app0", "app1", "APP1"),
+                "reporter_id": self.pick(None, self.pick(*SINKS)),
+                "from_ts": at(start),
+                "to_ts": self.usually(at(start + self.pick(10, 10, 60, 0, -10)), None),
+                "confirmed": self.usually(True, False, None),
+            }

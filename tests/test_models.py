@@ -3,9 +3,11 @@
 import random
 import statistics
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from fleetmetrics.models.baselines import duration_baselines
@@ -158,6 +160,13 @@ def test_workload_groups_are_tight_and_repeatable(spark, fleet_dir):
     assert_same(workload_groups(read_table(spark, fleet_dir, "progress").repartition(7)), groups)
 
 
+def test_workloads_are_fitted_on_many_tasks(spark, fleet_dir):
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        estimates.workload_groups(spark, fleet_dir)
+    _, points = fit.call_args.args
+    assert points.select(F.spark_partition_id()).distinct().count() > 8
+
+
 @pytest.mark.parametrize(("rows", "numbers"), [([5, 5, 5], [0, 0, 0]), ([900, 5, 5], [1, 0, 0])])
 def test_equal_workloads_share_a_group(spark, rows, numbers):
     events = [event(second, size, 10, query_id=str(second)) for second, size in enumerate(rows)]
