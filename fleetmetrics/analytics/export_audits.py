@@ -16,7 +16,7 @@ from fleetmetrics.operators.intervals import count_overlaps
 from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import (
     attach_labels,
-    executor_labels,
+    known_executors,
     push_addresses,
     with_settings,
 )
@@ -100,7 +100,7 @@ def series_cardinality(readings: DataFrame, reporters: DataFrame) -> DataFrame:
     )
     series = F.struct("driver", "instance", "job_id", "executor", "sample_name", "quantile")
     families = materialize(
-        attach_labels(per_reporter, reporters, executor_labels(readings))
+        attach_labels(per_reporter, reporters, known_executors(readings))
         .groupBy("cluster_id", "family")
         .agg(
             F.count_distinct(series).alias("series_count"),
@@ -117,7 +117,7 @@ def series_cardinality(readings: DataFrame, reporters: DataFrame) -> DataFrame:
 
 def grouping_key_collisions(readings: DataFrame, reporters: DataFrame) -> DataFrame:
     """Processes that pushed to one address at the same time, overwriting each other's metrics."""
-    addresses = push_addresses(reporters, executor_labels(readings)).where("url IS NOT NULL")
+    addresses = push_addresses(reporters, known_executors(readings)).where("url IS NOT NULL")
     live = materialize(
         addresses.select("reporter_id", "url").join(lifetimes(readings), "reporter_id")
     )

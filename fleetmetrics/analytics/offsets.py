@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.evaluation import evaluated_once
 from fleetmetrics.operators.progress import distinct_events
 from fleetmetrics.operators.timelines import Timeline, with_previous
+from fleetmetrics.storage.scratch import materialize
 
 
 def _object_of(value: str) -> str:
@@ -58,7 +59,7 @@ def offset_gaps(progress: DataFrame) -> DataFrame:
     track = ("query_id", "source_no", "topic", "partition_name")
     timeline = Timeline(track, ["ts", "seq", "reporter_id"])
     return (
-        with_previous(partition_offsets(progress), timeline, "end_offset", "run_id")
+        with_previous(materialize(partition_offsets(progress)), timeline, "end_offset", "run_id")
         .where("start_offset != previous.end_offset")
         .selectExpr(
             *track,

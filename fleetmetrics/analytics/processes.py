@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.numbers import counter_gain, is_finite
 from fleetmetrics.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
 from fleetmetrics.operators.joins import look_up
-from fleetmetrics.operators.labels import executor_labels, with_settings
+from fleetmetrics.operators.labels import known_executors, with_settings
 from fleetmetrics.operators.quantiles import median_column, ranked_values
 from fleetmetrics.operators.registry import REPORT, finite_samples
 from fleetmetrics.operators.timelines import Timeline, running, total, with_previous
@@ -101,7 +101,7 @@ def executor_stragglers(
         .agg(F.min(point).alias("first"), F.max(point).alias("last"))
         .where("first.ts < last.ts")
         .withColumn("tasks_per_second", tasks / seconds_between("first.ts", "last.ts"))
-        .join(executor_labels(readings).where("executor != 'driver'"), "reporter_id")
+        .join(known_executors(readings).where("executor != 'driver'"), "reporter_id")
     )
     executors = materialize(
         with_settings(rates, reporters, "app_id", how="inner").select(

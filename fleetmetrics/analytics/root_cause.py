@@ -9,7 +9,7 @@ from fleetmetrics.analytics.processes import HEAP_USED
 from fleetmetrics.functions.times import MINUTE, period_number
 from fleetmetrics.operators.graphs import shortest_paths
 from fleetmetrics.operators.joins import look_up
-from fleetmetrics.operators.labels import executor_labels, with_settings
+from fleetmetrics.operators.labels import known_executors, with_settings
 from fleetmetrics.operators.progress import distinct_events, progress_events
 from fleetmetrics.operators.registry import SERIES, finite_samples, finite_values, with_plain_name
 from fleetmetrics.operators.timelines import join_as_of
@@ -24,7 +24,7 @@ def batch_driver_heap(
     progress: DataFrame, readings: DataFrame, reporters: DataFrame, max_age_seconds: int = MINUTE
 ) -> DataFrame:
     """Each micro-batch beside the latest heap reading of its application's Spark driver."""
-    driver_sinks = executor_labels(readings).where("executor = 'driver'")
+    driver_sinks = known_executors(readings).where("executor = 'driver'")
     applications = materialize(with_settings(driver_sinks, reporters, "app_id", how="inner"))
     heaps = with_settings(finite_samples(readings, HEAP_USED), applications, "app_id", how="inner")
     marks = heaps.select("app_id", F.struct("ts", "seq", "sample_value").alias("heap")).distinct()

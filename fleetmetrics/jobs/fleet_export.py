@@ -9,7 +9,7 @@ from fleetmetrics.functions.addresses import LABELS, push_url
 from fleetmetrics.functions.text_format import quantile_label
 from fleetmetrics.operators.exposition import sample_bodies
 from fleetmetrics.operators.gateway import latest_state
-from fleetmetrics.operators.labels import SET_LABELS, executor_labels, with_settings
+from fleetmetrics.operators.labels import SET_LABELS, known_executors, with_settings
 from fleetmetrics.operators.progress import progress_events, progress_metrics, progress_samples
 from fleetmetrics.operators.registry import SAMPLE_COLUMNS, current_readings, to_samples
 from fleetmetrics.sources.tables import check_schema, fingerprint, read_tables
@@ -25,7 +25,7 @@ def current_values(progress: DataFrame, readings: DataFrame, reporters: DataFram
 
     Reporters with equal labels overwrite each other's families; a listener wins a full tie.
     """
-    executors = materialize(executor_labels(readings))
+    executors = materialize(known_executors(readings))
     sinks = to_samples(with_settings(current_readings(readings), executors, "executor"))
     listeners = progress_samples(progress_metrics(progress_events(progress), reporters))
     samples = sinks.selectExpr("*", "'' AS help_text", "false AS from_listener").unionByName(

@@ -30,32 +30,51 @@ def _with_defaults(rows: DataFrame, settings: Sequence[str]) -> DataFrame:
 
 
 def with_settings(
-    rows: DataFrame, reporters: DataFrame, *settings: str, how: str = "left"
+    rows: DataFrame,
+    reporters: DataFrame,
+    *settings: str,
+    how: str = "left",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Adds some columns of each row's reporter. An inner join leaves unknown reporters out."""
-    joined = look_up(rows, reporters.select("reporter_id", *settings), ["reporter_id"], how)
-    return _with_defaults(joined, settings)
+    keys = ["reporter_id", *also_on]
+    return _with_defaults(look_up(rows, reporters.select(*keys, *settings), keys, how), settings)
 
 
-def first_executor_gauges(
-    readings: DataFrame,
-    prefixes: Sequence[str] = YARN_PREFIXES,
-    by: Sequence[str] = ("reporter_id",),
-) -> DataFrame:
-    """For each key, ``first_gauge``: the position and name of its first with an executor."""
-    qualifies = (F.col("kind") == "gauge") & names_executor("raw_name", prefixes)
-    gauge = F.when(qualifies, F.struct("ts", "seq", "raw_name"))
-    return readings.groupBy(*by).agg(F.min(gauge).alias("first_gauge"))
+def is_executor_gauge(prefixes: Sequence[str] = YARN_PREFIXES) -> Column:
+    """Whether a reading can tell which executor reported it."""
+    return (F.col("kind") == "gauge") & names_executor("raw_name", prefixes)
+
+
+def executor_labels(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
+    """The ``executor`` of each reporter, fixed by its first gauge that names one; else null."""
+    gauge = F.when(is_executor_gauge(prefixes), F.struct("ts", "seq", "raw_name"))
+    return (
+        readings.groupBy("reporter_id")
+        .agg(F.min(gauge).alias("first_gauge"))
+        .select("reporter_id", executor_segment("first_gauge.raw_name").alias("executor"))
+    )
 
 
-def executor_labels(
-    readings: DataFrame,
-    prefixes: Sequence[str] = YARN_PREFIXES,
-    by: Sequence[str] = ("reporter_id",),
+def known_executors(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
+    """The `executor_labels` that are not null, for which the scan can skip all other readings."""
+    return executor_labels(readings.where(is_executor_gauge(prefixes)), prefixes)
+
+
+def with_address(
+    rows: DataFrame, reporters: DataFrame, default_gateway: str | None = None
 ) -> DataFrame:
-    """The ``executor`` of each key, fixed by its first gauge that names one; otherwise null."""
-    return first_executor_gauges(readings, prefixes, by).select(
-        *by, executor_segment("first_gauge.raw_name").alias("executor")
+    """Adds the ``gateway`` and ``url`` of each row's reporter, using up its ``executor`` if any.
+
+    Unknown reporters and those without a gateway push to ``default_gateway``, if one is given.
+    """
+    if "executor" not in rows.columns:
+        rows = rows.withColumn("executor", F.lit(None).cast("string"))
+    return (
+        with_settings(rows, reporters, "gateway", *SET_LABELS)
+        .withColumn("gateway", F.coalesce("gateway", F.lit(default_gateway)))
+        .withColumn("url", push_url())
+        .drop(*LABELS)
     )
 
 

@@ -9,22 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.timelines import Timeline, running, total
+from fleetmetrics.storage.scratch import materialize
 
 # Values are ranked in bands that each span about 4%, whatever their magnitude.
 _BANDS_PER_DOUBLING = 16
 _LEAST_DOUBLE_EXPONENT = -1075
 
 
+def value_timeline(keys: Sequence[str], value: str) -> Timeline:
+    """Each key's finite values in rising order, sliced into narrow bands."""
+    magnitude = F.log2(F.abs(F.col(value).cast("double"))) - _LEAST_DOUBLE_EXPONENT
+    band = F.coalesce(F.floor(F.signum(value) * magnitude * _BANDS_PER_DOUBLING), F.lit(0))
+    return Timeline(keys, [value], band)
+
+
 def cumulative_weights(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Ranks a histogram, which has one row with a ``weight`` for each key and finite value.
 
     Adds ``weight_so_far``, the weight of this and all smaller values, and ``total_weight``.
+    The histogram is stored first, since ranking reads it twice.
     """
-    magnitude = F.log2(F.abs(F.col(value).cast("double"))) - _LEAST_DOUBLE_EXPONENT
-    band = F.coalesce(F.floor(F.signum(value) * magnitude * _BANDS_PER_DOUBLING), F.lit(0))
     return running(
-        histogram,
-        Timeline(keys, [value], band),
+        materialize(histogram),
+        value_timeline(keys, value),
         {"weight_so_far": total(F.col("weight"))},
         final={"total_weight": "weight_so_far"},
     )

@@ -12,8 +12,8 @@ from fleetmetrics.functions.names import YARN_PREFIXES
 from fleetmetrics.operators.exposition import registry_bodies, with_text_labels
 from fleetmetrics.operators.labels import (
     attach_labels,
-    executor_labels,
-    push_addresses,
+    known_executors,
+    with_address,
     with_settings,
 )
 from fleetmetrics.operators.registry import REPORT, SAMPLE_COLUMNS, reported_readings, to_samples
@@ -22,28 +22,36 @@ from fleetmetrics.storage.scratch import materialize
 PUSHED_SAMPLE = ("family", "metric_type", "help_text", "sample_name", "label_text", "sample_value")
 
 
-def sink_addresses(
-    readings: DataFrame, reporters: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES
+def with_sink_address(
+    rows: DataFrame,
+    readings: DataFrame,
+    reporters: DataFrame,
+    prefixes: Sequence[str] = YARN_PREFIXES,
+    default_gateway: str | None = None,
 ) -> DataFrame:
-    """`push_addresses` with the executors found in ``readings``, computed now for later joins."""
-    return materialize(push_addresses(reporters, executor_labels(readings, prefixes)))
+    """`with_address` for the executors found in ``readings``, which are computed now."""
+    labelled = with_settings(rows, materialize(known_executors(readings, prefixes)), "executor")
+    return with_address(labelled, reporters, default_gateway)
 
 
 def labelled_report(
     readings: DataFrame, reporters: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES
 ) -> DataFrame:
     """The samples of every report, each family once, with the job name and grouping labels."""
-    executors = executor_labels(readings, prefixes)
+    executors = known_executors(readings, prefixes)
     labelled = attach_labels(reported_readings(readings, prefixes), reporters, executors)
     return to_samples(labelled).select(*REPORT, "raw_name", *SAMPLE_COLUMNS, "job", *LABELS)
 
 
 def report_requests(
-    readings: DataFrame, reporters: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES
+    readings: DataFrame,
+    reporters: DataFrame,
+    prefixes: Sequence[str] = YARN_PREFIXES,
+    default_gateway: str | None = None,
 ) -> DataFrame:
     """One request for each report: its ``body``, ``gateway`` and ``url``."""
     bodies = registry_bodies(reported_readings(readings, prefixes)).select(*REPORT, "body")
-    return with_settings(bodies, sink_addresses(readings, reporters, prefixes), "gateway", "url")
+    return with_sink_address(bodies, readings, reporters, prefixes, default_gateway)
 
 
 def runtime_samples(jvm_samples: DataFrame) -> DataFrame:

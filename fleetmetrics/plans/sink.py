@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.names import ALL_PREFIXES, metric_name
 from fleetmetrics.operators import exposition, instruments, labels, registry, reports, snapshots
 from fleetmetrics.plans.scans import scan_registry
-from fleetmetrics.sources.tables import read_spread, read_table, read_tables
+from fleetmetrics.sources.tables import read_table, read_tables
 from fleetmetrics.storage.scratch import materialize, stored
 
 
@@ -27,38 +27,38 @@ def normalize_other_prefixes(
     readings = read_table(spark, data_dir, "readings")
     names = registry.normalize_names(readings.select(*registry.SERIES).distinct(), prefixes)
     compared = names.withColumn("changed", F.col("metric_name") != metric_name("raw_name"))
-    executors = materialize(labels.executor_labels(readings, prefixes))
+    executors = materialize(labels.known_executors(readings, prefixes))
     return labels.with_settings(compared, executors, "executor")
 
 
 def collect_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of all readings."""
-    return registry.collect_registry(read_spread(spark, data_dir, "readings"))
+    return registry.collect_registry(read_table(spark, data_dir, "readings"))
 
 
 def export_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of gauges that hold a number or a boolean."""
-    return registry.collect_registry(read_spread(spark, data_dir, "readings"), kinds=["gauge"])
+    return registry.collect_registry(read_table(spark, data_dir, "readings"), kinds=["gauge"])
 
 
 def export_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of counters."""
-    return registry.collect_registry(read_spread(spark, data_dir, "readings"), kinds=["counter"])
+    return registry.collect_registry(read_table(spark, data_dir, "readings"), kinds=["counter"])
 
 
 def export_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of meters."""
-    return registry.collect_registry(read_spread(spark, data_dir, "readings"), kinds=["meter"])
+    return registry.collect_registry(read_table(spark, data_dir, "readings"), kinds=["meter"])
 
 
 def export_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantile and count samples of histograms."""
-    return registry.collect_registry(read_spread(spark, data_dir, "readings"), kinds=["histogram"])
+    return registry.collect_registry(read_table(spark, data_dir, "readings"), kinds=["histogram"])
 
 
 def export_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantile and count samples of timers, in seconds."""
-    return registry.collect_registry(read_spread(spark, data_dir, "readings"), kinds=["timer"])
+    return registry.collect_registry(read_table(spark, data_dir, "readings"), kinds=["timer"])
 
 
 def executor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def push_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled samples of every report of typed readings."""
-    readings = read_spread(spark, data_dir, "readings")
+    readings = read_table(spark, data_dir, "readings")
     return reports.labelled_report(readings, read_table(spark, data_dir, "reporters"))
 
 
@@ -85,20 +85,20 @@ def labelled_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = reports.full_report(
         reports.runtime_samples(jvm_samples), registry.reported_readings(readings)
     )
-    return labels.attach_labels(samples, reporters, labels.executor_labels(readings))
+    return labels.attach_labels(samples, reporters, labels.known_executors(readings))
 
 
 def render_exposition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every report's text body, written to a new folder and read back."""
-    reported = registry.reported_readings(read_spread(spark, data_dir, "readings"))
+    reported = registry.reported_readings(read_table(spark, data_dir, "readings"))
     return stored(exposition.registry_bodies(reported), output_dir, "bodies")
 
 
 def push_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's body with its address, ready to be sent."""
-    readings = read_spread(spark, data_dir, "readings")
+    readings = read_table(spark, data_dir, "readings")
     return reports.report_requests(readings, read_table(spark, data_dir, "reporters"))
 
 

@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmetrics.analytics.alerts import watched_samples
+from fleetmetrics.analytics.offsets import partition_offsets
 from fleetmetrics.cli import QUERIES
 from fleetmetrics.operators.joins import look_up
+from fleetmetrics.operators.labels import known_executors
 from fleetmetrics.operators.timelines import Timeline, running, total
 from fleetmetrics.session import changed_settings
+from fleetmetrics.sources.tables import read_table
+from tests.support import frame
 
 
 def plan_of(result, capsys, mode="simple"):
@@ -65,6 +70,25 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, capsys):
     assert "ReadSchema: struct<reporter_id:bigint>" in batches
 
 
+def test_only_gauges_are_read_for_executor_labels(spark, awkward_dir, capsys):
+    labels = known_executors(read_table(spark, awkward_dir, "readings"))
+    (pushed,) = re.findall("PushedFilters.*", plan_of(labels, capsys, "formatted"))
+    assert "EqualTo(kind,gauge)" in pushed and "StringStartsWith(raw_name,application)" in pushed
+
+
+def test_each_offset_text_is_parsed_once(spark, awkward_dir, capsys):
+    offsets = partition_offsets(read_table(spark, awkward_dir, "progress"))
+    assert plan_of(offsets, capsys).count("from_json") == 2
+    assert "from_json" not in plan_of(QUERIES["offset_gaps"](spark, awkward_dir), capsys)
+
+
+@pytest.mark.parametrize("count", [2, 500])
+def test_readings_are_prefiltered_however_many_rules_there_are(spark, awkward_dir, capsys, count):
+    rules = frame(spark, "alert_rules", [{"sample_name": f"a_end{n:03}"} for n in range(count)])
+    watched = watched_samples(read_table(spark, awkward_dir, "readings"), rules)
+    assert re.search(r"Filter.*end\d{3}", plan_of(watched, capsys))
+
+
 @pytest.fixture
 def large_cluster(spark):
     """Settings under which these few rows behave like many: no broadcast, and small tasks."""
