@@ -6,12 +6,15 @@ neither: a damaged line must be noticed, and a string gauge must not pass for a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.evaluation import evaluated_once
 
-_END_MARK = "fleetmetrics: end of document"
+# Drawn at random, so that no text can imitate it.
+_END_MARK = uuid.uuid4().hex
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

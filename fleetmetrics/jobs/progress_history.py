@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.grouping import first_per_key, newest_first
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import with_settings
 from fleetmetrics.sources.event_logs import logged_progress, unreadable_lines
 from fleetmetrics.sources.progress_json import EVENT_COLUMNS, parse_progress_lines
-from fleetmetrics.sources.tables import fingerprint, read_spread, read_table
-from fleetmetrics.sources.text_logs import printed_progress
+from fleetmetrics.sources.tables import fingerprint, read_table
+from fleetmetrics.sources.text_logs import ENTRY, printed_progress, progress_entry_lines
 from fleetmetrics.storage.kept_table import KeptTable, Split, by_date
 from fleetmetrics.storage.loads import write_together
 from fleetmetrics.storage.scratch import materialize, scratch_folder
@@ -29,10 +30,13 @@ def _from_lines(lines: DataFrame, reporters: DataFrame) -> DataFrame:
 
 
 def _from_text_logs(lines: DataFrame, reporters: DataFrame) -> DataFrame:
-    parsed = printed_progress(lines).selectExpr(
-        "*", "line_no AS position", "IF(valid, NULL, entry_text) AS text"
-    )
-    return with_settings(parsed, reporters, "app_id")
+    """A broken entry becomes one unreadable record for each of its lines, however many it has."""
+    entry_lines = progress_entry_lines(lines)
+    entries = materialize(printed_progress(entry_lines))
+    broken = entries.where("NOT valid").selectExpr("reporter_id", "line_no AS first_line", "reason")
+    unreadable = look_up(entry_lines, broken, ENTRY, "inner").withColumnRenamed("part", "text")
+    records = entries.where("valid").unionByName(unreadable, allowMissingColumns=True)
+    return with_settings(records.withColumnRenamed("line_no", "position"), reporters, "app_id")
 
 
 def _from_event_logs(lines: DataFrame, _reporters: DataFrame) -> DataFrame:
@@ -61,14 +65,15 @@ ORIGINS = {
 def _parsed_records(spark: SparkSession, input_dir: str, origin: str) -> DataFrame:
     """An origin's events, and its unreadable records with a ``reason`` and their ``text``."""
     table, parse = ORIGINS[origin]
-    parsed = parse(read_spread(spark, input_dir, table), read_table(spark, input_dir, "reporters"))
+    parsed = parse(read_table(spark, input_dir, table), read_table(spark, input_dir, "reporters"))
     records = parsed.withColumn("origin", F.lit(origin))
     return materialize(records.select(*_PROVENANCE, *EVENT_COLUMNS, "reason", "text"))
 
 
 def _most_trusted(events: DataFrame) -> DataFrame:
+    """The winner for each key. Of two loads of one record the later wins, with its ``app_id``."""
     trust = F.array_position(F.lit(list(ORIGINS)), F.col("origin"))
-    return first_per_key(events, _EVENT_KEY, [trust, *newest_first(*_PROVENANCE)])
+    return first_per_key(events, _EVENT_KEY, [trust, *newest_first(*_PROVENANCE, "load_no")])
 
 
 def progress_history_merge(
@@ -87,14 +92,15 @@ def progress_history_merge(
     quarantine = KeptTable(spark, f"{output_dir}/quarantine", Split("source", F.col("origin")))
 
     loads = {
-        origin: f"{origin}-{fingerprint(spark, input_dir, ORIGINS[origin].table)}"
+        origin: f"{origin}-{fingerprint(spark, input_dir, ORIGINS[origin].table, 'reporters')}"
         for origin in origins
     }
     merged = set(history.loads) & set(quarantine.loads)
     due = [origin for origin in origins if loads[origin] not in merged]
     parsing = [partial(_parsed_records, spark, input_dir, origin) for origin in due]
     for origin, records in zip(due, write_together(spark, *parsing), strict=True):
-        events = records.where("reason IS NULL").select(*_PROVENANCE, *EVENT_COLUMNS)
+        load_no = F.lit(len(history.loads)).alias("load_no")
+        events = records.where("reason IS NULL").select(*_PROVENANCE, *EVENT_COLUMNS, load_no)
         unreadable = records.where("reason IS NOT NULL").select(*_PROVENANCE, "reason", "text")
         load = loads[origin]
         write_together(

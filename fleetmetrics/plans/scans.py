@@ -8,44 +8,44 @@ from fleetmetrics.sources.event_logs import logged_executor_metrics, logged_prog
 from fleetmetrics.sources.progress_json import parse_progress
 from fleetmetrics.sources.push_log import distinct_pushes, push_targets, pushed_samples
 from fleetmetrics.sources.registry_dumps import distinct_dumps, dumped_readings, parse_dumps
-from fleetmetrics.sources.tables import read_spread
-from fleetmetrics.sources.text_logs import printed_progress
+from fleetmetrics.sources.tables import read_table
+from fleetmetrics.sources.text_logs import printed_progress, progress_entry_lines
 
 
 def scan_progress_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON progress line as a typed event, or flagged as invalid."""
-    lines = read_spread(spark, data_dir, "progress_lines")
+    lines = read_table(spark, data_dir, "progress_lines")
     return parse_progress(lines).drop("line_text", "reason")
 
 
 def scan_event_log_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress events in application event logs."""
-    return logged_progress(read_spread(spark, data_dir, "event_log_lines"))
+    return logged_progress(read_table(spark, data_dir, "event_log_lines"))
 
 
 def scan_driver_log_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress events that Spark drivers printed to their text logs."""
-    entries = printed_progress(read_spread(spark, data_dir, "driver_log_lines"))
-    return entries.drop("entry_text", "reason")
+    entry_lines = progress_entry_lines(read_table(spark, data_dir, "driver_log_lines"))
+    return printed_progress(entry_lines).drop("reason")
 
 
 def scan_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed reading for each metric in each registry dump."""
-    dumps = distinct_dumps(read_spread(spark, data_dir, "registry_dumps"))
+    dumps = distinct_dumps(read_table(spark, data_dir, "registry_dumps"))
     return dumped_readings(parse_dumps(dumps))
 
 
 def scan_jvm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memory and garbage-collection gauges for each executor and stage in event logs."""
-    return logged_executor_metrics(read_spread(spark, data_dir, "event_log_lines"))
+    return logged_executor_metrics(read_table(spark, data_dir, "event_log_lines"))
 
 
 def scan_push_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway, job and grouping labels in the address of each logged push."""
-    return push_targets(read_spread(spark, data_dir, "push_log")).drop("http_status")
+    return push_targets(read_table(spark, data_dir, "push_log")).drop("http_status")
 
 
 def scan_push_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples in the body of each logged push, whether or not it was accepted."""
-    pushes = read_spread(spark, data_dir, "push_log").select("push_id", "payload")
+    pushes = read_table(spark, data_dir, "push_log").select("push_id", "payload")
     return pushed_samples(distinct_pushes(pushes))

@@ -11,11 +11,11 @@ SELECT app_id, line_no,
     p ->> '$.runId' AS run_id,
     if(json_type(p, '$.name') = 'VARCHAR', p ->> '$.name', NULL) AS query_name,
     try_cast(regexp_extract((p -> '$.batchId')::VARCHAR, '^-?\d+$') AS BIGINT) AS batch_id,
-    coalesce(list_sum([
+    try_cast(coalesce(list_sum([
         try_cast(
             regexp_extract((s -> '$.numInputRows')::VARCHAR, '^-?\d+$') AS BIGINT
         ) FOR s IN sources
-    ]), 0)::BIGINT AS num_input_rows,
+    ]), 0) AS BIGINT) AS num_input_rows,
     coalesce(list_sum([
         coalesce(try_cast((s -> '$.inputRowsPerSecond')::VARCHAR AS DOUBLE), 'NaN')
         FOR s IN sources
@@ -35,3 +35,4 @@ SELECT app_id, line_no,
     ) AS get_offset_ms
 FROM events
 WHERE json_type(p, '$.id') = 'VARCHAR' AND json_type(p, '$.runId') = 'VARCHAR' AND ts IS NOT NULL
+    AND num_input_rows IS NOT NULL

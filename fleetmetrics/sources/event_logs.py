@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmetrics.functions.evaluation import evaluated_once
 from fleetmetrics.functions.json_values import (
     elements_at,
     integer_at,
@@ -44,37 +45,52 @@ def _events(lines: DataFrame, *event_types: str) -> DataFrame:
     )
 
 
+def _sources() -> Column:
+    return elements_at("document", "$.progress.sources")
+
+
+def _total_rows() -> Column:
+    """The input rows of all of a progress event's sources; null if 64 bits cannot hold them."""
+
+    def add_rows(rows: Column, source: Column) -> Column:
+        return rows + F.coalesce(integer_at(source, "$.numInputRows"), F.lit(0))
+
+    return F.aggregate(_sources(), F.lit(0).cast("decimal(38)"), add_rows).try_cast("bigint")
+
+
 def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not one complete JSON object, each once, with a ``reason``."""
+    """Each line that is no JSON object or has an impossible row count, once, with a ``reason``."""
+    is_progress = string_at("document", "$.Event") == QUERY_PROGRESS
+    reason = (
+        F.when(F.trim("line_text") == "", "blank")
+        .when(F.isnull("document"), "not_a_json_object")
+        .when(is_progress & _total_rows().isNull(), "bad_row_count")
+    )
     return (
         with_document(lines, "line_text")
-        .where("document IS NULL")
-        .select(*_LINE, "line_text")
+        .select(*_LINE, "line_text", evaluated_once(reason).alias("reason"))
+        .where("reason IS NOT NULL")
         .distinct()
-        .withColumn("reason", F.expr("IF(trim(line_text) = '', 'blank', 'not_a_json_object')"))
     )
 
 
 def logged_progress(lines: DataFrame) -> DataFrame:
     """One row for each progress event. An event log has rows and rates only under each source."""
-    sources = elements_at("document", "$.progress.sources")
-
-    def add_rows(rows: Column, source: Column) -> Column:
-        return rows + F.coalesce(integer_at(source, "$.numInputRows"), F.lit(0))
+    sources = _sources()
 
     def total_rate(member: str) -> Column:
         return F.aggregate(sources, F.lit(0.0), lambda rate, source: rate + rate_at(source, member))
 
     members = {
         **event_members("document", "$.progress"),
-        "num_input_rows": F.aggregate(sources, F.lit(0).cast("bigint"), add_rows),
+        "num_input_rows": _total_rows(),
         **{column: total_rate(member) for column, member in RATES.items()},
     }
+    event = F.struct(*(members[column].alias(column) for column in EVENT_COLUMNS))
     return (
         _events(lines, QUERY_PROGRESS)
-        .withColumns(members)
-        .where("query_id IS NOT NULL AND run_id IS NOT NULL AND ts IS NOT NULL")
-        .select(*_LINE, *EVENT_COLUMNS)
+        .select(*_LINE, F.inline(F.array(event)))
+        .dropna(subset=["query_id", "run_id", "ts", "num_input_rows"])
         .distinct()
     )
 

@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.timelines import Timeline, latest, running
 from fleetmetrics.sources.progress_json import parse_progress
+from fleetmetrics.storage.scratch import materialize
 
 # How a log entry begins, and what Spark prints before a progress document.
 _STAMP = r"^\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}\]"
 _MARKER = "Streaming query made progress: "
 
 _BLANK_LINE = r"^[ \t\r\n]*\z"
-_JSON_LINE = r'^\s*(?:["{}\[\],:\d-]|true|false|null)'
+_JSON_LINE = r'^(?:[\s{}\[\],:]|"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|true|false|null)*+\z'
 _LINES_PER_SLICE = 10_000
 
+ENTRY = ("reporter_id", "first_line")
 
-def _progress_entry_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines of progress entries, with the entry's first line number."""
+
+def progress_entry_lines(lines: DataFrame) -> DataFrame:
+    """Stores the distinct lines of progress entries: their `ENTRY` and ``part`` of its document."""
     text = F.col("line_text")
     opening = F.struct(
         F.col("line_no").alias("first_line"), text.contains(_MARKER).alias("is_progress")
@@ -26,36 +30,37 @@ def _progress_entry_lines(lines: DataFrame) -> DataFrame:
     log = Timeline(["reporter_id"], ["line_no"], F.floor(F.col("line_no") / _LINES_PER_SLICE))
     after_marker = F.substr(text, F.instr(text, _MARKER) + len(_MARKER))
     part = F.when(F.expr("line_no = entry.first_line"), after_marker).otherwise(text)
-    return (
+    return materialize(
         running(lines.distinct(), log, {"entry": latest(F.when(text.rlike(_STAMP), opening))})
         .where("entry.is_progress")
         .select("reporter_id", "entry.first_line", "line_no", part.alias("part"))
     )
 
 
-def printed_progress(lines: DataFrame) -> DataFrame:
-    """One row for each progress entry: its ``line_no``, ``line_count``, text and parsed event.
+def printed_progress(entry_lines: DataFrame) -> DataFrame:
+    """One row for each entry of `progress_entry_lines`: its ``line_no``, ``line_count`` and event.
 
-    No JSON token spans lines, so one line that starts with none makes the entry invalid. Only the
-    first such line goes into ``entry_text``, which keeps a flood of stack traces out of one row.
+    No JSON token spans lines, so an entry with a line of other text, or without a closing brace at
+    its end, is known to be invalid without being gathered. A flood of stack traces therefore never
+    meets in one row.
     """
     part = F.col("part")
-    numbered = F.struct("line_no", "part")
-    foreign = ~part.rlike(_JSON_LINE) & ~part.rlike(_BLANK_LINE)
-    parts = F.sort_array(F.array_compact(F.array_append("json_parts", F.col("foreign_part"))))
-    entries = (
-        _progress_entry_lines(lines)
-        .groupBy("reporter_id", "first_line")
-        .agg(
+    last_part = F.max_by(part, F.when(~part.rlike(_BLANK_LINE), F.col("line_no")))
+    entries = materialize(
+        entry_lines.groupBy(*ENTRY).agg(
             F.count("*").alias("line_count"),
-            F.collect_list(F.when(part.rlike(_JSON_LINE), numbered)).alias("json_parts"),
-            F.min(F.when(foreign, numbered)).alias("foreign_part"),
-        )
-        .select(
-            "reporter_id",
-            F.col("first_line").alias("line_no"),
-            "line_count",
-            F.array_join(parts["part"], "\n").alias("entry_text"),
+            (F.bool_and(part.rlike(_JSON_LINE)) & last_part.rlike(r"\}\s*\z")).alias("looks_whole"),
         )
     )
-    return parse_progress(entries, "entry_text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "part")))
+    texts = (
+        look_up(entry_lines, entries.where("looks_whole").select(*ENTRY), ENTRY, "semi")
+        .groupBy(*ENTRY)
+        .agg(F.array_join(in_order["part"], "\n").alias("entry_text"))
+    )
+    return (
+        parse_progress(entries.join(texts, list(ENTRY), "left"), "entry_text")
+        .withColumn("reason", F.expr("IF(NOT looks_whole, 'not_a_json_object', reason)"))
+        .withColumnRenamed("first_line", "line_no")
+        .drop("looks_whole", "entry_text")
+    )
