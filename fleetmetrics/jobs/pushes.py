@@ -1,21 +1,21 @@
 """Jobs that turn telemetry into one push for each event or report, and deliver them.
 
-Each takes everything in its input folder as one load, and writes under
-``<output>/load=<name>``. Running it again with the same input and transport sends nothing.
+Each keeps one record of its pushes over all runs, under ``<output>/to=<kind of transport>``, and
+sends only what that record lacks. Reporters without a gateway push to ``default_gateway``, if any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.names import YARN_PREFIXES
 from fleetmetrics.operators.delivery import deliver
 from fleetmetrics.operators.exposition import listener_body, registry_bodies, sample_bodies
-from fleetmetrics.operators.labels import push_addresses, with_settings
-from fleetmetrics.operators.progress import METRIC_COLUMNS, running_progress_metrics
+from fleetmetrics.operators.labels import with_address
+from fleetmetrics.operators.progress import METRIC_COLUMNS, METRIC_INPUTS, running_progress_metrics
 from fleetmetrics.operators.registry import REPORT, reported_readings, with_rejection
 from fleetmetrics.operators.reports import (
     PUSHED_SAMPLE,
@@ -23,7 +23,7 @@ from fleetmetrics.operators.reports import (
     full_report,
     report_requests,
     runtime_samples,
-    sink_addresses,
+    with_sink_address,
 )
 from fleetmetrics.operators.transports import DELIVERED, FolderTransport, Transport
 from fleetmetrics.sources.progress_json import parse_progress_lines, unreadable_progress_lines
@@ -33,18 +33,23 @@ from fleetmetrics.sources.registry_dumps import (
     parse_dumps,
     unreadable_dumps,
 )
-from fleetmetrics.sources.tables import fingerprint, read_spread, read_tables
+from fleetmetrics.sources.tables import fingerprint, read_tables
 from fleetmetrics.storage.folders import qualified
-from fleetmetrics.storage.kept_table import KeptTable
+from fleetmetrics.storage.kept_table import KeptTable, by_date
+from fleetmetrics.storage.loads import next_load, write_together
 from fleetmetrics.storage.scratch import materialize, scratch_folder
 
+_RECORD = ("reporter_id", "seq")
 
-def _load_name(
-    spark: SparkSession, input_dir: str, transport: Transport | None, *tables: str
-) -> str:
-    """Names the input and the kind of transport, so that a trial run does not count as sent."""
+
+def _record_folder(spark: SparkSession, output_dir: str | None, transport: Transport | None) -> str:
+    """One for each kind of transport, so that a trial run does not count as sent."""
     destination = "folder" if transport is None else type(transport).__name__
-    return f"{fingerprint(spark, input_dir, *tables)}-{destination}"
+    return f"{output_dir or scratch_folder(spark, 'pushes')}/to={destination}"
+
+
+def _delivered() -> Column:
+    return (F.col("outcome") == DELIVERED).alias("delivered")
 
 
 def listener_push_job(
@@ -52,28 +57,39 @@ def listener_push_job(
     input_dir: str,
     output_dir: str | None = None,
     transport: Transport | None = None,
+    default_gateway: str | None = None,
 ) -> DataFrame:
     """The query listener from end to end: a push of the nine running metrics for each valid line.
 
-    Writes the tables ``quarantine``, ``outcomes`` and, without a transport, ``gateway``. Returns
-    each push's address, metrics and whether it was delivered.
+    Writes the tables ``events``, ``quarantine``, ``outcomes`` and, without a transport,
+    ``gateway``. Lines that have left the input still count, so the counters carry on. A line that
+    comes late changes the totals after it, which are pushed anew. Returns each push's address,
+    metrics and whether it was delivered.
     """
-    lines = read_spread(spark, input_dir, "progress_lines")
-    reporters, outages = read_tables(spark, input_dir, "reporters", "gateway_outages")
-    load = _load_name(spark, input_dir, transport, "progress_lines")
-    folder = f"{output_dir or scratch_folder(spark, 'listener-pushes')}/load={load}"
+    lines, reporters, outages = read_tables(
+        spark, input_dir, "progress_lines", "reporters", "gateway_outages"
+    )
+    folder = _record_folder(spark, output_dir, transport)
+    load = fingerprint(spark, input_dir, "progress_lines")
+    events = KeptTable(spark, f"{folder}/events", by_date("ts"))
+    quarantine = KeptTable(spark, f"{folder}/quarantine")
 
     parsed = materialize(parse_progress_lines(lines))
-    KeptTable(spark, f"{folder}/quarantine").append(unreadable_progress_lines(parsed), load)
+    valid = parsed.where("valid").select("reporter_id", *METRIC_INPUTS)
+    numbers = parsed.select(*_RECORD)
+    write_together(
+        spark,
+        lambda: events.replace_keys(numbers, valid, load),
+        lambda: quarantine.replace_keys(numbers, unreadable_progress_lines(parsed), load),
+    )
 
-    metrics = running_progress_metrics(parsed.where("valid"), reporters)
-    requests = with_settings(metrics, push_addresses(reporters), "gateway", "url")
+    metrics = running_progress_metrics(events.read(), reporters)
+    requests = with_address(metrics, reporters, default_gateway)
     order = ("ts", "seq", "reporter_id", "batches_total")
     outcomes = deliver(
-        requests, order, folder, load, transport=transport, outages=outages, body=listener_body()
+        requests, order, folder, transport=transport, outages=outages, body=listener_body()
     )
-    delivered = (F.col("outcome") == DELIVERED).alias("delivered")
-    return outcomes.read().select(*REPORT, "url", delivered, *METRIC_COLUMNS)
+    return outcomes.select(*REPORT, "url", _delivered(), *METRIC_COLUMNS)
 
 
 def sink_report_job(
@@ -82,37 +98,34 @@ def sink_report_job(
     output_dir: str | None = None,
     transport: Transport | None = None,
     prefixes: Sequence[str] = YARN_PREFIXES,
+    default_gateway: str | None = None,
 ) -> DataFrame:
     """The metrics sink from end to end: for each report a runtime push, then a registry push.
 
     Neither push depends on the other. Writes the tables ``quarantine``, ``outcomes`` and, without a
     transport, ``gateway``. Returns each pushed sample and whether its push was delivered.
     """
-    dumps = read_spread(spark, input_dir, "registry_dumps")
-    jvm_samples, reporters, outages = read_tables(
-        spark, input_dir, "jvm_samples", "reporters", "gateway_outages"
+    dumps, jvm_samples, reporters, outages = read_tables(
+        spark, input_dir, "registry_dumps", "jvm_samples", "reporters", "gateway_outages"
     )
-    load = _load_name(spark, input_dir, transport, "registry_dumps", "jvm_samples")
-    folder = f"{output_dir or scratch_folder(spark, 'sink-reports')}/load={load}"
+    folder = _record_folder(spark, output_dir, transport)
 
     parsed = materialize(parse_dumps(distinct_dumps(dumps)))
     readings = dumped_readings(parsed)
     unusable = with_rejection(readings, prefixes).where("reason IS NOT NULL")
-    KeptTable(spark, f"{folder}/quarantine").append(
-        unreadable_dumps(parsed).unionByName(unusable, allowMissingColumns=True), load
-    )
+    set_aside = unreadable_dumps(parsed).unionByName(unusable, allowMissingColumns=True)
+    quarantine = KeptTable(spark, f"{folder}/quarantine")
+    quarantine.replace_keys(dumps.select(*_RECORD), set_aside, next_load(quarantine))
 
     runtime, reported = runtime_samples(jvm_samples), reported_readings(readings, prefixes)
     bodies = by_push_kind(sample_bodies(runtime, REPORT), registry_bodies(reported))
-    addresses = sink_addresses(readings, reporters, prefixes)
-    requests = with_settings(bodies, addresses, "gateway", "url")
+    requests = with_sink_address(bodies, readings, reporters, prefixes, default_gateway)
     order = ("ts", "seq", "reporter_id", "push_kind")
-    outcomes = deliver(requests, order, folder, load, transport=transport, outages=outages)
-    delivered = (F.col("outcome") == DELIVERED).alias("delivered")
+    outcomes = deliver(requests, order, folder, transport=transport, outages=outages)
     return (
         full_report(runtime, reported)
-        .join(outcomes.read(), list(order))
-        .select(*REPORT, "push_kind", "url", delivered, *PUSHED_SAMPLE)
+        .join(outcomes, list(order))
+        .select(*REPORT, "push_kind", "url", _delivered(), *PUSHED_SAMPLE)
     )
 
 
@@ -122,18 +135,19 @@ def push_metrics(
     output_dir: str | None = None,
     transport: Transport | None = None,
     prefixes: Sequence[str] = YARN_PREFIXES,
+    default_gateway: str | None = None,
 ) -> DataFrame:
     """Sends every report of typed readings to its address, in time order, through a transport.
 
-    The default transport writes to the folder ``gateway``. Returns the written ``outcomes``.
+    The default transport writes to the folder ``gateway``. Returns each report's recorded outcome.
     """
-    readings = read_spread(spark, input_dir, "readings")
-    reporters, outages = read_tables(spark, input_dir, "reporters", "gateway_outages")
-    load = _load_name(spark, input_dir, transport, "readings")
-    folder = f"{output_dir or scratch_folder(spark, 'report-pushes')}/load={load}"
+    readings, reporters, outages = read_tables(
+        spark, input_dir, "readings", "reporters", "gateway_outages"
+    )
+    folder = _record_folder(spark, output_dir, transport)
     transport = transport or FolderTransport(qualified(spark, f"{folder}/gateway"))
 
-    requests = report_requests(readings, reporters, prefixes)
+    requests = report_requests(readings, reporters, prefixes, default_gateway)
     order = ("ts", "seq", "reporter_id")
-    outcomes = deliver(requests, order, folder, load, transport=transport, outages=outages)
-    return outcomes.read().select(*REPORT, "url", "send_order", "outcome")
+    outcomes = deliver(requests, order, folder, transport=transport, outages=outages)
+    return outcomes.select(*REPORT, "url", "send_order", "outcome")

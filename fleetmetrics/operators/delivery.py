@@ -10,8 +10,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.transports import (
     DELIVERED,
     GATEWAY_DOWN,
@@ -20,15 +22,16 @@ from fleetmetrics.operators.transports import (
     send_sorted,
 )
 from fleetmetrics.session import fixed_partition_count
-from fleetmetrics.storage.kept_table import KeptTable
+from fleetmetrics.storage.kept_table import KeptTable, by_date
+from fleetmetrics.storage.loads import next_load
 from fleetmetrics.storage.scratch import materialize
 
 
-def mark_outages(requests: DataFrame, outages: DataFrame | None) -> DataFrame:
+def mark_outages(requests: DataFrame, outages: DataFrame | None, at: str = "ts") -> DataFrame:
     """Adds ``in_outage``. As an existence join, it is not multiplied by overlapping outages."""
     if outages is None:
         return requests.withColumn("in_outage", F.lit(False))
-    gateway, ts = F.col("request.gateway").outer(), F.col("request.ts").outer()
+    gateway, ts = F.col("request.gateway").outer(), F.col(f"request.{at}").outer()
     covering = outages.where(
         (F.col("gateway") == gateway)
         & (F.col("down_from") <= ts)
@@ -37,30 +40,61 @@ def mark_outages(requests: DataFrame, outages: DataFrame | None) -> DataFrame:
     return requests.alias("request").select("*", covering.exists().alias("in_outage"))
 
 
-def _send(
-    requests: DataFrame, body: Column, transport: Transport, order: Sequence[str], load: str
+def _by_address(requests: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Brings each address's requests together in one task, in order."""
+    # Requests without an address need no order, and must not gather in one task.
+    unaddressed = F.when(F.isnull("url"), F.xxhash64(*order))
+    if requests.isStreaming:
+        # A stream cannot sort, but its batches have few requests for each reporter.
+        keys, schema = [(name, "ascending") for name in order], to_arrow_schema(requests.schema)
+        addresses = requests.groupBy("url", unaddressed)
+        return addresses.applyInArrow(lambda rows: rows.sort_by(keys).cast(schema), requests.schema)
+    tasks = fixed_partition_count(requests.sparkSession)
+    return requests.repartition(tasks, "url", unaddressed).sortWithinPartitions("url", *order)
+
+
+def send(
+    marked: DataFrame,
+    order: Sequence[str],
+    transport: Transport,
+    load: str | None = None,
+    body: Column | None = None,
 ) -> DataFrame:
-    """Replaces each marked request's body by its ``send_order``, ``outcome`` and ``error``.
+    """Replaces the body of each of `mark_outages` by ``send_order``, ``outcome`` and ``error``.
 
     Evaluating the result sends, so it must be written exactly once. A gateway keeps what it got
-    last, so one address's requests go one after another through one task, which streams them from
-    a spilling sort. A task that is lost sends its requests again, in the same order.
+    last, so one address's requests go one after another through one task. A task that is lost sends
+    its requests again, in the same order.
     """
-    # Requests without an address need no order, and must not gather in one task.
-    unaddressed = F.when(F.isnull("url"), F.xxhash64(*order))
-    tasks = fixed_partition_count(requests.sparkSession)
+    if "sent_before" not in marked.columns:
+        marked = marked.withColumn("sent_before", F.lit(0))
     outcome = StructType.fromDDL("send_order bigint, outcome string, error string")
-    schema = StructType([*requests.drop("body", "in_outage").schema, *outcome])
+    schema = StructType([*marked.drop("body", "in_outage", "sent_before").schema, *outcome])
     return (
-        requests.repartition(tasks, "url", unaddressed)
-        .sortWithinPartitions("url", *order)
-        .withColumn("body", body)
+        _by_address(marked, order)
+        .withColumn("body", F.col("body") if body is None else body)
         .mapInArrow(partial(send_sorted, transport, load), schema)
     )
 
 
+def _missing_from(table: KeptTable, requests: DataFrame) -> DataFrame:
+    """The requests that a table does not hold yet. Only their own partitions are searched."""
+    if not table.loads:
+        return requests
+    held = table.read(table.partitions_of(requests)).select("request_id")
+    return requests.join(held, "request_id", "anti").select(requests.columns)
+
+
+def _numbered_on(requests: DataFrame, outcomes: KeptTable) -> DataFrame:
+    """Adds ``sent_before``, the number of attempts that earlier runs made on each address."""
+    if not outcomes.loads:
+        return requests
+    counts = outcomes.read().groupBy("url").agg(F.max("send_order").alias("sent_before"))
+    return look_up(requests, materialize(counts), ["url"]).fillna({"sent_before": 0})
+
+
 def _write_taken(
-    requests: DataFrame, body: Column, gateway: KeptTable, order: Sequence[str], load: str
+    marked: DataFrame, order: Sequence[str], gateway: KeptTable, body: Column
 ) -> DataFrame:
     """Appends the marked requests that a gateway would take, and returns every ``outcome``."""
     outcome = (
@@ -68,9 +102,9 @@ def _write_taken(
         .when(F.col("in_outage"), GATEWAY_DOWN)
         .otherwise(DELIVERED)
     )
-    attempts = materialize(requests.withColumn("outcome", outcome).drop("in_outage"))
-    taken = attempts.where(F.col("outcome") == DELIVERED).drop("outcome")
-    gateway.append(taken.orderBy("url", *order).withColumn("body", body), load)
+    attempts = materialize(marked.withColumn("outcome", outcome).drop("in_outage"))
+    taken = _missing_from(gateway, attempts.where(F.col("outcome") == DELIVERED).drop("outcome"))
+    gateway.append(taken.orderBy("url", *order).withColumn("body", body), next_load(gateway))
     return attempts.drop("body")
 
 
@@ -78,29 +112,37 @@ def deliver(
     requests: DataFrame,
     order: Sequence[str],
     output_dir: str,
-    load: str,
     *,
     transport: Transport | None = None,
     outages: DataFrame | None = None,
     body: Column | None = None,
-) -> KeptTable:
-    """Delivers one load, unless that is done already, and returns the table ``outcomes``.
+) -> DataFrame:
+    """Attempts the requests that the table ``outcomes`` lacks, and returns the record of them all.
 
-    Without a transport, the table ``gateway`` receives what the gateways would have taken. It is
-    sorted by address and ``order`` across its files, so even one busy address is written by many
+    A request is known by its ``order`` columns, its address and its body. So no push is repeated or
+    retried, and one whose address or content has changed is a new push with its own outcome.
+
+    Without a transport, the table ``gateway`` receives what the gateways would have taken. A load
+    is sorted by address and ``order`` across its files, so even one busy address is written by many
     tasks. Where the body follows from a request's other columns, pass that expression as ``body``
     in place of a column of that name: it is then rendered last, and never shuffled.
     """
     spark = requests.sparkSession
     body = F.col("body") if body is None else body
-    outcomes = KeptTable(spark, f"{output_dir}/outcomes")
-    if load in outcomes.loads:
-        return outcomes
-    marked = mark_outages(requests, outages)
-    if transport is None:
-        gateway = KeptTable(spark, f"{output_dir}/gateway")
-        attempts = _write_taken(marked, body, gateway, order, load)
-    else:
-        attempts = _send(marked, body, transport, order, load)
-    outcomes.append(attempts, load)
-    return outcomes
+    outcomes = KeptTable(spark, f"{output_dir}/outcomes", by_date("ts"))
+    identity = F.concat_ws(" ", F.xxhash64(*order).cast("string"), "url", body)
+    requests = new = requests.withColumn("request_id", F.sha2(identity, 256))
+    if is_rerun := bool(outcomes.loads):
+        requests = materialize(requests)
+        new = _missing_from(outcomes, requests)
+
+    if not is_rerun or not new.isEmpty():
+        marked, load = mark_outages(new, outages), next_load(outcomes)
+        if transport is None:
+            attempts = _write_taken(marked, order, KeptTable(spark, f"{output_dir}/gateway"), body)
+        else:
+            attempts = send(_numbered_on(marked, outcomes), order, transport, load, body)
+        outcomes.append(attempts, load)
+    if not is_rerun:
+        return outcomes.read()
+    return outcomes.read(outcomes.partitions_of(requests)).join(requests, "request_id", "semi")

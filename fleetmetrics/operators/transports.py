@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import math
 import sys
-import time
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from functools import cache
 from http.client import HTTPConnection
+from itertools import chain, groupby
+from operator import attrgetter
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from fleetmetrics.storage.task_files import task_file
+from fleetmetrics.storage.task_files import stream_batch_no, task_file
 
 DELIVERED = "delivered"
 NO_GATEWAY = "no_gateway"
@@ -40,66 +43,70 @@ class PushRejected(Exception):
     outcome = REJECTED
 
 
-class Transport(Protocol):
-    """Anything that can send pushes. It is pickled and opened once in each sending task."""
+# Takes a batch with the columns of `Push`, and gives each row's error, or None if it was delivered.
+SendBatch = Callable[[pa.RecordBatch], list[Exception | None]]
+
+
+class PushTransport(Protocol):
+    """Sends one push at a time. It is pickled and opened once in each sending task.
+
+    If it has a ``threads`` attribute, that many addresses are served at once, each in its order.
+    """
 
     def open(self, load: str) -> AbstractContextManager[Callable[[Push], None]]:
         """A context with a function that sends one push of the named load, or raises."""
 
 
-@dataclass
-class _Gateway:
-    """One task's connection to one gateway. It reopens by itself after it is closed."""
+class BatchTransport(Protocol):
+    """As `PushTransport`, for a destination that takes many pushes at once."""
 
-    connection: HTTPConnection
-    pause_seconds: float
-    paused_until: float = -math.inf
+    def open_batches(self, load: str) -> AbstractContextManager[SendBatch]:
+        """A context with a function that sends a batch of pushes of the named load."""
 
-    def post(self, path: str, body: str) -> None:
-        if time.monotonic() < self.paused_until:
-            raise TimeoutError("not sent, since an earlier push has just timed out")
-        try:
-            self.connection.request("POST", path, body.encode(), {"Content-Type": CONTENT_TYPE})
-            response = self.connection.getresponse()
-            answer = f"{response.status} {response.read().decode(errors='replace')}"
-        except Exception as error:
-            self.connection.close()
-            if isinstance(error, TimeoutError):
-                self.paused_until = time.monotonic() + self.pause_seconds
-            raise
-        if response.status >= 500:
-            raise ConnectionError(answer)
-        if response.status >= 300:
-            raise PushRejected(answer)
+
+Transport = PushTransport | BatchTransport
+
+
+def _post(connection: HTTPConnection, path: str, body: str) -> None:
+    try:
+        connection.request("POST", path, body.encode(), {"Content-Type": CONTENT_TYPE})
+        response = connection.getresponse()
+        answer = f"{response.status} {response.read().decode(errors='replace')}"
+    except Exception:
+        # It reopens by itself for the next push.
+        connection.close()
+        raise
+    if response.status >= 500:
+        raise ConnectionError(answer)
+    if response.status >= 300:
+        raise PushRejected(answer)
 
 
 @dataclass(frozen=True)
 class HttpTransport:
     """Sends pushes to real gateways. A POST replaces only the families that the body names.
 
-    After a timeout a gateway's pushes fail at once for ``pause_seconds``, so that one silent
-    gateway does not hold up the others.
+    Every push is attempted, whatever became of the one before. A task serves up to ``threads``
+    addresses at once, so that waiting for a silent one overlaps with sending to the others.
     """
 
     timeout_seconds: float = 10
-    pause_seconds: float = 30
+    threads: int = 16
     connect: Callable[..., HTTPConnection] = HTTPConnection
 
     @contextmanager
     def open(self, load: str) -> Iterator[Callable[[Push], None]]:
-        """Each sending task keeps one connection to each of its gateways."""
+        """Each sending thread keeps one connection to each of its gateways."""
 
         @cache
-        def gateway_at(host: str) -> _Gateway:
-            connection = self.connect(host, timeout=self.timeout_seconds)
-            connections.callback(connection.close)
-            return _Gateway(connection, self.pause_seconds)
+        def connection_to(host: str, thread: int) -> HTTPConnection:
+            return opened.enter_context(closing(self.connect(host, timeout=self.timeout_seconds)))
 
         def send(push: Push) -> None:
             host, _, path = push.url.removeprefix("http://").partition("/")
-            gateway_at(host).post(f"/{path}", push.body)
+            _post(connection_to(host, threading.get_ident()), f"/{path}", push.body)
 
-        with ExitStack() as connections:
+        with ExitStack() as opened:
             yield send
 
 
@@ -113,48 +120,72 @@ class FolderTransport:
     folder: str
 
     @contextmanager
-    def open(self, load: str) -> Iterator[Callable[[Push], None]]:
-        """Each sending task writes one file into the load's subfolder."""
-        schema = pa.schema({"url": pa.string(), "send_order": pa.int64(), "body": pa.string()})
+    def open_batches(self, load: str) -> Iterator[SendBatch]:
+        """Each sending task writes one file into the load's subfolder. Bodies stay in Arrow."""
+        refusal = ConnectionRefusedError("the gateway is down")
 
-        def send(push: Push) -> None:
-            if push.in_outage:
-                raise ConnectionRefusedError("the gateway is down")
-            write(push._asdict())
+        def send(pushes: pa.RecordBatch) -> list[Exception | None]:
+            write(pushes.filter(pc.invert(pushes["in_outage"])).drop_columns("in_outage"))
+            return [refusal if down else None for down in pushes["in_outage"].to_pylist()]
 
-        with task_file(f"{self.folder}/load={load}", schema) as write:
+        with task_file(f"{self.folder}/load={load}") as write:
             yield send
 
 
-def _attempt(send: Callable[[Push], None], push: Push) -> dict:
-    """Sends once. Whatever goes wrong is this push's outcome, and stops no other."""
-    try:
-        send(push)
-    except Exception as error:
-        outcome = getattr(error, "outcome", GATEWAY_DOWN)
-        return {"send_order": push.send_order, "outcome": outcome, "error": repr(error)}
-    return {"send_order": push.send_order, "outcome": DELIVERED}
+@contextmanager
+def _push_by_push(transport: PushTransport, load: str) -> Iterator[SendBatch]:
+    def attempt(push: Push) -> Exception | None:
+        """Whatever goes wrong is this push's outcome, and stops no other."""
+        try:
+            send(push)
+        except Exception as error:
+            return error
+        return None
+
+    def attempt_in_turn(pushes: Iterable[Push]) -> list[Exception | None]:
+        return [attempt(push) for push in pushes]
+
+    def send_batch(batch: pa.RecordBatch) -> list[Exception | None]:
+        pushes = (Push(**row) for row in batch.to_pylist())
+        by_address = [list(group) for _, group in groupby(pushes, attrgetter("url"))]
+        return list(chain.from_iterable(pool.map(attempt_in_turn, by_address)))
+
+    with transport.open(load) as send, ThreadPoolExecutor(getattr(transport, "threads", 1)) as pool:
+        yield send_batch
+
+
+def _open(transport: Transport, load: str) -> AbstractContextManager[SendBatch]:
+    if hasattr(transport, "open_batches"):
+        return transport.open_batches(load)
+    return _push_by_push(transport, load)
+
+
+def _outcome(error: Exception | None) -> dict:
+    if error is None:
+        return {"outcome": DELIVERED}
+    return {"outcome": getattr(error, "outcome", GATEWAY_DOWN), "error": repr(error)}
 
 
 def send_sorted(
-    transport: Transport, load: str, batches: Iterator[pa.RecordBatch]
+    transport: Transport, load: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sends one task's requests, which are sorted by address, swapping bodies for outcomes."""
-    schema = pa.schema({"send_order": pa.int64(), "outcome": pa.string(), "error": pa.string()})
+    """Sends one task's requests, which are sorted by address, swapping bodies for outcomes.
+
+    Attempts are numbered on from ``sent_before``. In a stream, leave ``load`` to the micro-batch.
+    """
+    schema = pa.schema({"outcome": pa.string(), "error": pa.string()})
     last_url, send_order = None, 0
-    with transport.open(load) as send:
+    with _open(transport, load or str(stream_batch_no())) as send:
         for batch in batches:
-            attempts = []
-            columns = [batch[name].to_pylist() for name in ("url", "body", "in_outage")]
-            for url, body, in_outage in zip(*columns, strict=True):
-                if url is None:
-                    attempts.append({"outcome": NO_GATEWAY})
-                    continue
-                send_order = send_order + 1 if url == last_url else 1
-                last_url = url
-                attempts.append(_attempt(send, Push(url, body, send_order, in_outage)))
-            kept = batch.drop_columns(["body", "in_outage"])
-            outcomes = pa.RecordBatch.from_pylist(attempts, schema)
+            urls, orders = batch["url"].to_pylist(), []
+            for url, sent_before in zip(urls, batch["sent_before"].to_pylist(), strict=True):
+                send_order, last_url = (send_order if url == last_url else sent_before) + 1, url
+                orders.append(url and send_order)
+            numbered = batch.append_column("send_order", pa.array(orders, pa.int64()))
+            errors = iter(send(numbered.select(Push._fields).filter(batch["url"].is_valid())))
+            rows = [_outcome(next(errors)) if url else {"outcome": NO_GATEWAY} for url in urls]
+            kept = numbered.drop_columns(["body", "in_outage", "sent_before"])
+            outcomes = pa.RecordBatch.from_pylist(rows, schema)
             yield pa.record_batch(kept.columns + outcomes.columns, kept.column_names + schema.names)
 
 

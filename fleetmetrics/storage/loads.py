@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from typing import TypeVar
@@ -11,9 +11,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmetrics.functions.times import HOUR, period_number
+from fleetmetrics.storage.kept_table import KeptTable
+
 Result = TypeVar("Result")
 
 
+def next_load(table: KeptTable) -> str:
+    """A name for a table's next load, which a run that stops before its commit gets again."""
+    return str(len(table.loads) + 1)
+
+
 def load_ranges(rows: DataFrame, position: Column, count: int) -> list[Column]:
     """Conditions that divide all of ``rows`` into equally wide, rising ranges of an integer."""
     if count < 1:
@@ -23,6 +31,32 @@ def load_ranges(rows: DataFrame, position: Column, count: int) -> list[Column]:
     return [position.between(start, end - 1) for start, end in pairwise(starts)]
 
 
+def changed_hours(
+    rows: DataFrame, identity: Sequence[str], loaded: Sequence[str]
+) -> dict[int, str]:
+    """A new load name for each hour of arrival whose rows are not those last loaded, in order.
+
+    A name records the hour since the epoch and a checksum of its rows' identities, so an hour that
+    is new or has grown is found wherever it lies.
+    """
+    last_checksums = dict(name.split("_")[:2] for name in loaded if "_" in name)
+    hours = rows.groupBy(period_number("received_at", HOUR)).agg(
+        F.sum(F.xxhash64(*identity).cast("decimal(20)")).cast("string")
+    )
+    return {
+        hour: f"{hour}_{checksum}_{len(loaded)}"
+        for hour, checksum in sorted(hours.collect())
+        if last_checksums.get(str(hour)) != checksum
+    }
+
+
+def arrived_in(hours: Collection[int]) -> Column:
+    """Whether a row arrived in one of some hours, with bounds that a scan can use."""
+    start, end = min(hours, default=0) * HOUR, (max(hours, default=0) + 1) * HOUR
+    bounds = F.col("received_at").between(*(F.timestamp_seconds(F.lit(at)) for at in (start, end)))
+    return bounds & period_number("received_at", HOUR).isin(list(hours))
+
+
 def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
     """Runs independent writes as concurrent Spark jobs; waits for all, then raises any failure."""
     with ThreadPoolExecutor() as pool:

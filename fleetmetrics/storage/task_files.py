@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,8 +12,6 @@ from pyarrow.fs import FileSystem
 from pyarrow.parquet import ParquetWriter
 from pyspark import TaskContext, cloudpickle
 
-_ROW_GROUP_BYTES = 32 * 2**20
-
 
 def open_folder(folder: str) -> tuple[FileSystem, str]:
     """The PyArrow file system that serves a folder named as Spark names it, and its path there."""
@@ -21,39 +19,35 @@ def open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def stream_batch_no() -> int:
+    """The number that Spark gave to the micro-batch which this task works on."""
+    return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+
+
 @contextmanager
-def task_file(folder: str, schema: pa.Schema) -> Iterator[Callable[[dict], None]]:
-    """Gives a function that adds a row to this task's file, holding one row group at most.
+def task_file(folder: str, prefix: str = "part") -> Iterator[Callable[[pa.RecordBatch], None]]:
+    """Gives a function that adds a batch to this task's file, which the first batch creates.
 
     ``folder`` is a URI that PyArrow can open on every executor. The file appears whole and under a
     fixed name, so a task that is run again adds no copies.
     """
     file_system, path = open_folder(folder)
     task = TaskContext.get()
-    name = f"part-{task.partitionId():05d}.parquet"
+    name = f"{prefix}-{task.partitionId():05d}.parquet"
     draft = f"{path}/_attempt-{task.taskAttemptId()}-{name}"
-    pending: list[dict] = []
-    pending_bytes = 0
-
-    def flush() -> None:
-        nonlocal pending_bytes
-        writer.write_table(pa.Table.from_pylist(pending, schema))
-        pending.clear()
-        pending_bytes = 0
-
-    def write(row: dict) -> None:
-        nonlocal pending_bytes
-        if pending_bytes >= _ROW_GROUP_BYTES:
-            flush()
-        pending.append(row)
-        pending_bytes += sum(map(sys.getsizeof, row.values()))
-
-    file_system.create_dir(path)
-    with ParquetWriter(draft, schema, filesystem=file_system) as writer:
+    writer = None
+
+    def write(batch: pa.RecordBatch) -> None:
+        nonlocal writer
+        if writer is None:
+            file_system.create_dir(path)
+            writer = files.enter_context(ParquetWriter(draft, batch.schema, file_system))
+        writer.write_batch(batch)
+
+    with ExitStack() as files:
         yield write
-        if pending:
-            flush()
-    file_system.move(draft, f"{path}/{name}")
+    if writer is not None:
+        file_system.move(draft, f"{path}/{name}")
 
 
 # Tasks carry this module's code with them, so executors need not have the package installed.

@@ -1,9 +1,11 @@
 """Builds small telemetry tables and compares results."""
 
+import json
 import uuid
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -93,6 +95,37 @@ def kept(spark, path):
     return KeptTable(spark, str(path)).read()
 
 
+def changes(spark, path):
+    """Every row that a stream's batches wrote to the table at a path."""
+    return spark.read.parquet(f"{path}/changes")
+
+
+def recording_gateway(path, time_out=()):
+    """Makes socketless connections that note each POST in a file, and a function that reads it.
+
+    A POST whose body holds one of the ``time_out`` texts is noted and then times out.
+    """
+
+    class Connection:
+        def __init__(self, host, timeout):
+            self.host = host
+
+        def request(self, method, target, body, headers):
+            with open(path, "a", encoding="utf-8") as log:
+                log.write(json.dumps([f"http://{self.host}{target}", body.decode()]) + "\n")
+            if any(text in body.decode() for text in time_out):
+                raise TimeoutError
+
+        def getresponse(self):
+            return SimpleNamespace(status=202, read=bytes)
+
+        def close(self):
+            pass
+
+    path.touch()
+    return Connection, lambda: [tuple(json.loads(line)) for line in path.read_text().splitlines()]
+
+
 class Stopped(Exception):
     """Stands for the job's process being killed."""
 

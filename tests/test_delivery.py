@@ -1,14 +1,22 @@
 """Pushes reach their transport in order, and failures stop nothing. No network is used."""
 
+import threading
+from contextlib import nullcontext
 from http.client import HTTPConnection
 from io import BytesIO
 from types import SimpleNamespace
 
-import pytest
+import pyarrow as pa
 
 from fleetmetrics.operators.delivery import deliver, mark_outages
-from fleetmetrics.operators.transports import CONTENT_TYPE, FolderTransport, HttpTransport, Push
-from tests.support import assert_rows, at, frame
+from fleetmetrics.operators.transports import (
+    CONTENT_TYPE,
+    FolderTransport,
+    HttpTransport,
+    Push,
+    send_sorted,
+)
+from tests.support import assert_rows, at, frame, recording_gateway
 
 REQUEST = "gateway string, url string, ts timestamp, body string"
 
@@ -47,16 +55,29 @@ def test_http_pushes_are_posts_of_the_text_format_on_one_connection():
     assert f"Content-Type: {CONTENT_TYPE}".encode() in head
 
 
-@pytest.mark.parametrize(("pause_seconds", "attempts"), [(0, 3), (60, 1)])
-def test_a_silent_gateway_is_left_alone_for_a_while(pause_seconds, attempts):
-    log = []
-    transport = HttpTransport(pause_seconds=pause_seconds, connect=fake_connections(log))
-    with transport.open("load") as send:
-        for place in (1, 2, 3):
-            with pytest.raises(TimeoutError):
-                send(Push("http://silent/metrics/job/j", "", place))
-        assert log.count("opened") == attempts
-        send(Push("http://200/metrics/job/j", "", 1))
+def test_one_timeout_stops_no_later_push_to_that_gateway(spark, tmp_path):
+    bodies = [f"up {number}\n" for number in range(500)]
+    connect, posts = recording_gateway(tmp_path / "posts", time_out=bodies[:1])
+    requests = frame(spark, REQUEST, [request(n, body=body) for n, body in enumerate(bodies)][::-1])
+    outcomes = deliver(requests, ["ts"], str(tmp_path), transport=HttpTransport(connect=connect))
+    assert [body for _, body in posts()] == bodies
+    assert_rows(outcomes.where("outcome != 'delivered'"), "send_order outcome", [(1, "gateway_down")])
+
+
+def test_a_silent_address_does_not_hold_up_the_next():
+    other_was_served = threading.Event()
+
+    def send(push):
+        if push.url == "b":
+            other_was_served.set()
+        elif not other_was_served.wait(timeout=30):
+            raise TimeoutError
+
+    transport = SimpleNamespace(open=lambda load: nullcontext(send), threads=2)
+    rows = [{"url": url, "body": "", "in_outage": False, "sent_before": 0} for url in "aab"]
+    (outcomes,) = send_sorted(transport, "load", [pa.RecordBatch.from_pylist(rows)])
+    assert outcomes["outcome"].to_pylist() == ["delivered"] * 3
+    assert outcomes["send_order"].to_pylist() == [1, 2, 1]
 
 
 def test_every_failure_is_recorded_and_the_rest_still_go(spark, tmp_path):
@@ -69,14 +90,14 @@ def test_every_failure_is_recorded_and_the_rest_still_go(spark, tmp_path):
     }
     requests = frame(spark, REQUEST, [request(s, gateway) for s in (20, 10) for gateway in fates])
     transport = HttpTransport(connect=fake_connections([]))
-    outcomes = deliver(requests, ["ts"], str(tmp_path), "load", transport=transport)
+    outcomes = deliver(requests, ["ts"], str(tmp_path), transport=transport)
     expected = [
         (gateway, at(10 * place), gateway and place, outcome)
         for place in (1, 2)
         for gateway, outcome in fates.items()
     ]
-    assert_rows(outcomes.read(), "gateway ts send_order outcome", expected)
-    assert outcomes.read().where("error LIKE '%503 why%'").count() == 2
+    assert_rows(outcomes, "gateway ts send_order outcome", expected)
+    assert outcomes.where("error LIKE '%503 why%'").count() == 2
 
 
 def test_outages_include_their_start_and_concern_one_gateway(spark):
@@ -92,13 +113,13 @@ def test_outages_include_their_start_and_concern_one_gateway(spark):
     assert_rows(marked, "gateway ts in_outage", timed)
 
 
-def test_a_load_is_sent_once_however_often_it_is_read_or_run(spark, tmp_path):
+def test_a_request_is_sent_once_however_often_it_is_read_or_run(spark, tmp_path):
     requests = frame(spark, REQUEST, [request(0)])
     for folder in ("first", "second"):
         transport = FolderTransport(str(tmp_path / folder))
-        outcomes = deliver(requests, ["ts"], str(tmp_path), "load", transport=transport)
+        outcomes = deliver(requests, ["ts"], str(tmp_path), transport=transport)
     written = {file: file.stat().st_mtime_ns for file in (tmp_path / "first").rglob("*")}
-    assert outcomes.read().count() == 1
+    assert outcomes.count() == 1
     assert {file: file.stat().st_mtime_ns for file in (tmp_path / "first").rglob("*")} == written
     assert not (tmp_path / "second").exists()
 
@@ -108,5 +129,5 @@ def test_resending_a_load_whose_outcomes_were_lost_adds_no_copies(spark, tmp_pat
     gateway = str(tmp_path / "a gateway")
     transport = FolderTransport(gateway)
     for attempt in ("lost", "repeated"):
-        deliver(requests, ["ts"], str(tmp_path / attempt), "load", transport=transport)
+        deliver(requests, ["ts"], str(tmp_path / attempt), transport=transport)
     assert_rows(spark.read.parquet(gateway), "send_order body", [(1, "a"), (2, "b")])

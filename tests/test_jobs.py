@@ -146,7 +146,7 @@ def test_history_does_not_depend_on_the_order_of_loads(spark, awkward_dir, tmp_p
     origins = Counter(row["origin"] for row in records(kept(spark, tmp_path / "quarantine")))
     entries = records(stated(awkward_dir, "scan_driver_log_progress"))
     assert set(origins) == set(ORIGINS)
-    assert origins["driver_log"] == sum(not entry["valid"] for entry in entries)
+    assert origins["driver_log"] == sum(one["line_count"] for one in entries if not one["valid"])
 
 
 def test_backfilling_an_application_again_replaces_only_its_rows(spark, tmp_path):
