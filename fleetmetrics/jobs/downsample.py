@@ -12,15 +12,13 @@ from fleetmetrics.functions.numbers import is_finite
 from fleetmetrics.functions.times import HOUR, MINUTE, period_number, period_start
 from fleetmetrics.operators.grouping import Rollup
 from fleetmetrics.operators.registry import to_samples, usable_readings, with_family
-from fleetmetrics.sources.tables import read_spread
+from fleetmetrics.sources.tables import read_table
 from fleetmetrics.storage.kept_table import KeptTable, by_hour
+from fleetmetrics.storage.loads import arrived_in, changed_hours
 from fleetmetrics.storage.scratch import materialize, scratch_folder
 
 BUCKET_SECONDS = 5 * MINUTE
 
-# Loads are named by their hour since the epoch. This one only creates the table.
-_NO_LOAD = "empty"
-
 _BUCKETS = Rollup(
     keys=("reporter_id", "sample_name", "quantile", "bucket_start"),
     sums=("samples", "sum_value"),
@@ -47,34 +45,55 @@ def _buckets_by_load(readings: DataFrame) -> DataFrame:
     )
 
 
+def _with_totals(parts: DataFrame) -> DataFrame:
+    """One row for each bucket, which keeps each hour's part so that it can be replaced."""
+    return parts.groupBy(*_BUCKETS.keys).agg(
+        *_BUCKETS.aggregates,
+        F.collect_list(F.struct(*parts.drop(*_BUCKETS.keys).columns)).alias("parts"),
+    )
+
+
+def _merge_hour(
+    rollup: KeptTable, due: DataFrame, hour: int, touched: list[str], load: str
+) -> None:
+    """Replaces what one hour of arrivals adds to the buckets in the ``touched`` partitions."""
+    is_own = F.col("arrival_hour") == hour
+    own = due.where(is_own)
+
+    def with_own_parts(stored: DataFrame) -> DataFrame:
+        others = stored.select(*_BUCKETS.keys, F.inline("parts")).where(~is_own)
+        return _with_totals(others.unionByName(own))
+
+    rollup.merge(_with_totals(own).limit(0), with_own_parts, touched, load)
+
+
 def downsample_merge(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     received_before: datetime | None = None,
 ) -> DataFrame:
-    """Merges the hours of arrivals after the last merged one into the table ``rollup``, in order.
+    """Merges each hour of arrivals that is new or has grown into the table ``rollup``, in order.
 
     A late reading corrects its own old bucket, and only the hours that a load touches are
-    rewritten. Copies of a reading share its first arrival, so they meet in one load. An hour is
-    merged once: while readings still arrive, pass ``received_before`` to leave open hours alone.
+    rewritten. Copies of a reading share its first arrival, so they meet in one load. Merged hours
+    may leave the input, but only whole. Pass ``received_before`` to leave open hours for later.
     """
     output_dir = output_dir or scratch_folder(spark, "downsample")
     rollup = KeptTable(spark, f"{output_dir}/rollup", by_hour("bucket_start"))
-    readings = read_spread(spark, input_dir, "readings")
-    if merged := [int(load) for load in rollup.loads if load != _NO_LOAD]:
-        readings = readings.where(f"received_at >= timestamp_seconds({(max(merged) + 1) * HOUR})")
+    readings = read_table(spark, input_dir, "readings")
     if received_before is not None:
         readings = readings.where(F.col("received_at") < period_start(F.lit(received_before), HOUR))
+    loads = changed_hours(readings, ("reporter_id", "seq", "raw_name"), rollup.loads)
 
-    # However many hours are due, their readings are read once.
-    due = materialize(_buckets_by_load(readings))
+    # However many hours are due, their readings are converted in one pass.
+    due = materialize(_buckets_by_load(readings.where(arrived_in(loads))))
     bucket_hours = F.collect_set(period_number("bucket_start", HOUR).cast("string"))
-    for hour, touched in sorted(due.groupBy("arrival_hour").agg(bucket_hours).collect()):
-        changes = due.where(F.col("arrival_hour") == hour).drop("arrival_hour")
-        rollup.merge(changes, _BUCKETS, touched, str(hour))
+    touched = dict(due.groupBy("arrival_hour").agg(bucket_hours).collect())
+    for hour, load in loads.items():
+        _merge_hour(rollup, due, hour, touched.get(hour, []), load)
     if not rollup.loads:
-        rollup.append(due.drop("arrival_hour"), _NO_LOAD)
+        rollup.append(_with_totals(due), "empty")
 
     return rollup.read().selectExpr(
         *_BUCKETS.keys,

@@ -24,11 +24,16 @@ class Rollup:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """One row for each key."""
-        return rows.groupBy(*self.keys).agg(
+        return rows.groupBy(*self.keys).agg(*self.aggregates)
+
+    @property
+    def aggregates(self) -> list[Column]:
+        """How each column but the keys is combined."""
+        return [
             *(F.sum(name).alias(name) for name in self.sums),
             *(F.min(name).alias(name) for name in self.lows),
             *(F.max(name).alias(name) for name in self.highs),
-        )
+        ]
 
     @property
     def columns(self) -> list[str]:
