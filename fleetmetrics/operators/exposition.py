@@ -37,8 +37,8 @@ def listener_body() -> Column:
     return F.concat(*parts)
 
 
-def registry_bodies(reported: DataFrame, by: Sequence[str] = REPORT) -> DataFrame:
-    """One ``body`` for each key of named readings, with its numbers of families and samples.
+def with_block(named: DataFrame) -> DataFrame:
+    """Adds each named reading's part of a body as ``block``, and its number of ``samples``.
 
     Help texts are empty: a gateway warns whenever two processes describe a family differently.
     """
@@ -53,10 +53,13 @@ def registry_bodies(reported: DataFrame, by: Sequence[str] = REPORT) -> DataFram
         sample_line("plain_name", "plain_value"),
     )
     samples = " + ".join(f"int({value} IS NOT NULL)" for value in ("plain_value", *QUANTILES))
+    return with_exported_values(named).withColumns({"block": block, "samples": F.expr(samples)})
+
+
+def registry_bodies(reported: DataFrame, by: Sequence[str] = REPORT) -> DataFrame:
+    """One ``body`` for each key of named readings, with its numbers of families and samples."""
     return (
-        with_exported_values(reported)
-        .repartition(*by)
-        .withColumns({"block": block, "samples": F.expr(samples)})
+        with_block(reported.repartition(*by))
         .groupBy(*by)
         .agg(
             F.count("*").alias("families"),

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fleetmetrics.cli import JOBS, QUERIES, STREAM_JOBS, main
-from tests.support import assert_rows, kept, reporter, write_tables
+from tests.support import assert_rows, changes, kept, reporter, write_tables
 
 
 def test_list_describes_everything(capsys):
@@ -35,4 +35,5 @@ def test_from_log_files_to_pushes(spark, tmp_path):
     assert_rows(events, "reporter_id seq valid", [(7, 1, True), (7, 2, True)])
     (load,) = (tmp_path / "job").iterdir()
     assert_rows(kept(spark, load / "gateway"), "input_rows_total", [(3,), (6,)])
-    assert_rows(kept(spark, tmp_path / "stream" / "pushes"), "reporter_id seq", [(7, 2)])
+    pushes = changes(spark, tmp_path / "stream" / "current_metrics")
+    assert_rows(pushes, "reporter_id seq", [(7, 2)])

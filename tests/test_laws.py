@@ -4,18 +4,11 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
-from fleetmetrics.analytics.alerts import (
-    WATCHED_SERIES,
-    alert_states,
-    in_watched_clusters,
-    open_tails,
-    threshold_alerts,
-    watched_samples,
-)
+from fleetmetrics.analytics.alerts import WATCHED_SERIES, threshold_alerts
 from fleetmetrics.operators.gateway import latest_state
 from fleetmetrics.operators.grouping import first_per_key, newest_first
 from fleetmetrics.operators.registry import KINDS, collect_registry
-from fleetmetrics.plans import audits, listener
+from fleetmetrics.plans import audits, listener, replays
 from fleetmetrics.sources.tables import read_table, read_tables
 from tests.support import assert_same
 
@@ -46,9 +39,8 @@ def test_reducing_what_a_gateway_holds_changes_nothing(spark, awkward_dir):
 
 def test_the_firing_series_are_the_unresolved_alerts(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, "readings", "reporters", "alert_rules")
-    readings, reporters, rules = tables
-    tails = open_tails(in_watched_clusters(watched_samples(readings, rules), reporters))
-    firing = alert_states(tails).where("alert_state = 'firing'").select(*WATCHED_SERIES, "since_ts")
+    states = replays.stream_alert_state(spark, awkward_dir)
+    firing = states.where("alert_state = 'firing'").select(*WATCHED_SERIES, "since_ts")
     unresolved = threshold_alerts(*tables).where("resolved_ts IS NULL")
     assert not firing.isEmpty()
     assert_same(firing, unresolved.selectExpr(*WATCHED_SERIES, "start_ts AS since_ts"))
