@@ -14,6 +14,8 @@ from fleetmetrics.jobs.backfill import event_log_backfill_job
 from fleetmetrics.jobs.downsample import downsample_merge
 from fleetmetrics.jobs.fleet_export import fleet_export_job
 from fleetmetrics.jobs.gateway_merge import gateway_merge_job
+from fleetmetrics.jobs.gateway_scrapes import gateway_scrape_job
+from fleetmetrics.jobs.incremental_push import incremental_push_job
 from fleetmetrics.jobs.progress_history import progress_history_merge
 from fleetmetrics.jobs.pushes import listener_push_job, push_metrics, sink_report_job
 from fleetmetrics.operators.transports import HttpTransport
@@ -40,19 +42,19 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
 }
-PUSH_JOBS = {
+JOBS = {
     "listener_push": listener_push_job,
     "sink_report": sink_report_job,
     "push_metrics": push_metrics,
-}
-JOBS = {
-    **PUSH_JOBS,
+    "incremental_push": incremental_push_job,
     "fleet_export": fleet_export_job,
     "gateway_merge": gateway_merge_job,
+    "gateway_scrape": gateway_scrape_job,
     "event_log_backfill": event_log_backfill_job,
     "progress_history": progress_history_merge,
     "downsample": downsample_merge,
 }
+_FLAGS = {"transport": "--http", "default_gateway": "--default-gateway", "max_delay": "--max-delay"}
 
 
 def _catalog() -> str:
@@ -73,10 +75,13 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The optional arguments of a job or stream that were given on the command line."""
+    return {name: value for name in _FLAGS if (value := getattr(arguments, name, None))}
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = {}
-    if arguments.http:
-        options["transport"] = HttpTransport()
+    options = _options(arguments)
     if arguments.name == "downsample":
         options["received_before"] = datetime.now(UTC)
     JOBS[arguments.name](spark, arguments.input, arguments.output, **options)
@@ -84,9 +89,10 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = STREAM_JOBS[arguments.name]
+    options = _options(arguments) | {"files_per_batch": arguments.files_per_batch}
     while True:
         started = time.monotonic()
-        job.run(spark, arguments.input, arguments.output, files_per_batch=arguments.files_per_batch)
+        job.run(spark, arguments.input, arguments.output, **options)
         if arguments.every is None:
             return
         time.sleep(max(started + arguments.every - time.monotonic(), 0))
@@ -118,7 +124,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="the folder to read")
         optional = "?" if command is query else None
         command.add_argument("output", nargs=optional, help="the folder to write")
-    job.add_argument("--http", action="store_true", help="push to the gateways, not to a folder")
+    http = {"dest": "transport", "action": "store_const", "const": HttpTransport()}
+    job.add_argument("--http", **http, help="push to the gateways, not to a folder")
+    for command in (job, stream):
+        command.add_argument("--default-gateway", metavar="HOST:PORT", help="for reporters with none")
+    stream.add_argument("--max-delay", help='forget state and drop rows older than, say, "2 days"')
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
     stream.add_argument("--files-per-batch", type=int, help="bound the size of a micro-batch")
     return parser
@@ -131,8 +141,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.command == "list":
         print(_catalog())
         return
-    if arguments.command == "job" and arguments.http and arguments.name not in PUSH_JOBS:
-        parser.error(f"--http applies only to {', '.join(PUSH_JOBS)}")
+    for option in _options(arguments):
+        job = JOBS[arguments.name] if arguments.command == "job" else STREAM_JOBS[arguments.name].keep
+        if option not in inspect.signature(job).parameters:
+            parser.error(f"{_FLAGS[option]} does not apply to {arguments.name}")
     if spark is None:
         spark = local_session(arguments.local) if arguments.local else cluster_session()
     arguments.run(spark, arguments)

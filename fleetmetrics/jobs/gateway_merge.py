@@ -8,39 +8,47 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.addresses import GROUP
 from fleetmetrics.operators.gateway import latest_state
 from fleetmetrics.sources.push_log import accepted_samples, distinct_pushes, with_targets
-from fleetmetrics.sources.tables import fingerprint, read_spread
+from fleetmetrics.sources.tables import fingerprint, read_table
 from fleetmetrics.storage.kept_table import KeptTable, by_date
 from fleetmetrics.storage.loads import load_ranges, write_together
 from fleetmetrics.storage.scratch import scratch_folder
 
 
+def push_log_loads(spark: SparkSession, input_dir: str, count: int) -> dict[str, DataFrame]:
+    """A push log cut into loads in order of arrival, under names that a restart gets again."""
+    version = fingerprint(spark, input_dir, "push_log")
+    push_log = read_table(spark, input_dir, "push_log")
+    ranges = enumerate(load_ranges(push_log, F.col("push_id"), count), start=1)
+    return {f"{version}-{number}-of-{count}": push_log.where(within) for number, within in ranges}
+
+
+def set_aside_refused(pushes: DataFrame, output_dir: str, load: str) -> None:
+    """Merges the pushes that no gateway took into the table ``set_aside``, with a ``reason``."""
+    set_aside = KeptTable(pushes.sparkSession, f"{output_dir}/set_aside", by_date("ts"))
+    reason = "CASE WHEN NOT url_ok THEN 'bad_address' WHEN http_status IS NULL THEN 'no_answer'"
+    refused = with_targets(pushes).where("NOT accepted")
+    explained = refused.selectExpr(*pushes.columns, f"{reason} ELSE 'refused' END AS reason")
+    set_aside.merge(explained, distinct_pushes, set_aside.partitions_of(pushes), load)
+
+
 def merge_pushes(pushes: DataFrame, output_dir: str, load: str) -> DataFrame:
     """Merges one load of pushes into the table ``held``, and returns that.
 
     Pushes that no gateway took go to ``set_aside``. Loads may come in any order and may overlap.
     Samples are filed under the date of their push, so groups long silent are not rewritten.
     """
-    spark = pushes.sparkSession
-    held = KeptTable(spark, f"{output_dir}/held", by_date("ts"))
-    set_aside = KeptTable(spark, f"{output_dir}/set_aside", by_date("ts"))
-
-    targets = with_targets(pushes)
-    reason = "CASE WHEN NOT url_ok THEN 'bad_address' WHEN http_status IS NULL THEN 'no_answer'"
-    refused = targets.where("NOT accepted").selectExpr(
-        *pushes.columns, f"{reason} ELSE 'refused' END AS reason"
-    )
+    held = KeptTable(pushes.sparkSession, f"{output_dir}/held", by_date("ts"))
     # Of two copies of a push, the one from the later load wins, so that its lines stay single.
     samples = accepted_samples(pushes).withColumn("load_no", F.lit(len(held.loads)))
 
     def merge_samples() -> None:
-        touched = held.partitions_holding(targets.where("accepted").select(*GROUP))
+        touched = held.partitions_holding(with_targets(pushes).where("accepted").select(*GROUP))
         order = ("ts", "push_id", "load_no")
         held.merge(samples, lambda rows: latest_state(rows, order), touched, load)
 
-    def merge_refused() -> None:
-        set_aside.merge(refused, distinct_pushes, set_aside.partitions_of(pushes), load)
-
-    write_together(spark, merge_samples, merge_refused)
+    write_together(
+        pushes.sparkSession, merge_samples, lambda: set_aside_refused(pushes, output_dir, load)
+    )
     return held.read().drop("load_no")
 
 
@@ -49,8 +57,6 @@ def gateway_merge_job(
 ) -> DataFrame:
     """Merges a whole push log in order of arrival. A restart skips the loads already merged."""
     output_dir = output_dir or scratch_folder(spark, "gateway-merge")
-    version = fingerprint(spark, input_dir, "push_log")
-    push_log = read_spread(spark, input_dir, "push_log")
-    for number, in_load in enumerate(load_ranges(push_log, F.col("push_id"), loads), start=1):
-        held = merge_pushes(push_log.where(in_load), output_dir, f"{version}-{number}-of-{loads}")
+    for load, pushes in push_log_loads(spark, input_dir, loads).items():
+        held = merge_pushes(pushes, output_dir, load)
     return held

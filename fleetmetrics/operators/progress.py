@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.grouping import Rollup
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.labels import with_settings
-from fleetmetrics.operators.timelines import Timeline, latest, running, total
+from fleetmetrics.operators.timelines import Timeline, highest, latest, running, total
 
 
 class Metric(NamedTuple):
@@ -68,6 +69,14 @@ DURATION_GAUGES = {
     "query_duration_get_offset_ms": "get_offset_ms",
 }
 METRIC_INPUTS = ("ts", "seq", *THROUGHPUT_GAUGES.values(), *PHASES)
+_TALLY_OF_EVENT = (
+    *(f"{step} AS {counter}" for counter, step in COUNTERS.items()),
+    f"struct(ts, seq, {', '.join(THROUGHPUT_GAUGES.values())}) AS last_event",
+    *(
+        f"IF({duration} IS NULL, NULL, struct(ts, seq, {duration} AS ms)) AS {gauge}"
+        for gauge, duration in DURATION_GAUGES.items()
+    ),
+)
 
 LISTENER = ("reporter_id",)
 RUN = ("reporter_id", "query_id", "run_id")
@@ -97,15 +106,21 @@ def tally_rollup(by: Sequence[str] = LISTENER) -> Rollup:
 
 def event_tallies(events: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     """Each event as a tally of its own, ready for `tally_rollup`."""
-    return events.selectExpr(
-        *by,
-        *(f"{step} AS {counter}" for counter, step in COUNTERS.items()),
-        f"struct(ts, seq, {', '.join(THROUGHPUT_GAUGES.values())}) AS last_event",
-        *(
-            f"IF({duration} IS NULL, NULL, struct(ts, seq, {duration} AS ms)) AS {gauge}"
-            for gauge, duration in DURATION_GAUGES.items()
-        ),
-    )
+    return events.selectExpr(*by, *_TALLY_OF_EVENT)
+
+
+def running_tallies(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Adds the listener's ``tally`` after each event, carrying on from its ``earlier`` one."""
+    rollup = tally_rollup()
+    steps = events.withColumn("step", F.expr(f"struct({', '.join(_TALLY_OF_EVENT)})"))
+    folds = {name: total(F.col(f"step.{name}")) for name in rollup.sums}
+    folds |= {name: highest(F.col(f"step.{name}")) for name in rollup.highs}
+    tallied = running(steps, Timeline(LISTENER), folds)
+    if earlier is not None:
+        carried = {name: F.col(name) + F.zeroifnull(f"tally.{name}") for name in rollup.sums}
+        carried |= {name: F.greatest(name, f"tally.{name}") for name in rollup.highs}
+        tallied = look_up(tallied, earlier, LISTENER).withColumns(carried)
+    return tallied.select(*events.columns, F.struct(*folds).alias("tally"))
 
 
 def _reported(values: DataFrame, reporters: DataFrame | None, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmetrics.analytics import alerts, processes, series
+from fleetmetrics.analytics import alerts, backtests, processes, releases, series
 from fleetmetrics.sources.tables import read_table, read_tables
 
 
@@ -53,3 +53,14 @@ def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those alerts grouped into incidents, so that one problem pages once."""
     reporters = read_table(spark, data_dir, "reporters")
     return alerts.incident_groups(threshold_alerts(spark, data_dir), reporters)
+
+
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule was right, how many confirmed incidents it caught, and how soon."""
+    tables = read_tables(spark, data_dir, "reporters", "alert_rules", "incident_tickets")
+    return backtests.backtest_rules(threshold_alerts(spark, data_dir), *tables)
+
+
+def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch's gauges and quantiles beside those of the launch before it."""
+    return releases.run_comparison(*read_tables(spark, data_dir, "readings", "reporters"))

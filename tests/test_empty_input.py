@@ -12,7 +12,9 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.mark.parametrize("name", ["push_metrics", "gateway_merge", "downsample"])
+@pytest.mark.parametrize(
+    "name", ["push_metrics", "incremental_push", "gateway_merge", "gateway_scrape", "downsample"]
+)
 def test_jobs(spark, empty_dir, tmp_path, name):
     assert JOBS[name](spark, empty_dir, str(tmp_path)).isEmpty()
 
