@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 # An automaton takes up to 24 bytes for each byte of its sample, and every executor gets them all.
 MAX_TOTAL_SAMPLE_BYTES = 16 * 2**20
 _PASSAGE_WORDS = 32
-_LANE_BYTES = 256
+_LANE_BYTES = 1000
 # Every automaton has a symbol for the end of a text and one for the bytes that its sample lacks.
 _END, _UNSEEN, _RESERVED = 0, 1, 2
 
@@ -168,39 +168,38 @@ def _parsing_table(language: Language) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _run_in_lanes(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The table entry taken at each symbol, where each column continues the one before.
+    """The table entry that one sequential parse takes at each symbol.
 
-    All columns run side by side from state 0. Each is then rerun from the state in which its
-    neighbour really ended, until it rejoins its earlier path, which takes a phrase or two.
+    Lanes of symbols run side by side from state 0. Each is then mended from the state in which the
+    lane before it really ended, until it rejoins its first path, mostly within a phrase or two.
     """
-    taken = np.empty(symbols.shape, table.dtype)
-    assumed = entries = np.zeros(symbols.shape[1], table.dtype)
-    for step, row in enumerate(symbols):
-        taken[step] = entries = table.take((entries >> 1) + row)
-    while len(lanes := np.flatnonzero(taken[-1, :-1] != assumed[1:]) + 1):
-        assumed[lanes] = entries = taken[-1, lanes - 1]
-        for step, row in enumerate(symbols):
-            entries = table[(entries >> 1) + row[lanes]]
-            differs = entries != taken[step, lanes]
-            lanes, entries = lanes[differs], entries[differs]
-            if not len(lanes):
-                break
-            taken[step, lanes] = entries
-    return taken
+    steps = symbols.reshape(-1, _LANE_BYTES).T.copy()
+    guessed = np.empty(steps.shape, table.dtype)
+    entries = np.zeros(steps.shape[1], table.dtype)
+    for step, row in enumerate(steps):
+        guessed[step] = entries = table.take((entries >> 1) + row)
+
+    taken, moves, read = map(memoryview, (guessed.T.ravel(), table, symbols))
+    at, end = 0, len(symbols)
+    for lane_start in range(_LANE_BYTES, end, _LANE_BYTES):
+        at = max(at, lane_start)
+        while at < end and taken[at] != (entry := moves[(taken[at - 1] >> 1) + read[at]]):
+            taken[at] = entry
+            at += 1
+    return np.asarray(taken)
 
 
 def count_phrases(languages: Sequence[Language], texts: pa.Array) -> np.ndarray:
     """How many phrases each normalised text (row) needs in each language (column)."""
     data, offsets = unpack(texts)
     ended = np.insert(data, offsets[1:], 0)
+    padded = np.pad(ended, (0, -len(ended) % _LANE_BYTES))
     starts = offsets[:-1] + np.arange(len(texts))
-    lanes = np.pad(ended, (0, -len(ended) % _LANE_BYTES)).reshape(-1, _LANE_BYTES).T.copy()
     phrases = np.empty((len(texts), len(languages)), np.int64)
     for column, language in enumerate(languages):
         # Tables are expanded one at a time, so memory does not grow with the number of languages.
         symbols, table = _parsing_table(language)
-        begins = _run_in_lanes(table, symbols.take(lanes)).astype(np.uint8) & 1
-        phrases[:, column] = np.add.reduceat(begins.T.ravel(), starts, dtype=np.int64)
+        phrases[:, column] = np.add.reduceat(_run_in_lanes(table, symbols[padded]) & 1, starts)
     return phrases
 
 
