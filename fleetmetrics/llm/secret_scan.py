@@ -15,8 +15,8 @@ from fleetmetrics.llm.batches import annotate
 from fleetmetrics.llm.randomness import discovery_threshold, evidence_bits, infer_encoding
 
 _TELLING_NAME = "(?i:password|passwd|secret|token|api_?key)"
-# The known shapes: an assigned value, a cloud access key and a long hex string. Each is a pattern
-# and the least length of its group.
+# The known shapes: an assigned value, a cloud access key and a long hex string. Each is a pattern,
+# whose group is the secret, and that secret's least length.
 SHAPES = {
     "assign": (rf"""{_TELLING_NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -60,7 +60,7 @@ def find_secrets(
 ) -> DataFrame:
     """Adds ``secrets``: each find's ``kind``, ``start`` and exclusive ``end``, in characters.
 
-    Every match of `SHAPES` is a find. Besides, each run of ``min_length`` or more characters of an
+    Each secret in `SHAPES` is a find. Besides, each run of ``min_length`` or more characters of an
     encoding is tested for randomness; those accepted, at ``false_discovery_rate`` within their
     document, have the encoding as their kind unless they lie inside a known shape. Finds are
     ordered by start, then as `SHAPES` lists them. A null or empty text has none, and no row's
@@ -74,7 +74,7 @@ def find_secrets(
         found: list[list[_Span]] = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in SHAPES.items():
             for row, matches in _search(texts, pattern):
-                found[row] += (_Span(kind, *at.span()) for at in matches if len(at[1]) >= least)
+                found[row] += (_Span(kind, *at.span(1)) for at in matches if len(at[1]) >= least)
         for row, matches in _search(texts, candidate):
             found[row] += _random_spans(matches, false_discovery_rate)
         return [[list(_in_order(spans)) for spans in found]]

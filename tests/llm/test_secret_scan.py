@@ -34,10 +34,12 @@ def made_up_key(seed, alphabet=string.ascii_letters + string.digits, length=40):
 def known_shapes(text):
     """Every match is taken first, and the short ones are dropped afterwards."""
     text = text or ""
-    found = [("assign", m) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
-    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
-    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
+    found = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text)]
+    found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text)]
+    found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text)]
+    least = {"assign": 6, "access": 20, "hex": 24}
+    long_enough = [(kind, start, end) for kind, start, end in found if end - start >= least[kind]]
+    return sorted(long_enough, key=lambda span: span[1])
 
 
 def scan(spark, texts):
@@ -107,6 +109,6 @@ def test_more_candidates_need_more_evidence():
 def test_odd_tables(spark):
     text = f"password={made_up_key(3)}"
     docs = with_columns_named(documents(spark, [(None, text), (None, text)]), "secrets")
-    expected = [{"kind": "assign", "start": 0, "end": len(text)}]
+    expected = [{"kind": "assign", "start": len("password="), "end": len(text)}]
     assert [row["secrets"] for row in records(find_secrets(docs))] == [expected, expected]
     assert scan(spark, []) == []
