@@ -21,6 +21,11 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def well_formed(text_col: str) -> Column:
+    """A column as text that Python can read: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(text_col).cast("string"))
+
+
 def strip_blanks(text: Column) -> Column:
     """``text`` without ASCII white space at either end."""
     return F.btrim(text, F.lit(string.whitespace))

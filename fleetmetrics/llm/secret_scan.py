@@ -9,9 +9,9 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetmetrics.llm.batches import annotate
+from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.llm.randomness import discovery_threshold, evidence_bits, infer_encoding
 
 _TELLING_NAME = "(?i:password|passwd|secret|token|api_?key)"
@@ -80,4 +80,4 @@ def find_secrets(
         return [[list(_in_order(spans)) for spans in found]]
 
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
-    return annotate(docs, scan, schema, F.col(text_col))
+    return annotate(docs, scan, schema, well_formed(text_col))

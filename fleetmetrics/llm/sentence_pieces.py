@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fleetmetrics.llm.batches import annotate, offsets_of, pack, unpack
+from fleetmetrics.llm.expressions import well_formed
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # So low that bytes are drawn only for a character that no piece covers.
@@ -260,7 +261,7 @@ def encode(
 
     row_seed = F.xxhash64(F.lit(seed).cast("long"), F.col(id_col).cast("string"))
     schema = "piece_ids array<int>, n_pieces long, lossless boolean"
-    return annotate(docs, segment, schema, F.col(text_col), row_seed)
+    return annotate(docs, segment, schema, well_formed(text_col), row_seed)
 
 
 def decode(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleetmetrics.llm.batches import annotate, slices
+from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.llm.frames import row_key, unused_name
 from fleetmetrics.operators.graphs import connected_components
 from fleetmetrics.operators.joins import look_up
@@ -58,7 +59,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text")
         encoded = texts.cast(pa.large_binary()).to_pylist()
         return [[_fingerprint(text or b"", shingle) for text in encoded]]
 
-    return annotate(docs, fingerprints, "fingerprint long", F.col(text_col))
+    return annotate(docs, fingerprints, "fingerprint long", well_formed(text_col))
 
 
 def segment_counts(fingerprint: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm.batches import annotate, offsets_of, slices
+from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.operators.joins import look_up
 from fleetmetrics.storage.scratch import materialize
 
@@ -173,7 +174,7 @@ def train_suffix_tree(
     """
     if min_share <= 0 or prior <= 0:
         raise ValueError("min_share and prior must be positive")
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(well_formed(text_col).alias("text"))
     vocabulary = materialize(_count(texts, lambda tokens: tokens.values, "string"))
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     root_mass = n_tokens + _ROOT_PSEUDO_COUNT * (n_distinct + 1)
@@ -225,7 +226,7 @@ def score_texts(
     """
     tree = model.tree
     scored = annotate(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")),
+        docs.select(F.col(id_col).alias("id"), well_formed(text_col).alias("text")),
         lambda texts: _score_in_tree(tree, texts),
         "n_tokens long, frequent_score double, lift double, rare array<string>",
         F.col("text"),

@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetmetrics.llm.batches import annotate, once_per_worker, pack, run_totals, slices, unpack
+from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.llm.word_cuts import WordCutter
 
 # The symbol after a word's last byte.
@@ -198,4 +198,4 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") ->
         parts = pc.split_pattern_regex(texts.fill_null(""), special)
         return [run_totals(ordinary_counts(parts.values) + 1, parts.offsets.to_numpy()) - 1]
 
-    return annotate(docs, counts, "n_tokens long", F.col(text_col))
+    return annotate(docs, counts, "n_tokens long", well_formed(text_col))
