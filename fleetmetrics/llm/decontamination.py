@@ -157,13 +157,14 @@ def find_overlaps(
     ).withColumn("n_words", F.size("words").cast("long"))
 
     def candidates(scheme: _Scheme, sizes: list[int]) -> DataFrame:
-        known = materialize(_passage_fingerprints(passages.where(F.col("size").isin(sizes)), scheme))
+        of_scheme = passages.where(F.col("size").isin(sizes))
+        known = materialize(_passage_fingerprints(of_scheme, scheme))
         if known.count() <= broadcast_fingerprints:
             known = F.broadcast(known)
         return _extend(_winnow(texts, scheme, max(sizes)).join(known, "fingerprint", "semi"), sizes)
 
     found = reduce(DataFrame.union, (candidates(*entry) for entry in sizes_by_scheme.items()))
-    covered = F.transform("places", lambda at: F.sequence(at["start"], at["start"] + at["size"] - 1))
+    covered = F.transform("places", lambda at: F.sequence(at.start, at.start + at.size - 1))
     n_hit = F.size("hit").cast("long")
     return (
         found.join(passages, "passage")
@@ -197,7 +198,7 @@ def contamination_report(
     return joined.select(
         F.col("row_key.id").alias(id_col),
         "n_words",
-        *(F.coalesce(F.col(found)[name], F.lit(value)).alias(name) for name, value in clean.items()),
+        *(F.coalesce(F.col(found)[name], F.lit(zero)).alias(name) for name, zero in clean.items()),
     )
 
 

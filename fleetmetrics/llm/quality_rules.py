@@ -2,8 +2,8 @@
 
 Labels are split in two. One part proposes a limit for each rule. The good documents of the other,
 the holdout, then test the rules together in each stratum, at ever less slack, by exact binomial
-tests ("learn then test"; Angelopoulos et al., 2021). Testing in that fixed order needs no correction
-within a stratum, and a Bonferroni correction covers all strata at once.
+tests ("learn then test"; Angelopoulos et al., 2021). Testing in that fixed order needs no
+correction within a stratum, and a Bonferroni correction covers all strata at once.
 """
 
 from __future__ import annotations

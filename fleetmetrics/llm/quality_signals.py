@@ -27,7 +27,7 @@ def _count_repeat_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         equal_to_next = F.filter(
-            positions(F.size(windows) - 1), lambda at: windows[at]["hash"] == windows[at + 1]["hash"]
+            positions(F.size(windows) - 1), lambda at: windows[at].hash == windows[at + 1].hash
         )
         members = F.transform(
             equal_to_next,

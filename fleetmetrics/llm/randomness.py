@@ -91,7 +91,8 @@ def battery(token: str, encoding: Encoding) -> float:
     middle, spread = (len(alphabet) - 1) / 2, math.sqrt((len(alphabet) ** 2 - 1) / 12)
     standardised = {char: (place - middle) / spread for place, char in enumerate(alphabet)}
     values = [standardised[char] for char in token]
-    p_values = [uniformity_test(token, alphabet), runs_test(values), serial_correlation_test(values)]
+    p_values = [runs_test(values), serial_correlation_test(values)]
+    p_values.append(uniformity_test(token, alphabet))
     if len(encoding.kinds) > 1:
         p_values.append(uniformity_test(token, encoding.kinds))
     product = math.prod(p_values)

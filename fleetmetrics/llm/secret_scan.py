@@ -56,7 +56,10 @@ def _in_order(spans: list[_Span]) -> Iterator[_Span]:
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.05, min_length: int = 20, text_col: str = "text"
+    docs: DataFrame,
+    false_discovery_rate: float = 0.05,
+    min_length: int = 20,
+    text_col: str = "text",
 ) -> DataFrame:
     """Adds ``secrets``: each find's ``kind``, ``start`` and exclusive ``end``, in characters.
 

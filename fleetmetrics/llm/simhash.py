@@ -200,7 +200,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keeps exactly one row of each group, unchanged: one with the smallest id, null coming last."""
+    """Keeps exactly one row of each group, unchanged: one with the smallest id, nulls last."""
     rank = F.struct(F.col("row_key.id").isNull(), "row_key")
     key = unused_name()
     survivors = (

@@ -136,7 +136,11 @@ def _frequent(counts: DataFrame, least: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def _smooth_and_test(
-    contexts: np.ndarray, counts: np.ndarray, inherited: np.ndarray, totals: np.ndarray, prior: float
+    contexts: np.ndarray,
+    counts: np.ndarray,
+    inherited: np.ndarray,
+    totals: np.ndarray,
+    prior: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The probability of each listed word, and each context's escape factor and verdict.
 

@@ -138,7 +138,7 @@ def _write_archive(
             archive.write(member)
             content.update(member)
             entry = {name: page[name] for name in ("page_id", "url", "record_type")}
-            entries.append(entry | {"payload_digest": digest, "offset": offset, "length": len(member)})
+            entries.append(dict(entry, payload_digest=digest, offset=offset, length=len(member)))
             offset += len(member)
             if offset >= max_bytes:
                 break

@@ -29,7 +29,7 @@ TEXTS = {
 
 
 def table(spark, rows):
-    labelled = [(key, text, "es" if key == 8 else "en", "web", len(text or "")) for key, text in rows]
+    labelled = [(n, text, "es" if n == 8 else "en", "web", len(text or "")) for n, text in rows]
     return spark.createDataFrame(labelled, DOCUMENTS)
 
 

@@ -29,7 +29,8 @@ from tests.llm.texts import (
 def fingerprint_of(text):
     words = words_of(lower_ascii(text))
     starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = np.array([xxh64_intdigest(" ".join(words[n : n + 3]).encode(), 42) for n in starts], "u8")
+    shingles = (" ".join(words[start : start + 3]).encode() for start in starts)
+    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -40,7 +41,8 @@ def components_of(fingerprints, max_distance=3):
         smallest.setdefault(first, first)
         for key in reached:
             for other, value in fingerprints.items():
-                if other not in smallest and (value ^ fingerprints[key]).bit_count() <= max_distance:
+                is_near = (value ^ fingerprints[key]).bit_count() <= max_distance
+                if is_near and other not in smallest:
                     smallest[other] = first
                     reached.append(other)
     return smallest

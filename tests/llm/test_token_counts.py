@@ -44,7 +44,7 @@ def test_glued_tokens_and_any_character(spark, tokenizer):
     tokens = [b"".join(pair).decode(errors="ignore").strip() for pair in tokenizer.merges]
     points = [*range(0xD800), *range(0xE000, 0x32000)]
     texts = ["".join(draw.choices(tokens, k=6)) for _ in range(3000)]
-    texts += ["".join(f" {chr(point)}'s" for point in draw.choices(points, k=9)) for _ in range(900)]
+    texts += ["".join(f" {chr(n)}'s" for n in draw.choices(points, k=9)) for _ in range(900)]
     assert counts(spark, tokenizer, texts) == library_counts(texts)
 
 
