@@ -127,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     http = {"dest": "transport", "action": "store_const", "const": HttpTransport()}
     job.add_argument("--http", **http, help="push to the gateways, not to a folder")
     for command in (job, stream):
-        command.add_argument("--default-gateway", metavar="HOST:PORT", help="for reporters with none")
+        command.add_argument("--default-gateway", help="HOST:PORT for reporters that have none")
     stream.add_argument("--max-delay", help='forget state and drop rows older than, say, "2 days"')
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
     stream.add_argument("--files-per-batch", type=int, help="bound the size of a micro-batch")
@@ -142,7 +142,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(_catalog())
         return
     for option in _options(arguments):
-        job = JOBS[arguments.name] if arguments.command == "job" else STREAM_JOBS[arguments.name].keep
+        name = arguments.name
+        job = JOBS[name] if arguments.command == "job" else STREAM_JOBS[name].keep
         if option not in inspect.signature(job).parameters:
             parser.error(f"{_FLAGS[option]} does not apply to {arguments.name}")
     if spark is None:

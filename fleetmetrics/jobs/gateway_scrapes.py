@@ -78,7 +78,8 @@ def gateway_scrape_job(
     output_dir = output_dir or scratch_folder(spark, "gateway-scrapes")
     for load, pushes in push_log_loads(spark, input_dir, loads).items():
         history = merge_served(pushes, output_dir, load)
-    (last_micros,) = read_table(spark, input_dir, "push_log").agg(F.unix_micros(F.max("ts"))).first()
+    push_log = read_table(spark, input_dir, "push_log")
+    (last_micros,) = push_log.agg(F.unix_micros(F.max("ts"))).first()
     return (
         history.withColumn("scrapes", _scrapes(last_micros or 0, interval_seconds))
         .select("*", F.inline("lines"))

@@ -39,7 +39,7 @@ def _not_yet_pushed(events: DataFrame, pushed: DataFrame) -> DataFrame:
 
 
 def _carry_tallies(tallies: KeptTable, pushes: KeptTable) -> DataFrame | None:
-    """Each listener's ``tally`` after all recorded pushes, brought up to date from the last load."""
+    """Each listener's ``tally`` after all recorded pushes, updated from the last load of them."""
     if not pushes.loads:
         return None
     newest = partial(first_per_key, keys=LISTENER, order=newest_first("tally.batches_total"))

@@ -72,7 +72,8 @@ class Logged:
         """What each ``batch_no`` wrote, in all spans or the given ones."""
         spark = self.stream.sparkSession
         schema = StructType([*self.stream.schema]).add("batch_no", "long")
-        paths = [f"{self.path}/changes/span={s}" for s in (self.spans() if spans is None else spans)]
+        spans = self.spans() if spans is None else spans
+        paths = [f"{self.path}/changes/span={span}" for span in spans]
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return spark.range(0).select(*nulls).limit(0)

@@ -61,7 +61,8 @@ def test_one_timeout_stops_no_later_push_to_that_gateway(spark, tmp_path):
     requests = frame(spark, REQUEST, [request(n, body=body) for n, body in enumerate(bodies)][::-1])
     outcomes = deliver(requests, ["ts"], str(tmp_path), transport=HttpTransport(connect=connect))
     assert [body for _, body in posts()] == bodies
-    assert_rows(outcomes.where("outcome != 'delivered'"), "send_order outcome", [(1, "gateway_down")])
+    failed = outcomes.where("outcome != 'delivered'")
+    assert_rows(failed, "send_order outcome", [(1, "gateway_down")])
 
 
 def test_a_silent_address_does_not_hold_up_the_next():

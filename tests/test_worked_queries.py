@@ -129,7 +129,8 @@ def test_partition_skew_counts_idle_partitions_but_no_rewinds(worked):
         for n, (start, end) in enumerate(offsets)
     ]
     columns = "topic partition_count records busiest_partition busiest_records skew"
-    assert_rows(worked("partition_skew", progress=progress * 2), columns, [("t", 3, 10, "0", 6, 1.8)])
+    result = worked("partition_skew", progress=progress * 2)
+    assert_rows(result, columns, [("t", 3, 10, "0", 6, 1.8)])
 
 
 def test_a_batch_gets_the_heap_of_its_own_driver_from_the_last_minute(worked):
@@ -141,6 +142,7 @@ def test_a_batch_gets_the_heap_of_its_own_driver_from_the_last_minute(worked):
     ]
     progress = [event(9), event(10), event(70), event(71), event(40, reporter_id=9)]
     reporters = [reporter(1), reporter(2), reporter(3), reporter(4, app_id="other")]
-    result = worked("batch_driver_heap", progress=progress * 2, readings=readings, reporters=reporters)
+    tables = {"progress": progress * 2, "readings": readings, "reporters": reporters}
+    result = worked("batch_driver_heap", **tables)
     expected = [(9, None), (10, 5), (70, 5), (71, None), (40, None)]
     assert_rows(result, "seq heap_used", expected)
