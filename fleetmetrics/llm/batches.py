@@ -40,6 +40,17 @@ def run_totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def prefix_scan(
+    items: np.ndarray, compose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Composes every prefix, in a logarithmic number of parallel steps (Blelloch, 1990)."""
+    prefixes = items.copy()
+    if len(items) > 1:
+        prefixes[1::2] = prefix_scan(compose(items[:-1:2], items[1::2]), compose)
+        prefixes[2::2] = compose(prefixes[1:-1:2], items[2::2])
+    return prefixes
+
+
 def unpack(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the texts' offsets. Null is read as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -1,10 +1,10 @@
 """Counts byte-level BPE tokens with finite-state transducers, without producing the tokens.
 
-A tokenizer is compiled into two deterministic transducers. The first reads classes of characters
-and emits the cuts between words. A chunk of text acts on it as a map from states to states, so a
-parallel prefix scan that composes those maps finds the state at every character. The second reads
-a word's bytes, and each of its transitions carries the number of tokens that it makes final. Cuts
-reset it, so the counts of chunks compose by a prefix sum.
+A tokenizer is compiled into two deterministic transducers. The first marks the ends of words. The
+second reads bytes and those marks, and each of its transitions carries the number of tokens that it
+makes final. Neither reads a text from end to end: each chunk is summarised on its own as a state
+map, from the state in which it is entered to the next state and the count on the way, and a
+parallel prefix scan composes the maps.
 """
 
 from __future__ import annotations
@@ -21,14 +21,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetmetrics.llm.batches import annotate, once_per_worker, pack, run_totals, slices, unpack
+from fleetmetrics.llm.batches import (
+    annotate,
+    offsets_of,
+    once_per_worker,
+    prefix_scan,
+    run_totals,
+    unpack,
+)
 from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.llm.word_cuts import WordCutter
 
 # The symbol after a word's last byte.
 _END = 256
+_CHUNK = 64
 _BLOCK = 16
+_SIZE_SLOT = _END // _BLOCK + 1
 _STATE_BITS = 32
+_UNKNOWN = -1
 
 
 @dataclass(frozen=True)
@@ -63,7 +73,7 @@ def load_byte_bpe(path: str) -> ByteBpe:
 
 
 class CountingTransducer:
-    """A deterministic transducer from a word's bytes to its number of tokens.
+    """A deterministic transducer from bytes and ends of words to numbers of tokens.
 
     A state is the bytes whose tokens could still change. There are too many to list, so a
     transition is compiled when it is first taken, and all are forgotten beyond ``max_states``.
@@ -77,8 +87,8 @@ class CountingTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        # A state is the place of a row of links to blocks of moves, and a move is a count of tokens
-        # beside the next state. The first block stays zero, which stands for "not compiled".
+        # A state is the place of a row with links to blocks of moves, and its size. A move is a
+        # count of tokens beside the next state. The first block stays zero, for "not compiled".
         self._table, self._used = np.zeros(2**16, np.int64), _BLOCK
         self._pending: dict[int, bytes] = {}
         self._states: dict[bytes, int] = {}
@@ -124,7 +134,8 @@ class CountingTransducer:
 
     def _state_of(self, pending: bytes) -> int:
         if (state := self._states.get(pending)) is None:
-            state = self._states[pending] = self._allocate(_END // _BLOCK + 1)
+            state = self._states[pending] = self._allocate(_SIZE_SLOT + 1)
+            self._table[state + _SIZE_SLOT] = len(pending)
             self._pending[state] = pending
         return state
 
@@ -140,38 +151,76 @@ class CountingTransducer:
         self._table[slot] = block = self._table[slot] or self._allocate(_BLOCK)
         self._table[block + symbol % _BLOCK] = move
 
-    def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next states, and the numbers of tokens emitted on the way."""
-        slots, places = states + symbols // _BLOCK, symbols % _BLOCK
-        moves = self._table[self._table[slots] + places]
-        if len(new := np.flatnonzero(moves == 0)):
-            for state, symbol in set(zip(states[new].tolist(), symbols[new].tolist(), strict=True)):
-                self._compile(state, symbol)
-            moves[new] = self._table[self._table[slots[new]] + places[new]]
-        return moves & (2**_STATE_BITS - 1), moves >> _STATE_BITS
-
-    def _run(self, words: pa.Array) -> np.ndarray:
-        """Reads all words side by side, one byte of each at a time."""
-        data, offsets = unpack(words)
-        longest_first = np.argsort(offsets[:-1] - offsets[1:])
-        starts = offsets[longest_first]
-        states, totals = np.full(len(words), self._state_of(b"")), np.zeros(len(words), np.int64)
-        still_open = len(words) - np.bincount(np.diff(offsets)).cumsum()[:-1]
-        for depth, n in enumerate(still_open.tolist()):
-            states[:n], emitted = self._step(states[:n], data[starts[:n] + depth])
-            totals[:n] += emitted
-        counts = np.empty_like(totals)
-        counts[longest_first] = totals + self._step(states, np.full(len(words), _END))[1]
-        return counts
-
-    def count(self, words: pa.Array) -> np.ndarray:
-        """The number of tokens in each word."""
-        counts = np.zeros(len(words), np.int64)
-        for part in slices(words, self._max_states):
+    def _read(self, chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Reads chunks side by side from given states: their last states and emitted tokens."""
+        counts = np.zeros(len(chunks), np.int64)
+        for symbols in chunks.T.copy():
+            slots, places = states + symbols // _BLOCK, symbols & (_BLOCK - 1)
+            moves = self._table.take(self._table.take(slots) + places)
+            if len(new := np.flatnonzero(moves == 0)):
+                for missing in set(zip(states[new].tolist(), symbols[new].tolist(), strict=True)):
+                    self._compile(*missing)
+                moves[new] = self._table[self._table[slots[new]] + places[new]]
+            states = moves & (2**_STATE_BITS - 1)
+            counts += moves >> _STATE_BITS
+        return states, counts
+
+    def _state_maps(self, chunks: np.ndarray, text: bytes) -> np.ndarray:
+        """For each chunk and entry state, the exit state and count. ``text`` ends with the chunks.
+
+        The state at any place is a suffix of the text before it, so its length names it. A map
+        covers the empty state and all in which the chunk before can end. That is one after the end
+        of a word; inside long words, any length that occurs is tried on all their chunks at once.
+        """
+        starts = len(text) - chunks.size + _CHUNK * np.arange(len(chunks))
+        inside_word = np.append(False, (chunks != _END).all(axis=1))
+        maps = np.full((len(chunks) + 1, starts[0] + 1, 2), _UNKNOWN)
+        wanted = np.zeros(maps.shape[:2], bool)
+        wanted[:, 0] = wanted[0, -1] = True
+        while (due := (wanted & (maps[..., 0] == _UNKNOWN))[:-1]).any():
+            rows, sizes = due.nonzero()
+            places = np.column_stack([starts[rows] - sizes, starts[rows]]).clip(0).tolist()
+            entries = np.array([self._state_of(text[start:end]) for start, end in places])
+            exits, counts = self._read(chunks[rows], entries)
+            exit_sizes = self._table[exits + _SIZE_SLOT]
+            wider = (0, max(0, exit_sizes.max() + 1 - wanted.shape[1]))
+            maps = np.pad(maps, ((0, 0), wider, (0, 0)), constant_values=_UNKNOWN)
+            maps[rows, sizes] = np.column_stack([exit_sizes, counts])
+            wanted = np.pad(wanted, ((0, 0), wider))
+            wanted[rows + 1, exit_sizes] = True
+            wanted[inside_word] = wanted[inside_word].any(axis=0)
+        return maps[:-1]
+
+    def _running_counts(self, chunks: np.ndarray) -> np.ndarray:
+        """The number of tokens before each chunk of symbols, and after the last."""
+        totals, pending = np.zeros(len(chunks) + 1, np.int64), b""
+        at_once = max(1, self._max_states // _CHUNK)
+        for start in range(0, len(chunks), at_once):
             if len(self._states) > self._max_states:
                 self._forget()
-            counts[part] = self._run(words[part])
-        return counts
+            group = slice(start, start + at_once)
+            text = pending + chunks[group].astype(np.uint8).tobytes()
+            composed = prefix_scan(self._state_maps(chunks[group], text), _compose)
+            exit_sizes, counts = composed[:, len(pending)].T
+            totals[1:][group] = totals[start] + counts
+            pending = text[len(text) - exit_sizes[-1] :]
+        return totals
+
+    def count(self, data: np.ndarray, words: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The number of tokens in each text, given the offsets of all ``words`` and ``texts``."""
+        # Further word ends, which emit nothing, fill each text's last chunk.
+        sizes = np.diff(texts + words.searchsorted(texts))
+        filling = -sizes % _CHUNK
+        marks = np.concatenate([words[1:], texts[1:].repeat(filling)])
+        chunks = np.insert(data.astype(np.uint16), marks, _END).reshape(-1, _CHUNK)
+        return np.diff(self._running_counts(chunks)[offsets_of((sizes + filling) // _CHUNK)])
+
+
+def _compose(first: np.ndarray, then: np.ndarray) -> np.ndarray:
+    """The state maps of pairs of chunks that are read one after the other."""
+    composed = np.take_along_axis(then, first[..., :1], axis=1)
+    composed[..., 1] += first[..., 1]
+    return composed
 
 
 def count_tokens(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") -> DataFrame:
@@ -187,10 +236,7 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") ->
     def ordinary_counts(texts: pa.Array) -> np.ndarray:
         cutter, counter = transducers()
         data, text_offsets = unpack(texts)
-        word_offsets = cutter.word_offsets(data, text_offsets)
-        words = pack(data, word_offsets).dictionary_encode()
-        counts = counter.count(words.dictionary)[words.indices.to_numpy()]
-        return run_totals(counts, word_offsets.searchsorted(text_offsets))
+        return counter.count(data, cutter.word_offsets(data, text_offsets), text_offsets)
 
     def counts(texts: pa.Array) -> list[np.ndarray]:
         if not special:

@@ -8,10 +8,13 @@ character if something follows.
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
+from fleetmetrics.llm.batches import prefix_scan
+
 # Classes of characters, each named by a member: "s" also stands for t, m and d, "r" for v, "a" for
 # all other letters, and the tab for all white space but the space.
 _CLASSES = "asrel0!' \t"
@@ -88,14 +91,6 @@ class WordCutter:
             self._classes[point] = _CLASSES.index(_classify(chr(point)))
         return self._classes.take(points)
 
-    def _scan(self, maps: np.ndarray) -> np.ndarray:
-        """Composes the maps of all prefixes, from chunks that double in length (Blelloch, 1990)."""
-        prefixes = maps.copy()
-        if len(maps) > 1:
-            prefixes[1::2] = self._scan(_cells(self._composed, maps[:-1:2], maps[1::2]))
-            prefixes[2::2] = _cells(self._composed, prefixes[1:-1:2], maps[2::2])
-        return prefixes
-
     def word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """The byte offsets of all words of consecutive UTF-8 texts, and of their end."""
         # One more text, of a single character, ends the last real one.
@@ -103,7 +98,7 @@ class WordCutter:
         char_offsets = np.flatnonzero(data & 0xC0 != 0x80)
         symbols = self._classes_of(data.tobytes().decode())
         symbols[np.unique(char_offsets.searchsorted(text_offsets))] += len(_CLASSES)
-        before = self._scan(self._symbol_maps.take(symbols[:-1]))
+        before = prefix_scan(self._symbol_maps.take(symbols[:-1]), partial(_cells, self._composed))
         emitted = _cells(self._cuts, before, symbols[1:])
         is_cut = np.append(True, emitted & _CUT_HERE > 0)
         is_cut[:-1] |= emitted & _CUT_ONE_BACK > 0

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fleetmetrics.llm.batches import unpack
 from fleetmetrics.llm.corpus import BYTE_BPE, tokenizer_path
 from fleetmetrics.llm.queries import token_totals
 from fleetmetrics.llm.token_counts import CountingTransducer, count_tokens, load_byte_bpe
@@ -49,21 +50,31 @@ def test_glued_tokens_and_any_character(spark, tokenizer):
 
 
 def test_very_long_texts_and_words(spark, tokenizer):
-    runs = [unit * 30_001 for unit in ("a", "-", " ", "0", "ab", "ÃÂ", "\n")]
+    units = ("a", "-", " ", "0", "ab", "ÃÂ", "\n")
+    runs = [lead + unit * 200_001 for unit in units for lead in ("", "x ")]
     texts = [prose(1, 450_000), *runs]
     assert counts(spark, tokenizer, texts) == library_counts(texts)
 
 
+def word_counts(transducer, words):
+    data, offsets = unpack(pa.array(words))
+    return transducer.count(data, offsets, offsets).tolist()
+
+
 def test_a_later_byte_can_undo_a_chain_of_merges():
     transducer = CountingTransducer([(b"d", b"e"), (b"c", b"d"), (b"b", b"c"), (b"a", b"b")])
-    prefixes = pa.array(["abcde"[:size] for size in range(6)])
-    assert transducer.count(prefixes).tolist() == [0, 1, 1, 2, 2, 3]
+    assert word_counts(transducer, ["abcde"[:size] for size in range(1, 6)]) == [1, 1, 2, 2, 3]
+
+
+def test_chunks_whose_entry_states_never_agree():
+    transducer = CountingTransducer([(b"a", b"b"), (b"ab", b"c"), (b"abc", b"abc")])
+    assert word_counts(transducer, ["abc" * n for n in (999, 1000, 1001)]) == [500, 500, 501]
 
 
 def test_forgetting_transitions_changes_no_count(tokenizer):
-    words = ["unbelievably", "tokenization", "believable", "x"] * 2
+    words = ["unbelievably", "tokenization" * 30, "believable", "x"] * 2
     forgetful = CountingTransducer(tokenizer.merges, max_states=5)
-    assert forgetful.count(pa.array(words)).tolist() == library_counts(words)
+    assert word_counts(forgetful, words) == library_counts(words)
 
 
 def test_other_kinds_of_tokenizer_are_refused():
