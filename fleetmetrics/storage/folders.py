@@ -24,12 +24,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Creates a folder unless it exists."""
-    file_system, located = _locate(spark, folder)
-    file_system.mkdirs(located)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; empty if there is no such folder."""
     file_system, located = _locate(spark, folder)
