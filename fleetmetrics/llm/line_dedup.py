@@ -18,7 +18,7 @@ from fleetmetrics.llm.expressions import (
     split_lines,
     strip_blanks,
 )
-from fleetmetrics.llm.frames import join_by_key, row_key, with_fields
+from fleetmetrics.llm.frames import join_by_key, row_key
 from fleetmetrics.storage.scratch import materialize
 
 # 128 bits, since 64 would collide among the trillion lines of a large corpus.
@@ -87,27 +87,36 @@ def _kept_lines(lines: Column, flips: Column) -> Column:
     )
 
 
+def _remaining_text(text: Column, flips: Column) -> Column:
+    kept = let(split_lines(text), lambda lines: F.array_join(_kept_lines(lines, flips), "\n"))
+    return F.when(flips.isNotNull() & text.isNotNull(), kept).otherwise(text)
+
+
 def apply_bitmaps(
     docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Rewrites each text by its bitmap, and adds ``n_lines`` (before) and ``n_dropped``.
+    """Rewrites each text by its bitmap. Every row stays, even if no line does; null stays null."""
+    joined, bitmap = join_by_key(docs, row_key(id_col, text_col), bitmaps)
+    remaining = _remaining_text(F.col(text_col), F.col(bitmap)["flips"])
+    return joined.withColumn(text_col, remaining).drop(bitmap)
+
+
+def removal_report(
+    docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each row's id, remaining text, ``n_lines`` before, and ``n_dropped``.
 
-    Every row stays, even if no line does. A null text counts as one empty line and remains null.
+    A null or empty text counts as one empty line.
     """
     joined, bitmap = join_by_key(docs, row_key(id_col, text_col), bitmaps)
-    text, flips = F.col(text_col), F.coalesce(F.col(bitmap)["flips"], F.array())
-
-    def outcome(lines: Column) -> Column:
-        return let(
-            _kept_lines(lines, flips),
-            lambda kept: F.struct(
-                F.when(text.isNotNull(), F.array_join(kept, "\n")).alias(text_col),
-                F.size(lines).cast("long").alias("n_lines"),
-                (F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"),
-            ),
-        )
-
-    return with_fields(joined, let(split_lines(text), outcome)).drop(bitmap)
+    text, flips = F.col(text_col), F.col(bitmap)["flips"]
+    dropped = F.aggregate(runs_between(flips), F.lit(0), lambda n, run: n + run.end - run.start)
+    return joined.select(
+        id_col,
+        _remaining_text(text, flips).alias(text_col),
+        F.size(split_lines(text)).cast("long").alias("n_lines"),
+        dropped.cast("long").alias("n_dropped"),
+    )
 
 
 def drop_repeated_lines(

@@ -18,7 +18,7 @@ from fleetmetrics.llm.corpus import (
 from fleetmetrics.llm.decontamination import contamination_report, find_overlaps
 from fleetmetrics.llm.expressions import or_empty
 from fleetmetrics.llm.language_id import identify_languages, learn_languages
-from fleetmetrics.llm.line_dedup import drop_repeated_lines
+from fleetmetrics.llm.line_dedup import keep_bitmaps, removal_report
 from fleetmetrics.llm.quality_rules import judge_quality
 from fleetmetrics.llm.secret_scan import SHAPES, find_secrets
 from fleetmetrics.llm.simhash import near_duplicate_groups
@@ -56,8 +56,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each text has and loses to earlier documents, and a digest of the rest."""
-    digest = F.sha2(or_empty(F.col("text")), 256)
-    kept = drop_repeated_lines(_documents(spark, folder))
+    docs, digest = _documents(spark, folder), F.sha2(or_empty(F.col("text")), 256)
+    kept = removal_report(docs, keep_bitmaps(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 

@@ -2,7 +2,7 @@ import random
 import string
 from collections import Counter
 
-from fleetmetrics.llm.line_dedup import drop_repeated_lines, keep_bitmaps
+from fleetmetrics.llm.line_dedup import drop_repeated_lines, keep_bitmaps, removal_report
 from fleetmetrics.session import changed_settings
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -32,7 +32,8 @@ def by_search(texts):
 
 
 def outcome(spark, texts):
-    return by_id(drop_repeated_lines(documents(spark, texts)), "text", "n_lines", "n_dropped")
+    docs = documents(spark, texts)
+    return by_id(removal_report(docs, keep_bitmaps(docs)), "text", "n_lines", "n_dropped")
 
 
 def test_only_the_first_document_keeps_a_line(spark):
@@ -76,14 +77,14 @@ def test_hashes_are_range_partitioned_without_python(spark):
 def test_odd_tables(spark):
     rows = [(1, FOOTER), (1, FOOTER), (2, f"a\n{FOOTER}"), (2, f"{FOOTER}\nb"), (None, FOOTER)]
     docs = with_columns_named(documents(spark, rows), "n_lines", "flips", "row_key", "id")
-    found = Counter(
-        (row["doc_id"], row["text"], row["n_lines"], row["flips"])
-        for row in records(drop_repeated_lines(docs))
-    )
-    assert found == {
-        (1, FOOTER, 1, "own"): 2,
-        (2, "a", 2, "own"): 1,
-        (2, "b", 2, "own"): 1,
-        (None, "", 1, "own"): 1,
+    kept = drop_repeated_lines(docs)
+    assert kept.dtypes == docs.dtypes
+    found = Counter((row["doc_id"], row["text"]) for row in records(kept))
+    assert found == {(1, FOOTER): 2, (2, "a"): 1, (2, "b"): 1, (None, ""): 1}
+    report = records(removal_report(docs, keep_bitmaps(docs)))
+    assert Counter((row["doc_id"], row["n_lines"], row["n_dropped"]) for row in report) == {
+        (1, 1, 0): 2,
+        (2, 2, 1): 2,
+        (None, 1, 1): 1,
     }
     assert drop_repeated_lines(documents(spark, [])).count() == 0

@@ -1,4 +1,4 @@
-"""Awkward texts, and helpers that build small corpora."""
+"""Awkward texts, all made up for the tests, and helpers that build small corpora."""
 
 import random
 import re
