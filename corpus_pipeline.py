@@ -25,11 +25,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes lines that a smaller id also has, and corrects ``n_chars``. Every row stays."""
-    shortened = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return shortened.select(row.alias("row")).select("row.*")
+    """Removes lines that a smaller id also has, and recounts ``n_chars``. Every row stays."""
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
