@@ -29,7 +29,7 @@ from fleetmetrics.llm.frames import join_by_key, row_key, unused_name
 from fleetmetrics.storage.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # The low bits of a hash give way to its place in the window, so a minimum also says where it is.
 _PLACE_MASK = 0xFF
 # A set of this many fingerprints takes about 150 MB on each executor.
