@@ -100,6 +100,14 @@ class _Lattice(NamedTuple):
     pieces: np.ndarray
 
 
+class _Walkers(NamedTuple):
+    """For each occurrence of a word: its last node, its end among all bytes, and its row's key."""
+
+    nodes: np.ndarray
+    places: np.ndarray
+    keys: np.ndarray
+
+
 def _matches(model: PieceModel, data: np.ndarray, depths: np.ndarray) -> list[tuple]:
     """The length, last bytes and ids of the pieces within words, by falling length."""
     found = [(1, np.arange(len(data)), model.byte_pieces[data])]
@@ -143,19 +151,14 @@ def _filter_forward(lattice: _Lattice, log_weights: np.ndarray) -> np.ndarray:
 
     Returns the offsets of the edges' tickets.
     """
-    forward = np.zeros(len(lattice.edge_offsets))
-    tickets = np.zeros(len(lattice.pieces) + 1, np.int64)
-    arrivals = np.diff(lattice.edge_offsets)
-    for first, stop in pairwise(lattice.layers):
-        edges = slice(lattice.edge_offsets[first], lattice.edge_offsets[stop])
-        starts, counts = lattice.edge_offsets[first:stop] - edges.start, arrivals[first:stop]
-        paths = forward[lattice.sources[edges]] + log_weights[lattice.pieces[edges]]
-        heaviest = np.maximum.reduceat(paths, starts)
-        weights = np.exp(paths - heaviest.repeat(counts))
-        totals = np.add.reduceat(weights, starts)
-        forward[first:stop] = heaviest + np.log(totals)
-        tickets[1:][edges] = weights * (2**_TICKET_BITS / totals).repeat(counts)
-    return np.cumsum(tickets, out=tickets)
+    sources, weights, offsets = lattice.sources, log_weights[lattice.pieces], lattice.edge_offsets
+    forward = np.zeros(len(offsets))
+    for first, stop in pairwise(lattice.layers.tolist()):
+        edges = slice(offsets[first], offsets[stop])
+        paths = forward.take(sources[edges]) + weights[edges]
+        forward[first:stop] = np.logaddexp.reduceat(paths, offsets[first:stop] - edges.start)
+    chances = np.exp(forward[sources] + weights - forward[:-1].repeat(np.diff(offsets)))
+    return offsets_of((chances * 2**_TICKET_BITS).astype(np.int64))
 
 
 def _random_bits(counters: np.ndarray) -> np.ndarray:
@@ -177,37 +180,6 @@ def _word_offsets(model: PieceModel, data: np.ndarray, text_offsets: np.ndarray)
     return np.flatnonzero(cuts)
 
 
-def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    prefixed = pa.array([text and model.prefix + text for text in encoded], pa.large_binary())
-    data, text_offsets = unpack(prefixed)
-    # The piece, if any, that starts at each byte.
-    chosen = np.full(len(data), -1, np.int32)
-    if len(data):
-        word_offsets = _word_offsets(model, data, text_offsets)
-        words = pack(data, word_offsets).dictionary_encode()
-        lattice = _build_lattice(model, words.dictionary)
-        log_weights = alpha * model.log_probabilities
-        log_weights[model.byte_pieces] = _BYTE_LOG_WEIGHT * (1 + alpha)
-        tickets = _filter_forward(lattice, log_weights)
-
-        # All words walk back from their ends together. A draw is keyed by row and position.
-        lengths = pc.binary_length(model.surfaces).to_numpy()
-        nodes, places = lattice.last_nodes[words.indices.to_numpy()], word_offsets[1:]
-        keys = (seeds - text_offsets[:-1]).repeat(np.diff(word_offsets.searchsorted(text_offsets)))
-        while len(nodes):
-            edges = _draw_edges(lattice, tickets, nodes, _random_bits(keys + places))
-            nodes, pieces = lattice.sources[edges], lattice.pieces[edges]
-            places = places - lengths[pieces]
-            chosen[places] = pieces
-            unfinished = np.flatnonzero(nodes < lattice.layers[-1])
-            nodes, places, keys = nodes[unfinished], places[unfinished], keys[unfinished]
-    starts = np.flatnonzero(chosen >= 0)
-    return pa.ListArray.from_arrays(
-        starts.searchsorted(text_offsets), chosen[starts], mask=texts.is_null()
-    )
-
-
 def _draw_edges(
     lattice: _Lattice, tickets: np.ndarray, nodes: np.ndarray, random_bits: np.ndarray
 ) -> np.ndarray:
@@ -222,6 +194,48 @@ def _draw_edges(
     return edges
 
 
+def _sample_backward(
+    lattice: _Lattice, tickets: np.ndarray, lengths: np.ndarray, walkers: _Walkers
+) -> np.ndarray:
+    """Walks all words back from their ends together. Gives the piece that starts at each byte.
+
+    A draw is keyed by row and position. Where no piece starts, the result is -1.
+    """
+    nodes, places, keys = walkers
+    chosen = np.full(places[-1], -1, np.int32)
+    while len(nodes):
+        edges = _draw_edges(lattice, tickets, nodes, _random_bits(keys + places))
+        nodes, pieces = lattice.sources[edges], lattice.pieces[edges]
+        places = places - lengths[pieces]
+        chosen[places] = pieces
+        (unfinished,) = (nodes < lattice.layers[-1]).nonzero()
+        nodes, places, keys = nodes[unfinished], places[unfinished], keys[unfinished]
+    return chosen
+
+
+def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    prefixed = pa.array([text and model.prefix + text for text in encoded], pa.large_binary())
+    data, text_offsets = unpack(prefixed)
+    if not len(data):
+        return pa.array([None if text is None else [] for text in encoded], pa.list_(pa.int32()))
+    word_offsets = _word_offsets(model, data, text_offsets)
+    words = pack(data, word_offsets).dictionary_encode()
+    lattice = _build_lattice(model, words.dictionary)
+    log_weights = alpha * model.log_probabilities
+    log_weights[model.byte_pieces] = _BYTE_LOG_WEIGHT * (1 + alpha)
+    tickets = _filter_forward(lattice, log_weights)
+
+    keys = (seeds - text_offsets[:-1]).repeat(np.diff(word_offsets.searchsorted(text_offsets)))
+    walkers = _Walkers(lattice.last_nodes[words.indices.to_numpy()], word_offsets[1:], keys)
+    lengths = pc.binary_length(model.surfaces).to_numpy()
+    chosen = _sample_backward(lattice, tickets, lengths, walkers)
+    starts = np.flatnonzero(chosen >= 0)
+    return pa.ListArray.from_arrays(
+        starts.searchsorted(text_offsets), chosen[starts], mask=texts.is_null()
+    )
+
+
 def _restore(model: PieceModel, piece_ids: pa.ListArray) -> list[str | None]:
     ids = piece_ids.flatten().fill_null(-1).to_numpy()
     surfaces = model.surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(model.surfaces))))
