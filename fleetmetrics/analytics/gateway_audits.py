@@ -66,7 +66,8 @@ def push_failure_episodes(targets: DataFrame, min_pushes: int = 3) -> DataFrame:
     )
     # A spell's failures and the answer that ends it all follow the same number of answers.
     answers = {"answers": total(F.expr("IF(failed, NULL, 1)"))}
-    timeline = Timeline(["gateway"], ["ts", "push_id"])
+    # A few gateways share the whole fleet's pushes, so a slice is only a second.
+    timeline = Timeline(["gateway"], ["ts", "push_id"], F.unix_seconds("ts"))
     return (
         running(pushes, timeline, answers, include_current=False)
         .groupBy("gateway", "answers")

@@ -40,8 +40,8 @@ def _ended_processes(readings: DataFrame, reporters: DataFrame, held_out_one_in:
             "reporter_id", "first_ts", f"exit_code = {OUT_OF_MEMORY} AS out_of_memory", "0 AS fleet"
         )
     )
-    # The whole fleet is one key, of which a single task sees only one count for each time slice.
-    by_start = Timeline(["fleet"], ["first_ts", "reporter_id"])
+    # The whole fleet is one key, of which a single task sees only one count for each second.
+    by_start = Timeline(["fleet"], ["first_ts", "reporter_id"], F.unix_seconds("first_ts"))
     return running(processes, by_start, {"place": total(F.lit(1))}, final={"size": "place"}).select(
         "reporter_id",
         "first_ts",
