@@ -6,6 +6,7 @@ import math
 import random
 import re
 import string
+from pathlib import Path
 
 import pytest
 
@@ -93,6 +94,13 @@ def test_the_battery_is_calibrated_on_random_strings(encoding):
     assert 0.4 < sum(p < 0.5 for p in p_values) / len(keys) < 0.6
 
 
+def test_names_from_real_code_have_a_mean_e_value_below_one():
+    sources = (path.read_text("latin-1") for path in Path(random.__file__).parent.glob("*.py"))
+    names = set(re.findall(r"(?a)(?:def|class) (\w{20,})", "".join(sources)))
+    bits = [randomness.evidence_bits(name, randomness.infer_encoding(name)) for name in names]
+    assert len(names) > 100 and sum(2**evidence for evidence in bits) < len(names)
+
+
 def test_each_test_notices_its_own_flaw():
     assert randomness.uniformity_test("a" * 60 + "b" * 40, "ab") == pytest.approx(0.0455, abs=1e-4)
     assert randomness.uniformity_test("aaaabc", "abc") == pytest.approx(math.exp(-1.5))
