@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.times import HOUR, period_start
+from fleetmetrics.jobs.pushes import record_folder
 from fleetmetrics.operators.delivery import mark_outages, send
 from fleetmetrics.operators.exposition import listener_body
 from fleetmetrics.operators.grouping import first_per_key, newest_first
@@ -26,7 +27,6 @@ from fleetmetrics.sources.tables import read_tables
 from fleetmetrics.storage.folders import qualified
 from fleetmetrics.storage.kept_table import KeptTable, by_hour
 from fleetmetrics.storage.loads import arrived_in, changed_hours, next_load
-from fleetmetrics.storage.scratch import scratch_folder
 
 _ORDER = ("ts", "seq", "reporter_id", "batches_total")
 _EVENT = ("reporter_id", "seq")
@@ -62,14 +62,14 @@ def incremental_push_job(
     but replaces no newer gauge value. Outages are judged at an event's arrival, and the default
     transport writes to the folder ``gateway``. Returns the whole record.
     """
-    output_dir = output_dir or scratch_folder(spark, "incremental-pushes")
-    transport = transport or FolderTransport(qualified(spark, f"{output_dir}/gateway"))
+    folder = record_folder(spark, output_dir, transport)
+    transport = transport or FolderTransport(qualified(spark, f"{folder}/gateway"))
     progress, reporters, outages = read_tables(
         spark, input_dir, "progress", "reporters", "gateway_outages"
     )
     events = progress_events(progress).select(*LISTENER, *METRIC_INPUTS, "received_at")
-    pushes = KeptTable(spark, f"{output_dir}/pushes", by_hour("received_at"))
-    tallies = KeptTable(spark, f"{output_dir}/tallies")
+    pushes = KeptTable(spark, f"{folder}/pushes", by_hour("received_at"))
+    tallies = KeptTable(spark, f"{folder}/tallies")
 
     def push(new: DataFrame, load: str) -> None:
         tallied = running_tallies(new, _carry_tallies(tallies, pushes))

@@ -42,8 +42,8 @@ from fleetmetrics.storage.scratch import materialize, scratch_folder
 _RECORD = ("reporter_id", "seq")
 
 
-def _record_folder(spark: SparkSession, output_dir: str | None, transport: Transport | None) -> str:
-    """One for each kind of transport, so that a trial run does not count as sent."""
+def record_folder(spark: SparkSession, output_dir: str | None, transport: Transport | None) -> str:
+    """Where a job records its pushes: apart for each transport, so a trial never counts as sent."""
     destination = "folder" if transport is None else type(transport).__name__
     return f"{output_dir or scratch_folder(spark, 'pushes')}/to={destination}"
 
@@ -69,7 +69,7 @@ def listener_push_job(
     lines, reporters, outages = read_tables(
         spark, input_dir, "progress_lines", "reporters", "gateway_outages"
     )
-    folder = _record_folder(spark, output_dir, transport)
+    folder = record_folder(spark, output_dir, transport)
     load = fingerprint(spark, input_dir, "progress_lines")
     events = KeptTable(spark, f"{folder}/events", by_date("ts"))
     quarantine = KeptTable(spark, f"{folder}/quarantine")
@@ -108,13 +108,13 @@ def sink_report_job(
     dumps, jvm_samples, reporters, outages = read_tables(
         spark, input_dir, "registry_dumps", "jvm_samples", "reporters", "gateway_outages"
     )
-    folder = _record_folder(spark, output_dir, transport)
+    folder = record_folder(spark, output_dir, transport)
 
     parsed = materialize(parse_dumps(distinct_dumps(dumps)))
     readings = dumped_readings(parsed)
     unusable = with_rejection(readings, prefixes).where("reason IS NOT NULL")
     set_aside = unreadable_dumps(parsed).unionByName(unusable, allowMissingColumns=True)
-    quarantine = KeptTable(spark, f"{folder}/quarantine")
+    quarantine = KeptTable(spark, f"{folder}/quarantine", by_date("ts"))
     quarantine.replace_keys(dumps.select(*_RECORD), set_aside, next_load(quarantine))
 
     runtime, reported = runtime_samples(jvm_samples), reported_readings(readings, prefixes)
@@ -144,7 +144,7 @@ def push_metrics(
     readings, reporters, outages = read_tables(
         spark, input_dir, "readings", "reporters", "gateway_outages"
     )
-    folder = _record_folder(spark, output_dir, transport)
+    folder = record_folder(spark, output_dir, transport)
     transport = transport or FolderTransport(qualified(spark, f"{folder}/gateway"))
 
     requests = report_requests(readings, reporters, prefixes, default_gateway)

@@ -113,7 +113,8 @@ def test_hourly_runs_on_only_their_new_files_equal_one_run(spark, tmp_path):
             incremental_push_job(spark, folder, str(tmp_path))
         record = incremental_push_job(spark, folder, str(tmp_path))
     assert_same(record, stated(write_tables(tmp_path / "all", **tables), "incremental_push_job"))
-    assert spark.read.parquet(f"{tmp_path}/gateway").count() == record.where("delivered").count()
+    taken = spark.read.parquet(f"{tmp_path}/to=folder/gateway")
+    assert taken.count() == record.where("delivered").count()
 
 
 def test_an_hour_that_grows_sends_only_its_new_events(spark, tmp_path, gateway):
