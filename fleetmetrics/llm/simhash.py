@@ -208,5 +208,7 @@ def drop_near_duplicates(
         .groupBy("group")
         .agg(F.min(rank)["row_key"].alias(key))
     )
-    distinct = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(survivors, key, "semi").drop(key)
+    # The join reuses the shuffle that drops repeated rows, but only on keys of exactly one type.
+    own_key = row_key(id_col, text_col).cast(survivors.schema[key].dataType)
+    distinct = docs.withColumn(key, own_key).dropDuplicates([key])
+    return distinct.join(survivors.select(key), key).drop(key)

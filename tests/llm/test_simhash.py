@@ -14,11 +14,14 @@ from fleetmetrics.llm.simhash import (
     segment_counts,
     with_fingerprints,
 )
+from fleetmetrics.session import changed_settings
+from fleetmetrics.storage.scratch import materialize
 from tests.llm.texts import (
     ODD_TEXTS,
     by_id,
     documents,
     lower_ascii,
+    plan_of,
     prose,
     records,
     with_columns_named,
@@ -93,6 +96,14 @@ def test_the_grid_join_loses_no_link(spark, max_distance, shared_groups, block_s
     assert found == components_of(dict(enumerate(values)), max_distance)
 
 
+def test_texts_are_shuffled_once_to_drop_their_duplicates(spark):
+    docs = materialize(documents(spark, {1: "some words"}))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(docs))
+    down_to_the_texts = plan[: plan.index("FileScan parquet [doc_id")]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_odd_tables(spark):
     first, second = prose(1, 40), prose(2, 40)
     rows = [(4, first), (4, first), (None, first), (9, first.upper()), (None, second)]
