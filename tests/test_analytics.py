@@ -14,7 +14,7 @@ ALERT = """
     end_ts timestamp"""
 
 
-def test_alerts_fire_alike_with_more_rules_than_the_prefilter_takes(spark):
+def test_alerts_fire_alike_among_many_other_rules(spark):
     limit = {"fires_above": True, "threshold": 1, "for_seconds": 600}
     rules = [{"rule_id": number, "sample_name": f"a{number}", **limit} for number in range(150)]
     values = {0: 2, 590: 2, 600: 2, 900: 2, 910: "NaN", 920: 2}
