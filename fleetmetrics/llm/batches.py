@@ -79,7 +79,12 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
 
 
 def annotate(
-    docs: DataFrame, compute: Callable[..., Sequence], schema: str, text: Column, *others: Column
+    docs: DataFrame,
+    compute: Callable[..., Sequence],
+    schema: str,
+    text: Column,
+    *others: Column,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Adds the columns of ``schema``, which ``compute`` derives from each row on its own.
 
@@ -91,7 +96,7 @@ def annotate(
 
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch.field(0)):
+            for part in slices(batch.field(0), slice_size):
                 columns = zip(compute(*batch[part].flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

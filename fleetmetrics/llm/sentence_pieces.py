@@ -27,6 +27,8 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _BYTE_LOG_WEIGHT = -1e4
 # Chances are rounded to whole tickets, so that a draw cannot depend on the rest of its batch.
 _TICKET_BITS = 30
+# Lattices take about eighty times the memory of their texts.
+_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -275,7 +277,7 @@ def encode(
 
     row_seed = F.xxhash64(F.lit(seed).cast("long"), F.col(id_col).cast("string"))
     schema = "piece_ids array<int>, n_pieces long, lossless boolean"
-    return annotate(docs, segment, schema, well_formed(text_col), row_seed)
+    return annotate(docs, segment, schema, well_formed(text_col), row_seed, slice_size=_SLICE_BYTES)
 
 
 def decode(
