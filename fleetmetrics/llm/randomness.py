@@ -109,14 +109,3 @@ def evidence_bits(token: str, encoding: Encoding) -> float:
     if p_value < _LEAST_P_VALUE:
         return -math.inf
     return math.log2(p_value) + encoding.decay * len(token)
-
-
-def discovery_threshold(evidence: Sequence[float], rate: float) -> float:
-    """The least `evidence_bits` to accept so that false discoveries make ``rate`` at most.
-
-    This is the Benjamini-Hochberg procedure for e-values (Wang and Ramdas, 2022), which holds
-    however the candidates depend on each other.
-    """
-    ranked = enumerate(sorted(evidence, reverse=True), start=1)
-    passing = (bits for rank, bits in ranked if bits >= math.log2(len(evidence) / (rate * rank)))
-    return min(passing, default=math.inf)

@@ -1,18 +1,26 @@
-"""Finds credentials in texts: by known shapes, and as strings that test as random."""
+"""Finds credentials in texts: by known shapes, and as strings that test as random.
+
+Among billions of ordinary strings, many pass any test by chance. So a first pass tests every
+candidate of the corpus and sets the evidence that each encoding and length needs, and a second pass
+reports the strings that reach it. Only a histogram of the evidence is shuffled.
+"""
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from fleetmetrics.llm.batches import annotate
 from fleetmetrics.llm.expressions import well_formed
-from fleetmetrics.llm.randomness import discovery_threshold, evidence_bits, infer_encoding
+from fleetmetrics.llm.randomness import evidence_bits, infer_encoding
 
 _TELLING_NAME = "(?i:password|passwd|secret|token|api_?key)"
 # The known shapes: an assigned value, a cloud access key and a long hex string. Each is a pattern,
@@ -22,6 +30,10 @@ SHAPES = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
+# Evidence is graded, so that a family of any size reduces to a short histogram. No threshold is as
+# low as the lowest grade, or above the highest.
+_GRADES_PER_BIT = 16
+_MOST_BITS = 128
 
 
 class _Span(NamedTuple):
@@ -30,20 +42,66 @@ class _Span(NamedTuple):
     end: int
 
 
-def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.Match]]]:
-    """The matches in each text that has any. Arrow's faster engine rules out the other texts."""
+class _Tested(NamedTuple):
+    """A candidate. Its family is all of one encoding whose lengths share a power of two."""
+
+    row: int
+    span: _Span
+    family: str
+    evidence: float
+
+
+def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
+    """Each match with the row of its text. Arrow's faster engine rules out texts without any."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-        yield row, re.finditer(pattern, texts[row].as_py(), re.ASCII)
+        for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+            yield row, match
+
+
+def _test_candidates(texts: pa.Array, min_length: int) -> Iterator[_Tested]:
+    for row, match in _search(texts, rf"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}"):
+        if encoding := infer_encoding(token := match[1]):
+            bits = min(max(evidence_bits(token, encoding), 0), _MOST_BITS)
+            yield _Tested(
+                row,
+                _Span(encoding.name, *match.span()),
+                family=f"{encoding.name}/{len(token).bit_length()}",
+                evidence=math.floor(bits * _GRADES_PER_BIT) / _GRADES_PER_BIT,
+            )
 
 
-def _random_spans(candidates: Iterator[re.Match], false_discovery_rate: float) -> list[_Span]:
-    tested = [
-        (_Span(encoding.name, *match.span()), evidence_bits(match[1], encoding))
-        for match in candidates
-        if (encoding := infer_encoding(match[1]))
-    ]
-    threshold = discovery_threshold([bits for _, bits in tested], false_discovery_rate)
-    return [span for span, bits in tested if bits >= threshold]
+def _all_evidence(docs: DataFrame, min_length: int, text_col: str) -> DataFrame:
+    """The ``count`` of candidates by ``family`` and ``evidence``, for each batch of texts."""
+
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tested = _test_candidates(batch["text"], min_length)
+            if counts := Counter((candidate.family, candidate.evidence) for candidate in tested):
+                columns = [*map(list, zip(*counts, strict=True)), list(counts.values())]
+                yield pa.record_batch(columns, ["family", "evidence", "count"])
+
+    texts = docs.select(well_formed(text_col).alias("text"))
+    return texts.mapInArrow(grade, "family string, evidence double, count long")
+
+
+def discovery_thresholds(candidates: DataFrame, rate: float) -> dict[str, float]:
+    """The least evidence to accept in each family so that ``rate`` of its finds at most are false.
+
+    A row gives a ``count`` of candidates with one ``family`` and ``evidence``, in bits. A family in
+    which nothing can be accepted is left out. This is the Benjamini-Hochberg procedure for e-values
+    (Wang and Ramdas, 2022), which holds however the candidates depend on each other, as copies do.
+    """
+    family = Window.partitionBy("family")
+    n_accepted = F.sum("count").over(family.orderBy(F.desc("evidence")))
+    thresholds = (
+        candidates.groupBy("family", "evidence")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("needed", F.log2(F.sum("count").over(family) / (rate * n_accepted)))
+        .where("evidence >= needed")
+        .groupBy("family")
+        .agg(F.min("evidence"))
+    )
+    return dict(thresholds.collect())
 
 
 def _in_order(spans: list[_Span]) -> Iterator[_Span]:
@@ -64,22 +122,24 @@ def find_secrets(
     """Adds ``secrets``: each find's ``kind``, ``start`` and exclusive ``end``, in characters.
 
     Each secret in `SHAPES` is a find. Besides, each run of ``min_length`` or more characters of an
-    encoding is tested for randomness; those accepted, at ``false_discovery_rate`` within their
-    document, have the encoding as their kind unless they lie inside a known shape. Finds are
-    ordered by start, then as `SHAPES` lists them. A null or empty text has none, and no row's
-    result depends on another.
+    encoding is tested for randomness. These are accepted at ``false_discovery_rate`` among all of
+    their encoding and of similar length in ``docs``, where repeated rows count each time. They have
+    the encoding as their kind, and are left out if they lie inside a known shape. Finds are ordered
+    by start, then as `SHAPES` lists them. A null or empty text has none.
     """
     if min_length < 2 or not 0 < false_discovery_rate < 1:
         raise ValueError("min_length must be 2 or more, and the rate between 0 and 1")
-    candidate = rf"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}"
+    needed = discovery_thresholds(_all_evidence(docs, min_length, text_col), false_discovery_rate)
 
     def scan(texts: pa.Array) -> list[list[list[_Span]]]:
         found: list[list[_Span]] = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in SHAPES.items():
-            for row, matches in _search(texts, pattern):
-                found[row] += (_Span(kind, *at.span(1)) for at in matches if len(at[1]) >= least)
-        for row, matches in _search(texts, candidate):
-            found[row] += _random_spans(matches, false_discovery_rate)
+            for row, match in _search(texts, pattern):
+                if len(match[1]) >= least:
+                    found[row].append(_Span(kind, *match.span(1)))
+        for row, span, family, evidence in _test_candidates(texts, min_length):
+            if evidence >= needed.get(family, math.inf):
+                found[row].append(span)
         return [[list(_in_order(spans)) for spans in found]]
 
     schema = "secrets array<struct<kind: string, start: long, end: long>>"

@@ -12,7 +12,7 @@ import pytest
 
 from fleetmetrics.llm import randomness
 from fleetmetrics.llm.queries import secret_spans
-from fleetmetrics.llm.secret_scan import SHAPES, find_secrets
+from fleetmetrics.llm.secret_scan import SHAPES, discovery_thresholds, find_secrets
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, records, with_columns_named
 
 ASSIGNMENT = (
@@ -110,11 +110,34 @@ def test_each_test_notices_its_own_flaw():
     assert randomness.serial_correlation_test([1] * 20 + [-1] * 20) < 1e-6
 
 
-def test_more_candidates_need_more_evidence():
-    assert randomness.discovery_threshold([5.0], rate=0.05) == 5.0
-    assert randomness.discovery_threshold([5.0, 0.0], rate=0.05) == math.inf
-    assert randomness.discovery_threshold([5.0, 0.0, 9.0], rate=0.05) == 5.0
-    assert randomness.discovery_threshold([], rate=0.05) == math.inf
+def thresholds(spark, families):
+    rows = [(name, bits, 1) for name, evidence in families.items() for bits in evidence]
+    candidates = spark.createDataFrame(rows, "family string, evidence double, count long")
+    return discovery_thresholds(candidates, rate=0.05)
+
+
+def test_more_candidates_need_more_evidence(spark):
+    families = {"alone": [5.0], "outnumbered": [5.0, 0.0], "helped": [5.0, 0.0, 9.0]}
+    assert thresholds(spark, families) == {"alone": 5.0, "helped": 5.0}
+    assert thresholds(spark, {}) == {}
+
+
+def test_thresholds_equal_a_ranking_of_all_candidates(spark):
+    draw = random.Random(3)
+    families = {str(top): [draw.randrange(top) / 4 for _ in range(300)] for top in range(20, 60)}
+    expected = {}
+    for name, evidence in families.items():
+        for rank, bits in enumerate(sorted(evidence, reverse=True), start=1):
+            if 2**bits >= len(evidence) / (0.05 * rank):
+                expected[name] = bits
+    assert thresholds(spark, families) == expected and 0 < len(expected) < len(families)
+
+
+def test_ordinary_strings_elsewhere_raise_the_bar_for_their_family_only(spark):
+    keys = [made_up_key(1, length=24), made_up_key(1), made_up_key(1, "0123456789ABCDEF", 24)]
+    names = [f"NumberOfOpenConnections{number}" for number in range(2000)]
+    assert [len(spans) for spans in scan(spark, keys)] == [1, 1, 1]
+    assert [len(spans) for spans in scan(spark, keys + names)] == [0, 1, 1] + [0] * len(names)
 
 
 def test_odd_tables(spark):
