@@ -26,6 +26,7 @@ from fleetmetrics.llm.expressions import (
     split_words,
 )
 from fleetmetrics.llm.frames import join_by_key, row_key, unused_name
+from fleetmetrics.operators.joins import look_up
 from fleetmetrics.storage.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -66,7 +67,7 @@ def _words(text: Column) -> Column:
     return split_words(lower_ascii(text), _WORD)
 
 
-def _passages(benchmark: DataFrame, window: int) -> DataFrame:
+def _item_passages(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct ``passage`` of each ``item_id``, with its ``size`` in words."""
     size = F.least(F.size("words"), F.lit(window))
     return (
@@ -82,6 +83,23 @@ def _passages(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _index_benchmark(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``passage`` with its ``size`` and ``owners``, and the ``item_ids`` of each ``owners``.
+
+    ``owners`` is a 128-bit name for a set of items. Both tables have one row for each key, so a hit
+    stays one row even if thousands of items open with the same instructions.
+    """
+    held = materialize(_item_passages(benchmark, window))
+    name = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "item_id")) for salt in range(2)))
+    passages = materialize(held.groupBy("passage", "size").agg(name.alias("owners")))
+    item_lists = (
+        look_up(held, passages.drop("size"), ["passage"], "inner")
+        .groupBy("owners")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+    return passages, materialize(item_lists)
+
+
 def _passage_fingerprints(passages: DataFrame, scheme: _Scheme) -> DataFrame:
     """The distinct fingerprints that a text must have if it holds one of the passages."""
     hashes = let(F.split("passage", " "), lambda words: gram_hashes(words, scheme.gram))
@@ -146,7 +164,7 @@ def find_overlaps(
     """
     if gram < 1 or not 1 <= window <= _PLACE_MASK:
         raise ValueError(f"gram must be positive and window between 1 and {_PLACE_MASK}")
-    passages = materialize(_passages(benchmark, window))
+    passages, item_lists = _index_benchmark(benchmark, window)
     sizes_by_scheme = {_scheme_for(window, window, gram): [window]}
     for (size,) in passages.select("size").where(F.col("size") < window).distinct().collect():
         sizes_by_scheme.setdefault(_scheme_for(size, window, gram), []).append(size)
@@ -164,14 +182,19 @@ def find_overlaps(
         return _extend(_winnow(texts, scheme, max(sizes)).join(known, "fingerprint", "semi"), sizes)
 
     found = reduce(DataFrame.union, (candidates(*entry) for entry in sizes_by_scheme.items()))
+    by_owners = (
+        look_up(found, passages, ["passage"], "inner")
+        .groupBy("row_key", "n_words", "owners")
+        .agg(F.collect_set(F.struct("start", "size")).alias("places"))
+    )
     covered = F.transform("places", lambda at: F.sequence(at.start, at.start + at.size - 1))
     n_hit = F.size("hit").cast("long")
     return (
-        found.join(passages, "passage")
+        look_up(by_owners, item_lists, ["owners"], "inner")
         .groupBy("row_key", "n_words")
         .agg(
-            F.collect_set(F.struct("start", "size")).alias("places"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.flatten(F.collect_list("places")).alias("places"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         )
         .withColumn("hit", evaluated_once(F.array_distinct(F.flatten(covered))))
         .select(
