@@ -7,6 +7,7 @@ spans two words, so each distinct word is filtered once and each of its occurren
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetmetrics.llm.batches import annotate, offsets_of, pack, unpack
+from fleetmetrics.llm.batches import annotate, offsets_of, pack, slices, unpack
 from fleetmetrics.llm.expressions import well_formed
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -27,7 +28,7 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _BYTE_LOG_WEIGHT = -1e4
 # Chances are rounded to whole tickets, so that a draw cannot depend on the rest of its batch.
 _TICKET_BITS = 30
-# Lattices take about eighty times the memory of their texts.
+# A lattice takes about eighty times the memory of its words, so a long text gets several in turn.
 _SLICE_BYTES = 2**20
 
 
@@ -198,21 +199,19 @@ def _draw_edges(
 
 def _sample_backward(
     lattice: _Lattice, tickets: np.ndarray, lengths: np.ndarray, walkers: _Walkers
-) -> np.ndarray:
-    """Walks all words back from their ends together. Gives the piece that starts at each byte.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walks all words back from their ends together. Each step gives its pieces' starts and ids.
 
-    A draw is keyed by row and position. Where no piece starts, the result is -1.
+    A draw is keyed by row and position.
     """
     nodes, places, keys = walkers
-    chosen = np.full(places[-1], -1, np.int32)
     while len(nodes):
         edges = _draw_edges(lattice, tickets, nodes, _random_bits(keys + places))
         nodes, pieces = lattice.sources[edges], lattice.pieces[edges]
         places = places - lengths[pieces]
-        chosen[places] = pieces
+        yield places, pieces
         (unfinished,) = (nodes < lattice.layers[-1]).nonzero()
         nodes, places, keys = nodes[unfinished], places[unfinished], keys[unfinished]
-    return chosen
 
 
 def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
@@ -222,16 +221,21 @@ def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float)
     if not len(data):
         return pa.array([None if text is None else [] for text in encoded], pa.list_(pa.int32()))
     word_offsets = _word_offsets(model, data, text_offsets)
-    words = pack(data, word_offsets).dictionary_encode()
-    lattice = _build_lattice(model, words.dictionary)
+    words, word_ends = pack(data, word_offsets), word_offsets[1:]
+    keys = (seeds - text_offsets[:-1]).repeat(np.diff(word_offsets.searchsorted(text_offsets)))
     log_weights = alpha * model.log_probabilities
     log_weights[model.byte_pieces] = _BYTE_LOG_WEIGHT * (1 + alpha)
-    tickets = _filter_forward(lattice, log_weights)
-
-    keys = (seeds - text_offsets[:-1]).repeat(np.diff(word_offsets.searchsorted(text_offsets)))
-    walkers = _Walkers(lattice.last_nodes[words.indices.to_numpy()], word_offsets[1:], keys)
     lengths = pc.binary_length(model.surfaces).to_numpy()
-    chosen = _sample_backward(lattice, tickets, lengths, walkers)
+
+    chosen = np.full(len(data), -1, np.int32)
+    for run in slices(words, _SLICE_BYTES):
+        distinct = words[run].dictionary_encode()
+        lattice = _build_lattice(model, distinct.dictionary)
+        tickets = _filter_forward(lattice, log_weights)
+        last_nodes = lattice.last_nodes[distinct.indices.to_numpy()]
+        walkers = _Walkers(last_nodes, word_ends[run], keys[run])
+        for places, pieces in _sample_backward(lattice, tickets, lengths, walkers):
+            chosen[places] = pieces
     starts = np.flatnonzero(chosen >= 0)
     return pa.ListArray.from_arrays(
         starts.searchsorted(text_offsets), chosen[starts], mask=texts.is_null()

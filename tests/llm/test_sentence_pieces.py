@@ -1,10 +1,13 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from fleetmetrics.llm import sentence_pieces
 from fleetmetrics.llm.corpus import PIECE_MODEL, tokenizer_path
 from fleetmetrics.llm.queries import sampled_pieces
 from fleetmetrics.llm.sentence_pieces import decode, encode
@@ -76,6 +79,13 @@ def test_a_draw_depends_on_seed_and_row_alone(spark, piece_model, sample_texts):
     assert by_id(encode(alone, piece_model, seed=1), "piece_ids")[-1] != drawn[-1]
 
 
+def test_a_draw_does_not_depend_on_how_a_long_text_is_sliced(piece_model, monkeypatch):
+    asked = (piece_model, pa.array([prose(1, 3000), None, "a" * 500, "b"]), np.arange(4), 0.2)
+    at_once = sentence_pieces._sample(*asked)
+    monkeypatch.setattr(sentence_pieces, "_SLICE_BYTES", 200)
+    assert sentence_pieces._sample(*asked) == at_once
+
+
 def test_broken_ids_decode_to_replacement_characters(spark, piece_model, library):
     word, lone_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xFF>")
     ids = [library.bos_id(), word, None, -5, 10**9, lone_byte]
