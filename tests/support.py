@@ -1,7 +1,10 @@
 """Builds small telemetry tables and compares results."""
 
 import json
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -142,6 +145,30 @@ def stop_before_commit(table, after=0):
     return patch.object(folders, "publish_text", publish_or_stop)
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """A context in which Spark forgets all shuffle output once a job, as if executors had died."""
+    tracker = spark.sparkContext.statusTracker()
+    context = spark.sparkContext._jsc.sc()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+    finished, disturbed = threading.Event(), set()
+
+    def disturb_each_job():
+        while not finished.wait(0.002):
+            if started := set(tracker.getActiveJobsIds()) - disturbed:
+                disturbed.update(started)
+                scheduler.workerRemoved("worker", host, "lost for the test")
+
+    with ThreadPoolExecutor(1) as pool:
+        disturbing = pool.submit(disturb_each_job)
+        try:
+            yield
+        finally:
+            finished.set()
+        disturbing.result()
+    assert disturbed
+
+
 def run_sql(data_dir, sql):
     """DuckDB's answer over the tables in a folder."""
     with duckdb.connect() as database:
