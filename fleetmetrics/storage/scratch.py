@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics.session import is_local
-from fleetmetrics.storage.folders import create_transient
+from fleetmetrics.storage.folders import create_transient, list_names, move
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,21 @@ def stored(rows: DataFrame, path: str | None, purpose: str) -> DataFrame:
     return _written(rows, path or scratch_folder(rows.sparkSession, purpose))
 
 
+def stored_once(
+    spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table ``name`` in ``folder``, computed only if no earlier run has finished it.
+
+    It is written under a hidden name and then renamed, so a run that is stopped leaves nothing
+    that could be taken for a whole table.
+    """
+    if name not in list_names(spark, folder):
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        compute().write.parquet(draft)
+        move(spark, draft, f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` now into a shared Parquet table that lasts as long as the application.
 
