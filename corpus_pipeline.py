@@ -7,6 +7,10 @@ columns, whatever these are named, and an empty table passes through as an empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from fleetmetrics.llm.decontamination import drop_contaminated, find_overlaps
 from fleetmetrics.llm.language_id import keep_identified, learn_languages
 from fleetmetrics.llm.line_dedup import drop_repeated_lines
 from fleetmetrics.llm.simhash import drop_near_duplicates
-from fleetmetrics.storage.scratch import materialize
+from fleetmetrics.session import cluster_session, local_session
+from fleetmetrics.sources.tables import fingerprint
+from fleetmetrics.storage.scratch import materialize, stored_once
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """As `run`, but keeps every stage's table under ``output``, and gives their paths by stage.
+
+    A run that was stopped goes on with its first unfinished stage. If the input files have changed,
+    all stages are written anew to another folder, and the old ones are left as they are.
+    """
+    folder = f"{output}/{fingerprint(spark, sf_dir, 'documents', 'benchmark')}"
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored_once(spark, folder, name, partial(stage, spark, docs, sf_dir))
+    return {name: f"{folder}/{name}" for name, _ in STAGES}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Writes all stages, and prints how many rows each kept and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("corpus", help="the folder with the documents and the benchmark")
+    parser.add_argument("output", help="the folder in which the stages are kept")
+    arguments = parser.parse_args(argv)
+    if spark is None:
+        spark = local_session(arguments.local) if arguments.local else cluster_session()
+    for name, path in write_stages(spark, arguments.corpus, arguments.output).items():
+        print(f"{name:26} {spark.read.parquet(path).count():>15,} {path}")
+
+
+if __name__ == "__main__":
+    main()

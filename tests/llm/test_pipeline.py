@@ -1,6 +1,8 @@
 import random
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetmetrics.llm.sentence_pieces import decode
@@ -56,6 +58,29 @@ def test_the_result_decodes_to_the_cleaned_texts(spark, folder, piece_model):
     assert texts == {key: TEXTS[key] for key in (1, 4, 7, 8)} | {2: sentence(2, 80)}
 
 
+def test_a_stopped_run_goes_on_and_changed_input_starts_anew(
+    spark, folder, tmp_path, monkeypatch, capsys
+):
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped for the test").cast("string"))
+
+    def run_stopping_at(*names):
+        stages = dict(corpus_pipeline.STAGES) | dict.fromkeys(names, stop_while_writing)
+        with monkeypatch.context() as patch:
+            patch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+            corpus_pipeline.main([corpus, f"{tmp_path}/stages"], spark)
+
+    corpus = shutil.copytree(folder, f"{tmp_path}/corpus")
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_stopping_at("simhash_near_dedup")
+    run_stopping_at("language_id", "line_dedup")
+    assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == list("77655")
+
+    table(spark, [(9, sentence(9, 80))]).write.parquet(f"{corpus}/documents.parquet", "append")
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_stopping_at("language_id")
+
+
 @pytest.mark.parametrize(
     ("name", "n_kept"),
     [
