@@ -3,10 +3,12 @@
 The pieces that match a text form a lattice. Forward filtering sums the weight of all paths to each
 position, and backward sampling then draws one path exactly in proportion to its weight. No piece
 spans two words, so each distinct word is filtered once and each of its occurrences sampled anew.
+A word too long for one lattice, such as a genome, is taken in windows and gets the same draws.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -30,6 +32,7 @@ _BYTE_LOG_WEIGHT = -1e4
 _TICKET_BITS = 30
 # A lattice takes about eighty times the memory of its words, so a long text gets several in turn.
 _SLICE_BYTES = 2**20
+_WINDOW_BYTES = 2**15
 
 
 @dataclass(frozen=True)
@@ -149,18 +152,33 @@ def _build_lattice(model: PieceModel, words: pa.Array) -> _Lattice:
     return _Lattice(nodes[offsets[1:] - 1], layers, edge_offsets, sources, pieces)
 
 
-def _filter_forward(lattice: _Lattice, log_weights: np.ndarray) -> np.ndarray:
-    """Deals each node's tickets to its edges, by the weight of all paths that end in each.
-
-    Returns the offsets of the edges' tickets.
-    """
-    sources, weights, offsets = lattice.sources, log_weights[lattice.pieces], lattice.edge_offsets
+def _filter_forward(lattice: _Lattice, weights: np.ndarray) -> np.ndarray:
+    """The log weight of all paths to each node, given that of each edge, a layer at a time."""
+    sources, offsets = lattice.sources, lattice.edge_offsets
     forward = np.zeros(len(offsets))
     for first, stop in pairwise(lattice.layers.tolist()):
         edges = slice(offsets[first], offsets[stop])
         paths = forward.take(sources[edges]) + weights[edges]
         forward[first:stop] = np.logaddexp.reduceat(paths, offsets[first:stop] - edges.start)
-    chances = np.exp(forward[sources] + weights - forward[:-1].repeat(np.diff(offsets)))
+    return forward
+
+
+def _filter_onward(lattice: _Lattice, weights: np.ndarray, known: np.ndarray) -> list[float]:
+    """Extends ``known``, the log weights of a single word's start and first nodes, to all nodes."""
+    totals = known.tolist()
+    starts = (lattice.sources + 1) % len(lattice.edge_offsets)
+    edges = list(zip(starts.tolist(), weights.tolist(), strict=True))
+    for first, stop in pairwise(lattice.edge_offsets[len(known) - 1 :].tolist()):
+        paths = [totals[start] + weight for start, weight in edges[first:stop]]
+        best = max(paths)
+        totals.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+    return totals
+
+
+def _deal_tickets(lattice: _Lattice, weights: np.ndarray, forward: np.ndarray) -> np.ndarray:
+    """The offsets of the edges' tickets, dealt by the weight of all paths that end in each."""
+    arriving = forward[:-1].repeat(np.diff(lattice.edge_offsets))
+    chances = np.exp(forward[lattice.sources] + weights - arriving)
     return offsets_of((chances * 2**_TICKET_BITS).astype(np.int64))
 
 
@@ -214,6 +232,43 @@ def _sample_backward(
         nodes, places, keys = nodes[unfinished], places[unfinished], keys[unfinished]
 
 
+def _sample_in_windows(
+    model: PieceModel, word: np.ndarray, log_weights: np.ndarray, key: np.int64
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Samples one long word. Each window, from the last, gives its pieces' starts and ids.
+
+    Only one number for each byte lasts from the forward to the backward pass. Windows overlap by
+    the longest piece, so that every edge lies in one of them.
+    """
+    lengths = pc.binary_length(model.surfaces).to_numpy()
+    windows = [
+        (max(0, start - lengths.max()), start, min(len(word), start + _WINDOW_BYTES))
+        for start in range(0, len(word), _WINDOW_BYTES)
+    ]
+
+    def weighted_lattice(low: int, stop: int) -> tuple[_Lattice, np.ndarray]:
+        lattice = _build_lattice(model, pack(word, np.array([low, stop])))
+        return lattice, log_weights[lattice.pieces]
+
+    totals = np.zeros(len(word) + 1)
+    for low, start, stop in windows:
+        known = totals[low : start + 1]
+        totals[low : stop + 1] = _filter_onward(*weighted_lattice(low, stop), known)
+
+    place = len(word)
+    for low, start, stop in reversed(windows):
+        lattice, weights = weighted_lattice(low, stop)
+        tickets = _deal_tickets(lattice, weights, np.roll(totals[low : stop + 1], -1))
+        ends = np.arange(start + 1, stop + 1)
+        edges = _draw_edges(lattice, tickets, ends - low - 1, _random_bits(key + ends))
+        pieces = lattice.pieces[edges]
+        starts, taken = ends - lengths[pieces], []
+        while place > start:
+            taken.append(place - start - 1)
+            place = starts.item(taken[-1])
+        yield starts[taken], pieces[taken]
+
+
 def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     prefixed = pa.array([text and model.prefix + text for text in encoded], pa.large_binary())
@@ -221,17 +276,25 @@ def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float)
     if not len(data):
         return pa.array([None if text is None else [] for text in encoded], pa.list_(pa.int32()))
     word_offsets = _word_offsets(model, data, text_offsets)
-    words, word_ends = pack(data, word_offsets), word_offsets[1:]
     keys = (seeds - text_offsets[:-1]).repeat(np.diff(word_offsets.searchsorted(text_offsets)))
     log_weights = alpha * model.log_probabilities
     log_weights[model.byte_pieces] = _BYTE_LOG_WEIGHT * (1 + alpha)
     lengths = pc.binary_length(model.surfaces).to_numpy()
 
     chosen = np.full(len(data), -1, np.int32)
+    fits = np.diff(word_offsets) <= _WINDOW_BYTES
+    for word in np.flatnonzero(~fits):
+        start, stop = word_offsets[word : word + 2]
+        key = keys[word] + start
+        for places, pieces in _sample_in_windows(model, data[start:stop], log_weights, key):
+            chosen[start + places] = pieces
+    words = pack(data, word_offsets).filter(fits)
+    word_ends, keys = word_offsets[1:][fits], keys[fits]
     for run in slices(words, _SLICE_BYTES):
         distinct = words[run].dictionary_encode()
         lattice = _build_lattice(model, distinct.dictionary)
-        tickets = _filter_forward(lattice, log_weights)
+        weights = log_weights[lattice.pieces]
+        tickets = _deal_tickets(lattice, weights, _filter_forward(lattice, weights))
         last_nodes = lattice.last_nodes[distinct.indices.to_numpy()]
         walkers = _Walkers(last_nodes, word_ends[run], keys[run])
         for places, pieces in _sample_backward(lattice, tickets, lengths, walkers):

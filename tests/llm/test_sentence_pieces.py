@@ -1,4 +1,6 @@
 import math
+import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -86,6 +88,29 @@ def test_a_draw_does_not_depend_on_how_a_long_text_is_sliced(piece_model, monkey
     assert sentence_pieces._sample(*asked) == at_once
 
 
+@pytest.mark.parametrize("window_bytes", [5, 64, 1000])
+def test_a_draw_does_not_depend_on_how_a_long_word_is_cut(piece_model, monkeypatch, window_bytes):
+    genome = "".join(random.Random(1).choices("acgt", k=1500))
+    texts = [f"before {genome} after", None, " " * 300, "", "𠮷" * 50, "представляет" * 20, "b"]
+    asked = (piece_model, pa.array(texts), np.arange(len(texts)) << 40, 0.2)
+    at_once = sentence_pieces._sample(*asked)
+    monkeypatch.setattr(sentence_pieces, "_WINDOW_BYTES", window_bytes)
+    assert sentence_pieces._sample(*asked) == at_once
+
+
+def test_a_long_word_needs_little_memory_for_each_further_byte(piece_model, monkeypatch):
+    def peak_bytes(length):
+        tracemalloc.start()
+        try:
+            sentence_pieces._sample(piece_model, pa.array(["a" * length]), np.arange(1), 0.2)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(sentence_pieces, "_WINDOW_BYTES", 4096)
+    assert peak_bytes(60_000) - peak_bytes(20_000) < 40 * 40_000
+
+
 def test_broken_ids_decode_to_replacement_characters(spark, piece_model, library):
     word, lone_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xFF>")
     ids = [library.bos_id(), word, None, -5, 10**9, lone_byte]
