@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,15 +50,34 @@ def _normalised(text: Column) -> Column:
     return F.when(_has_letter(text), F.regexp_replace(padded, r"[^\p{L}\p{M}]+", " "))
 
 
-def _choose_sample(texts: Iterable[str], sample_bytes: int) -> bytes:
+def _leading_passages(text: str, sample_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """A text's distinct passages with their hashes, in hash order, as far as a sample can reach."""
+    words = text.encode().split()
+    starts = range(0, len(words), _PASSAGE_WORDS)
+    passages = {b" ".join(words[start : start + _PASSAGE_WORDS]) for start in starts}
+    room = sample_bytes
+    for rank, passage in sorted((zlib.crc32(passage), passage) for passage in passages):
+        if room <= 0:
+            return
+        yield rank, passage[:sample_bytes]
+        room -= len(passage)
+
+
+def _offered_passages(drawn: DataFrame, sample_bytes: int) -> DataFrame:
+    """Each ``passage`` and ``rank`` that may get into the sample of the language ``name``."""
+
+    def offers(texts: pa.Array) -> list[list[list[tuple[int, bytes]]]]:
+        return [[list(_leading_passages(text, sample_bytes)) for text in texts.to_pylist()]]
+
+    schema = "offers array<struct<rank: long, passage: binary>>"
+    offered = annotate(drawn, offers, schema, _normalised(F.col("text")))
+    return offered.select("name", F.inline("offers"))
+
+
+def _choose_sample(offers: pa.Table, sample_bytes: int) -> bytes:
     """Distinct passages in hash order, so that neither copies nor row order shape the sample."""
-    passages = {
-        b" ".join(words[start : start + _PASSAGE_WORDS])
-        for words in (text.encode().split() for text in texts)
-        for start in range(0, len(words), _PASSAGE_WORDS)
-    }
-    shuffled = sorted(passages, key=lambda passage: (zlib.crc32(passage), passage))
-    return b" ".join([b"", *shuffled, b""])[:sample_bytes]
+    ranked = set(zip(offers["rank"].to_pylist(), offers["passage"].to_pylist(), strict=True))
+    return b" ".join([b"", *(passage for _, passage in sorted(ranked)), b""])[:sample_bytes]
 
 
 def _suffix_automaton(sample: bytes) -> list[dict[int, int]]:
@@ -101,7 +120,8 @@ def learn_languages(
     """Builds an automaton for each language, the most common first.
 
     The fit is bounded: about ``sample_docs`` documents of each language are drawn by a hash, and
-    ``sample_bytes`` of their passages are kept. Rows without a language or a letter are ignored.
+    ``sample_bytes`` of their passages are kept. However long a document is, less than twice that
+    goes to its language's task. Rows without a language or a letter are ignored.
     """
     text = F.col(text_col)
     usable = labelled.where(F.col(lang_col).isNotNull() & _has_letter(text)).select(
@@ -118,7 +138,7 @@ def learn_languages(
         raise ValueError(f"over {most_languages} languages need a smaller sample_bytes")
 
     def build(group: pa.Table) -> pa.Table:
-        sample = _choose_sample(group["text"].to_pylist(), sample_bytes)
+        sample = _choose_sample(group, sample_bytes)
         moves = _suffix_automaton(sample)
         arcs = [256 * state + byte for state, row in enumerate(moves) for byte in row]
         targets = [target for row in moves for target in row.values()]
@@ -127,10 +147,9 @@ def learn_languages(
 
     # The lowest draw is always taken, so that no language is left without a sample.
     is_drawn = (F.pmod("draw", "n_docs") < sample_docs) | (F.col("draw") == F.col("lowest"))
+    sizes = F.broadcast(usable.sparkSession.createDataFrame(counts, census.schema))
     built = (
-        usable.join(F.broadcast(usable.sparkSession.createDataFrame(counts, census.schema)), "name")
-        .where(is_drawn)
-        .select("name", _normalised(F.col("text")).alias("text"))
+        _offered_passages(usable.join(sizes, "name").where(is_drawn), sample_bytes)
         .distinct()
         .groupBy("name")
         .applyInArrow(build, "name string, size long, arcs array<long>, targets array<long>")
