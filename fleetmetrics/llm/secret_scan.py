@@ -40,6 +40,7 @@ class _Span(NamedTuple):
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 class _Tested(NamedTuple):
@@ -58,13 +59,17 @@ def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
+def _span(kind: str, match: re.Match) -> _Span:
+    return _Span(kind, *match.span(), value_start=match.start(1))
+
+
 def _test_candidates(texts: pa.Array, min_length: int) -> Iterator[_Tested]:
     for row, match in _search(texts, rf"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}"):
         if encoding := infer_encoding(token := match[1]):
             bits = min(max(evidence_bits(token, encoding), 0), _MOST_BITS)
             yield _Tested(
                 row,
-                _Span(encoding.name, *match.span()),
+                _span(encoding.name, match),
                 family=f"{encoding.name}/{len(token).bit_length()}",
                 evidence=math.floor(bits * _GRADES_PER_BIT) / _GRADES_PER_BIT,
             )
@@ -121,6 +126,9 @@ def find_secrets(
 ) -> DataFrame:
     """Adds ``secrets``: each find's ``kind``, ``start`` and exclusive ``end``, in characters.
 
+    A find is a whole match, so an assignment includes its name. The secret itself begins at
+    ``value_start``; mask from there to keep the name readable.
+
     Each secret in `SHAPES` is a find. Besides, each run of ``min_length`` or more characters of an
     encoding is tested for randomness. These are accepted at ``false_discovery_rate`` among all of
     their encoding and of similar length in ``docs``, where repeated rows count each time. They have
@@ -136,11 +144,11 @@ def find_secrets(
         for kind, (pattern, least) in SHAPES.items():
             for row, match in _search(texts, pattern):
                 if len(match[1]) >= least:
-                    found[row].append(_Span(kind, *match.span(1)))
+                    found[row].append(_span(kind, match))
         for row, span, family, evidence in _test_candidates(texts, min_length):
             if evidence >= needed.get(family, math.inf):
                 found[row].append(span)
         return [[list(_in_order(spans)) for spans in found]]
 
-    schema = "secrets array<struct<kind: string, start: long, end: long>>"
+    schema = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
     return annotate(docs, scan, schema, well_formed(text_col))

@@ -6,6 +6,7 @@ import math
 import random
 import re
 import string
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -37,17 +38,17 @@ def made_up_key(seed, alphabet=string.ascii_letters + string.digits, length=40):
 def known_shapes(text):
     """Every match is taken first, and the short ones are dropped afterwards."""
     text = text or ""
-    found = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text)]
-    found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text)]
-    found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text)]
+    found = [("assign", match, match[2]) for match in re.finditer(ASSIGNMENT, text)]
+    found += [("access", match, match[0]) for match in re.finditer("AKIA[A-Z0-9]+", text)]
+    found += [("hex", match, match[0]) for match in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 6, "access": 20, "hex": 24}
-    long_enough = [(kind, start, end) for kind, start, end in found if end - start >= least[kind]]
+    long_enough = [(kind, *at.span()) for kind, at, value in found if len(value) >= least[kind]]
     return sorted(long_enough, key=lambda span: span[1])
 
 
 def scan(spark, texts):
     found = by_id(find_secrets(documents(spark, enumerate(texts))), "secrets")
-    return [[tuple(span.values()) for span in found[key]] for key in range(len(texts))]
+    return [list(map(itemgetter("kind", "start", "end"), found[key])) for key in range(len(texts))]
 
 
 def test_known_shapes_equal_a_plain_search(spark):
@@ -60,6 +61,14 @@ def test_known_shapes_equal_a_plain_search(spark):
     assert {span[0] for spans in found for span in spans} == set(SHAPES)
 
 
+def test_an_assignment_includes_its_name_and_may_hold_another_shape(spark):
+    docs = documents(spark, {1: f"é API_KEY = '{'0a' * 12}', token: short"})
+    assert by_id(find_secrets(docs), "secrets")[1] == [
+        {"kind": "assign", "start": 2, "end": 37, "value_start": 13},
+        {"kind": "hex", "start": 13, "end": 37, "value_start": 13},
+    ]
+
+
 def test_the_sample_report(spark, corpus_dir, sample_texts):
     rows = records(secret_spans(spark, corpus_dir))
     assert len(rows) == len(sample_texts)
@@ -143,6 +152,6 @@ def test_ordinary_strings_elsewhere_raise_the_bar_for_their_family_only(spark):
 def test_odd_tables(spark):
     text = f"password={made_up_key(3)}"
     docs = with_columns_named(documents(spark, [(None, text), (None, text)]), "secrets")
-    expected = [{"kind": "assign", "start": len("password="), "end": len(text)}]
+    expected = [{"kind": "assign", "start": 0, "end": len(text), "value_start": len("password=")}]
     assert [row["secrets"] for row in records(find_secrets(docs))] == [expected, expected]
     assert scan(spark, []) == []
