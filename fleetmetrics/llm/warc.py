@@ -254,6 +254,26 @@ def read_records(
     )
 
 
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each ``selected`` row of a folder's index.
+
+    A revisit gets the html of its original, which need not be selected and is read once for all
+    its revisits. Html that was null comes back empty.
+    """
+    identity = ["page_id", "payload_digest"]
+    is_revisit = F.col("record_type") == "revisit"
+    revisits = materialize(read_records(selected.where(is_revisit), folder).drop("payload"))
+    needed = revisits.select("refers_to", "payload_digest").distinct().toDF(*identity)
+    responses = read_index(selected.sparkSession, folder).where(~is_revisit)
+    entries = responses.join(needed, identity, "semi").dropDuplicates(identity)
+    originals = read_records(entries, folder).select(*identity, "payload")
+    payloads = materialize(originals.withColumnRenamed("page_id", "refers_to"))
+
+    columns = ("page_id", "url", F.col("payload").cast("string").alias("html"))
+    repeated = look_up(revisits, payloads, ["refers_to", "payload_digest"]).select(*columns)
+    return read_records(selected.where(~is_revisit), folder).select(*columns).union(repeated)
+
+
 def _fetch(archive: pa.NativeFile, group: list[dict]) -> list[dict]:
     start = group[0]["offset"]
     data = memoryview(archive.read_at(group[-1]["offset"] + group[-1]["length"] - start, start))

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm.queries import archived_pages
-from fleetmetrics.llm.warc import coalesce_ranges, read_records, write_archives
+from fleetmetrics.llm.warc import coalesce_ranges, read_pages, read_records, write_archives
 from tests.llm.texts import ODD_TEXTS, prose, records, with_columns_named
 
 
@@ -87,6 +87,20 @@ def test_only_selected_records_are_read(spark, tmp_path):
             read_records(damaged, str(tmp_path)).collect()
 
 
+def test_pages_come_back_exactly_even_if_their_originals_are_not_selected(spark, tmp_path):
+    rows = [(key, f"http://example.org/{key}", html) for key, html in enumerate(ODD_TEXTS * 3)]
+    rows += [rows[5], rows[20], (5, None, "another page"), (None, None, "another page")]
+    index = write_archives(pages(spark, rows), str(tmp_path))
+
+    def restored(condition):
+        return Counter(map(tuple, read_pages(index.where(condition), str(tmp_path)).collect()))
+
+    expected = [(key, url, html or "") for key, url, html in rows]
+    assert restored("true") == Counter(expected)
+    assert restored("page_id >= 20") == Counter(row for row in expected if (row[0] or 0) >= 20)
+    assert not restored("false")
+
+
 def test_near_ranges_share_a_request():
     ranges = [(0, 10), (10, 10), (25, 10), (41, 10), (51, 90), (141, 1), (142, 500), (642, 1)]
     entries = [{"offset": offset, "length": length} for offset, length in ranges]
