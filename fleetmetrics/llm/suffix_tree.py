@@ -1,31 +1,34 @@
 """Scores texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root is the smoothed distribution of the whole vocabulary, which grows with the corpus and stays
-a table. Below it are contexts that are frequent and whose next word diverges from what their suffix
-predicts. Each word is scored in the state of the longest such context before it.
-
-Counts are exact and cover all training texts. Only ``1 / min_share`` word sequences of one length
-can be frequent, so the tree can go to every executor whatever the size of the corpus. Frequent
-words are then never shuffled for scoring, and the others are joined with the vocabulary.
+The root is the smoothed distribution of the whole vocabulary. Below it are contexts that are
+frequent and whose next word diverges from what their suffix predicts. Each word is scored in the
+state of the longest such context before it.
+
+Counts are exact and cover all training texts. The tree grows with the corpus and stays a table of
+word sequences, each with the weight that it adds to a text's score wherever it occurs. Only its
+head of most common sequences goes to every executor; all others are joined. Bloom filters spare the
+shuffles most sequences that are not in the table, and have no effect on a result.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
+from itertools import count, islice, pairwise, product
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm.batches import annotate, offsets_of, slices
 from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.operators.joins import look_up
+from fleetmetrics.session import changed_settings, fixed_partition_count
 from fleetmetrics.storage.scratch import materialize
 
 # The token after a text's last word, which is also the context of its first. No word is empty.
@@ -33,132 +36,231 @@ END = ""
 _ROOT_PSEUDO_COUNT = 0.5
 _LEAST_MASS = 1e-12
 _COUNTING_SLICE_BYTES = 8 * 2**20
+_TOKENS_PER_BUCKET = 2**19
+# A filter that is too small for its keys only lets more sequences through to the exact steps.
+_MOST_FILTER_BLOCKS = 2**21
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
-class Level(NamedTuple):
-    """What the contexts of one length predict, as log10 factors."""
-
-    grams: pd.Index
-    """Each frequent context and next word, keyed by its prefix and suffix in the level above."""
-    lifts: np.ndarray
-    """For each of ``grams``, the word's probability there over that at the root."""
-    escapes: np.ndarray
-    """For each context, any other word's probability there over that at the context's suffix."""
-    retained: np.ndarray
-    """Whether each context passed the divergence test. If not, it predicts as its suffix does."""
+class _Codebook:
+    """Shortens common words to codes in capitals, which no token has."""
 
+    def __init__(self, words: pa.Array) -> None:
+        codes = (code for size in count(1) for code in product(ascii_uppercase, repeat=size))
+        self.words = words
+        self._codes = pa.array(map("".join, islice(codes, len(words))), pa.string())
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The part of a model that is bounded in size: the frequent words and all contexts."""
-
-    words: pa.Array
-    root_probabilities: np.ndarray
-    levels: list[Level]
+    def shorten(self, tokens: pa.Array) -> pa.Array:
+        """Each token's code, or the token itself if it has none."""
+        tokens = tokens.cast(pa.string())
+        return pc.coalesce(self._codes.take(pc.index_in(tokens, self.words)), tokens)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A suffix tree with the ``token`` and ``count`` of all that it was trained on."""
 
-    tree: SuffixTree
+    tree: DataFrame
+    """Every word and frequent sequence: its ``key``, ``length``, ``count`` and log10 ``weight``,
+    and whether it is ``retained`` as a context. A key is shortened tokens, joined by spaces."""
+    codebook: _Codebook
+    head_count: float
+    """The count from which a sequence goes to every executor."""
     vocabulary: DataFrame
     train_tokens: int
     root_mass: float
     """The sum of the root's smoothed counts, with one share for all unknown words."""
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """Materializes a step and has Spark free its shuffle files, which would otherwise pile up."""
+    with changed_settings(rows.sparkSession, _STORING):
+        return materialize(rows)
+
+
 def _tokenize(texts: pa.Array) -> pa.ListArray:
     """Each text's words and then `END`, which is what splitting leaves after a closing space."""
     closed = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), END, " ")
     return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(closed)))
 
 
-def _gram_key(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    return prefix.astype(np.int64) << 32 | suffix
+def _hash_words(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def _chain(word_hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """The hashes of sequences, from those of their first words, their second words and so on."""
+    return reduce(lambda before, word: before * np.uint64(0x9E3779B97F4A7C15) + word, word_hashes)
 
 
-class _Cursor:
-    """Follows the frequent word sequence of one length that ends at each token, if there is one.
+class _Sequences:
+    """The word sequences that end at each token of some texts.
 
-    Place 0 holds the `END` before the first text.
+    Looking back from the first token wraps round to the last, which is an `END`.
     """
 
-    def __init__(self, tokens: pa.ListArray, words: pa.Array) -> None:
-        numbers = pc.index_in(tokens.values, words).fill_null(-1).to_numpy()
-        self.grams = np.append(np.int32(words.index(END).as_py()), numbers)
-        self._ends = tokens.offsets.to_numpy()
-        self.contexts = self.grams[:-1]
+    def __init__(self, texts: pa.Array, codebook: _Codebook) -> None:
+        tokens = _tokenize(texts)
+        encoded = tokens.values.dictionary_encode()
+        self.offsets = tokens.offsets.to_numpy()
+        self._words = codebook.shorten(encoded.dictionary)
+        self._numbers = encoded.indices.to_numpy()
+        self._hashes = _hash_words(self._words)[self._numbers]
 
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens at which a longer sequence may be frequent, and its key."""
-        tokens = np.flatnonzero((self.contexts >= 0) & (self.grams[1:] >= 0))
-        return tokens, _gram_key(self.contexts[tokens], self.grams[1:][tokens])
+    def fits(self, length: int) -> np.ndarray:
+        """Whether each sequence starts no earlier than the `END` before its text."""
+        starts = np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        return np.arange(len(starts)) - starts + 2 >= length
+
+    def hashes(self, length: int) -> np.ndarray:
+        """The hash of each sequence."""
+        return _chain(np.roll(self._hashes, back) for back in reversed(range(length)))
+
+    def keys(self, ends: np.ndarray, length: int) -> pa.Array:
+        """The keys of the sequences that end at the given tokens."""
+        words = (self._words.take(self._numbers[ends - back]) for back in reversed(range(length)))
+        return pc.binary_join_element_wise(*words, " ")
+
+
+def _probes(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's 64-bit block in a Bloom filter, and its three bits there."""
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> at & 63) for at in (14, 20, 26)))
+    return (hashes >> 32).view(np.int64) * n_blocks >> 32, bits.view(np.int64)
+
+
+def _bloom_filter(sequences: DataFrame) -> np.ndarray:
+    """The blocks of a filter that holds every ``key`` of a stored table."""
+    n_blocks = min(sequences.count() // 2 + 1, _MOST_FILTER_BLOCKS)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.split_pattern(batch["key"], " ")
+            hashes, offsets = _hash_words(words.values), words.offsets.to_numpy()
+            for length in np.unique(lengths := np.diff(offsets)):
+                starts = offsets[:-1][lengths == length]
+                chained = _chain(hashes[starts + place] for place in range(length))
+                yield pa.record_batch([*_probes(chained, n_blocks)], ["block", "bits"])
 
-    def lengthen(self, frequent: pd.Index) -> None:
-        """Moves on to the sequences that are one word longer."""
-        tokens, keys = self.candidates()
-        self.grams = np.full_like(self.grams, -1)
-        self.grams[1:][tokens] = frequent.get_indexer(keys)
-        # No context reaches back into the text before.
-        self.contexts = self.grams[:-1].copy()
-        self.contexts[self._ends[:-1]] = -1
+    probes = sequences.select("key").mapInArrow(probe, "block long, bits long")
+    used = probes.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    blocks = np.zeros(n_blocks, np.int64)
+    blocks[used["block"].to_numpy()] = used["bits"].to_numpy()
+    return blocks
 
 
-def _count(texts: DataFrame, keys_of: Callable[[pa.ListArray], pa.Array], kind: str) -> DataFrame:
-    """The ``count`` of each ``key`` over all texts, summed within tasks before the shuffle."""
+def _may_hold(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places, bits = _probes(hashes, len(blocks))
+    return blocks[places] & bits == bits
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``token`` over all texts, summed within tasks before the shuffle."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _COUNTING_SLICE_BYTES):
-                counts = pc.value_counts(keys_of(_tokenize(batch["text"][part])))
-                yield pa.record_batch(counts.flatten(), ["key", "count"])
+                counts = pc.value_counts(_tokenize(batch["text"][part]).values)
+                yield pa.record_batch(counts.flatten(), ["token", "count"])
 
-    counted = texts.mapInArrow(partial_counts, f"key {kind}, count long")
-    return counted.groupBy("key").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(partial_counts, "token string, count long")
+    return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _count_longer(texts: DataFrame, words: pa.Array, known: Sequence[pd.Index]) -> DataFrame:
-    """Counts the sequences of the next length whose prefix and suffix are both frequent."""
+def _count_sequences(
+    texts: DataFrame,
+    codebook: _Codebook,
+    shorter: np.ndarray,
+    length: int,
+    min_count: int,
+    n_buckets: int,
+) -> DataFrame:
+    """The ``key`` and ``count`` of every sequence of one length that occurs ``min_count`` times.
+
+    Its prefix and suffix then do too, so they are in the filter ``shorter``. Most candidates occur
+    once, so they are shuffled packed, as one row for each bucket of hashes and slice of texts.
+    """
 
-    def keys_of(tokens: pa.ListArray) -> pa.Array:
-        cursor = _Cursor(tokens, words)
-        for frequent in known:
-            cursor.lengthen(frequent)
-        return pa.array(cursor.candidates()[1])
+    def packed(sequences: _Sequences) -> pa.RecordBatch:
+        frequent = _may_hold(shorter, sequences.hashes(length - 1))
+        ends = np.flatnonzero(sequences.fits(length) & frequent & np.roll(frequent, 1))
+        encoded = sequences.keys(ends, length).dictionary_encode()
+        numbers = encoded.indices.to_numpy()
+        buckets = np.empty(len(encoded.dictionary), np.int32)
+        buckets[numbers] = (sequences.hashes(length)[ends] >> 32) % n_buckets
+        order = np.argsort(buckets)
+        used, sizes = np.unique(buckets, return_counts=True)
+        keys = pa.ListArray.from_arrays(offsets_of(sizes), encoded.dictionary.take(order))
+        counts = pa.array(np.bincount(numbers)[order], pa.int32())
+        counts = pa.ListArray.from_arrays(keys.offsets, counts)
+        return pa.record_batch({"bucket": used, "keys": pc.binary_join(keys, "\n"), "n": counts})
 
-    return _count(texts, keys_of, "long")
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _COUNTING_SLICE_BYTES):
+                yield packed(_Sequences(batch["text"][part], codebook))
 
+    def frequent_counts(bucket):
+        keys = pc.list_flatten(pc.split_pattern(bucket["keys"], "\n"))
+        partial = pa.table({"key": keys, "n": pc.list_flatten(bucket["n"])})
+        summed = partial.group_by("key", use_threads=False).aggregate([("n", "sum")])
+        summed = summed.filter(pc.greater_equal(summed["n_sum"], min_count))
+        return pa.table({"key": summed["key"], "count": summed["n_sum"]})
 
-def _frequent(counts: DataFrame, least: int) -> tuple[pa.Array, np.ndarray]:
-    table = counts.where(F.col("count") >= least).toArrow().sort_by("key")
-    return table["key"].combine_chunks(), table["count"].to_numpy()
+    counted = texts.mapInArrow(partial_counts, "bucket int, keys string, n array<int>")
+    return counted.groupBy("bucket").applyInArrow(frequent_counts, "key string, count long")
 
 
-def _smooth_and_test(
-    contexts: np.ndarray,
-    counts: np.ndarray,
-    inherited: np.ndarray,
-    totals: np.ndarray,
-    prior: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The probability of each listed word, and each context's escape factor and verdict.
+def _at_root(root_mass: float) -> Column:
+    """The root's probability of a word, whose ``count`` is null if it is unknown."""
+    return (F.coalesce("count", F.lit(0)) + _ROOT_PSEUDO_COUNT) / root_mass
 
-    The first three arguments give each listed word's context, count and probability at the
-    context's suffix; ``totals`` counts the contexts. Counts are smoothed by ``prior`` observations
-    from the suffix. A context is retained if its Kullback-Leibler divergence from the suffix gains
-    more likelihood than its parameters cost by the Bayesian information criterion.
+
+def _smooth(counts: DataFrame, shorter: DataFrame, length: int, prior: float) -> DataFrame:
+    """Adds each sequence's ``context``, that one's ``total``, and its last word's probabilities.
+
+    ``inherited`` is that at the context's suffix. ``own`` is the count, smoothed by ``prior``
+    observations from there.
     """
+    split = counts.withColumns(
+        {
+            "context": F.substring_index("key", " ", length - 1),
+            "suffix": F.substring_index("key", " ", 1 - length),
+        }
+    )
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
+    contexts = shorter.selectExpr("key AS context", "count AS total")
+    listed = look_up(look_up(split, suffixes, ["suffix"]).drop("suffix"), contexts, ["context"])
+    own = (F.col("count") + prior * F.col("inherited")) / (F.col("total") + prior)
+    return listed.withColumn("own", own)
 
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(totals))
 
-    own = (counts + prior * inherited) / (totals[contexts] + prior)
-    rest = np.maximum(1 - by_context(own), _LEAST_MASS)
-    escapes = rest / np.maximum(1 - by_context(inherited), _LEAST_MASS)
-    divergence = by_context(own * np.log(own / inherited)) + rest * np.log(escapes)
-    retained = 2 * totals * divergence > by_context(None) * np.log(totals)
-    return np.where(retained[contexts], own, inherited), np.where(retained, escapes, 1), retained
+def _retained_contexts(listed: DataFrame) -> DataFrame:
+    """Each ``context`` to retain, with the ``escape`` factor for words that it does not list.
+
+    A context is retained if its Kullback-Leibler divergence from the suffix gains more likelihood
+    than its parameters cost by the Bayesian information criterion.
+    """
+    own, inherited, total = map(F.col, ("own", "inherited", "total"))
+    rest = F.greatest(1 - F.sum(own), F.lit(_LEAST_MASS))
+    escape = rest / F.greatest(1 - F.sum(inherited), F.lit(_LEAST_MASS))
+    divergence = F.sum(own * F.log(own / inherited)) + rest * F.log(escape)
+    retained = 2 * total * divergence > F.count("*") * F.log(total)
+    tested = listed.groupBy("context", total).agg(escape.alias("escape"), retained.alias("keep"))
+    return tested.where("keep").select("context", "escape")
+
+
+def _predictions(listed: DataFrame, retained: DataFrame, length: int) -> DataFrame:
+    """The ``probability`` of each sequence's last word, and its log10 ``gain`` over an escape."""
+    return look_up(listed, retained, ["context"]).selectExpr(
+        "key",
+        f"{length} AS length",
+        "count",
+        "if(escape IS NULL, inherited, own) AS probability",
+        "coalesce(log10(own / (inherited * escape)), 0) AS gain",
+    )
 
 
 def train_suffix_tree(
@@ -173,51 +275,67 @@ def train_suffix_tree(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then an end.
     Null is an empty text, and repeated rows count each time. Contexts have up to ``max_depth``
-    words. A sequence is frequent if it occurs ``min_count`` times and makes ``min_share`` of all
-    tokens; a word that is rare after a context gets its part of what the frequent ones leave.
+    words. A sequence is frequent if it occurs ``min_count`` times, whatever the size of the corpus;
+    a word that is rare after a context gets its part of what the frequent ones leave. Sequences
+    that make ``min_share`` of all tokens are scored without a join, which changes no score.
     """
     if min_share <= 0 or prior <= 0:
         raise ValueError("min_share and prior must be positive")
     texts = docs.select(well_formed(text_col).alias("text"))
-    vocabulary = materialize(_count(texts, lambda tokens: tokens.values, "string"))
+    vocabulary = _store(_count_words(texts))
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     root_mass = n_tokens + _ROOT_PSEUDO_COUNT * (n_distinct + 1)
-    least = max(min_count, math.ceil(min_share * n_tokens))
-
-    words, totals = _frequent(vocabulary, least)
-    root_probabilities = at_root = probabilities = (totals + _ROOT_PSEUDO_COUNT) / root_mass
-    levels: list[Level] = []
-    while len(levels) < max_depth and len(totals):
-        longer = _count_longer(texts, words, [level.grams for level in levels])
-        keys, counts = _frequent(longer, least)
-        contexts, suffixes = np.divmod(keys.to_numpy(), 2**32)
-        probabilities, escapes, retained = _smooth_and_test(
-            contexts, counts, probabilities[suffixes], totals, prior
-        )
-        at_root, totals = at_root[suffixes], counts
-        lifts = np.log10(probabilities / at_root)
-        levels.append(Level(pd.Index(keys.to_numpy()), lifts, np.log10(escapes), retained))
-    tree = SuffixTree(words, root_probabilities, levels)
-    return LanguageModel(tree, vocabulary.toDF("token", "count"), n_tokens, root_mass)
-
-
-def _score_in_tree(tree: SuffixTree, texts: pa.Array) -> tuple:
-    """Each text's size, the root's score for its frequent words, its lift, and its other words."""
-    tokens = _tokenize(texts)
-    offsets = tokens.offsets.to_numpy()
-    cursor = _Cursor(tokens, tree.words)
-    is_rare = cursor.grams[1:] < 0
-    # The number -1 picks the appended neutral value.
-    at_root = np.log10(np.append(tree.root_probabilities, 1))[cursor.grams[1:]]
-    lifts = np.zeros(len(at_root))
-    for level in tree.levels:
-        lifts += np.append(level.escapes, 0)[cursor.contexts]
-        cursor.lengthen(level.grams)
-        listed = np.flatnonzero(cursor.grams[1:] >= 0)
-        lifts[listed] = level.lifts[cursor.grams[1:][listed]]
-    rare = pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], tokens.values.filter(is_rare))
-    sums = (np.add.reduceat(values, offsets[:-1]) for values in (at_root, lifts))
-    return np.diff(offsets), *sums, rare
+    head_count = max(min_count, min_share * n_tokens)
+    n_buckets = max(4 * fixed_partition_count(docs.sparkSession), n_tokens // _TOKENS_PER_BUCKET)
+
+    common = vocabulary.where(F.col("count") >= head_count).toArrow()
+    common = common.sort_by([("count", "descending"), ("token", "ascending")])
+    codebook = _Codebook(common["token"].combine_chunks())
+    keyed = annotate(vocabulary, lambda at: [codebook.shorten(at)], "key string", F.col("token"))
+    words = _store(keyed.select("key", F.lit(1).alias("length"), "count"))
+    levels = [words.withColumns({"probability": _at_root(root_mass), "gain": F.lit(0.0)})]
+    escapes = words.selectExpr("key", "1D AS escape").limit(0)
+    listed = shorter = levels[0].where(F.col("count") >= min_count)
+    for length in range(2, max_depth + 2):
+        known = _bloom_filter(listed)
+        counts = _count_sequences(texts, codebook, known, length, min_count, n_buckets)
+        listed = _store(_smooth(counts, shorter, length, prior))
+        retained = _store(_retained_contexts(listed))
+        levels.append(shorter := _predictions(listed, retained, length))
+        escapes = escapes.union(retained)
+
+    # A context charges its escape wherever it occurs; the gain of a word it lists makes that good.
+    tree = look_up(reduce(DataFrame.union, levels), escapes, ["key"]).selectExpr(
+        "key",
+        "length",
+        "count",
+        "gain + coalesce(log10(escape), 0) AS weight",
+        "escape IS NOT NULL AS retained",
+    )
+    return LanguageModel(_store(tree), codebook, head_count, vocabulary, n_tokens, root_mass)
+
+
+def _score_in_head(
+    sequences: _Sequences, head: pa.RecordBatch, weighted: np.ndarray, longest: int
+) -> tuple:
+    """Each text's size, the head's root score and lift for it, and its other keys by length."""
+    sizes = np.diff(sequences.offsets)
+    ends = [np.arange(sizes.sum())]
+    for length in range(2, longest + 1):
+        may_count = sequences.fits(length) & _may_hold(weighted, sequences.hashes(length))
+        ends.append(np.flatnonzero(may_count))
+    keys = pa.concat_arrays([sequences.keys(at, length) for length, at in enumerate(ends, 1)])
+    texts = np.repeat(np.arange(len(sizes)), sizes)[np.concatenate(ends)]
+    places = pc.index_in(keys, head["key"]).fill_null(-1).to_numpy()
+    # The place -1 picks the appended neutral value.
+    values = (np.append(head[name].to_numpy(), 0)[places] for name in ("at_root", "weight"))
+    sums = [np.bincount(texts, of_keys, len(sizes)) for of_keys in values]
+    left = []
+    for start, stop in pairwise(offsets_of([len(at) for at in ends])):
+        rare = start + np.flatnonzero(places[start:stop] < 0)
+        offsets = offsets_of(np.bincount(texts[rare], minlength=len(sizes)))
+        left.append(pa.ListArray.from_arrays(offsets, keys.take(rare)))
+    return sizes, *sums, *left
 
 
 def score_texts(
@@ -228,30 +346,45 @@ def score_texts(
     The scores are the text's log10 probability at the root alone and under the whole tree. A null
     or empty text is just an end. Rows are scored on their own, so ids may be null or repeated.
     """
-    tree = model.tree
+    is_word = ~F.col("key").contains(" ")
+    at_root = F.when(is_word, F.log10(_at_root(model.root_mass))).otherwise(0.0).alias("at_root")
+    tree, codebook = model.tree.where("length = 1 OR weight != 0"), model.codebook
+    common = tree.where(F.col("count") >= model.head_count).select("key", at_root, "weight")
+    head = pa.record_batch([part.combine_chunks() for part in common.toArrow()], common.columns)
+    weighted = _bloom_filter(tree.where("length > 1"))
+    (longest,) = tree.selectExpr("coalesce(max(length), 1)").first()
+    rare_columns = {length: f"rare_{length}" for length in range(1, longest + 1)}
+    rare_fields = ", ".join(f"{name} array<string>" for name in rare_columns.values())
     scored = annotate(
         docs.select(F.col(id_col).alias("id"), well_formed(text_col).alias("text")),
-        lambda texts: _score_in_tree(tree, texts),
-        "n_tokens long, frequent_score double, lift double, rare array<string>",
+        lambda texts: _score_in_head(_Sequences(texts, codebook), head, weighted, longest),
+        f"n_tokens long, head_score double, lift double, {rare_fields}",
         F.col("text"),
     )
     # Row numbers are only safe to join on once they are stored.
-    rows = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.select("row", F.explode("rare").alias("token"))
-    smoothed = F.coalesce("count", F.lit(0)) + _ROOT_PSEUDO_COUNT
+    rows = _store(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+    def totals_of(length: int) -> DataFrame:
+        rare = rows.select("row", F.explode(rare_columns[length]).alias("key"))
+        found = look_up(rare, tree.where(F.col("length") == length), ["key"])
+        totals = [F.sum("weight").alias("rare_lift")]
+        if length == 1:
+            totals.append(F.count_if(F.col("count").isNull()).alias("n_unknown"))
+            totals.append(F.sum(at_root).alias("rare_score"))
+        return _store(found.groupBy("row").agg(*totals))
+
+    # One length is joined at a time, so that only its shuffle is on disk.
+    parts = [totals_of(length) for length in rare_columns]
     rare_totals = (
-        look_up(rare, model.vocabulary, ["token"])
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
         .groupBy("row")
-        .agg(
-            F.count_if(F.col("count").isNull()).alias("n_unknown"),
-            F.sum(F.log10(smoothed / model.root_mass)).alias("rare_score"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("rare_lift", "n_unknown", "rare_score")))
     )
-    base_score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
+    base_score = F.col("head_score") + F.coalesce("rare_score", F.lit(0.0))
     return rows.join(rare_totals, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
     )

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fleetmetrics.llm import suffix_tree
 from fleetmetrics.llm.queries import language_model_scores
 from fleetmetrics.llm.suffix_tree import END, score_texts, train_suffix_tree
 from tests.llm.texts import (
@@ -68,6 +69,12 @@ def patterned(seed):
     return " ".join(draw.choices(phrases, k=draw.randrange(14)))
 
 
+def verdicts(model):
+    """Whether each frequent context is retained, for each length."""
+    rows = records(model.tree.where("count >= 5"))
+    return [[row["retained"] for row in rows if row["length"] == size] for size in (1, 2, 3)]
+
+
 @pytest.fixture(scope="module")
 def training():
     return [patterned(seed) for seed in range(500)] + ODD_TEXTS
@@ -80,9 +87,10 @@ def model(spark, training):
 
 def test_scores_equal_a_plain_tree(spark, training, model):
     plain = PlainTree(training)
-    retained = [level.retained.sum() for level in model.tree.levels]
+    levels = verdicts(model)
+    retained = [sum(level) for level in levels]
     assert retained == [sum(len(node) == size for node in plain.nodes) for size in (1, 2, 3)]
-    assert all(retained) and not any(level.retained.all() for level in model.tree.levels)
+    assert all(retained) and not any(all(level) for level in levels)
 
     long_text = " ".join(patterned(seed) for seed in range(10_000))
     texts = dict(enumerate([*map(patterned, range(450, 600)), *ODD_TEXTS, "d c b a", long_text]))
@@ -90,10 +98,22 @@ def test_scores_equal_a_plain_tree(spark, training, model):
     assert found == pytest.approx({key: plain.score(text) for key, text in texts.items()})
 
 
+@pytest.mark.parametrize(("min_share", "full_filters"), [(0.02, False), (1.0, True)])
+def test_sequences_outside_the_head_count_in_full(
+    spark, training, monkeypatch, min_share, full_filters
+):
+    if full_filters:
+        monkeypatch.setattr(suffix_tree, "_MOST_FILTER_BLOCKS", 1)
+    texts = dict(enumerate([*training, *["a seldom heard phrase"] * 5]))
+    docs, plain = documents(spark, texts), PlainTree(texts.values())
+    found = by_id(score_texts(docs, train_suffix_tree(docs, min_share=min_share)), "score")
+    assert found == pytest.approx({key: plain.score(text) for key, text in texts.items()})
+
+
 def test_independent_words_retain_almost_no_context(spark):
     docs = documents(spark, {seed: prose(seed, 3000, vocabulary=8) for seed in range(10)})
-    levels = train_suffix_tree(docs).tree.levels
-    assert sum(level.retained.sum() for level in levels) <= 2 < len(levels[-1].retained)
+    levels = verdicts(train_suffix_tree(docs))
+    assert sum(sum(level) for level in levels) <= 2 < len(levels[-1])
 
 
 def test_the_sample_has_exact_base_scores_and_gains_when_held_out(spark, corpus_dir, sample_texts):
@@ -113,10 +133,10 @@ def test_the_sample_has_exact_base_scores_and_gains_when_held_out(spark, corpus_
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
-def test_the_tree_is_bounded_and_the_vocabulary_is_whole(spark):
+def test_the_head_is_bounded_and_the_vocabulary_is_whole(spark):
     docs = documents(spark, {1: "the " * 5000 + prose(1, 20_000, vocabulary=500)})
     bounded = train_suffix_tree(docs, min_share=0.01)
-    assert bounded.tree.words.to_pylist() == ["the"] and bounded.vocabulary.count() == 502
+    assert bounded.codebook.words.to_pylist() == ["the"] and bounded.vocabulary.count() == 502
     assert by_id(score_texts(docs, bounded), "n_known") == {1: 25_001}
 
 
