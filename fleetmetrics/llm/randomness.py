@@ -12,6 +12,20 @@ from typing import NamedTuple
 # Below this, a string is not random however long it is.
 _LEAST_P_VALUE = 1e-6
 
+# A rough model of words and names: how often each kind of character follows each other kind, how
+# often a vowel follows a consonant and a vowel, and how common each letter is.
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, "+/-_")
+_NEXT_KIND = ((82, 8, 3, 7), (50, 42, 4, 4), (10, 10, 70, 10), (55, 25, 10, 10))
+_NEXT_IS_VOWEL = (0.6, 0.2)
+_VOWELS = dict(zip("aeiouy", (85, 120, 75, 70, 35, 12), strict=True))
+_CONSONANTS = dict(
+    zip(
+        "bcdfghjklmnpqrstvwxz",
+        (15, 33, 42, 17, 20, 28, 4, 10, 45, 28, 72, 23, 3, 65, 68, 72, 13, 10, 4, 6),
+        strict=True,
+    )
+)
+
 
 class Encoding(NamedTuple):
     """An alphabet in which keys are written, split into its kinds of character."""
@@ -99,13 +113,41 @@ def battery(token: str, encoding: Encoding) -> float:
     return _chi_squared_tail(-2 * math.log(product), 2 * len(p_values)) if product else 0.0
 
 
+def _ordinary_weight(before: str, char: str) -> float:
+    """How readily ``char`` follows ``before`` in a word or name."""
+    last, kind = (next(n for n, kind in enumerate(_KINDS) if one in kind) for one in (before, char))
+    if not char.isalpha():
+        return _NEXT_KIND[last][kind] / len(_KINDS[kind])
+    vowel = _NEXT_IS_VOWEL[before.lower() in _VOWELS]
+    share, letters = (vowel, _VOWELS) if char.lower() in _VOWELS else (1 - vowel, _CONSONANTS)
+    return _NEXT_KIND[last][kind] * share * letters[char.lower()] / sum(letters.values())
+
+
+def _step_bits(alphabet: str) -> dict[str, dict[str, float]]:
+    """The log2 odds of each character after each other, in a random string over an ordinary one."""
+    steps = {}
+    for before in alphabet:
+        weights = {char: _ordinary_weight(before, char) for char in alphabet}
+        mean = sum(weights.values()) / len(alphabet)
+        steps[before] = {char: math.log2(mean / weight) for char, weight in weights.items()}
+    return steps
+
+
+_STEP_BITS = {encoding.alphabet: _step_bits(encoding.alphabet) for encoding in ENCODINGS}
+
+
 def evidence_bits(token: str, encoding: Encoding) -> float:
-    """The log2 of an e-value against ``token`` being ordinary text.
+    """The log2 of an e-value against ``token`` being ordinary text, as the mean of two.
 
     Ordinary text passes the battery often when short and exponentially less often when long. A
-    p-value divided by the mean that ordinary text reaches at that length thus averages 1 at most.
+    p-value divided by the mean that ordinary text reaches at that length thus averages 1 at most,
+    but leaves a short key only a few bits. The other e-value is the likelihood ratio of random to
+    ordinary spelling, discounted by the same p-value.
     """
     p_value = battery(token, encoding)
     if p_value < _LEAST_P_VALUE:
         return -math.inf
-    return math.log2(p_value) + encoding.decay * len(token)
+    steps = _STEP_BITS[encoding.alphabet]
+    spelling = sum(steps[before][char] for before, char in pairwise(token))
+    low, high = sorted((encoding.decay * len(token), spelling))
+    return math.log2(p_value) + high + math.log2((1 + 2 ** (low - high)) / 2)

@@ -1,15 +1,15 @@
 """Finds credentials in texts: by known shapes, and as strings that test as random.
 
 Among billions of ordinary strings, many pass any test by chance. So a first pass tests every
-candidate of the corpus and sets the evidence that each encoding and length needs, and a second pass
-reports the strings that reach it. Only a histogram of the evidence is shuffled.
+distinct candidate of the corpus and sets the evidence that each encoding and length needs, and a
+second pass reports the strings that reach it. Only their digests and evidence are shuffled.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -48,6 +48,7 @@ class _Tested(NamedTuple):
 
     row: int
     span: _Span
+    token: str
     family: str
     evidence: float
 
@@ -70,23 +71,28 @@ def _test_candidates(texts: pa.Array, min_length: int) -> Iterator[_Tested]:
             yield _Tested(
                 row,
                 _span(encoding.name, match),
+                token,
                 family=f"{encoding.name}/{len(token).bit_length()}",
                 evidence=math.floor(bits * _GRADES_PER_BIT) / _GRADES_PER_BIT,
             )
 
 
 def _all_evidence(docs: DataFrame, min_length: int, text_col: str) -> DataFrame:
-    """The ``count`` of candidates by ``family`` and ``evidence``, for each batch of texts."""
+    """The ``count`` of distinct candidates by ``family`` and ``evidence``."""
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tested = _test_candidates(batch["text"], min_length)
-            if counts := Counter((candidate.family, candidate.evidence) for candidate in tested):
-                columns = [*map(list, zip(*counts, strict=True)), list(counts.values())]
-                yield pa.record_batch(columns, ["family", "evidence", "count"])
+            distinct = {
+                (hashlib.blake2b(token.encode(), digest_size=16).digest(), family, evidence)
+                for _, _, token, family, evidence in _test_candidates(batch["text"], min_length)
+            }
+            if distinct:
+                columns = list(map(list, zip(*distinct, strict=True)))
+                yield pa.record_batch(columns, ["digest", "family", "evidence"])
 
     texts = docs.select(well_formed(text_col).alias("text"))
-    return texts.mapInArrow(grade, "family string, evidence double, count long")
+    graded = texts.mapInArrow(grade, "digest binary, family string, evidence double")
+    return graded.distinct().groupBy("family", "evidence").count()
 
 
 def discovery_thresholds(candidates: DataFrame, rate: float) -> dict[str, float]:
@@ -94,7 +100,7 @@ def discovery_thresholds(candidates: DataFrame, rate: float) -> dict[str, float]
 
     A row gives a ``count`` of candidates with one ``family`` and ``evidence``, in bits. A family in
     which nothing can be accepted is left out. This is the Benjamini-Hochberg procedure for e-values
-    (Wang and Ramdas, 2022), which holds however the candidates depend on each other, as copies do.
+    (Wang and Ramdas, 2022), which holds however the candidates depend on each other.
     """
     family = Window.partitionBy("family")
     n_accepted = F.sum("count").over(family.orderBy(F.desc("evidence")))
@@ -131,7 +137,7 @@ def find_secrets(
 
     Each secret in `SHAPES` is a find. Besides, each run of ``min_length`` or more characters of an
     encoding is tested for randomness. These are accepted at ``false_discovery_rate`` among all of
-    their encoding and of similar length in ``docs``, where repeated rows count each time. They have
+    their encoding and of similar length in ``docs``, where a repeated string counts once. They have
     the encoding as their kind, and are left out if they lie inside a known shape. Finds are ordered
     by start, then as `SHAPES` lists them. A null or empty text has none.
     """
@@ -145,7 +151,7 @@ def find_secrets(
             for row, match in _search(texts, pattern):
                 if len(match[1]) >= least:
                     found[row].append(_span(kind, match))
-        for row, span, family, evidence in _test_candidates(texts, min_length):
+        for row, span, _, family, evidence in _test_candidates(texts, min_length):
             if evidence >= needed.get(family, math.inf):
                 found[row].append(span)
         return [[list(_in_order(spans)) for spans in found]]

@@ -142,11 +142,36 @@ def test_thresholds_equal_a_ranking_of_all_candidates(spark):
     assert thresholds(spark, families) == expected and 0 < len(expected) < len(families)
 
 
+def evidence_of(key):
+    return randomness.evidence_bits(key, randomness.infer_encoding(key))
+
+
 def test_ordinary_strings_elsewhere_raise_the_bar_for_their_family_only(spark):
+    def doubtful_key(**shape):
+        keys = (made_up_key(seed, **shape) for seed in range(10_000))
+        return next(key for key in keys if 6 < evidence_of(key) < 15)
+
     keys = [made_up_key(1, length=24), made_up_key(1), made_up_key(1, "0123456789ABCDEF", 24)]
+    keys += [doubtful_key(length=24), doubtful_key()]
+    keys += [doubtful_key(alphabet="0123456789ABCDEF", length=24)]
     names = [f"NumberOfOpenConnections{number}" for number in range(2000)]
-    assert [len(spans) for spans in scan(spark, keys)] == [1, 1, 1]
-    assert [len(spans) for spans in scan(spark, keys + names)] == [0, 1, 1] + [0] * len(names)
+    assert [len(spans) for spans in scan(spark, keys)] == [1] * 6
+    found = [len(spans) for spans in scan(spark, keys + names)]
+    assert found == [1, 1, 1, 0, 1, 1] + [0] * len(names)
+
+
+def test_copies_of_one_string_count_once(spark):
+    keys = (made_up_key(seed, length=20) for seed in range(1000))
+    key = next(key for key in keys if 6 < evidence_of(key) < 10)
+    found = scan(spark, [key, *["NumberOfOpenConnections"] * 5000])
+    assert found == [[("base62", 0, 20)]] + [[]] * 5000
+
+
+@pytest.mark.parametrize("encoding", randomness.ENCODINGS, ids=lambda encoding: encoding.name)
+def test_the_shortest_keys_can_reach_the_bar(encoding):
+    bits = [evidence_of(made_up_key(seed, encoding.alphabet, 20)) for seed in range(1000)]
+    assert sum(evidence >= math.log2(1 / 0.05) for evidence in bits) > 850
+    assert sum(evidence >= math.log2(1000 / 0.05) for evidence in bits) > 350
 
 
 def test_odd_tables(spark):
