@@ -64,17 +64,32 @@ def _span(kind: str, match: re.Match) -> _Span:
     return _Span(kind, *match.span(), value_start=match.start(1))
 
 
+def _candidates(texts: pa.Array, min_length: int) -> Iterator[tuple[int, re.Match]]:
+    """Each maximal run of base64, of base64url, and of letters and digits alone, once.
+
+    In a URL, a path or a name, the symbols of these encodings also part a key from its neighbours.
+    """
+    any_run, *patterns = (
+        rf"([A-Za-z0-9{symbols}]{{{min_length},}})={{0,2}}" for symbols in ("+/_-", "+/", "_-", "")
+    )
+    parts = [re.compile(pattern) for pattern in patterns]
+    for row, run in _search(texts, any_run):
+        matches = (match for part in parts for match in part.finditer(run.string, *run.span()))
+        for match in {match.span(): match for match in matches}.values():
+            yield row, match
+
+
 def _test_candidates(texts: pa.Array, min_length: int) -> Iterator[_Tested]:
-    for row, match in _search(texts, rf"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}"):
-        if encoding := infer_encoding(token := match[1]):
-            bits = min(max(evidence_bits(token, encoding), 0), _MOST_BITS)
-            yield _Tested(
-                row,
-                _span(encoding.name, match),
-                token,
-                family=f"{encoding.name}/{len(token).bit_length()}",
-                evidence=math.floor(bits * _GRADES_PER_BIT) / _GRADES_PER_BIT,
-            )
+    for row, match in _candidates(texts, min_length):
+        encoding = infer_encoding(token := match[1])
+        bits = min(max(evidence_bits(token, encoding), 0), _MOST_BITS)
+        yield _Tested(
+            row,
+            _span(encoding.name, match),
+            token,
+            family=f"{encoding.name}/{len(token).bit_length()}",
+            evidence=math.floor(bits * _GRADES_PER_BIT) / _GRADES_PER_BIT,
+        )
 
 
 def _all_evidence(docs: DataFrame, min_length: int, text_col: str) -> DataFrame:
@@ -116,9 +131,10 @@ def discovery_thresholds(candidates: DataFrame, rate: float) -> dict[str, float]
 
 
 def _in_order(spans: list[_Span]) -> Iterator[_Span]:
-    """Sorts spans, leaving out random strings that a known shape already covers."""
+    """Sorts spans, leaving out random strings that a known shape or a longer one covers."""
     covered_to = 0
-    for span in sorted(spans, key=lambda span: span.start):
+    ranked = sorted(spans, key=lambda at: (at.start, -math.inf if at.kind in SHAPES else -at.end))
+    for span in ranked:
         if span.kind in SHAPES or span.end > covered_to:
             yield span
         covered_to = max(covered_to, span.end)
@@ -136,10 +152,12 @@ def find_secrets(
     ``value_start``; mask from there to keep the name readable.
 
     Each secret in `SHAPES` is a find. Besides, each run of ``min_length`` or more characters of an
-    encoding is tested for randomness. These are accepted at ``false_discovery_rate`` among all of
-    their encoding and of similar length in ``docs``, where a repeated string counts once. They have
-    the encoding as their kind, and are left out if they lie inside a known shape. Finds are ordered
-    by start, then as `SHAPES` lists them. A null or empty text has none.
+    encoding is tested for randomness, also within a URL, a path or a name. These are accepted at
+    ``false_discovery_rate`` among all of their encoding and of similar length in ``docs``, where a
+    repeated string counts once. They have the encoding as their kind, and are left out if they lie
+    inside another find. A symbol may belong to a key or stand beside it, so finds can overlap and
+    take in a neighbouring word. They are ordered by start, then as `SHAPES` lists them. A null or
+    empty text has none.
     """
     if min_length < 2 or not 0 < false_discovery_rate < 1:
         raise ValueError("min_length must be 2 or more, and the rate between 0 and 1")

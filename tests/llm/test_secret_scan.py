@@ -90,6 +90,24 @@ def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     assert not any(scan(spark, [*ORDINARY, " ".join(ORDINARY)]))
 
 
+def test_keys_inside_urls_and_paths(spark):
+    plain, left, right = made_up_key(1), made_up_key(2, length=19), made_up_key(3, length=19)
+    places = [
+        ("https://example.com/api/web-hooks/", plain, "?x=1"),
+        ("é my_bucket/", plain, ""),
+        ("https://example.com/reset/", f"{left}-_{right}", "/confirm"),
+        ("backup-", f"{left}+/{right}==", " and more"),
+        ("https://example.com/" + "services/incoming/" * 6, plain, "/messages"),
+    ]
+    *found, ordinary = scan(spark, [*map("".join, places), f"my_bucket/web-hooks/{ORDINARY[2]}"])
+    for (before, key, _), spans in zip(places, found, strict=True):
+        first, last = len(before), len(before + key)
+        ((_, start, end),) = (span for span in spans if span[1] <= first and last <= span[2])
+        assert start >= first - len("bucket/") and end == last
+        assert all(span[1] < last and first < span[2] for span in spans)
+    assert ordinary == []
+
+
 def test_a_key_at_the_end_of_a_very_long_text(spark):
     text = f"{prose(1, 600_000)} {made_up_key(1)}"
     assert scan(spark, [text]) == [[("base62", len(text) - 40, len(text))]]
