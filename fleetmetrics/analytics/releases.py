@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import is_finite
+from fleetmetrics.functions.times import HOUR, period_number
 from fleetmetrics.operators.joins import look_up
 from fleetmetrics.operators.quantiles import value_timeline
-from fleetmetrics.operators.registry import collect_registry
+from fleetmetrics.operators.registry import SERIES, collect_registry
 from fleetmetrics.operators.timelines import Timeline, running, total, with_previous
+from fleetmetrics.session import task_count
 from fleetmetrics.storage.scratch import materialize
 
 _DEPLOYMENT = ("driver", "cluster_id")
 _RUN = (*_DEPLOYMENT, "run_label")
 _METRIC = ("sample_name", "quantile")
+_COMPARISON = (*_RUN, "previous_label", *_METRIC)
 
+# A run with more values than this of one metric is ranked in bands, by many tasks.
+VALUES_PER_TASK = 400_000
 
-def _histograms(readings: DataFrame, reporters: DataFrame) -> DataFrame:
-    """How often each run had each ``value`` of each gauge or quantile, and when first."""
+
+def _hourly_values(readings: DataFrame, reporters: DataFrame) -> DataFrame:
+    """The ``values`` of each series' gauge or quantile in each hour, their run and first time."""
     runs = reporters.where("driver IS NOT NULL").selectExpr(
         "reporter_id",
         "driver",
@@ -27,13 +33,44 @@ def _histograms(readings: DataFrame, reporters: DataFrame) -> DataFrame:
     )
     samples = collect_registry(readings, kinds=["gauge", "counter", "histogram", "timer"])
     levels = samples.where("metric_type = 'gauge' OR quantile IS NOT NULL")
+    packed = (
+        levels.where(is_finite("sample_value"))
+        .groupBy(*SERIES, *_METRIC, period_number("ts", HOUR))
+        .agg(F.collect_list("sample_value").alias("values"), F.min("ts").alias("ts"))
+        .select("reporter_id", *_METRIC, "values", "ts")
+    )
+    return look_up(packed, runs, ["reporter_id"], "inner").drop("reporter_id")
+
+
+def _histograms(packed: DataFrame) -> DataFrame:
+    """How often a comparison's ``own`` run and the ``other`` had each ``value``."""
     return (
-        look_up(levels.where(is_finite("sample_value")), runs, ["reporter_id"], "inner")
-        .groupBy(*_RUN, *_METRIC, F.col("sample_value").alias("value"))
-        .agg(F.count("*").alias("weight"), F.min("ts").alias("ts"))
+        packed.withColumn("value", F.explode("values"))
+        .groupBy(*_COMPARISON, "value")
+        .agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
     )
 
 
+def _ranked_whole(packed: DataFrame, tasks: int) -> DataFrame:
+    """Running and total counts of small comparisons, whose values are only shuffled packed."""
+    rising = Window.partitionBy(*_COMPARISON).orderBy("value")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _histograms(packed.repartition(tasks, *_COMPARISON)).select(
+        *_COMPARISON,
+        "value",
+        *(F.sum(side).over(so_far).alias(side) for side in ("own", "other")),
+        *(F.sum(side).over(whole).alias(f"n_{side}") for side in ("own", "other")),
+    )
+
+
+def _ranked_in_bands(packed: DataFrame) -> DataFrame:
+    """The same for comparisons of any size."""
+    ranks = {"own": total(F.col("own")), "other": total(F.col("other"))}
+    totals = {"n_own": "own", "n_other": "other"}
+    return running(_histograms(packed), value_timeline(_COMPARISON, "value"), ranks, final=totals)
+
+
 def _median(rank: str, count: str) -> str:
     """An aggregate over ranked values, null if there are none. Halving first cannot overflow."""
     lower = f"min(value) FILTER (WHERE 2 * {rank} >= {count})"
@@ -41,32 +78,10 @@ def _median(rank: str, count: str) -> str:
     return f"{lower} / 2 + {upper} / 2"
 
 
-def run_comparison(readings: DataFrame, reporters: DataFrame) -> DataFrame:
-    """Each run's median of each gauge and quantile, beside that of the run before it.
-
-    A run is the reporters with one driver, cluster and job id, or application id for lack of one.
-    ``shift`` is the Kolmogorov-Smirnov distance between the two runs' values. Copies count once.
-    """
-    histograms = materialize(_histograms(readings, reporters))
-    starts = histograms.groupBy(*_RUN).agg(F.min("ts").alias("ts"))
-    launches = with_previous(starts, Timeline(_DEPLOYMENT, ["ts", "run_label"]), "run_label")
-    launches = materialize(launches.selectExpr(*_RUN, "previous.run_label AS previous_label"))
-
-    own = look_up(histograms, launches, _RUN).selectExpr("*", "weight AS own", "0L AS other")
-    earlier = histograms.withColumnRenamed("run_label", "previous_label")
-    handed_on = look_up(earlier, launches, [*_DEPLOYMENT, "previous_label"], "inner")
-    key = (*_RUN, "previous_label", *_METRIC)
-    both = (
-        own.unionByName(handed_on.selectExpr("*", "0L AS own", "weight AS other"))
-        .groupBy(*key, "value")
-        .agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
-    )
-    ranks = {"own": total(F.col("own")), "other": total(F.col("other"))}
-    totals = {"n_own": "own", "n_other": "other"}
+def _compared(ranked: DataFrame) -> DataFrame:
     return (
-        running(both, value_timeline(key, "value"), ranks, final=totals)
-        .where("n_own > 0")
-        .groupBy(*key)
+        ranked.where("n_own > 0")
+        .groupBy(*_COMPARISON)
         .agg(
             F.max("n_own").alias("samples"),
             F.expr(_median("own", "n_own")).alias("median_value"),
@@ -75,3 +90,38 @@ def run_comparison(readings: DataFrame, reporters: DataFrame) -> DataFrame:
             F.expr("max(abs(own / n_own - try_divide(other, n_other))) AS shift"),
         )
     )
+
+
+def run_comparison(readings: DataFrame, reporters: DataFrame) -> DataFrame:
+    """Each run's median of each gauge and quantile, beside that of the run before it.
+
+    A run is the reporters with one driver, cluster and job id, or application id for lack of one.
+    ``shift`` is the Kolmogorov-Smirnov distance between the two runs' values. Copies count once.
+    """
+    values = materialize(_hourly_values(readings, reporters))
+    starts = materialize(
+        values.groupBy(*_RUN, *_METRIC)
+        .agg(F.min("ts").alias("ts"), F.sum(F.size("values")).alias("size"))
+        .groupBy(*_RUN)
+        .agg(
+            F.min("ts").alias("ts"),
+            F.sum("size").alias("size"),
+            (F.max("size") > VALUES_PER_TASK).alias("large"),
+        )
+    )
+    n_values, any_large = starts.selectExpr("coalesce(sum(size), 0)", "any(large)").first()
+    in_order = Timeline(_DEPLOYMENT, ["ts", "run_label"])
+    launches = materialize(
+        with_previous(starts, in_order, "run_label", "large").selectExpr(
+            *_RUN, "previous.run_label AS previous_label", "large OR previous.large AS large"
+        )
+    )
+
+    own = look_up(values, launches, _RUN).selectExpr("*", "1L AS own", "0L AS other")
+    earlier = values.withColumnRenamed("run_label", "previous_label")
+    handed_on = look_up(earlier, launches, [*_DEPLOYMENT, "previous_label"], "inner")
+    both = own.unionByName(handed_on.selectExpr("*", "0L AS own", "1L AS other"))
+    is_large = F.col("large").eqNullSafe(True)
+    tasks = task_count(readings.sparkSession, n_values, VALUES_PER_TASK)
+    small = _compared(_ranked_whole(both.where(~is_large), tasks))
+    return small.union(_compared(_ranked_in_bands(both.where(is_large)))) if any_large else small

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -56,6 +57,12 @@ def fixed_partition_count(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+def task_count(spark: SparkSession, size: int, size_per_task: int) -> int:
+    """How many partitions give each task a bounded part of some work, and every core a task."""
+    cores = min(fixed_partition_count(spark), spark.sparkContext.defaultParallelism)
+    return max(cores, math.ceil(size / size_per_task))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Changes some of a session's settings for the length of a block."""
