@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.numbers import is_finite
 from fleetmetrics.functions.times import HOUR, MINUTE, period_number, period_start
 from fleetmetrics.operators.grouping import Rollup
-from fleetmetrics.operators.registry import to_samples, usable_readings, with_family
+from fleetmetrics.operators.registry import distinct_readings, to_samples, with_family
 from fleetmetrics.sources.tables import read_table
 from fleetmetrics.storage.kept_table import KeptTable, by_hour
 from fleetmetrics.storage.loads import arrived_in, changed_hours
@@ -31,7 +31,7 @@ def _buckets_by_load(readings: DataFrame) -> DataFrame:
     """What each ``arrival_hour`` adds to each bucket."""
     arrived = readings.withColumn("arrival_hour", period_number("received_at", HOUR))
     return (
-        to_samples(with_family(usable_readings(arrived, keep=["arrival_hour"]).distinct()))
+        to_samples(with_family(distinct_readings(arrived, keep=["arrival_hour"])))
         .where(is_finite("sample_value"))
         .withColumn("bucket_start", period_start("ts", BUCKET_SECONDS))
         .selectExpr(

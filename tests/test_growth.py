@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.analytics import releases
 from fleetmetrics.cli import QUERIES
+from fleetmetrics.jobs import downsample
 from fleetmetrics.session import changed_settings
 from tests import support
 from tests.support import assert_same, gauge, stated, write_tables
@@ -72,3 +73,10 @@ def test_large_and_small_runs_are_compared_alike(spark, tmp_path, monkeypatch):
     banded = frames_passed_to(monkeypatch, releases, "_ranked_in_bands")
     assert_same(QUERIES["run_comparison"](spark, folder), stated(folder, "run_comparison"))
     assert {row.run_label for row in banded[0].collect()} == {"2", "3"}
+
+
+def test_a_bucket_is_rolled_up_where_its_readings_are(unmerged, steady_dir, monkeypatch):
+    named = frames_passed_to(monkeypatch, downsample, "to_samples")
+    rollup = downsample.downsample_merge(unmerged, steady_dir)
+    support.assert_rows(rollup, "samples latest_value", [(300, 299)] * 3)
+    assert most_tasks_of_a_series(named[0]) == 1
