@@ -9,6 +9,10 @@ from fleetmetrics.functions.addresses import GROUP, label_pairs, url_ok, url_par
 from fleetmetrics.functions.evaluation import evaluated_once
 from fleetmetrics.functions.numbers import DECIMAL_NUMBER
 from fleetmetrics.operators.reports import PUSHED_SAMPLE
+from fleetmetrics.session import task_count
+
+# Split into lines that each carry their push's labels, payloads take about twenty times their size.
+PAYLOAD_BYTES_PER_TASK = 4 * 2**20
 
 # The three kinds of line in a body.
 _HELP_LINE = r"(?s)^# HELP ([^ ]+) (.*)"
@@ -40,8 +44,13 @@ def push_targets(push_log: DataFrame) -> DataFrame:
 
 
 def distinct_pushes(push_log: DataFrame) -> DataFrame:
-    """Each push once, partitioned by ``push_id`` so that `pushed_samples` needs no shuffle."""
-    return push_log.dropDuplicates(["push_id"])
+    """Each push once, partitioned by ``push_id`` so that `pushed_samples` needs no shuffle.
+
+    The payloads are measured now, so that a task's share does not grow with the log.
+    """
+    (size,) = push_log.selectExpr("coalesce(sum(octet_length(payload)), 0)").first()
+    tasks = task_count(push_log.sparkSession, size, PAYLOAD_BYTES_PER_TASK)
+    return push_log.repartition(tasks, "push_id").dropDuplicates(["push_id"])
 
 
 def _nearest_above(value: Column, *within: str) -> Column:

@@ -7,6 +7,7 @@ from fleetmetrics.analytics import releases
 from fleetmetrics.cli import QUERIES
 from fleetmetrics.jobs import downsample
 from fleetmetrics.session import changed_settings
+from fleetmetrics.sources import push_log
 from tests import support
 from tests.support import assert_same, gauge, stated, write_tables
 
@@ -80,3 +81,16 @@ def test_a_bucket_is_rolled_up_where_its_readings_are(unmerged, steady_dir, monk
     rollup = downsample.downsample_merge(unmerged, steady_dir)
     support.assert_rows(rollup, "samples latest_value", [(300, 299)] * 3)
     assert most_tasks_of_a_series(named[0]) == 1
+
+
+def test_more_payload_is_parsed_by_more_tasks(spark, tmp_path, monkeypatch, widest_stage):
+    body = "# TYPE a gauge\na 1\n"
+    monkeypatch.setattr(push_log, "PAYLOAD_BYTES_PER_TASK", 2 * len(body))
+    pushes = [
+        {"push_id": number, "ts": support.at(0), "url": f"http://gw/metrics/job/{number}"}
+        | {"payload": body if number else "a 1\n", "http_status": 202}
+        for number in range(24)
+    ]
+    conflicts = QUERIES["family_conflicts"](spark, write_tables(tmp_path, push_log=pushes))
+    support.assert_rows(conflicts, "group_count deviating_groups", [(24, 1)])
+    assert widest_stage() == 12
