@@ -8,6 +8,7 @@ from fleetmetrics.cli import QUERIES
 from fleetmetrics.jobs import downsample
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
+from fleetmetrics.sources.tables import read_table
 from tests import support
 from tests.support import assert_same, gauge, stated, write_tables
 
@@ -94,3 +95,10 @@ def test_more_payload_is_parsed_by_more_tasks(spark, tmp_path, monkeypatch, wide
     conflicts = QUERIES["family_conflicts"](spark, write_tables(tmp_path, push_log=pushes))
     support.assert_rows(conflicts, "group_count deviating_groups", [(24, 1)])
     assert widest_stage() == 12
+
+
+def test_held_samples_are_the_same_in_small_tasks(spark, awkward_dir, monkeypatch, widest_stage):
+    (size,) = read_table(spark, awkward_dir, "push_log").selectExpr("sum(len(payload))").first()
+    monkeypatch.setattr(push_log, "PAYLOAD_BYTES_PER_TASK", size // 12)
+    assert_same(QUERIES["held_samples"](spark, awkward_dir), stated(awkward_dir, "held_samples"))
+    assert widest_stage() >= 12
