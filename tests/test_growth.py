@@ -9,6 +9,7 @@ from fleetmetrics.jobs import downsample
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
 from fleetmetrics.sources.tables import read_table
+from fleetmetrics.streaming.catalog import STREAM_JOBS
 from tests import support
 from tests.support import assert_same, gauge, stated, write_tables
 
@@ -102,3 +103,12 @@ def test_held_samples_are_the_same_in_small_tasks(spark, awkward_dir, monkeypatc
     monkeypatch.setattr(push_log, "PAYLOAD_BYTES_PER_TASK", size // 12)
     assert_same(QUERIES["held_samples"](spark, awkward_dir), stated(awkward_dir, "held_samples"))
     assert widest_stage() >= 12
+
+
+def test_the_archive_remembers_many_readings_in_a_row_of_state(spark, steady_dir, tmp_path):
+    STREAM_JOBS["sample_archive"].run(spark, steady_dir, str(tmp_path))
+    odd = [gauge(1, "a", "NaN", seq=2**62 + 1), gauge(1, "a", "-Infinity", seq=2**62 + 2)]
+    write_tables(steady_dir, readings=[gauge(7, "a", 7), *odd, *odd])
+    archive = STREAM_JOBS["sample_archive"].run(spark, steady_dir, str(tmp_path))
+    assert_same(archive, stated(steady_dir, "stream_sample_archive"))
+    assert spark.read.load(f"{tmp_path}/archive.checkpoint", "statestore").count() <= 3
