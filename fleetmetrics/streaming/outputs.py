@@ -17,6 +17,7 @@ from fleetmetrics.operators.grouping import first_per_key, newest_first
 from fleetmetrics.session import changed_settings, fixed_partition_count
 from fleetmetrics.storage import folders
 from fleetmetrics.storage.kept_table import KeptTable, Split
+from fleetmetrics.storage.splits import read_in_small_splits, small_splits
 from fleetmetrics.streaming.change_sink import change_writer
 
 # Changes are compacted once for each span of this many micro-batches.
@@ -77,7 +78,7 @@ class Logged:
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return spark.range(0).select(*nulls).limit(0)
-        return spark.read.schema(schema).parquet(*paths)
+        return read_in_small_splits(spark, schema, *paths)
 
 
 @dataclass(frozen=True)
@@ -130,12 +131,12 @@ def catch_up(*outputs: Appended | Logged) -> None:
     settings["spark.sql.shuffle.partitions"] = str(fixed_partition_count(spark))
     queries = []
     try:
-        with changed_settings(spark, settings):
+        with changed_settings(spark, settings | small_splits(spark)):
             for output in outputs:
                 writer = output.writer().trigger(availableNow=True)
                 queries.append(writer.start(checkpointLocation=f"{output.path}.checkpoint"))
-        for query in queries:
-            query.awaitTermination()
+            for query in queries:
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()

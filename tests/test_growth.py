@@ -9,6 +9,7 @@ from fleetmetrics.jobs import downsample
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
 from fleetmetrics.sources.tables import read_table
+from fleetmetrics.storage import splits
 from fleetmetrics.streaming.catalog import STREAM_JOBS
 from tests import support
 from tests.support import assert_same, gauge, stated, write_tables
@@ -112,3 +113,10 @@ def test_the_archive_remembers_many_readings_in_a_row_of_state(spark, steady_dir
     archive = STREAM_JOBS["sample_archive"].run(spark, steady_dir, str(tmp_path))
     assert_same(archive, stated(steady_dir, "stream_sample_archive"))
     assert spark.read.load(f"{tmp_path}/archive.checkpoint", "statestore").count() <= 3
+
+
+def test_changes_are_ranked_in_small_splits(spark, steady_dir, tmp_path, monkeypatch, widest_stage):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 256)
+    snapshots = STREAM_JOBS["periodic_snapshots"].run(spark, steady_dir, str(tmp_path))
+    assert_same(snapshots, stated(steady_dir, "stream_periodic_snapshots"))
+    assert widest_stage() > 10
