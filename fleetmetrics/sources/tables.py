@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetmetrics.storage import folders
+from fleetmetrics.storage.splits import read_in_small_splits
 
 SCHEMAS = {
     # One metrics sink or query listener in one process, with its label settings.
@@ -64,6 +65,9 @@ SCHEMAS = {
         confirmed boolean""",
 }
 
+# These repeat the same long names over and over, so small files hold very many rows.
+_DENSE_TABLES = ("readings", "push_log")
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -76,6 +80,8 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table under its declared schema."""
+    if table in _DENSE_TABLES:
+        return read_in_small_splits(spark, SCHEMAS[table], table_path(folder, table))
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 

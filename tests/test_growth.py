@@ -120,3 +120,13 @@ def test_changes_are_ranked_in_small_splits(spark, steady_dir, tmp_path, monkeyp
     snapshots = STREAM_JOBS["periodic_snapshots"].run(spark, steady_dir, str(tmp_path))
     assert_same(snapshots, stated(steady_dir, "stream_periodic_snapshots"))
     assert widest_stage() > 10
+
+
+def test_readings_are_scanned_in_small_splits_in_any_session(spark, steady_dir, monkeypatch):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        own_splits = read_table(spark, steady_dir, "readings").rdd.getNumPartitions()
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1024)
+    settings = spark.conf.getAll
+    readings = read_table(spark, steady_dir, "readings")
+    assert readings.rdd.getNumPartitions() == own_splits > 4 and readings.count() == 900
+    assert readings.sparkSession is spark and spark.conf.getAll == settings
