@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.analytics import releases
 from fleetmetrics.cli import QUERIES
 from fleetmetrics.jobs import downsample
+from fleetmetrics.operators import registry
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
 from fleetmetrics.sources.tables import read_table
@@ -130,3 +131,8 @@ def test_readings_are_scanned_in_small_splits_in_any_session(spark, steady_dir,
     readings = read_table(spark, steady_dir, "readings")
     assert readings.rdd.getNumPartitions() == own_splits > 4 and readings.count() == 900
     assert readings.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_more_readings_are_made_distinct_by_more_tasks(spark, steady_dir, monkeypatch):
+    monkeypatch.setattr(registry, "READINGS_PER_TASK", 100)
+    assert QUERIES["collect_registry"](spark, steady_dir).rdd.getNumPartitions() == 9
