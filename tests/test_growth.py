@@ -7,6 +7,7 @@ from fleetmetrics.analytics import releases
 from fleetmetrics.cli import QUERIES
 from fleetmetrics.jobs import downsample
 from fleetmetrics.operators import registry
+from fleetmetrics.operators.transports import FolderTransport
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
 from fleetmetrics.sources.tables import read_table
@@ -136,3 +137,14 @@ def test_readings_are_scanned_in_small_splits_in_any_session(spark, steady_dir,
 def test_more_readings_are_made_distinct_by_more_tasks(spark, steady_dir, monkeypatch):
     monkeypatch.setattr(registry, "READINGS_PER_TASK", 100)
     assert QUERIES["collect_registry"](spark, steady_dir).rdd.getNumPartitions() == 9
+
+
+def test_live_delivery_holds_values_and_renders_only_the_newest(spark, steady_dir, tmp_path):
+    transport = FolderTransport(str(tmp_path / "gateway"))
+    write_tables(steady_dir, progress=[])
+    STREAM_JOBS["gateways"].run(spark, steady_dir, str(tmp_path), transport=transport)
+    body = "".join(f"# HELP {name} \n# TYPE {name} gauge\n{name} 299.0\n" for name in "abc")
+    support.assert_rows(spark.read.parquet(transport.folder), "body", [(body,)])
+    checkpoint = f"{tmp_path}/outcomes.checkpoint"
+    held = [spark.read.load(checkpoint, "statestore", operatorId=n).collect() for n in range(3)]
+    assert "299.0" in str(held) and "# TYPE" not in str(held)
