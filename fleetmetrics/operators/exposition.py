@@ -56,10 +56,15 @@ def with_block(named: DataFrame) -> DataFrame:
     return with_exported_values(named).withColumns({"block": block, "samples": F.expr(samples)})
 
 
-def registry_bodies(reported: DataFrame, by: Sequence[str] = REPORT) -> DataFrame:
-    """One ``body`` for each key of named readings, with its numbers of families and samples."""
+def registry_bodies(
+    reported: DataFrame, by: Sequence[str] = REPORT, *, partitioned: bool = False
+) -> DataFrame:
+    """One ``body`` for each key of named readings, with its numbers of families and samples.
+
+    Readings that are ``partitioned`` by the key already are not shuffled again.
+    """
     return (
-        with_block(reported.repartition(*by))
+        with_block(reported if partitioned else reported.repartition(*by))
         .groupBy(*by)
         .agg(
             F.count("*").alias("families"),

@@ -195,6 +195,11 @@ def collect_registry(
     return to_samples(with_family(distinct_readings(chosen, prefixes), prefixes))
 
 
+def by_report(readings: DataFrame) -> DataFrame:
+    """Deals whole reports to tasks of a bounded size. The readings are counted now."""
+    return readings.repartition(_reading_tasks(readings), *REPORT)
+
+
 def reported_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
     """The named readings that go into each report: for each family, the first in the registry.
 

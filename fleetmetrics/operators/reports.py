@@ -16,7 +16,13 @@ from fleetmetrics.operators.labels import (
     with_address,
     with_settings,
 )
-from fleetmetrics.operators.registry import REPORT, SAMPLE_COLUMNS, reported_readings, to_samples
+from fleetmetrics.operators.registry import (
+    REPORT,
+    SAMPLE_COLUMNS,
+    by_report,
+    reported_readings,
+    to_samples,
+)
 from fleetmetrics.storage.scratch import materialize
 
 PUSHED_SAMPLE = ("family", "metric_type", "help_text", "sample_name", "label_text", "sample_value")
@@ -50,7 +56,8 @@ def report_requests(
     default_gateway: str | None = None,
 ) -> DataFrame:
     """One request for each report: its ``body``, ``gateway`` and ``url``."""
-    bodies = registry_bodies(reported_readings(readings, prefixes)).select(*REPORT, "body")
+    reported = reported_readings(by_report(readings), prefixes)
+    bodies = registry_bodies(reported, partitioned=True).select(*REPORT, "body")
     return with_sink_address(bodies, readings, reporters, prefixes, default_gateway)
 
 

@@ -7,10 +7,11 @@ from fleetmetrics.analytics import releases
 from fleetmetrics.cli import QUERIES
 from fleetmetrics.jobs import downsample
 from fleetmetrics.operators import registry
+from fleetmetrics.operators.reports import report_requests
 from fleetmetrics.operators.transports import FolderTransport
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
-from fleetmetrics.sources.tables import read_table
+from fleetmetrics.sources.tables import read_table, read_tables
 from fleetmetrics.storage import splits
 from fleetmetrics.streaming import alerts
 from fleetmetrics.streaming.catalog import STREAM_JOBS
@@ -164,3 +165,8 @@ def test_series_in_one_row_of_state_keep_their_own_alerts(spark, steady_dir, tmp
     expected = [("b", "firing", "pending"), ("c", "firing", "ok")]
     support.assert_rows(moves, "raw_name previous_state alert_state", expected)
     assert spark.read.load(f"{tmp_path}/states.checkpoint", "statestore").count() == 1
+
+
+def test_readings_are_shuffled_once_for_their_requests(spark, steady_dir, capsys):
+    report_requests(*read_tables(spark, steady_dir, "readings", "reporters")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

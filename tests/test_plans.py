@@ -43,7 +43,7 @@ def largest_share(rows, column):
         ("collect_registry", 1),
         ("labelled_report", 1),
         ("periodic_snapshots", 2),
-        ("push_requests", 2),
+        ("push_requests", 1),
         ("held_samples", 2),
         ("stalled_queries", 3),
     ],
