@@ -92,8 +92,9 @@ def render_exposition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every report's text body, written to a new folder and read back."""
-    reported = registry.reported_readings(read_table(spark, data_dir, "readings"))
-    return stored(exposition.registry_bodies(reported), output_dir, "bodies")
+    readings = registry.by_report(read_table(spark, data_dir, "readings"))
+    bodies = exposition.registry_bodies(registry.reported_readings(readings), partitioned=True)
+    return stored(bodies, output_dir, "bodies")
 
 
 def push_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetmetrics.jobs import downsample
 from fleetmetrics.operators import registry
 from fleetmetrics.operators.reports import report_requests
 from fleetmetrics.operators.transports import FolderTransport
+from fleetmetrics.plans import sink
 from fleetmetrics.session import changed_settings
 from fleetmetrics.sources import push_log
 from fleetmetrics.sources.tables import read_table, read_tables
@@ -170,3 +171,10 @@ def test_series_in_one_row_of_state_keep_their_own_alerts(spark, steady_dir, tmp
 def test_readings_are_shuffled_once_for_their_requests(spark, steady_dir, capsys):
     report_requests(*read_tables(spark, steady_dir, "readings", "reporters")).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_readings_are_shuffled_once_for_their_bodies(spark, steady_dir, monkeypatch, capsys):
+    written = frames_passed_to(monkeypatch, sink, "stored")
+    support.assert_rows(sink.render_exposition(spark, steady_dir), "families", [(3,)] * 300)
+    written[0].explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
