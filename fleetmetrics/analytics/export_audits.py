@@ -94,7 +94,7 @@ def name_collisions(readings: DataFrame) -> DataFrame:
 def series_cardinality(readings: DataFrame, reporters: DataFrame) -> DataFrame:
     """The series that each family adds in each cluster, and the raw names folded into it."""
     per_reporter = (
-        to_samples(reported_readings(readings))
+        to_samples(reported_readings(readings, by_series=True))
         .groupBy(*SERIES, "family", "sample_name", "quantile")
         .agg(F.count("*").alias("samples"))
     )

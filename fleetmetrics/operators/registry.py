@@ -200,13 +200,20 @@ def by_report(readings: DataFrame) -> DataFrame:
     return readings.repartition(_reading_tasks(readings), *REPORT)
 
 
-def reported_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:
+def reported_readings(
+    readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES, *, by_series: bool = False
+) -> DataFrame:
     """The named readings that go into each report: for each family, the first in the registry.
 
     A gateway refuses a body that has a family twice. Copies fall away in the same step.
+    ``by_series`` keeps an hour of a series in one task, for a reduction by series that follows.
     """
     named = with_family(usable_readings(readings, prefixes), prefixes)
-    return first_per_key(named, [*REPORT, "family"], registry_order())
+    if not by_series:
+        return first_per_key(named, [*REPORT, "family"], registry_order())
+    hourly = named.withColumn("_hour", period_number("ts", HOUR))
+    dealt = hourly.repartition(_reading_tasks(readings), "reporter_id", "family", "_hour")
+    return first_per_key(dealt, [*REPORT, "family", "_hour"], registry_order()).drop("_hour")
 
 
 def current_readings(readings: DataFrame, prefixes: Sequence[str] = YARN_PREFIXES) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmetrics.analytics import releases
+from fleetmetrics.analytics import export_audits, releases
 from fleetmetrics.cli import QUERIES
 from fleetmetrics.jobs import downsample
 from fleetmetrics.operators import registry
@@ -178,3 +178,10 @@ def test_readings_are_shuffled_once_for_their_bodies(spark, steady_dir, monkeypa
     support.assert_rows(sink.render_exposition(spark, steady_dir), "families", [(3,)] * 300)
     written[0].explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_series_is_counted_where_its_readings_are(unmerged, steady_dir, monkeypatch):
+    named = frames_passed_to(monkeypatch, export_audits, "to_samples")
+    counts = QUERIES["series_cardinality"](unmerged, steady_dir)
+    assert_same(counts, stated(steady_dir, "series_cardinality"))
+    assert most_tasks_of_a_series(named[0]) == 1
