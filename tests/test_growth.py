@@ -185,3 +185,10 @@ def test_a_series_is_counted_where_its_readings_are(unmerged, steady_dir, monkey
     counts = QUERIES["series_cardinality"](unmerged, steady_dir)
     assert_same(counts, stated(steady_dir, "series_cardinality"))
     assert most_tasks_of_a_series(named[0]) == 1
+
+
+def test_tasks_are_sized_by_the_readings_of_the_exported_kind(spark, steady_dir, monkeypatch):
+    monkeypatch.setattr(registry, "READINGS_PER_TASK", 100)
+    counters = [support.reading(second, "n", metric_count=1) for second in range(300)]
+    gauges = QUERIES["export_gauges"](spark, write_tables(steady_dir, readings=counters))
+    assert gauges.rdd.getNumPartitions() == 9 and gauges.count() == 900
