@@ -192,3 +192,9 @@ def test_tasks_are_sized_by_the_readings_of_the_exported_kind(spark, steady_dir,
     counters = [support.reading(second, "n", metric_count=1) for second in range(300)]
     gauges = QUERIES["export_gauges"](spark, write_tables(steady_dir, readings=counters))
     assert gauges.rdd.getNumPartitions() == 9 and gauges.count() == 900
+
+
+def test_more_reports_are_rendered_by_more_tasks(spark, steady_dir, monkeypatch):
+    monkeypatch.setattr(registry, "READINGS_PER_TASK", 100)
+    requests = QUERIES["push_requests"](spark, steady_dir)
+    assert requests.rdd.getNumPartitions() == 9 and requests.count() == 300
