@@ -198,3 +198,10 @@ def test_more_reports_are_rendered_by_more_tasks(spark, steady_dir, monkeypatch)
     monkeypatch.setattr(registry, "READINGS_PER_TASK", 100)
     requests = QUERIES["push_requests"](spark, steady_dir)
     assert requests.rdd.getNumPartitions() == 9 and requests.count() == 300
+
+
+def test_snapshots_are_chosen_in_small_splits(spark, steady_dir, monkeypatch, widest_stage):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1024)
+    snapshots = QUERIES["periodic_snapshots"](spark, steady_dir)
+    assert_same(snapshots, stated(steady_dir, "periodic_snapshots"))
+    assert widest_stage() > 10
