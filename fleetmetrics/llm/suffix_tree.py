@@ -23,13 +23,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm.batches import annotate, offsets_of, pack, slices, unpack
 from fleetmetrics.llm.expressions import well_formed
 from fleetmetrics.operators.joins import look_up
-from fleetmetrics.session import changed_settings, fixed_partition_count
+from fleetmetrics.session import changed_settings, task_count
 from fleetmetrics.storage.scratch import interim_tables, materialize
 
 # The token after a text's last word, which is also the context of its first. No word is empty.
@@ -39,6 +39,8 @@ _LEAST_MASS = 1e-12
 _COUNTING_SLICE_BYTES = 8 * 2**20
 _TOKENS_PER_BUCKET = 2**19
 _KEYS_PER_BUCKET = 2**18
+_SCORED_TOKENS_PER_BUCKET = 2**23
+_BUCKETS_PER_TASK = 4
 _RECORDS_PER_RUN = 2**20
 # A filter that is too small for its keys only lets more sequences through to the exact steps.
 _MOST_FILTER_BLOCKS = 2**21
@@ -188,6 +190,15 @@ def _may_hold(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return blocks[places] & bits == bits
 
 
+def _bucket_count(spark: SparkSession, size: int, size_per_bucket: int) -> int:
+    """How many buckets give each a bounded part of some data, and every core a few of them.
+
+    Each task packs a row for each bucket. If buckets followed the number of shuffle partitions, as
+    tasks do, those rows would grow with its square and be nearly empty.
+    """
+    return _BUCKETS_PER_TASK * task_count(spark, size, _BUCKETS_PER_TASK * size_per_bucket)
+
+
 def _deal(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts hashes by bucket, the buckets in use, and their offsets in it."""
     buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
@@ -335,7 +346,7 @@ def train_suffix_tree(
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     root_mass = n_tokens + _ROOT_PSEUDO_COUNT * (n_distinct + 1)
     head_count = max(min_count, min_share * n_tokens)
-    n_buckets = max(4 * fixed_partition_count(docs.sparkSession), n_tokens // _TOKENS_PER_BUCKET)
+    n_buckets = _bucket_count(docs.sparkSession, n_tokens, _TOKENS_PER_BUCKET)
 
     common = vocabulary.where(F.col("count") >= head_count).toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
@@ -453,11 +464,14 @@ def _summed(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
             yield summed
 
 
-def _sum_by_row(wanted: DataFrame, table: DataFrame, n_buckets: int) -> DataFrame:
+def _sum_by_row(
+    wanted: DataFrame, table: DataFrame, n_buckets: int, n_row_buckets: int = 1
+) -> DataFrame:
     """For each ``row``, the sums of a table's doubles over the lines of the row's ``key``.
 
-    Keys and sums are shuffled packed. Only a bucket's part of the table is held, and the wanted
-    keys stream past it, so memory does not depend on how often a key is wanted.
+    Keys are shuffled packed into ``n_buckets``, and sums into ``n_row_buckets``. Only a bucket's
+    part of the table is held, and the wanted keys stream past it, so memory does not depend on how
+    often a key is wanted.
     """
     names = table.columns[1:]
     record = np.dtype([("row", "<i8"), ("sums", "<f8", (len(names),))])
@@ -478,7 +492,7 @@ def _sum_by_row(wanted: DataFrame, table: DataFrame, n_buckets: int) -> DataFram
 
     def dealt_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _summed(matches(batches)):
-            order, used, offsets = _deal(pd.util.hash_array(records["row"].copy()), n_buckets)
+            order, used, offsets = _deal(pd.util.hash_array(records["row"].copy()), n_row_buckets)
             dealt = pack(records[order].view(np.uint8), offsets * record.itemsize)
             yield pa.record_batch([used, dealt.cast(pa.binary())], ["bucket", "records"])
 
@@ -538,11 +552,13 @@ def score_texts(
     )
     # Row numbers are only safe to join on once they are stored.
     rows = _store(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    n_buckets = max(2 * fixed_partition_count(docs.sparkSession), n_keys // _KEYS_PER_BUCKET)
+    (n_scored,) = rows.selectExpr("coalesce(sum(n_tokens), 0)").first()
+    n_buckets = _bucket_count(docs.sparkSession, n_keys, _KEYS_PER_BUCKET)
+    n_row_buckets = _bucket_count(docs.sparkSession, n_scored, _SCORED_TOKENS_PER_BUCKET)
 
     def totals_of(column: str) -> DataFrame:
         wanted = rows.select(F.col(column).alias("key"), "row").where("key IS NOT NULL")
-        return _store(_sum_by_row(wanted, tables[column], n_buckets))
+        return _store(_sum_by_row(wanted, tables[column], n_buckets, n_row_buckets))
 
     parts = [totals_of(column) for column in tables]
     rare_totals = (

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fleetmetrics import session
 from fleetmetrics.llm import suffix_tree
 from fleetmetrics.llm.queries import language_model_scores
 from fleetmetrics.llm.suffix_tree import END, score_texts, train_suffix_tree
@@ -160,6 +161,29 @@ def test_packed_keys_are_matched_exactly_and_each_time(spark):
     assert dict(sums.collect()) == {1: 1.0, 2**40: 8.0}
 
 
+def test_packed_rows_do_not_multiply_with_the_shuffle_partitions(spark, monkeypatch):
+    texts = {seed: prose(seed, 40, vocabulary=300) for seed in range(200)}
+    docs, plain = documents(spark, texts), PlainTree(texts.values(), depth=1)
+    mapped, map_in_arrow = [], type(docs).mapInArrow
+
+    def noted(*given):
+        mapped.append(map_in_arrow(*given))
+        return mapped[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noted)
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with changed_settings(spark, settings):
+        model = train_suffix_tree(docs, max_depth=1, min_share=1.0)
+        found = by_id(score_texts(docs, model), "score")
+        packed_rows = [rows.count() for rows in mapped if "bucket" in rows.columns]
+    assert found == pytest.approx({key: plain.score(text) for key, text in texts.items()})
+    assert 0 < max(packed_rows) <= 256
+
+
 def test_odd_tables(spark, model):
     rows = documents(spark, [(None, "a b rare1 new"), (None, "a b rare1 new")])
     first, second = records(score_texts(with_columns_named(rows, "score", "row", "id"), model))
