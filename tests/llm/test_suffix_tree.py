@@ -143,7 +143,10 @@ def test_the_head_is_bounded_and_the_vocabulary_is_whole(spark):
 
 
 def test_training_leaves_only_the_model_on_disk(spark, tmp_path):
-    with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with (
+        changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
         model = train_suffix_tree(documents(spark, {1: "a b " * 10}), max_depth=1)
     assert model.tree.count() == 5 and model.vocabulary.count() == 3
     assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 2
